@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dunlake.functions.text import any_of, first_token, if_blank
+from dunlake.functions.text import any_of, first_token, if_blank, look_up
 from dunlake.rules import AREA_PLACES, CAMPAIGN_PHONES, DEFAULT_PLACE, WIDE_PHONES, PhoneKind, PhoneRanges
 
 
@@ -26,10 +26,8 @@ def is_old_landline(number: Column) -> Column:
 
 def area_digit(place: Column) -> Column:
     """The landline area of a ``REGION/TOWN`` text. A blank place is the capital; an unknown one gives null."""
-    digits = F.create_map(
-        *(F.lit(part) for digit, regions in AREA_PLACES.items() for region in regions for part in (region, digit))
-    )
-    return F.try_element_at(digits, first_token(if_blank(place, DEFAULT_PLACE), "/"))
+    digits = {region: digit for digit, regions in AREA_PLACES.items() for region in regions}
+    return look_up(first_token(if_blank(place, DEFAULT_PLACE), "/"), digits)
 
 
 def modern_landline(number: Column, area: Column) -> Column:

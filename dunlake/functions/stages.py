@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dunlake.functions.text import read_integer
+from dunlake.functions.text import look_up, read_integer
 from dunlake.rules import WRITTEN_OFF
 from dunlake.schemas import Raw
 
@@ -21,14 +21,10 @@ def assignment_stage() -> Column:
 
     A row without such a flag keeps its debt age as its stage.
     """
-    at_risk = [
-        F.when((F.col(flag) == "Y") & (F.col(Raw.ORIGIN) == origin), label)
-        for flag, labels in ((Raw.POTENTIAL, _POTENTIAL), (Raw.PRE_POTENTIAL, _PRE_POTENTIAL))
-        for origin, label in labels.items()
-    ]
     unflagged = (F.col(Raw.POTENTIAL) == "N") & (F.col(Raw.PRE_POTENTIAL) == "N") & (F.col(Raw.WRITTEN_OFF) == "N")
     return F.coalesce(
-        *at_risk,
+        F.when(F.col(Raw.POTENTIAL) == "Y", look_up(F.col(Raw.ORIGIN), _POTENTIAL)),
+        F.when(F.col(Raw.PRE_POTENTIAL) == "Y", look_up(F.col(Raw.ORIGIN), _PRE_POTENTIAL)),
         F.when(F.col(Raw.WRITTEN_OFF) == "Y", WRITTEN_OFF),
         F.when(unflagged & (F.col(Raw.DUE_FOR_WRITE_OFF) == "Y"), "Potencial a Castigar"),
         F.col(Raw.DEBT_AGE),

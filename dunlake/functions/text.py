@@ -4,6 +4,7 @@ import operator
 import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,9 +49,14 @@ def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     return any_of(text.contains(fragment) for fragment in fragments)
 
 
-def recode(text: Column, labels: Mapping[str, str]) -> Column:
+def look_up(code: Column, labels: Mapping[str, str]) -> Column:
+    """The label of a code in a short rule table; null if it has none."""
+    return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(labels.items()))), code)
+
+
+def recode(code: Column, labels: Mapping[str, str]) -> Column:
     """The label of a code; codes without one pass through."""
-    return F.coalesce(*(F.when(text == code, label) for code, label in labels.items()), text)
+    return F.coalesce(look_up(code, labels), code)
 
 
 def first_token(text: Column, separator: str) -> Column:
@@ -86,5 +92,6 @@ def read_integer(text: Column) -> Column:
 def read_date(text: Column) -> Column:
     """The day written as ``yyyy-MM-dd`` or ``d/M/yyyy``, 1900 to 2099; whatever follows a space is ignored."""
     day = first_token(F.ltrim(text), " ")
-    turned = F.array_join(F.reverse(F.split(day, "/")), "-")
+    month = last_token(F.substring_index(day, "/", 2), "/")
+    turned = F.concat_ws("-", last_token(day, "/"), month, first_token(day, "/"))
     return F.when(text.rlike(_DAY_FIRST), turned).when(text.rlike(_YEAR_FIRST), day).try_cast("date")

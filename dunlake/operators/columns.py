@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 # Output headers in order, each with its source: a column name, an expression or BLANK.
 Layout = Mapping[str, str | Column | None]
@@ -27,6 +28,20 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def as_text(rows: DataFrame) -> DataFrame:
+    """Every column as text, as jobs expect it, for inputs that come from a typed source such as a database.
+
+    Floating-point numbers are written like amounts, since ``3.1E9`` would read as neither an amount nor a phone.
+    """
+
+    def text(field: StructField) -> Column:
+        if not isinstance(field.dataType, (DoubleType, FloatType)):
+            return named(field.name).cast("string")
+        return F.regexp_replace(named(field.name).try_cast("decimal(38,2)").cast("string"), r"\.00\z", "")
+
+    return rows.select(*(text(field).alias(field.name) for field in rows.schema))
+
+
 def apply_layout(rows: DataFrame, layout: Layout) -> DataFrame:
     """Select, order and rename columns for a consumer. It is one projection, so headers may reuse input names."""
 

@@ -15,6 +15,7 @@ HOT_KEY_ROWS_SETTING = "spark.dunlake.hotKeyRows"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _MOST_HOT_KEYS = 2_000
+_PROBES_PER_HOT_KEY = 200
 _SALT = "_salt"
 
 
@@ -24,16 +25,26 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Count the rows of each key now, and return a condition that is true for keys too large for one task.
+    """Estimate the size of each key now, and return a condition that is true for keys too large for one task.
 
-    Only the 2,000 largest are fetched: any other key holds less than 1/2,000 of the rows. The condition compares
-    hashes, so it may also hold for a small key. Use it to decide how work is spread, never what is computed.
+    Only the 2,000 largest are fetched: any other key holds less than 1/2,000 of the rows. The condition may err on
+    keys near the threshold. Use it to decide how work is spread, never what is computed.
     """
     threshold = hot_key_rows(rows.sparkSession)
+    probed = min(1.0, _PROBES_PER_HOT_KEY / threshold)
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > threshold)
-    largest = [row.key_hash for row in sizes.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
-    return key_hash.isin(largest) if largest else F.lit(False)
+    sizes = rows.select(key_hash.alias("key_hash")).sample(probed, seed=0).groupBy("key_hash").count()
+    largest = sizes.where(F.col("count") > threshold * probed).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    return key_hash.isin([row.key_hash for row in largest.collect()])
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Column, how: str = "inner") -> DataFrame:
+    """Join with the ``hot`` keys' rows spread over many tasks, and only those keys' partners in ``other`` repeated."""
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The partition number spreads even exact copies, and unlike a random number it survives a retried task.
+    salted = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % n_salts).otherwise(0))
+    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0))))
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 class Lookup:
@@ -46,26 +57,18 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
         size = Observation()
-        measures = F.count("*").alias("n_rows"), F.sum(_row_bytes(table.schema)).alias("n_bytes")
-        self.table = cut_lineage(table.observe(size, *measures))
-        self.n_rows = size.get["n_rows"]
+        self.table = cut_lineage(table.observe(size, F.sum(_row_bytes(table.schema)).alias("n_bytes")))
         self._is_small = (size.get["n_bytes"] or 0) <= limit
         self._keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        joined = rows.join(F.broadcast(self.table), self._keys, how) if self._is_small else self._shuffled(rows, how)
+        if self._is_small:
+            joined = rows.join(F.broadcast(self.table), self._keys, how)
+        else:
+            joined = salted_join(rows, self.table.hint("merge"), self._keys, hot_keys(rows, self._keys), how)
         return joined.select(*map(named, dict.fromkeys([*rows.columns, *joined.columns])))
 
-    def _shuffled(self, rows: DataFrame, how: str) -> DataFrame:
-        hot = hot_keys(rows, self._keys)
-        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # The partition number spreads even exact copies, and unlike a random number it survives a retried task.
-        salted = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % n_salts).otherwise(0))
-        salts = F.explode(F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0)))
-        repeated = self.table.withColumn(_SALT, salts).hint("merge")
-        return salted.join(repeated, [*self._keys, _SALT], how).drop(_SALT)
-
 
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(8 * (len(schema) + 2))

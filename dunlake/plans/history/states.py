@@ -13,6 +13,7 @@ from dunlake.functions.stages import assignment_stage, history_segment, history_
 from dunlake.functions.text import read_amount, read_date
 from dunlake.operators.columns import require_columns, with_parsed
 from dunlake.operators.ranking import best_row
+from dunlake.operators.skew import hot_keys
 from dunlake.rules import ORIGINS
 from dunlake.schemas import SNAPSHOT_COLUMNS, Raw
 
@@ -42,6 +43,11 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def hot_accounts(snapshots: DataFrame) -> Column:
+    """The condition for an ``account`` that was delivered too often for one task, such as a placeholder number."""
+    return hot_keys(snapshots.select(account_key(F.col(Raw.ACCOUNT)).alias("account")), ["account"])
+
+
 def last_deliveries(rows: DataFrame) -> DataFrame:
     """Of the rows for each account and day, the one delivered last."""
     return best_row(rows, STATE_KEY, [F.desc("row_id")])
@@ -77,7 +83,7 @@ def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
     texts = counted.select(Raw.SNAPSHOT_DATE).distinct()
     days = with_parsed(texts, snapshot_day=read_date(F.col(Raw.SNAPSHOT_DATE))).select("snapshot_day").dropna()
     day, in_time = F.col("snapshot_day"), Window.orderBy("snapshot_day")
-    return days.repartition(1).distinct().select(
+    return days.distinct().select(
         day,
         F.row_number().over(in_time).alias("day_no"),
         F.lead(day).over(in_time).isNull().alias("is_last_day"),

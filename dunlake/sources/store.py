@@ -18,6 +18,7 @@ from dunlake.sources.scratch import scratch_folder
 
 _PARTITION = "part"
 _WHOLE_TABLE = ""
+_MOST_FOLDERS_PER_PARTITION = 32
 
 
 class Appended(NamedTuple):
@@ -48,7 +49,7 @@ class TableStore:
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions."""
         if not self.has(table):
-            raise LookupError(f"Nothing has been loaded into {table!r} at {self.path}")
+            raise FileNotFoundError(f"Nothing has been loaded into {table!r} at {self.path}")
         listed = self._tables[table]["folders"]
         wanted = [name for name in listed if partitions is None or name in partitions]
         return self._scan(table, [folder for name in wanted for folder in listed[name]])
@@ -105,6 +106,7 @@ class TableStore:
 
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
+        self._compact()
         self._commits.publish_json(_commit_name(self._version + 1), self._tables)
         self._version += 1
 
@@ -138,6 +140,13 @@ class TableStore:
         finally:
             new.unpersist()
 
+    def _compact(self) -> None:
+        """Rewrite partitions that many small appends have scattered."""
+        for table, entry in self._tables.items():
+            for folders in entry["folders"].values():
+                if len(folders) > _MOST_FOLDERS_PER_PARTITION:
+                    folders[:] = self._write(table, self._scan(table, folders), None).values()
+
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
         if not folders:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.functions.dates import month_of
+from dunlake.operators.skew import hot_keys
 from dunlake.operators.time_joins import join_nearby
 from dunlake.plans.dialer.calls import call_rows, product_calls
 from dunlake.plans.payments.feeds import conform
@@ -53,17 +54,29 @@ def start_payment_alerts(
     reach = math.ceil(quiet / target.period)
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        paid_in = store.append(_PAYMENTS, batch.select(*payment).dropna(), target.period_of("received_at"))
-        called_in = store.append(_CALLS, batch.select(*call).dropna(), target.period_of("call_time"))
-        affected = {*called_in, *_shifted(paid_in, range(reach + 1))}
-        payments = store.read(_PAYMENTS, _shifted(affected, range(-reach, 1)))
-        near = join_nearby(payments, store.read(_CALLS, affected), ["account"], "received_at", "call_time", after=quiet)
-        alerts = near.where(F.col("call_time") > F.col("received_at"))
-        alerts = alerts.select("payment_row_id", "call_id", "account", "received_at", "call_time")
-        store.append_unseen(ALERTS, alerts, ["payment_row_id", "call_id"], target.period_of("call_time"))
+        paid_in, called_in = target.period_of("received_at"), target.period_of("call_time")
+        new_payments = store.append_unseen(_PAYMENTS, batch.select(*payment).dropna(), ["payment_row_id"], paid_in)
+        earlier_calls = None
+        if store.has(_CALLS):
+            earlier_calls = store.read(_CALLS, _shifted(new_payments.partitions, range(reach + 1)))
+        new_calls = store.append_unseen(_CALLS, batch.select(*call).dropna(), ["call_id"], called_in)
+
+        # A pair is found in the batch that brings its later half, and in no other.
+        payments = store.read(_PAYMENTS, _shifted(new_calls.partitions, range(-reach, 1)))
+        alerts = _calls_soon_after(payments, new_calls.rows, quiet)
+        if earlier_calls is not None:
+            alerts = alerts.unionByName(_calls_soon_after(new_payments.rows, earlier_calls, quiet))
+        store.append(ALERTS, alerts, called_in)
 
     return maintain(events, target, apply)
 
 
+def _calls_soon_after(payments: DataFrame, calls: DataFrame, quiet: timedelta) -> DataFrame:
+    hot = hot_keys(calls, ["account"])
+    near = join_nearby(payments, calls, ["account"], "received_at", "call_time", after=quiet, hot=hot)
+    later = near.where(F.col("call_time") > F.col("received_at"))
+    return later.select("payment_row_id", "call_id", "account", "received_at", "call_time")
+
+
 def _shifted(periods: Iterable[str], offsets: range) -> set[str]:
     return {str(int(period) + offset) for period in periods for offset in offsets}
