@@ -21,9 +21,6 @@ _INTERCEPT = "(intercept)"
 _PRIOR = "(prior log odds)"
 _MOST_WEIGHTS = 4096
 
-# Holds the weights of rare features near 0; a feature needs some dozens of examples to outweigh it.
-_RIDGE = 10.0
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -49,12 +46,18 @@ class LogisticModel:
 
 
 def fit_logistic(
-    examples: DataFrame, features: Features, outcome: Column, weight: Column | None = None, prior: Column | None = None
+    examples: DataFrame,
+    features: Features,
+    outcome: Column,
+    weight: Column | None = None,
+    prior: Column | None = None,
+    ridge: float = 10.0,
 ) -> LogisticModel:
-    """Fit a ridge-penalised model of an ``outcome`` between 0 and 1.
+    """Fit a model of an ``outcome`` between 0 and 1.
 
     ``weight`` is how many cases a row stands for. ``prior`` is log odds known beforehand, which the features then
-    only correct. If there are no examples, or all ended alike, the model gives everyone the same chance.
+    only correct. ``ridge`` holds the weights of rare features near 0; by default it takes some dozens of examples
+    to outweigh it. If there are no examples, or all ended alike, the model gives everyone the same chance.
     """
     training = cut_lineage(
         examples.select(
@@ -70,7 +73,7 @@ def fit_logistic(
         return LogisticModel({_INTERCEPT: math.log((n_successes + 1) / (n_cases - n_successes + 1))})
 
     fitted = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", offsetCol="prior", regParam=_RIDGE / n_cases
+        family="binomial", weightCol="weight", offsetCol="prior", regParam=ridge / n_cases
     ).fit(training)
     weights = {_INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients))}
     # The last digits depend on the order in which tasks finish; without them the same input gives the same scores.

@@ -41,7 +41,8 @@ def recovery_examples(portfolio: DataFrame, snapshots: DataFrame, ledger: DataFr
 def train(examples: DataFrame) -> LogisticModel:
     """Learn the recovered share of the balance from the accounts whose discount is readable."""
     share = F.least(F.greatest(F.col("paid") / F.col("balance"), F.lit(0)), F.lit(1))
-    return fit_logistic(examples.dropna(subset="discount_pct"), _features(F.col("discount_pct")), share)
+    # A strong ridge would pull the stages towards each other, and so bring back the bias of a plain comparison.
+    return fit_logistic(examples.dropna(subset="discount_pct"), _features(F.col("discount_pct")), share, ridge=1.0)
 
 
 def estimate_uplift(model: LogisticModel, examples: DataFrame, offer_pct: float) -> DataFrame:
