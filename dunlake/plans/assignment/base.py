@@ -1,5 +1,7 @@
 """The daily base: the creditor's file with stage, segment and debt band added, routed to the teams that work it."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from dunlake.functions.text import blank_to_null, join_filled, read_amount
 from dunlake.operators.columns import require_columns
 from dunlake.rules import WRITTEN_OFF
 from dunlake.schemas import RAW_COLUMNS, Raw, positional_layout, positions
-from dunlake.sources.exports import Destination, Written, write_routes
+from dunlake.sources.exports import Destination, Written, write_export, write_routes
 
 ADDED_COLUMNS = ("active_lines", "stage", "account", "debt_text", "segment", "band")
 
@@ -62,6 +64,12 @@ def written_off_split_totals(raw: DataFrame) -> DataFrame:
     )
 
 
+def export_split_totals(raw: DataFrame, destination: Destination) -> Written:
+    """Write :func:`written_off_split_totals` beside the two exports."""
+    totals, order = written_off_split_totals(raw), ["route", "origen", "stage"]
+    return write_export(totals, replace(destination, n_files=None), "BASE_Totales_", order=order)
+
+
 def _split_in_two(raw: DataFrame) -> DataFrame:
     return classify(raw).withColumn("route", _route(F.lit(ALL_WRITTEN_OFF)))
 

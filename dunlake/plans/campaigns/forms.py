@@ -35,9 +35,9 @@ _MOST_FORMS = 200
 class CampaignForm:
     """One form, unchecked. Amounts are the texts that were typed."""
 
-    channel: str | None
-    stages: Sequence[str] | None
-    origins: Sequence[str] | None
+    channel: str | None = None
+    stages: Sequence[str] | None = None
+    origins: Sequence[str] | None = None
     benefits: str | None = Discount.ANY.value
     phone_kind: str | None = PhoneKind.ANY.value
     min_amount: str | None = None
@@ -101,7 +101,7 @@ def run_form(
     checked = check_forms(spark.createDataFrame([(0, *astuple(form))], TABLE_SCHEMAS["campaign_requests"])).first()
     if checked.verdict != OK:
         return FormOutcome(checked.verdict, [])
-    portfolio = read_delivery(spark, portfolio_path, CHANNEL_INPUT[checked.channel])
+    portfolio = read_delivery(spark, portfolio_path, CHANNEL_INPUT[checked.channel], encoding=None)
     destination = Destination(out_dir, run_time, checked.n_files)
     return FormOutcome(OK, export_channel(portfolio, checked.channel, destination, _spec_of(checked), templates))
 

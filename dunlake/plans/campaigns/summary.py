@@ -68,6 +68,11 @@ def as_grids(summary: DataFrame) -> DataFrame:
     return grids.select("grid", "stage", *(text.alias(origin.lower()) for origin, text in zip(origins, texts)))
 
 
+def in_reading_order(grids: DataFrame) -> DataFrame:
+    """The rows of :func:`as_grids` grid by grid, from the youngest stage to the total."""
+    return grids.orderBy("grid", F.array_position(F.lit([*STAGES, TOTAL]), F.col("stage")))
+
+
 def reach_by_channel(portfolio: DataFrame, spec: CampaignSpec = EVERYONE) -> DataFrame:
     """Collectable accounts and their debt for each mix of channels that reaches them, including none.
 

@@ -50,6 +50,13 @@ def payment_chance(model: LogisticModel) -> Column:
     return model.chance(_features())
 
 
+def score_accounts(
+    model: LogisticModel, snapshots: DataFrame, calls: DataFrame, ledger: DataFrame, day: date
+) -> DataFrame:
+    """The ``score`` of each account that is assigned on a day, by a model trained earlier."""
+    return account_examples(snapshots, calls, ledger, [day]).select("account", payment_chance(model).alias("score"))
+
+
 def _seen_from(days: Sequence[date], events: DataFrame, event_day: str, least_ago: int, most_ago: int) -> GroupedData:
     """The events grouped by account and by each day from which they lie that many ``days_ago``."""
     seen = events.withColumn("snapshot_day", F.explode(F.lit(list(days))))

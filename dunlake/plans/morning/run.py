@@ -1,7 +1,8 @@
-"""Running the seven morning exports in order, with a stored record of those that are finished.
+"""Running the seven morning exports, with a stored record of those that are finished.
 
 A step is recorded only after its files are complete. A new attempt skips recorded steps and runs the others again,
-which replaces whatever they had left behind.
+which replaces whatever they had left behind. No step reads another's output, so they run side by side and one that
+fails holds up none of the others.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,13 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlake.functions.messages import Template
+from dunlake.operators.actions import side_by_side
 from dunlake.plans.archive.earlier_exports import EXPORTS_FOLDER, export_new_rows
 from dunlake.plans.assignment.base import export_base
 from dunlake.plans.assignment.lines import export_repaired_lines, export_valid_lines
 from dunlake.plans.campaigns.email import export_email
 from dunlake.plans.campaigns.ivr import export_ivr
 from dunlake.plans.campaigns.sms import export_sms
-from dunlake.plans.campaigns.wordings import load_templates
+from dunlake.plans.campaigns.wordings import DEFAULT_TEMPLATES, load_templates
 from dunlake.sources.exports import Destination, Written
 from dunlake.sources.files import Folder
 from dunlake.sources.tables import read_archive_folder, read_table
@@ -32,7 +34,7 @@ class MorningInputs:
     raw: DataFrame
     portfolio: DataFrame
     history: DataFrame
-    templates: Sequence[Template]
+    templates: Sequence[Template] = DEFAULT_TEMPLATES
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "MorningInputs":
@@ -60,17 +62,20 @@ def run_morning(inputs: MorningInputs, destination: Destination, stop_after: str
     """Make one attempt at the run with the destination's run time, to its end or up to the step ``stop_after``."""
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"No such step: {stop_after}")
-    record = Folder(inputs.raw.sparkSession, destination.folder(_RECORD_PREFIX))
+    spark, jobs = inputs.raw.sparkSession, list(STEPS)
+    record = Folder(spark, destination.folder(_RECORD_PREFIX))
     attempt = record.count("attempt-*.json") + 1
     record.publish_json(f"attempt-{attempt}.json", {"attempt": attempt})
-    for step_no, (job, export) in enumerate(STEPS.items(), start=1):
-        entry = f"step-{step_no}.json"
+
+    def run_step(step_no: int) -> None:
+        job, entry = jobs[step_no - 1], f"step-{step_no}.json"
         if not record.holds(entry):
-            paths, counts = zip(*export(inputs, destination))
+            paths, counts = zip(*STEPS[job](inputs, destination))
             finished = {"step_no": step_no, "job": job, "attempt": attempt, "n_rows": sum(counts), "paths": paths}
             record.publish_json(entry, finished)
-        if job == stop_after:
-            return
+
+    last_step = len(jobs) if stop_after is None else jobs.index(stop_after) + 1
+    side_by_side(spark, run_step, range(1, last_step + 1))
 
 
 def finished_steps(spark: SparkSession, destination: Destination) -> DataFrame:

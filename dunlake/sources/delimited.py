@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.operators.columns import named, require_columns
+from dunlake.operators.columns import as_text, named, require_columns
 from dunlake.operators.ranking import SEQUENCE, number_blocks
 from dunlake.operators.records import LATIN_1, UTF_8
 from dunlake.schemas import column_name
@@ -49,9 +49,9 @@ def read_delivery(
 
     Headers are lower-cased, and positional ones like ``12_`` become ``c12``. Missing ``required`` columns are
     reported before any data is read. ``row_id`` counts the rows in file order. The text is parsed once, into
-    Parquet, however often the job then scans it.
+    Parquet, however often the job then scans it. A path that ends in ``.parquet`` is read as a typed extract.
     """
-    return _land(scan_delimited(spark, path, separator, encoding=encoding), required, first_row_id).drop("file_name")
+    return _numbered(_scan(spark, path, separator, encoding), required, first_row_id).drop("file_name")
 
 
 def read_snapshot_files(
@@ -61,10 +61,16 @@ def read_snapshot_files(
 
     A later row corrects an earlier one, so give each new delivery a ``first_row_id`` above all ids loaded before.
     """
-    return _land(scan_delimited(spark, path, encoding=encoding), required, first_row_id)
+    return _numbered(_scan(spark, path, ";", encoding), required, first_row_id)
 
 
-def _land(files: DataFrame, required: Iterable[str], first_row_id: int) -> DataFrame:
+def _scan(spark: SparkSession, path: str, separator: str, encoding: str | None) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return as_text(spark.read.parquet(path))
+    return scan_delimited(spark, path, separator, encoding=encoding)
+
+
+def _numbered(files: DataFrame, required: Iterable[str], first_row_id: int) -> DataFrame:
     names = {header: column_name(header) for header in files.columns if header.lower() not in ("row_id", "file_name")}
     rows = files.select(
         F.col("_metadata.file_path").alias("_path"),

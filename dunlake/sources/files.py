@@ -28,8 +28,9 @@ class Folder:
         return self._fs.isDirectory(self._hadoop_path(self.path))
 
     def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().getPath().rstrip("/")
+        """The path from the root of its file system, without scheme or host. For a file, that of its folder."""
+        path = self._fs.makeQualified(self._hadoop_path(self.path))
+        return (path if self.exists() else path.getParent()).toUri().getPath().rstrip("/")
 
     def holds(self, name: str) -> bool:
         """Whether there is an entry of that name."""

@@ -9,7 +9,7 @@ from dunlake.sources.scratch import stage_as_parquet
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", *, per_file: bool = True) -> DataFrame:
-    """The lines of all files in a folder tree whose names match ``pattern``, shaped like ``archive_lines``.
+    """The lines of a file, or of those in a folder tree whose names match ``pattern``, shaped like ``archive_lines``.
 
     ``file_path`` is relative to the folder, and ``received_at`` is when the file was last changed. ``line_no``
     counts from 1 in each file, or through all of them unless ``per_file``. Large files are split among tasks, and

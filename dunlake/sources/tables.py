@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dunlake.operators.columns import require_columns
 from dunlake.schemas import TABLE_SCHEMAS
+from dunlake.sources.files import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, which spares Spark a job to infer one. See :func:`check_table`."""
+    """A table under its declared schema, which spares Spark a job to infer one. See :func:`check_tables`."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -19,9 +20,16 @@ def read_archive_folder(spark: SparkSession, data_dir: str, folder: str) -> Data
     return read_table(spark, data_dir, "archive_lines").where(F.col("file_path").startswith(f"{folder}/"))
 
 
-def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail if the stored table lacks declared columns, which would otherwise read as null."""
-    require_columns(spark.read.parquet(table_path(data_dir, name)), read_table(spark, data_dir, name).columns)
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table."""
+    return Folder(spark, data_dir).holds(f"{name}.parquet")
+
+
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Fail if a table in the folder lacks declared columns, which would otherwise read as null."""
+    for name in TABLE_SCHEMAS:
+        if has_table(spark, data_dir, name):
+            require_columns(spark.read.parquet(table_path(data_dir, name)), read_table(spark, data_dir, name).columns)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

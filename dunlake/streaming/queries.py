@@ -1,7 +1,7 @@
 """The continuous jobs over a folder of input tables.
 
 Each takes in what has arrived, stops, and returns its stored table. Called again with the same ``store_dir``, it
-reads only the files that were added since.
+reads only the files that were added since. With ``every``, such as ``"5 minutes"``, it keeps running instead.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,50 +16,66 @@ from dunlake.streaming import calls, dial_sessions, payments, snapshots
 from dunlake.streaming.runner import StreamTarget
 
 
-def stream_call_effectiveness(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_call_effectiveness(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Calls and effective calls per product over an hour, for every quarter of an hour."""
     log = stream_table(spark, data_dir, "call_results")
-    return _catch_up(calls.start_effectiveness, [log], store_dir).read(calls.EFFECTIVENESS)
+    return _run(calls.start_effectiveness, [log], store_dir, every).read(calls.EFFECTIVENESS)
 
 
-def stream_dial_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_dial_sessions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bursts of attempts on one phone, with the number of attempts it took to connect."""
     log = stream_table(spark, data_dir, "call_results")
-    return _catch_up(dial_sessions.start_dial_sessions, [log], store_dir).read(dial_sessions.SESSIONS)
+    return _run(dial_sessions.start_dial_sessions, [log], store_dir, every).read(dial_sessions.SESSIONS)
 
 
-def stream_calls_after_payment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_calls_after_payment(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Alerts for accounts that were dialed although their payment had just been received."""
     inputs = [stream_table(spark, data_dir, "call_results"), stream_table(spark, data_dir, "payment_feeds")]
-    return _catch_up(calls.start_payment_alerts, inputs, store_dir).read(calls.ALERTS)
+    return _run(calls.start_payment_alerts, inputs, store_dir, every).read(calls.ALERTS)
 
 
-def stream_payment_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_payment_totals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Daily collection totals per feed."""
     feeds = stream_table(spark, data_dir, "payment_feeds")
-    return _catch_up(payments.start_payment_totals, [feeds], store_dir).read(payments.TOTALS)
+    return _run(payments.start_payment_totals, [feeds], store_dir, every).read(payments.TOTALS)
 
 
-def stream_settled_accounts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_settled_accounts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """The stop list of campaign accounts whose payments cover the amount asked for."""
     inputs = [stream_table(spark, data_dir, "payment_feeds"), read_table(spark, data_dir, "portfolio")]
-    return _catch_up(payments.start_stop_list, inputs, store_dir).read(payments.STOP_LIST)
+    return _run(payments.start_stop_list, inputs, store_dir, every).read(payments.STOP_LIST)
 
 
-def stream_new_accounts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_new_accounts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Assigned accounts that the portfolio does not have yet."""
     inputs = [stream_table(spark, data_dir, "assignment_snapshots"), read_table(spark, data_dir, "portfolio")]
-    return snapshots.read_new_accounts(_catch_up(snapshots.start_new_accounts, inputs, store_dir))
+    return snapshots.read_new_accounts(_run(snapshots.start_new_accounts, inputs, store_dir, every))
 
 
-def stream_monthly_tenure(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_monthly_tenure(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every account's monthly calendar of assigned days."""
     rows = stream_table(spark, data_dir, "assignment_snapshots")
-    return snapshots.read_tenure(_catch_up(snapshots.start_tenure, [rows], store_dir))
+    return snapshots.read_tenure(_run(snapshots.start_tenure, [rows], store_dir, every))
 
 
-def _catch_up(start: Callable[..., StreamingQuery], inputs: Sequence[DataFrame], store_dir: str | None) -> TableStore:
+def _run(
+    start: Callable[..., StreamingQuery], inputs: Sequence[DataFrame], store_dir: str | None, every: str | None
+) -> TableStore:
     spark = inputs[0].sparkSession
-    target = StreamTarget(store_dir or scratch_folder(spark, "stream"))
+    target = StreamTarget(store_dir or scratch_folder(spark, "stream"), every)
     start(*inputs, target).awaitTermination()
     return TableStore(spark, target.store_dir)
