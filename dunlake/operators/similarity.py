@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlake.operators.columns import with_parsed
-from dunlake.operators.skew import Lookup
+from dunlake.operators.skew import Lookup, hot_key_rows, hot_keys, salted_join
 from dunlake.sources.scratch import cut_lineage
 
 _HASHES_PER_BAND = 8
@@ -36,10 +36,13 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     banded = cut_lineage(items.select("id", _band_keys(trigrams(F.col("text")), threshold).alias("buckets")))
     members = banded.select("id", F.explode("buckets").alias("bucket"))
     shared = Lookup(members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
-    members = _divide_crowded(cut_lineage(shared.join(members)), items, threshold)
+    members, is_crowded = cut_lineage(shared.join(members)), F.col("count") > _CROWDED
 
-    first, second = members.toDF("id_a", "bucket"), members.toDF("id_b", "bucket")
+    few, crowded = members.where(~is_crowded).drop("count"), members.where(is_crowded)
+    first, second = few.toDF("id_a", "bucket"), few.toDF("id_b", "bucket")
     candidates = first.join(second.hint("merge"), "bucket").where(F.col("id_a") < F.col("id_b")).drop("bucket")
+    if not crowded.isEmpty():
+        candidates = candidates.unionByName(_sharing_rare_trigram(crowded, items, threshold))
     return _measure(candidates.distinct(), items).where(F.col("similarity") >= threshold)
 
 
@@ -65,24 +68,32 @@ def _band_keys(tokens: Column, threshold: float) -> Column:
     return band_keys(F.transform(tokens, lambda token: F.hash(token)))
 
 
-def _divide_crowded(members: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """Replace each crowded bucket by one for each of its members' rarest trigrams.
+def _sharing_rare_trigram(crowded: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The pairs in a crowded bucket that can still reach the threshold (Xiao, Wang, Lin and Yu, WWW 2008).
 
-    With all trigrams in one order, two texts that reach the threshold share one of the first ``1 - threshold`` of
-    each one's trigrams, plus one (Bayardo, Ma and Srikant, WWW 2007).
+    With each text's trigrams ordered rarest first, such a pair shares one of the first few of the larger text and
+    one of even fewer of the smaller. So texts that have only a common part in common are never paired.
     """
-    is_crowded = F.col("count") > _CROWDED
-    crowded, uncrowded = members.where(is_crowded), members.where(~is_crowded).select("id", "bucket")
-    if crowded.isEmpty():
-        return uncrowded
     texts = items.join(crowded.select("id").distinct(), "id", "left_semi")
     tokens = texts.select("id", F.explode(trigrams(F.col("text"))).alias("token"))
     counted = Lookup(tokens.groupBy("token").agg(F.count("*").alias("frequency")), ["token"]).join(tokens)
     own = Window.partitionBy("id")
-    n_rarest = F.floor(F.count("*").over(own) * (1 - threshold) + 1e-9) + 1
-    rare = counted.withColumn("is_rare", F.row_number().over(own.orderBy("frequency", "token")) <= n_rarest)
-    divided = crowded.join(rare.where("is_rare"), "id").select("id", F.xxhash64("bucket", "token").alias("bucket"))
-    return uncrowded.unionByName(divided)
+    ranked = counted.withColumns(
+        {"size": F.count("*").over(own), "n_rarer": F.row_number().over(own.orderBy("frequency", "token")) - 1}
+    )
+
+    def among_rarest(share: float) -> Column:
+        return F.col("n_rarer") <= F.col("size") * share + 1e-9
+
+    rare = crowded.join(ranked.where(among_rarest(1 - threshold)), "id")
+    rare = cut_lineage(rare.select(F.xxhash64("bucket", "token").alias("bucket"), "size", "id", "n_rarer"))
+    rarest = rare.where(among_rarest((1 - threshold) / (1 + threshold)))
+    larger = rare.select("bucket", F.struct("size", "id").alias("larger"))
+    smaller = rarest.select("bucket", F.struct("size", "id").alias("smaller"))
+    # Pairs grow with the square of a bucket's members.
+    hot = hot_keys(rare, ["bucket"], math.isqrt(hot_key_rows(rare.sparkSession)))
+    pairs = salted_join(larger, smaller.hint("merge"), ["bucket"], hot).where(F.col("smaller") < F.col("larger"))
+    return pairs.select(F.least("smaller.id", "larger.id"), F.greatest("smaller.id", "larger.id")).toDF("id_a", "id_b")
 
 
 def _measure(candidates: DataFrame, items: DataFrame) -> DataFrame:

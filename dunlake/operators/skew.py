@@ -24,13 +24,13 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> Column:
     """Estimate the size of each key now, and return a condition that is true for keys too large for one task.
 
     Only the 2,000 largest are fetched: any other key holds less than 1/2,000 of the rows. The condition may err on
     keys near the threshold. Use it to decide how work is spread, never what is computed.
     """
-    threshold = hot_key_rows(rows.sparkSession)
+    threshold = threshold or hot_key_rows(rows.sparkSession)
     probed = min(1.0, _PROBES_PER_HOT_KEY / threshold)
     key_hash = F.xxhash64(*keys)
     sizes = rows.select(key_hash.alias("key_hash")).sample(probed, seed=0).groupBy("key_hash").count()
