@@ -7,11 +7,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from dunlake.cli import options
-from dunlake.cli.options import delivery, destination, report, spec_from
+from dunlake.cli.options import campaign, delivery, destination, report, spec_from
 from dunlake.plans.archive import earlier_exports, marks
 from dunlake.plans.assignment import base, lines, repair, split
-from dunlake.plans.campaigns import bots, email, forms, ivr, retail, sms, stage_lists
-from dunlake.plans.campaigns.eligibility import CampaignSpec
+from dunlake.plans.campaigns import email, forms, ivr, retail, sms, stage_lists
 from dunlake.plans.dialer import agents, calls
 from dunlake.plans.history import monthly
 from dunlake.plans.payments import feeds
@@ -33,11 +32,11 @@ def add_commands(commands: Any) -> None:
         return parser
 
     delimited = options.add_format
-    campaign = delimited, options.add_campaign_choices
-    job("sms", _sms, *campaign, options.add_templates).add_argument("--flash", action="store_true")
-    job("email", _email, *campaign).add_argument("--placeholders", nargs="+", default=(), metavar="TEXT")
-    job("ivr", _ivr, *campaign).add_argument("--legacy", action="store_true", help="for the 14-column dialer")
-    job("bots", _bots, *campaign)
+    audience = delimited, options.add_campaign_choices
+    job("sms", _sms, *audience, options.add_templates).add_argument("--flash", action="store_true")
+    job("email", _email, *audience).add_argument("--placeholders", nargs="+", default=(), metavar="TEXT")
+    job("ivr", _ivr, *audience, _add_dialer_choices)
+    job("bots", _bots, *audience)
     job("six-slots", _six_slots, delimited, _add_stage)
     job("person-phones", _person_phones, delimited, _add_stage)
     job("three-phones", _three_phones, delimited, _add_stage)
@@ -61,6 +60,11 @@ def add_commands(commands: Any) -> None:
     job("marks", _marks)
 
 
+def _add_dialer_choices(parser: ArgumentParser) -> None:
+    parser.add_argument("--legacy", action="store_true", help="for the 14-column dialer")
+    parser.add_argument("--by-phone", action="store_true", help="ascending by phone instead of in calling order")
+
+
 def _add_stage(parser: ArgumentParser) -> None:
     parser.add_argument("--stage", required=True, type=str.lower)
 
@@ -76,26 +80,26 @@ def _add_retail_choices(parser: ArgumentParser) -> None:
 
 def _sms(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to the text-message list."""
-    to, spec, wordings = destination(args), spec_from(args, CampaignSpec), options.templates(spark, args)
-    report(sms.export_sms(delivery(spark, args, sms.SMS_INPUT), to, spec, wordings, args.flash))
+    portfolio, spec = campaign(spark, args, Channel.SMS)
+    report(sms.export_sms(portfolio, destination(args), spec, options.templates(spark, args), args.flash))
 
 
 def _email(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to the e-mail list."""
-    to, spec = destination(args), spec_from(args, CampaignSpec)
-    report(email.export_email(delivery(spark, args, email.EMAIL_INPUT), to, spec, args.placeholders))
+    portfolio, spec = campaign(spark, args, Channel.EMAIL)
+    report(email.export_email(portfolio, destination(args), spec, args.placeholders))
 
 
 def _ivr(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to the dialer list."""
-    to, spec = destination(args), spec_from(args, CampaignSpec)
-    report(ivr.export_ivr(delivery(spark, args, ivr.IVR_INPUT), to, spec, args.legacy))
+    portfolio, spec = campaign(spark, args, Channel.IVR)
+    report(ivr.export_ivr(portfolio, destination(args), spec, args.legacy, args.by_phone))
 
 
 def _bots(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to the single-phone and the multi-phone bot list."""
-    to, spec = destination(args), spec_from(args, CampaignSpec)
-    report(*forms.export_channel(delivery(spark, args, bots.BOT_INPUT), Channel.BOT, to, spec))
+    portfolio, spec = campaign(spark, args, Channel.BOT)
+    report(*forms.export_channel(portfolio, Channel.BOT, destination(args), spec))
 
 
 def _six_slots(spark: SparkSession, args: Namespace) -> None:
@@ -140,14 +144,14 @@ def _contacts(spark: SparkSession, args: Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to the rows that break a rule, with a count for each rule."""
-    portfolio = delivery(spark, args, quality.CHECKED_INPUT)
+    portfolio = delivery(spark, args, quality.CHECKED_INPUT, keep_others=True)
     report(quality.export_failing_rows(portfolio, destination(args)))
     quality.quality_profile(portfolio).show()
 
 
 def _new_accounts(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to the rows whose account is in no earlier export."""
-    portfolio, history = delivery(spark, args, ["cuenta"]), read_lines(spark, args.history, "*.csv")
+    portfolio, history = delivery(spark, args, ["cuenta"], keep_others=True), read_lines(spark, args.history, "*.csv")
     report(earlier_exports.export_new_rows(portfolio, history, destination(args)))
 
 
@@ -191,12 +195,14 @@ def _monthly_control(spark: SparkSession, args: Namespace) -> None:
 
 def _logins(spark: SparkSession, args: Namespace) -> None:
     """Time clock to first clock-ins and last clock-outs."""
-    report(agents.export_logins(delivery(spark, args, agents.CLOCK_INPUT, ",").drop("row_id"), destination(args)))
+    logins = delivery(spark, args, agents.CLOCK_INPUT, ",", keep_others=True)
+    report(agents.export_logins(logins.drop("row_id"), destination(args)))
 
 
 def _tagged_calls(spark: SparkSession, args: Namespace) -> None:
     """Dialer's log to its product calls, tagged as effective or not."""
-    report(calls.export_tagged_calls(delivery(spark, args, calls.TAGGING_INPUT, ",").drop("row_id"), destination(args)))
+    log = delivery(spark, args, calls.TAGGING_INPUT, ",", keep_others=True)
+    report(calls.export_tagged_calls(log.drop("row_id"), destination(args)))
 
 
 def _payments(spark: SparkSession, args: Namespace) -> None:

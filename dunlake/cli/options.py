@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunlake.functions.messages import Template
 from dunlake.operators.records import LATIN_1, UTF_8
+from dunlake.plans.campaigns.eligibility import CampaignSpec
+from dunlake.plans.campaigns.forms import CHANNEL_INPUT
 from dunlake.plans.campaigns.wordings import DEFAULT_TEMPLATES, load_templates
-from dunlake.rules import Discount, PhoneKind
+from dunlake.rules import Channel, Discount, PhoneKind
 from dunlake.sources.delimited import read_delivery, scan_delimited
 from dunlake.sources.exports import Destination, Written
 
@@ -91,9 +93,18 @@ def spec_from(args: Namespace, spec: type[Spec]) -> Spec:
     return spec(**{name: value for name, value in given.items() if value is not None})
 
 
-def delivery(spark: SparkSession, args: Namespace, required: Sequence[str] = (), separator: str = ";") -> DataFrame:
+def delivery(
+    spark: SparkSession, args: Namespace, required: Sequence[str] = (), separator: str = ";", keep_others: bool = False
+) -> DataFrame:
     """The rows of the input."""
-    return read_delivery(spark, args.input, required, args.separator or separator, encoding=args.encoding)
+    separator = args.separator or separator
+    return read_delivery(spark, args.input, required, separator, encoding=args.encoding, keep_others=keep_others)
+
+
+def campaign(spark: SparkSession, args: Namespace, channel: Channel) -> tuple[DataFrame, CampaignSpec]:
+    """The portfolio, as far as the channel and the chosen audience read it, and those choices."""
+    spec = spec_from(args, CampaignSpec)
+    return delivery(spark, args, (*CHANNEL_INPUT[channel], *spec.input_columns)), spec
 
 
 def destination(args: Namespace) -> Destination:

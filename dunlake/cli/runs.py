@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from dunlake.cli import options
 from dunlake.plans.archive.counts import count_records
 from dunlake.plans.campaigns import forms, summary
-from dunlake.plans.campaigns.eligibility import CampaignSpec
 from dunlake.plans.campaigns.wordings import load_templates
 from dunlake.plans.morning.run import STEPS, MorningInputs, finished_steps, run_morning
 from dunlake.rules import Channel
@@ -62,8 +61,7 @@ def _count(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Size a campaign by stage and origin without exporting it."""
-    spec = options.spec_from(args, CampaignSpec)
-    portfolio = options.delivery(spark, args, forms.CHANNEL_INPUT[args.channel])
+    portfolio, spec = options.campaign(spark, args, args.channel)
     grids = summary.as_grids(summary.summarize(portfolio, args.channel, spec))
     summary.in_reading_order(grids).show(100, truncate=False)
 
@@ -89,7 +87,7 @@ def _morning(spark: SparkSession, args: Namespace) -> None:
     """Run the day's seven exports. To resume a stopped run, give its --run-time again."""
     inputs = MorningInputs(
         raw=read_delivery(spark, args.assignment, RAW_COLUMNS, encoding=args.encoding),
-        portfolio=read_delivery(spark, args.portfolio, PORTFOLIO_COLUMNS, encoding=args.encoding),
+        portfolio=read_delivery(spark, args.portfolio, PORTFOLIO_COLUMNS, encoding=args.encoding, keep_others=True),
         history=read_lines(spark, args.history, "*.csv"),
         templates=options.templates(spark, args),
     )

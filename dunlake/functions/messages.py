@@ -6,9 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dunlake.functions.text import without
 from dunlake.rules import SERVICE_ORIGINS
 
-_PLACEHOLDER = re.compile(r"\{(producto|referencia|form_moneda|dcto|fecha_envio)\}")
+MESSAGE_FIELDS = ("producto", "referencia", "form_moneda", "dcto", "fecha_envio")
+
+_PLACEHOLDER = re.compile(rf"\{{({'|'.join(MESSAGE_FIELDS)})\}}")
+
+# The GSM 03.38 alphabet besides plain letters and digits, and the characters that take two places in it.
+_GSM_SIGNS = "@£$¥èéùìòÇ\nØø\rÅåΔ_ΦΓΛΩΠΨΣΘΞÆæßÉ !\"#¤%&'()*+,-./:;<=>?¡ÄÖÑÜ§¿äöñüà"
+_GSM_DOUBLE = "\f^{}\\[~]|€"
 
 
 class Template(NamedTuple):
@@ -29,6 +36,22 @@ def message(template: Template) -> Column:
     return F.when(is_service, _fill(template.service_text)).otherwise(_fill(template.device_text))
 
 
+def needs_unicode(text: Column) -> Column:
+    """True if a message has a character outside the GSM alphabet, such as ``á``, ``í``, ``ó`` or ``ú``."""
+    return text.rlike(f"[^A-Za-z0-9{re.escape(_GSM_SIGNS + _GSM_DOUBLE)}]")
+
+
+def billed_parts(text: Column) -> Column:
+    """The parts in which a message is sent: one for up to 160 places, or only 70 in Unicode. Null for null."""
+
+    def parts(places: Column, alone: int, joined: int) -> Column:
+        return F.when(places <= alone, 1).otherwise(F.ceil(places / joined))
+
+    gsm_places = 2 * F.length(text) - F.length(without(text, _GSM_DOUBLE))
+    unicode_places = F.octet_length(F.encode(text, "UTF-16BE")) / 2
+    return F.when(needs_unicode(text), parts(unicode_places, 70, 67)).otherwise(parts(gsm_places, 160, 153))
+
+
 def _fill(wording: str) -> Column:
     # Text and placeholder names alternate. Values are concatenated, so they are never searched for placeholders.
     pieces = _PLACEHOLDER.split(wording)

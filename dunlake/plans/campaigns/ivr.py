@@ -83,11 +83,16 @@ def dial_order(leads: DataFrame) -> DataFrame:
 
 
 def export_ivr(
-    portfolio: DataFrame, destination: Destination, spec: CampaignSpec = EVERYONE, legacy: bool = False
+    portfolio: DataFrame,
+    destination: Destination,
+    spec: CampaignSpec = EVERYONE,
+    legacy: bool = False,
+    by_phone: bool = False,
 ) -> Written:
-    """Write the leads in calling order, for the current dialer or the ``legacy`` one."""
+    """Write the leads for the current dialer or the ``legacy`` one, in calling order or ascending ``by_phone``."""
     layout = _LEGACY_LAYOUT if legacy else _LAYOUT
-    return write_export(ivr_list(portfolio, spec), destination, "IVR_", layout, order=_calling_order())
+    order = ["phone_number"] if by_phone else _calling_order()
+    return write_export(ivr_list(portfolio, spec), destination, "IVR_", layout, order=order)
 
 
 def _calling_order() -> list[Column]:

@@ -33,6 +33,12 @@ def sms_messages(spark: SparkSession, data_dir: str, run_time: datetime = DEFAUL
     return sms.fill_messages(sms_campaign(spark, data_dir, run_time), templates)
 
 
+def sms_template_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billed message parts that each template would take for the whole text-message list."""
+    templates = load_templates(read_table(spark, data_dir, "sms_templates"))
+    return sms.template_costs(sms_campaign(spark, data_dir), templates)
+
+
 def campaign_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest requests of the text-message list, to look over before it goes out."""
     return sms.largest_requests(sms_campaign(spark, data_dir))

@@ -113,6 +113,18 @@ FROM (
     FROM (SELECT *, unnest((SELECT list(t) FROM sms_templates t), recursive := true) FROM ({SMS_CAMPAIGN}))
 )"""
 
+SMS_TEMPLATE_COSTS = rf"""
+SELECT template_name, count(message) AS n_messages, count(*) - count(message) AS n_unfilled,
+    count(*) FILTER (is_unicode) AS n_unicode, {whole_total("parts")} AS n_parts
+FROM (
+    SELECT *, NOT regexp_full_match(message, '[ -_a-~\n\r\f£¥èéùìòÇØøÅåΔΦΓΛΩΠΨΣΘΞÆæßÉ¤¡ÄÖÑÜ§¿äöñüà€]*') AS is_unicode,
+        length(regexp_replace(message, '[\f^{{}}\\~|€\[\]]', '..', 'g')) AS septets,
+        length(regexp_replace(message, '[^\x00-\x{{FFFF}}]', '..', 'g')) AS units,
+        CASE WHEN is_unicode THEN if(units <= 70, 1, (units + 66) // 67)
+            ELSE if(septets <= 160, 1, (septets + 152) // 153) END AS parts
+    FROM ({SMS_MESSAGES})
+) GROUP BY template_name"""
+
 CAMPAIGN_PREVIEW = f"""
 SELECT CAST(row_number() OVER (ORDER BY saldo_asignado DESC NULLS LAST, cuenta_next, dato_contacto) AS INTEGER)
     AS position, cuenta_next, dato_contacto, nombre_completo, saldo_asignado, form_moneda

@@ -1,5 +1,7 @@
 """Calling neither too much nor too little: today's redial list, harassed people and untouched accounts."""
 
+from calendar import SATURDAY, SUNDAY
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +13,7 @@ from dunlake.operators.ranking import running_sums
 from dunlake.operators.skew import Lookup, hot_keys
 from dunlake.plans.dialer.calls import call_rows, distinct_calls
 from dunlake.plans.history.states import last_state, snapshot_rows
+from dunlake.rules import SATURDAY_CALLING_HOURS, WEEKDAY_CALLING_HOURS
 
 _WEEK = timedelta(days=7)
 _SLICE = timedelta(minutes=15)
@@ -62,6 +65,19 @@ def frequency_breaches(calls: DataFrame, most_calls: int = 7, period: timedelta
     return persons.where(F.col("n_breaches") > 0)
 
 
+def outside_hours(calls: DataFrame, holidays: Sequence[date] = ()) -> DataFrame:
+    """Each call made ``too_early``, ``too_late`` or on a ``rest_day``, which is a Sunday or one of ``holidays``."""
+    weekday, hour = F.weekday("call_day"), F.hour("call_time")
+    opens, closes = (
+        F.when(weekday == int(SATURDAY), on_saturday).otherwise(on_weekdays)
+        for on_saturday, on_weekdays in zip(SATURDAY_CALLING_HOURS, WEEKDAY_CALLING_HOURS)
+    )
+    is_rest_day = (weekday == int(SUNDAY)) | F.col("call_day").isin(list(holidays))
+    reason = F.when(is_rest_day, "rest_day").when(hour < opens, "too_early").when(hour >= closes, "too_late")
+    offending = call_rows(calls).withColumn("reason", reason).dropna(subset="reason")
+    return distinct_calls(offending, "call_time", "vendor_lead_code", "phone_number", "effective", "reason")
+
+
 def unworked(snapshots: DataFrame, calls: DataFrame) -> DataFrame:
     """Each month in which an account was assigned but not dialed, with its closing state and its last call before."""
     day = F.col("snapshot_day")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunlake.plans import DEFAULT_RUN_TIME
 from dunlake.plans.campaigns.ivr import ivr_list
-from dunlake.plans.dialer import agents, calls, coverage, phones
+from dunlake.plans.dialer import agents, calls, coverage, phones, workload
 from dunlake.plans.payments.ledger import ledger_of
 from dunlake.sources.tables import read_table
 
@@ -51,6 +51,11 @@ def contact_frequency_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.frequency_breaches(read_table(spark, data_dir, "call_results"))
 
 
+def calls_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that were made on Sundays or outside the hours in which debtors may be called."""
+    return coverage.outside_hours(read_table(spark, data_dir, "call_results"))
+
+
 def unworked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that were assigned in a month but never dialed in it."""
     snapshots = read_table(spark, data_dir, "assignment_snapshots")
@@ -71,3 +76,15 @@ def agent_staffing_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, the agents logged in against the calls passed to agents."""
     logins = read_table(spark, data_dir, "agent_logins")
     return agents.hourly_staffing(logins, read_table(spark, data_dir, "call_results"))
+
+
+def agent_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's time, calls and collected payments per month."""
+    logins, log = read_table(spark, data_dir, "agent_logins"), read_table(spark, data_dir, "call_results")
+    return workload.productivity(logins, log, ledger_of(read_table(spark, data_dir, "payment_feeds")))
+
+
+def agent_worklists(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """All debtors shared out evenly, by number and debt, among the agents who worked last week."""
+    active = workload.active_agents(read_table(spark, data_dir, "agent_logins"), run_time.date())
+    return workload.worklists(read_table(spark, data_dir, "portfolio"), active)

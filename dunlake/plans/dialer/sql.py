@@ -1,9 +1,10 @@
 """What the dialer and time-clock queries return, stated independently in DuckDB SQL for the tests."""
 
-from dunlake.functions.sql import CALLS, PRODUCT_CALLS, day, key, phone
+from dunlake.functions.sql import CALLS, PRODUCT_CALLS, day, key, phone, total
 from dunlake.plans.campaigns.sql import IVR_CAMPAIGN
 from dunlake.plans.history.sql import STATES
-from dunlake.plans.payments.sql import PAYMENT_LEDGER
+from dunlake.plans.payments.sql import CALL_PAYMENT_ATTRIBUTION, PAYMENT_LEDGER
+from dunlake.plans.portfolio.sql import COLLECTABLE_DEBTS
 
 CALL_EFFECTIVENESS = f"""
 SELECT call_day, title, count(*) AS n_calls, count(*) FILTER (effective) AS n_effective,
@@ -53,6 +54,14 @@ FROM (
     FROM ({CALLS}) WHERE vendor_lead_code <> ''
 ) GROUP BY vendor_lead_code HAVING n_breaches > 0"""
 
+CALLS_OUTSIDE_HOURS = f"""
+SELECT call_id, call_time, vendor_lead_code, phone_number, effective, CASE
+    WHEN dayname(call_day) = 'Sunday' THEN 'rest_day'
+    WHEN CAST(call_time AS TIME) < if(dayname(call_day) = 'Saturday', TIME '08:00', TIME '07:00') THEN 'too_early'
+    WHEN CAST(call_time AS TIME) >= if(dayname(call_day) = 'Saturday', TIME '15:00', TIME '19:00') THEN 'too_late'
+    END AS reason
+FROM ({CALLS}) WHERE reason IS NOT NULL"""
+
 UNWORKED_ACCOUNTS = f"""
 WITH calls AS (SELECT *, strftime(call_day, '%Y-%m') AS mes FROM ({CALLS})), months AS (
     SELECT account, mes, CAST(count(*) AS INTEGER) AS n_days, last(stage ORDER BY snapshot_day) AS stage,
@@ -97,3 +106,29 @@ FROM (SELECT DISTINCT agent_id, worked FROM ({_WORKED_MINUTES})) AS clock
 FULL JOIN (SELECT * FROM ({CALLS}) WHERE agent_id IS NOT NULL) AS calls
     ON calls.agent_id = clock.agent_id AND date_trunc('minute', call_time) = worked
 GROUP BY 1"""
+
+AGENT_PRODUCTIVITY = f"""
+WITH worked AS (
+    SELECT agent_id, strftime(work_day, '%Y-%m') AS mes, count(*) AS minutes FROM ({_WORKED_MINUTES}) GROUP BY 1, 2
+), taken AS (
+    SELECT agent_id, strftime(call_day, '%Y-%m') AS mes, count(*) AS calls,
+        sum(length_sec) FILTER (length_sec > 0) AS seconds
+    FROM ({CALLS}) GROUP BY 1, 2
+), prompted AS (
+    SELECT agent_id, strftime(paid_on, '%Y-%m') AS mes, count(*) AS payments, {total("amount")} AS pesos
+    FROM ({CALL_PAYMENT_ATTRIBUTION}) GROUP BY 1, 2
+)
+SELECT agent_id, mes, coalesce(minutes, 0) AS worked_minutes, coalesce(calls, 0) AS n_calls,
+    CAST(coalesce(seconds, 0) AS BIGINT) AS talk_seconds, talk_seconds / minutes / 60 AS occupancy,
+    coalesce(payments, 0) AS n_payments, coalesce(pesos, 0) AS collected
+FROM worked FULL JOIN taken USING (agent_id, mes) FULL JOIN prompted USING (agent_id, mes)
+WHERE agent_id IS NOT NULL"""
+
+AGENT_WORKLISTS = f"""
+SELECT list_concat(agents, list_reverse(agents))[dealt % (2 * len(agents)) + 1] AS agent_id,
+    row_number() OVER (PARTITION BY agent_id ORDER BY dealt) AS place, identificacion, n_accounts, debt
+FROM (
+    SELECT *, row_number() OVER (ORDER BY debt DESC, identificacion) - 1 AS dealt, (
+        SELECT list_sort(list(DISTINCT agent_id)) FROM ({_WORKED_MINUTES}) WHERE work_day {_LAST_WEEK}
+    ) AS agents FROM ({COLLECTABLE_DEBTS})
+)"""

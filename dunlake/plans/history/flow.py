@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunlake.functions.dates import month_label
 from dunlake.functions.money import total
-from dunlake.plans.history.states import daily_debts, snapshot_calendar
+from dunlake.plans.history.states import closing_states, daily_debts, snapshot_calendar
 
 
 def daily_flow(snapshots: DataFrame) -> DataFrame:
@@ -52,3 +53,32 @@ def spells(snapshots: DataFrame) -> DataFrame:
     )
     spell_no = F.row_number().over(Window.partitionBy("account").orderBy("days_missed"))
     return numbered.withColumn("days_missed", spell_no).withColumnRenamed("days_missed", "spell_no")
+
+
+def debt_bridge(snapshots: DataFrame) -> DataFrame:
+    """Why each origin's assigned debt differs between one month's end and the one before.
+
+    ``closing_debt`` is ``opening_debt + entered - withdrawn + raised - lowered + unexplained``. The last part is the
+    change on accounts that stayed but whose debt is unreadable at one end.
+    """
+    # A month's closing state also opens the next month.
+    sides = F.stack(F.lit(2), "month", F.lit(False), "next_month", F.lit(True)).alias("month", "opens")
+    ends = closing_states(snapshots).select("account", "origen", "debt", sides).dropna(subset="month")
+    opens, opening, closing = F.col("opens"), F.col("opening"), F.col("closing")
+    accounts = ends.groupBy("account", "origen", "month").agg(
+        F.max(F.when(opens, F.col("debt"))).alias("opening"),
+        F.max(F.when(~opens, F.col("debt"))).alias("closing"),
+        (F.count("*") == 2).alias("stayed"),
+    )
+    stayed, change = F.col("stayed"), closing - opening
+    parts = {
+        "opening_debt": opening,
+        "entered": F.when(~stayed, closing),
+        "withdrawn": F.when(~stayed, opening),
+        "raised": F.when(change > 0, change),
+        "lowered": F.when(change < 0, -change),
+        "unexplained": F.when(stayed & change.isNull(), F.coalesce(closing, -opening)),
+        "closing_debt": closing,
+    }
+    months = accounts.groupBy(month_label(F.col("month")).alias("mes"), "origen")
+    return months.agg(*(total(amount).alias(name) for name, amount in parts.items()))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlake.plans import DEFAULT_RUN_TIME
-from dunlake.plans.history import flow, master, monthly, quantiles, roll_rates, states
+from dunlake.plans.history import audit, flow, master, monthly, quantiles, roll_rates, states
 from dunlake.sources.store import open_store
 from dunlake.sources.tables import backlog_then_latest, read_table
 
@@ -35,6 +35,16 @@ def assignment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.spells(_snapshots(spark, data_dir))
 
 
+def assigned_debt_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How entries, withdrawals and changed debts lead from each month's opening debt to its closing debt."""
+    return flow.debt_bridge(_snapshots(spark, data_dir))
+
+
+def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unusable, late and replaced rows of every snapshot file, to take up with the creditor."""
+    return audit.file_audit(_snapshots(spark, data_dir))
+
+
 def stage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accounts move between stages from one month's end to the next."""
     return roll_rates.roll_rates(_snapshots(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dunlake.functions.dates import month_label
 from dunlake.functions.money import total
 from dunlake.functions.text import if_blank
-from dunlake.plans.history.states import last_deliveries, month_ends, snapshot_rows
+from dunlake.plans.history.states import closing_states
 from dunlake.rules import NO_STAGE, WITHDRAWN, WRITTEN_OFF
 from dunlake.sources.scratch import cut_lineage
 
@@ -18,16 +18,13 @@ def roll_rates(snapshots: DataFrame) -> DataFrame:
 
     An account that is missing then has moved to ``Retirada``. Months that the data does not follow up are left out.
     """
-    month = F.col("month")
-    ends = month_ends(snapshots).withColumn("is_followed", _next_row_is_next_month(Window.orderBy(month)))
-    at_ends = snapshot_rows(snapshots).join(F.broadcast(ends), F.col("snapshot_day") == F.col("month_end"))
-    states = last_deliveries(at_ends.withColumn("from_stage", if_blank(F.col("stage"), NO_STAGE)))
-
+    month, next_month = F.col("month"), F.col("next_month")
+    states = closing_states(snapshots).withColumn("from_stage", if_blank(F.col("stage"), NO_STAGE))
     in_time = Window.partitionBy("account").orderBy(month)
-    to_stage = F.when(_next_row_is_next_month(in_time), F.lead("from_stage").over(in_time)).otherwise(WITHDRAWN)
+    stays = F.lead(month).over(in_time) == next_month
     moves = (
-        states.withColumn("to_stage", to_stage)
-        .where("is_followed")
+        states.withColumn("to_stage", F.when(stays, F.lead("from_stage").over(in_time)).otherwise(WITHDRAWN))
+        .where(next_month == F.add_months(month, 1))
         .groupBy(month_label(month).alias("mes"), "from_stage", "to_stage")
         .agg(F.count("*").alias("n_accounts"), total(F.col("debt")).alias("debt"))
     )
@@ -69,9 +66,5 @@ def _one_move_earlier(paths: DataFrame) -> DataFrame:
     return start.agg(*(F.sum(F.col("chance") * F.col(name)).alias(name) for name in _FINAL_STAGES))
 
 
-def _next_row_is_next_month(window: Window) -> Column:
-    return F.lead("month").over(window) == F.add_months("month", 1)
-
-
 def _share_of_accounts(*within: str) -> Column:
     return F.col("n_accounts") / F.sum("n_accounts").over(Window.partitionBy(*within))

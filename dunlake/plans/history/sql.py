@@ -70,6 +70,33 @@ FROM (
     FROM ({_NUMBERED_STATES})
 ) GROUP BY account, spell_no"""
 
+ASSIGNED_DEBT_BRIDGE = f"""
+WITH ends AS (
+    SELECT *, dense_rank() OVER (ORDER BY mes) AS month_no FROM ({STATES})
+    QUALIFY snapshot_day = max(snapshot_day) OVER (PARTITION BY mes)
+), opened AS (
+    SELECT account, origen, month_no + 1 AS month_no, debt AS was FROM ends
+), closed AS (
+    SELECT account, origen, month_no, debt AS now FROM ends
+)
+SELECT mes, origen, {total("was")} AS opening_debt,
+    {total("CASE WHEN opened.account IS NULL THEN now END")} AS entered,
+    {total("CASE WHEN closed.account IS NULL THEN was END")} AS withdrawn,
+    {total("greatest(now - was, 0)")} AS raised, {total("greatest(was - now, 0)")} AS lowered,
+    CAST({total("now")} - opening_debt - entered + withdrawn - raised + lowered AS DECIMAL(28, 2)) AS unexplained,
+    {total("now")} AS closing_debt
+FROM opened FULL JOIN closed USING (account, origen, month_no)
+JOIN (SELECT DISTINCT month_no, mes FROM ends) USING (month_no) GROUP BY mes, origen"""
+
+SNAPSHOT_FILE_AUDIT = f"""
+SELECT file_name, min(snapshot_day) AS first_day, max(snapshot_day) AS last_day, count(*) AS n_rows,
+    count(*) FILTER (snapshot_day IS NULL) AS n_unusable, count(*) FILTER (is_late) AS n_late,
+    count(snapshot_day) FILTER (row_id NOT IN (SELECT row_id FROM ({STATES}))) AS n_replaced
+FROM (
+    SELECT *, snapshot_day < max(snapshot_day) OVER (PARTITION BY file_name) AS is_late FROM assignment_snapshots
+    LEFT JOIN (SELECT row_id, snapshot_day FROM ({DATED_ROWS}) WHERE c3 IN {ORIGINS}) USING (row_id)
+) GROUP BY file_name"""
+
 STAGE_ROLL_RATES = f"""
 WITH ends AS (
     SELECT *, strftime(snapshot_day + INTERVAL 1 MONTH, '%Y-%m') AS next_mes FROM ({STATES})

@@ -43,6 +43,11 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def has_account_and_origin() -> Column:
+    """True for a delivered row that counts, provided that its date is readable."""
+    return F.col(Raw.ORIGIN).isin(*ORIGINS) & account_key(F.col(Raw.ACCOUNT)).isNotNull()
+
+
 def hot_accounts(snapshots: DataFrame) -> Column:
     """The condition for an ``account`` that was delivered too often for one task, such as a placeholder number."""
     return hot_keys(snapshots.select(account_key(F.col(Raw.ACCOUNT)).alias("account")), ["account"])
@@ -79,8 +84,7 @@ def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
 
     Readable dates lie in 1900..2099, so there are at most 73,049 rows: few enough for one window and to broadcast.
     """
-    counted = snapshots.where(F.col(Raw.ORIGIN).isin(*ORIGINS) & account_key(F.col(Raw.ACCOUNT)).isNotNull())
-    texts = counted.select(Raw.SNAPSHOT_DATE).distinct()
+    texts = snapshots.where(has_account_and_origin()).select(Raw.SNAPSHOT_DATE).distinct()
     days = with_parsed(texts, snapshot_day=read_date(F.col(Raw.SNAPSHOT_DATE))).select("snapshot_day").dropna()
     day, in_time = F.col("snapshot_day"), Window.orderBy("snapshot_day")
     return days.distinct().select(
@@ -95,3 +99,10 @@ def month_ends(snapshots: DataFrame) -> DataFrame:
     """Each ``month`` that has states, with its latest snapshot day as ``month_end``. At most 2,400 rows."""
     ends = snapshot_calendar(snapshots).where(F.col("snapshot_day") == F.col("month_end"))
     return ends.select(month_of(F.col("month_end")).alias("month"), "month_end")
+
+
+def closing_states(snapshots: DataFrame) -> DataFrame:
+    """The states on each month's last snapshot day, with that ``month`` and the ``next_month`` that has states."""
+    ends = month_ends(snapshots).withColumn("next_month", F.lead("month").over(Window.orderBy("month")))
+    at_ends = snapshot_rows(snapshots).join(F.broadcast(ends), F.col("snapshot_day") == F.col("month_end"))
+    return last_deliveries(at_ends)

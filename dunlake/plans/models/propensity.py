@@ -12,6 +12,7 @@ from dunlake.plans.history.states import STATE_KEY, last_deliveries, snapshot_ca
 from dunlake.plans.models.logistic import Features, LogisticModel, fit_logistic, one_hot
 from dunlake.rules import ORIGINS, WRITTEN_OFF
 from dunlake.schemas import Raw
+from dunlake.sources.tables import constant_rows
 
 MODEL = "payment_propensity"
 
@@ -58,10 +59,16 @@ def score_accounts(
 
 
 def _seen_from(days: Sequence[date], events: DataFrame, event_day: str, least_ago: int, most_ago: int) -> GroupedData:
-    """The events grouped by account and by each day from which they lie that many ``days_ago``."""
-    seen = events.withColumn("snapshot_day", F.explode(F.lit(list(days))))
-    seen = seen.withColumn("days_ago", F.datediff("snapshot_day", event_day))
-    return seen.where(F.col("days_ago").between(least_ago, most_ago)).groupBy(*STATE_KEY)
+    """The events grouped by account and by each day from which they lie that many ``days_ago``.
+
+    What is broadcast is a calendar of a few weeks around each of the days.
+    """
+    calendar = (
+        constant_rows(events.sparkSession, ["snapshot_day"], zip(days))
+        .withColumn("days_ago", F.explode(F.sequence(F.lit(least_ago), F.lit(most_ago))))
+        .withColumn(event_day, F.date_sub("snapshot_day", "days_ago"))
+    )
+    return events.join(F.broadcast(calendar), event_day).groupBy(*STATE_KEY)
 
 
 def _features() -> Features:

@@ -22,11 +22,15 @@ _LARGEST_FAMILY = 5
 _TIER_LIMITS = {"A": 80, "B": 95}
 
 
+def collectable_debts(portfolio: DataFrame) -> DataFrame:
+    """Each person's collectable accounts and debt. An account counts once, for the person of its highest balance."""
+    accounts = best_row(_identified(eligible_rows(portfolio)), ["account"], highest_balance_first())
+    return accounts.groupBy(PERSON).agg(F.count("*").alias("n_accounts"), F.sum("deuda_real").alias("debt"))
+
+
 def concentration(portfolio: DataFrame) -> DataFrame:
     """All debtors ranked by collectable debt, with its running sum and their tier A, B or C."""
-    accounts = best_row(_identified(eligible_rows(portfolio)), ["account"], highest_balance_first())
-    persons = accounts.groupBy(PERSON).agg(F.count("*").alias("n_accounts"), F.sum("deuda_real").alias("debt"))
-    ranged = in_ranges(persons, [F.desc("debt"), PERSON])
+    ranged = in_ranges(collectable_debts(portfolio), [F.desc("debt"), PERSON])
     ranked = running_sums(ranged, [], [SEQUENCE], {"position": F.lit(1), "running_debt": F.col("debt")}, F.col(RANGE))
 
     ranked = ranked.withColumn("all_debt", ranged.select(F.sum("debt")).scalar())

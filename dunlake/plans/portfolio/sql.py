@@ -92,14 +92,15 @@ DEBT_BAND_TOTALS = f"""
 SELECT {band("balance")} AS band, count(*) AS n_rows, CAST(sum(balance) AS DECIMAL(28, 2)) AS total_balance
 FROM ({PRICED_ROWS}) GROUP BY 1"""
 
+COLLECTABLE_DEBTS = f"""
+SELECT identificacion, count(*) AS n_accounts, CAST(sum(deuda_real) AS BIGINT) AS debt
+FROM ({winners(ELIGIBLE_ROWS + " AND identificacion <> ''", "account")}) GROUP BY identificacion"""
+
 DEBT_CONCENTRATION = f"""
 SELECT *, row_number() OVER largest AS position, CAST(sum(debt) OVER largest AS BIGINT) AS running_debt,
     CASE WHEN (running_debt - debt) * 100 < sum(debt) OVER () * 80 THEN 'A'
         WHEN (running_debt - debt) * 100 < sum(debt) OVER () * 95 THEN 'B' ELSE 'C' END AS tier
-FROM (
-    SELECT identificacion, count(*) AS n_accounts, CAST(sum(deuda_real) AS BIGINT) AS debt
-    FROM ({winners(ELIGIBLE_ROWS + " AND identificacion <> ''", "account")}) GROUP BY identificacion
-) WINDOW largest AS (ORDER BY debt DESC, identificacion)"""
+FROM ({COLLECTABLE_DEBTS}) WINDOW largest AS (ORDER BY debt DESC, identificacion)"""
 
 _IDENTIFIED_ROWS = "SELECT * FROM portfolio WHERE identificacion <> ''"
 

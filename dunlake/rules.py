@@ -76,6 +76,10 @@ EMAIL_PLACEHOLDERS = (
 # Dialer statuses that mean somebody was reached.
 EFFECTIVE_STATUSES = ("Mensaje reproducido", "Enrutamiento saliente", "Llamada contestada", "Llamada transferida")
 
+# The hours from and until which Colombian law (Ley 2300 de 2023) allows collection calls. Sundays have none.
+WEEKDAY_CALLING_HOURS = (7, 19)
+SATURDAY_CALLING_HOURS = (8, 15)
+
 # The most files into which an operator may have an export cut.
 MAX_FILES = 50
 

@@ -3,8 +3,8 @@
 import re
 from collections.abc import Iterable
 
-# Portfolio headers whose table columns have other names, because the headers are SQL keywords.
-_RENAMED_HEADERS = {"min": "linea_min", "plan": "nombre_plan"}
+# Delivered headers whose table columns have other names, because the headers are SQL keywords.
+_RENAMED_HEADERS = {"min": "linea_min", "plan": "nombre_plan", "status": "call_status"}
 
 
 def positions(first: int, last: int) -> tuple[str, ...]:

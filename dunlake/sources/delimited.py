@@ -1,6 +1,6 @@
 """Delivered files with one agreed header: the portfolio, the creditor's assignment and the like."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,47 +39,32 @@ def scan_delimited(
 def read_delivery(
     spark: SparkSession,
     path: str,
-    required: Iterable[str] = (),
+    required: Sequence[str] = (),
     separator: str = ";",
     *,
     encoding: str | None = UTF_8,
-    first_row_id: int = 1,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Delivered files in the shape of an input table: text columns under their table names, and a ``row_id``.
 
-    Headers are lower-cased, and positional ones like ``12_`` become ``c12``. Missing ``required`` columns are
-    reported before any data is read. ``row_id`` counts the rows in file order. The text is parsed once, into
-    Parquet, however often the job then scans it. A path that ends in ``.parquet`` is read as a typed extract.
+    Headers are lower-cased, and positional ones like ``12_`` become ``c12``. ``row_id`` counts the rows in file
+    order. Missing ``required`` columns are reported before any data is parsed; ``file_name`` is always on offer. If
+    any are named, the rest are skipped unless ``keep_others``. The text is parsed once, into Parquet, however often
+    the job then scans it. A path that ends in ``.parquet`` is read as a typed extract.
     """
-    return _numbered(_scan(spark, path, separator, encoding), required, first_row_id).drop("file_name")
-
-
-def read_snapshot_files(
-    spark: SparkSession, path: str, required: Iterable[str] = (), *, encoding: str | None = UTF_8, first_row_id: int = 1
-) -> DataFrame:
-    """Like :func:`read_delivery`, with each row's ``file_name``.
-
-    A later row corrects an earlier one, so give each new delivery a ``first_row_id`` above all ids loaded before.
-    """
-    return _numbered(_scan(spark, path, ";", encoding), required, first_row_id)
-
-
-def _scan(spark: SparkSession, path: str, separator: str, encoding: str | None) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
-        return as_text(spark.read.parquet(path))
-    return scan_delimited(spark, path, separator, encoding=encoding)
-
-
-def _numbered(files: DataFrame, required: Iterable[str], first_row_id: int) -> DataFrame:
-    names = {header: column_name(header) for header in files.columns if header.lower() not in ("row_id", "file_name")}
+        files = as_text(spark.read.parquet(path))
+    else:
+        files = scan_delimited(spark, path, separator, encoding=encoding)
+    columns = {column_name(header): named(header) for header in files.columns}
+    if "file_name" in required:
+        columns["file_name"] = F.col("_metadata.file_name")
+    kept = [name for name in columns if name != "row_id" and (name in required or keep_others or not required)]
     rows = files.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_offset"),
         F.monotonically_increasing_id().alias(SEQUENCE),
-        "_metadata.file_name",
-        *(named(header).alias(name) for header, name in names.items()),
+        *(columns[name].alias(name) for name in kept),
     )
     require_columns(rows, (name for name in required if name != "row_id"))
-    numbered = number_blocks(stage_as_parquet(rows), ["_path", "_offset"], "row_id")
-    row_id = (F.col("row_id") + (first_row_id - 1)).alias("row_id")
-    return numbered.select(row_id, "file_name", *map(named, names.values()))
+    return number_blocks(stage_as_parquet(rows), ["_path", "_offset"], "row_id").select("row_id", *map(named, kept))

@@ -32,11 +32,12 @@ def check_tables(spark: SparkSession, data_dir: str) -> None:
             require_columns(spark.read.parquet(table_path(data_dir, name)), read_table(spark, data_dir, name).columns)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream that picks up the Parquet files which are added to it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 40) -> DataFrame:
+    """A table as a stream that picks up the Parquet files which are added to it.
+
+    A large backlog is taken in several batches, so that a stop loses only the work on one of them.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A stream refuses the plain path of a single file; a one-choice glob suits files and folders alike.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

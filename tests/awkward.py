@@ -105,7 +105,7 @@ class _Draw(Random):
         return self.mostly(self.choice(ORIGINS), ["bscs", "OTRO", "RR "])
 
     def time(self) -> datetime:
-        day = datetime(2023, 12, 21, 9) + timedelta(days=self.choice([0, 3, 7, 10, 11, 14, 18, 34, 35, 41, 42]))
+        day = datetime(2023, 12, 21, 7, 45) + timedelta(days=self.choice([0, 2, 3, 7, 10, 11, 14, 18, 34, 35, 41, 42]))
         return day + timedelta(minutes=15 * self.randrange(30), microseconds=self.choice([0, 0, 0, 1, -1]))
 
 
@@ -234,7 +234,7 @@ def _login(draw: _Draw) -> dict:
     return {
         "agent_id": draw.choice([1, 1, 2, 3, None]),
         "sede": draw.mostly("Norte"),
-        "fecha": draw.day(date(2023, 12, 30), 6),
+        "fecha": draw.day(draw.choice([date(2023, 12, 30), date(2024, 1, 23)]), 4),
         "usuhoraentrada": draw.mostly(",".join(draw.choices(times, k=draw.randint(1, 3)))),
         "usuhorasalida": draw.mostly(",".join(draw.choices(times, k=draw.randint(1, 3)))),
     }

@@ -79,6 +79,12 @@ def test_dialer(export, written):
     assert ascends(records[::-1], "FECHA_CONTACTO", "FIRST NAME", "PHONE NUMBER")
 
 
+def test_dialer_for_one_plan_by_phone(export, tmp_path):
+    export("ivr", "portfolio.csv", "--plan", "Equipo", "--by-phone")
+    records = read_export(tmp_path)
+    assert records and ascends(records, "PHONE NUMBER")
+
+
 def test_older_dialer(export, written):
     export("ivr", "portfolio.csv", "--legacy", "--discount", "Sin Descuento", "--phone-kind", "Fijo")
     header = (

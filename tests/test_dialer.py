@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from dunlake.functions.sql import CALLS
-from dunlake.plans.dialer import agents, coverage, phones, queries
+from dunlake.plans.dialer import agents, coverage, phones, queries, workload
 from tests.support import ANSWERED, frame, run_sql, table, tuples
 
 NEW_YEAR = datetime(2024, 1, 1)
@@ -65,3 +65,18 @@ def test_call_at_the_end_of_a_night_shift_is_off_the_clock(spark, calls):
     log = calls(after(24.99, agent_id=1), after(24.5, agent_id=2), after(25, agent_id=1), after(30))
     found = [(hour.hour, *counts) for hour, *counts in tuples(agents.hourly_staffing(clock(spark, "23:30", "01:00"), log))]
     assert found == [(23, 1, 0, 0), (0, 1, 2, 1), (1, 0, 1, 1)]
+
+
+def test_calling_hours_differ_on_saturdays_and_holidays(calls):
+    times = [(1, 10), (2, 7), (2, 19), (6, 7), (6, 14), (6, 15), (7, 10)]
+    log = calls(*({"call_time": datetime(2024, 1, *time)} for time in times))
+    assert tuples(coverage.outside_hours(log, [NEW_YEAR.date()]), "call_id", "reason") == [
+        (1, "rest_day"), (3, "too_late"), (4, "too_early"), (6, "too_late"), (7, "rest_day"),
+    ]
+
+
+@pytest.mark.parametrize("agent_ids, expected", [([8, 7], [7, 7, 8, 8, 7]), ([], [None] * 5)])
+def test_debtors_are_dealt_up_the_row_of_agents_and_back(spark, agent_ids, expected):
+    rows = ({"identificacion": debt, "cuenta": debt, "mod_init_cta": debt} for debt in "12345")
+    lists = workload.worklists(table(spark, "portfolio", *rows), frame(spark, "agent_id bigint", zip(agent_ids)))
+    assert [agent for _, agent in tuples(lists, "debt", "agent_id")] == expected

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dunlake.functions import accounts, dates, emails, money, names, phones, stages, text
-from dunlake.functions.messages import Template, message
+from dunlake.functions.messages import Template, billed_parts, message
 from dunlake.rules import PRODUCT_LABELS, PhoneKind
 from tests.support import frame
 
@@ -57,6 +57,9 @@ TEXT_CASES = {
         "1. A@Example.com; 9. <b@example.com>": "a@example.com b@example.com", "NoUsa": "0", "11. . a": "1. a",
     }),
     "product": (partial(text.recode, labels=PRODUCT_LABELS), {"RR": "Hogar", "OTRO": "OTRO", None: None}),
+    "billed parts": (billed_parts, {
+        "ñ" * 160: 1, "a" * 161: 2, "a" * 307: 3, "€" + "a" * 159: 2, "á" * 70: 1, "á" + "a" * 70: 2, "😀" * 36: 2,
+    }),
     "base segment": (stages.assignment_segment, {" 84": "Personas", "81": "Negocios", None: "Negocios"}),
     "history segment": (stages.history_segment, {"81": "Personas", " 84": "Negocios", None: "Negocios"}),
 }

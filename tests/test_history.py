@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from dunlake.functions.sql import ORIGINS, amount, day
-from dunlake.plans.history import flow, master, monthly, queries, roll_rates, sql
+from dunlake.plans.history import audit, flow, master, monthly, queries, roll_rates, sql
 from dunlake.sources.store import TableStore
 from dunlake.sources.tables import read_table
 from tests.support import assert_same_table, frame, run_sql, table, tuples
@@ -38,6 +38,19 @@ def test_day_without_any_snapshot_is_no_absence(snapshots):
     assert moves == [(1, 0, 0), (0, 0, 0), (0, 0, 0), (1, 0, 1), (0, 1, 1)]
 
 
+def test_bridge_leads_from_opening_to_closing_debt(snapshots):
+    debts = {"29/12/2023": {"left": "1", "paid": "50", "junk": "200"}, "31/1/2024": {"paid": "20", "junk": "?", "new": "7"}}
+    rows = snapshots(*({"c57": day, "c2": account, "c9": debt} for day in debts for account, debt in debts[day].items()))
+    assert tuples(flow.debt_bridge(rows).drop("origen")) == [
+        ("2023-12", 0, 251, 0, 0, 0, 0, 251), ("2024-01", 251, 7, 1, 0, 30, -200, 27),
+    ]
+
+
+def test_audit_counts_a_correction_as_late_and_its_original_as_replaced(snapshots):
+    rows = snapshots(*january(2), {"c57": "junk"}, *january(2, 3, file_name="b.csv"))
+    assert tuples(audit.file_audit(rows).drop("first_day", "last_day")) == [("a.csv", 2, 1, 0, 1), ("b.csv", 2, 0, 1, 0)]
+
+
 def test_only_months_that_are_followed_up_have_roll_rates(snapshots):
     december = [{"c57": "29/12/2023", "c2": account} for account in ("10", "11")]
     rows = snapshots({"c57": "31/10/2023"}, *december, *january(30, c2="11"), *january(31, c13="150"))

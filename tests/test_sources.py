@@ -37,6 +37,12 @@ def test_delivery_names_its_missing_columns(spark, tmp_path):
         read_delivery(spark, str(tmp_path), ["row_id", "cuenta", "marca", "origen"])
 
 
+def test_delivery_keeps_other_columns_only_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("cuenta;nota\n7;x\n")
+    assert tuples(read_delivery(spark, str(tmp_path), ["cuenta", "file_name"])) == [(1, "7", "a.csv")]
+    assert tuples(read_delivery(spark, str(tmp_path), ["cuenta"], keep_others=True)) == [(1, "7", "x")]
+
+
 def test_rows_are_numbered_in_file_order_across_splits(splitting_spark, tmp_path):
     for name, numbers in {"a.csv": range(1, 301), "b.csv": range(301, 1001), "notes.txt": [0]}.items():
         (tmp_path / name).write_text("\n".join(["n", *map(str, numbers)]))
@@ -63,7 +69,8 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
 
 def test_typed_extract_reads_like_a_delivered_file(spark, tmp_path):
     frame(spark, "Cuenta bigint, MIN double", [(7, 3100000001.0)]).write.parquet(str(tmp_path / "x.parquet"))
-    assert tuples(read_delivery(spark, str(tmp_path / "x.parquet"), ["linea_min"])) == [(1, "7", "3100000001")]
+    rows = read_delivery(spark, str(tmp_path / "x.parquet"), ["cuenta", "linea_min"])
+    assert tuples(rows) == [(1, "7", "3100000001")]
 
 
 def test_lines_keep_their_bytes_and_places(splitting_spark, tmp_path):
