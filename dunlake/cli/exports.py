@@ -15,7 +15,7 @@ from dunlake.plans.dialer import agents, calls
 from dunlake.plans.history import monthly
 from dunlake.plans.payments import feeds
 from dunlake.plans.portfolio import quality, rosters
-from dunlake.rules import Channel, Discount, PhoneKind
+from dunlake.rules import STAGES, Channel, Discount, PhoneKind
 from dunlake.schemas import RAW_COLUMNS, SNAPSHOT_COLUMNS
 from dunlake.sources.lines import read_lines
 
@@ -66,7 +66,7 @@ def _add_dialer_choices(parser: ArgumentParser) -> None:
 
 
 def _add_stage(parser: ArgumentParser) -> None:
-    parser.add_argument("--stage", required=True, type=str.lower)
+    parser.add_argument("--stage", required=True, type=str.lower, choices=STAGES)
 
 
 def _add_retail_choices(parser: ArgumentParser) -> None:
@@ -196,13 +196,13 @@ def _monthly_control(spark: SparkSession, args: Namespace) -> None:
 def _logins(spark: SparkSession, args: Namespace) -> None:
     """Time clock to first clock-ins and last clock-outs."""
     logins = delivery(spark, args, agents.CLOCK_INPUT, ",", keep_others=True)
-    report(agents.export_logins(logins.drop("row_id"), destination(args)))
+    report(agents.export_logins(logins, destination(args)))
 
 
 def _tagged_calls(spark: SparkSession, args: Namespace) -> None:
     """Dialer's log to its product calls, tagged as effective or not."""
     log = delivery(spark, args, calls.TAGGING_INPUT, ",", keep_others=True)
-    report(calls.export_tagged_calls(log.drop("row_id"), destination(args)))
+    report(calls.export_tagged_calls(log, destination(args)))
 
 
 def _payments(spark: SparkSession, args: Namespace) -> None:

@@ -13,7 +13,7 @@ from dunlake.operators.records import LATIN_1, UTF_8
 from dunlake.plans.campaigns.eligibility import CampaignSpec
 from dunlake.plans.campaigns.forms import CHANNEL_INPUT
 from dunlake.plans.campaigns.wordings import DEFAULT_TEMPLATES, load_templates
-from dunlake.rules import Channel, Discount, PhoneKind
+from dunlake.rules import ORIGINS, STAGES, Channel, Discount, PhoneKind
 from dunlake.sources.delimited import read_delivery, scan_delimited
 from dunlake.sources.exports import Destination, Written
 
@@ -49,7 +49,7 @@ def add_format(parser: ArgumentParser) -> None:
 
 def add_encoding(parser: ArgumentParser) -> None:
     """The character set of delivered files."""
-    parser.add_argument("--encoding", choices=[UTF_8, LATIN_1], help="detected, in an extra pass, if not given")
+    parser.add_argument("--encoding", choices=[UTF_8, LATIN_1], help="detected if not given")
 
 
 def add_destination(parser: ArgumentParser, files: bool = True) -> None:
@@ -69,8 +69,8 @@ def add_templates(parser: ArgumentParser) -> None:
 def add_campaign_choices(parser: ArgumentParser) -> None:
     """The fields of a ``CampaignSpec``."""
     choices = parser.add_argument_group("audience", "Each choice that is left out keeps all collectable accounts.")
-    choices.add_argument("--stages", nargs="+", type=str.lower, metavar="STAGE")
-    choices.add_argument("--origins", nargs="+", metavar="ORIGIN")
+    choices.add_argument("--stages", nargs="+", type=str.lower, choices=STAGES, metavar="STAGE", help="%(choices)s")
+    choices.add_argument("--origins", nargs="+", type=str.upper, choices=ORIGINS, metavar="ORIGIN", help="%(choices)s")
     choices.add_argument("--discount", type=Discount, choices=list(Discount))
     choices.add_argument("--phone-kind", type=PhoneKind, choices=list(PhoneKind), help="voice channels only")
     choices.add_argument("--min-amount", type=int, metavar="PESOS", help="lowest balance before discount")
@@ -114,7 +114,7 @@ def destination(args: Namespace) -> Destination:
 
 def templates(spark: SparkSession, args: Namespace) -> Sequence[Template]:
     """The wordings in the given file, or the default ones."""
-    return load_templates(scan_delimited(spark, args.templates, encoding=None)) if args.templates else DEFAULT_TEMPLATES
+    return load_templates(scan_delimited(spark, args.templates)) if args.templates else DEFAULT_TEMPLATES
 
 
 def deliver(rows: DataFrame, args: Namespace) -> None:

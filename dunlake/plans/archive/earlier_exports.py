@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dunlake.operators.columns import require_columns
 from dunlake.operators.records import parse_records
 from dunlake.operators.skew import Lookup
-from dunlake.schemas import file_header
+from dunlake.sources.delimited import delivered_layout
 from dunlake.sources.exports import Destination, Written, write_export
 
 EXPORTS_FOLDER = "historico"
@@ -39,5 +39,4 @@ def new_rows(portfolio: DataFrame, lines: DataFrame) -> DataFrame:
 
 def export_new_rows(portfolio: DataFrame, lines: DataFrame, destination: Destination) -> Written:
     """Write the new rows with all their columns."""
-    layout = {file_header(name): name for name in portfolio.columns if name != "row_id"}
-    return write_export(new_rows(portfolio, lines), destination, "CUENTAS_Nuevas_", layout)
+    return write_export(new_rows(portfolio, lines), destination, "CUENTAS_Nuevas_", delivered_layout(portfolio))

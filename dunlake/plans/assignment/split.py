@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dunlake.operators.columns import apply_layout
 from dunlake.operators.ranking import with_position
-from dunlake.schemas import file_header
+from dunlake.sources.delimited import delivered_layout
 from dunlake.sources.exports import Destination, Written, check_file_count, csv_writer
 
 
@@ -30,7 +30,7 @@ def export_pieces(rows: DataFrame, destination: Destination) -> Written:
         raise ValueError("Splitting needs a number of files")
     pieces = assign_pieces(rows, destination.n_files)
     ordered = pieces.repartitionByRange(destination.n_files, "file_no").sortWithinPartitions("file_no", "position")
-    layout = {file_header(name): name for name in (*rows.columns, "file_no") if name != "row_id"}
+    layout = delivered_layout(rows) | {"file_no": "file_no"}
     path, counter = destination.folder("BASE_Partes_"), Observation()
     counted = apply_layout(ordered, layout).observe(counter, F.count("*").alias("n_rows"))
     csv_writer(counted, ";").partitionBy("file_no").save(path)

@@ -9,6 +9,7 @@ from dunlake.functions.dates import interval, period_number, period_start
 from dunlake.functions.text import first_token, last_token, read_date
 from dunlake.operators.columns import require_columns, with_parsed
 from dunlake.plans.dialer.calls import distinct_calls
+from dunlake.sources.delimited import delivered_layout
 from dunlake.sources.exports import Destination, Written, write_export
 
 CLOCK_INPUT = ("fecha", "usuhoraentrada", "usuhorasalida")
@@ -35,7 +36,8 @@ def first_in_last_out(logins: DataFrame) -> DataFrame:
 
 def export_logins(logins: DataFrame, destination: Destination) -> Written:
     """Write :func:`first_in_last_out`."""
-    return write_export(first_in_last_out(logins), destination, "LOGUEO_")
+    rows = first_in_last_out(logins)
+    return write_export(rows, destination, "LOGUEO_", delivered_layout(rows))
 
 
 def sessions(logins: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from dunlake.functions.accounts import account_key
 from dunlake.functions.text import blank_to_null
-from dunlake.operators.columns import require_columns
+from dunlake.operators.columns import apply_layout, require_columns
 from dunlake.rules import EFFECTIVE_STATUSES, PRODUCT_LABELS
+from dunlake.sources.delimited import delivered_layout
 from dunlake.sources.exports import Destination, Written, write_export
 
 TAGGING_INPUT = ("call_id", "call_time", "source_id", "title", "call_status")
@@ -46,8 +47,9 @@ def daily_effectiveness(calls: DataFrame) -> DataFrame:
 def export_tagged_calls(calls: DataFrame, destination: Destination) -> Written:
     """Write each product call once, tagged ``Efectivo`` or ``No efectivo``."""
     require_columns(calls, TAGGING_INPUT)
-    tag = F.when(F.col("effective"), "Efectivo").otherwise("No efectivo").alias("effectiveness")
-    return write_export(product_calls(calls).select(*calls.columns, tag).distinct(), destination, "LLAMADAS_")
+    tag = F.when(F.col("effective"), "Efectivo").otherwise("No efectivo")
+    tagged = apply_layout(product_calls(calls), delivered_layout(calls) | {"effectiveness": tag})
+    return write_export(tagged.distinct(), destination, "LLAMADAS_")
 
 
 def rolling_reach(calls: DataFrame, days: int = 28) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dunlake.operators.records import UTF_8
 from dunlake.operators.skew import Lookup
 from dunlake.plans.payments.feeds import read_payment_files
 from dunlake.schemas import TABLE_SCHEMAS
@@ -30,7 +29,7 @@ LANDED_TABLES = ("portfolio", "raw_assignment", "retail_credits", "sms_templates
 _NEVER_NULL = ("call_id", "call_time")
 
 
-def land(spark: SparkSession, table: str, path: str, data_dir: str, encoding: str | None = UTF_8) -> int:
+def land(spark: SparkSession, table: str, path: str, data_dir: str, encoding: str | None = None) -> int:
     """Add the files at ``path`` to a table of ``data_dir``, and return the number of rows added."""
     if table not in LANDED_TABLES:
         raise ValueError(f"{table!r} is not delivered as files")

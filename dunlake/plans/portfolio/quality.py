@@ -12,6 +12,7 @@ from dunlake.operators.ranking import running_sums
 from dunlake.operators.skew import Lookup, hot_key_rows
 from dunlake.rules import MAX_BALANCE, MIN_BALANCE, ORIGINS, STAGES
 from dunlake.schemas import EMAIL_SLOTS, SLOTS_AND_OWN_LINE, Raw
+from dunlake.sources.delimited import delivered_layout
 from dunlake.sources.exports import Destination, Written, write_export
 from dunlake.sources.scratch import cut_lineage
 
@@ -49,7 +50,8 @@ def failing_rows(portfolio: DataFrame) -> DataFrame:
 
 def export_failing_rows(portfolio: DataFrame, destination: Destination) -> Written:
     """Set the failing rows aside for the creditor to correct."""
-    return write_export(failing_rows(portfolio), destination, "CARTERA_Cuarentena_", separator=";")
+    layout = {"row_id": "row_id", **delivered_layout(portfolio), "failed_checks": "failed_checks"}
+    return write_export(failing_rows(portfolio), destination, "CARTERA_Cuarentena_", layout, separator=";")
 
 
 def repeated_pairs(portfolio: DataFrame) -> DataFrame:

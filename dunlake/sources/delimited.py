@@ -5,35 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlake.functions.text import without
 from dunlake.operators.columns import as_text, named, require_columns
 from dunlake.operators.ranking import SEQUENCE, number_blocks
 from dunlake.operators.records import LATIN_1, UTF_8
-from dunlake.schemas import column_name
+from dunlake.schemas import column_name, file_header
 from dunlake.sources.files import Folder
 from dunlake.sources.scratch import stage_as_parquet
 
+_DELIMITED_FILES = "*.{csv,CSV,csv.gz}"
+
 
 def scan_delimited(
-    spark: SparkSession,
-    path: str,
-    separator: str = ";",
-    *,
-    encoding: str | None = UTF_8,
-    infer_types: bool = False,
+    spark: SparkSession, path: str, separator: str = ";", *, encoding: str | None = None, infer_types: bool = False
 ) -> DataFrame:
     """A file, or every ``.csv`` file of a folder, under the names in its header.
 
-    Reading fails on a file whose header differs from the others, instead of binding its columns by position. All
-    columns are text unless ``infer_types`` is set, which costs a pass and strips the leading zeros of accounts.
-    An ``encoding`` of None is detected, in another pass.
+    A first pass over the raw lines finds the encoding, unless it is given, and fails if the files disagree on that
+    or on their header. All columns are text unless ``infer_types`` is set, which costs another pass and strips the
+    leading zeros of accounts.
     """
-    reader = spark.read.options(pathGlobFilter="*.csv") if Folder(spark, path).exists() else spark.read
-    if encoding is None:
-        is_utf8 = reader.text(path).where(~F.is_valid_utf8("value")).isEmpty()
-        encoding = UTF_8 if is_utf8 else LATIN_1
-    return reader.csv(
-        path, sep=separator, header=True, escape='"', encoding=encoding, enforceSchema=False, inferSchema=infer_types
-    )
+    reader = spark.read.options(pathGlobFilter=_DELIMITED_FILES) if Folder(spark, path).exists() else spark.read
+    encoding = _agreed_encoding(reader.text(path), encoding)
+    return reader.csv(path, sep=separator, header=True, escape='"', encoding=encoding, inferSchema=infer_types)
 
 
 def read_delivery(
@@ -42,7 +36,7 @@ def read_delivery(
     required: Sequence[str] = (),
     separator: str = ";",
     *,
-    encoding: str | None = UTF_8,
+    encoding: str | None = None,
     keep_others: bool = False,
 ) -> DataFrame:
     """Delivered files in the shape of an input table: text columns under their table names, and a ``row_id``.
@@ -56,7 +50,10 @@ def read_delivery(
         files = as_text(spark.read.parquet(path))
     else:
         files = scan_delimited(spark, path, separator, encoding=encoding)
-    columns = {column_name(header): named(header) for header in files.columns}
+    columns = {
+        column_name(header): named(header).alias(column_name(header), metadata={"header": header})
+        for header in files.columns
+    }
     if "file_name" in required:
         columns["file_name"] = F.col("_metadata.file_name")
     kept = [name for name in columns if name != "row_id" and (name in required or keep_others or not required)]
@@ -64,7 +61,34 @@ def read_delivery(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_offset"),
         F.monotonically_increasing_id().alias(SEQUENCE),
-        *(columns[name].alias(name) for name in kept),
+        *(columns[name] for name in kept),
     )
     require_columns(rows, (name for name in required if name != "row_id"))
     return number_blocks(stage_as_parquet(rows), ["_path", "_offset"], "row_id").select("row_id", *map(named, kept))
+
+
+def delivered_layout(rows: DataFrame) -> dict[str, str]:
+    """The layout that writes all columns but ``row_id`` under the headers with which they are delivered."""
+    fields = (field for field in rows.schema if field.name != "row_id")
+    return {field.metadata.get("header", file_header(field.name)): field.name for field in fields}
+
+
+def _agreed_encoding(lines: DataFrame, given: str | None) -> str:
+    """Spark's reader binds every file's columns by position and decodes all alike, so make sure that it may."""
+    line, is_utf8 = F.col("value"), F.is_valid_utf8("value")
+    wording = F.lower(without(F.when(is_utf8, line).otherwise(F.decode(line.cast("binary"), LATIN_1)), '"'))
+    place = F.when((F.col("_metadata.file_block_start") == 0) & (line != ""), F.monotonically_increasing_id())
+    has_accents = F.bool_or(F.length(line) < F.octet_length(line))
+    files = lines.select(line, place.alias("place"), "_metadata.file_path").groupBy("file_path").agg(
+        F.min_by(F.xxhash64(wording), "place").alias("header"),
+        F.coalesce(F.lit(given), F.when(~F.bool_and(is_utf8), LATIN_1).when(has_accents, UTF_8)).alias("encoding"),
+    )
+    differing = {
+        trait: F.when(F.min(trait) < F.max(trait), F.array(F.min_by("file_path", trait), F.max_by("file_path", trait)))
+        for trait in ("header", "encoding")
+    }
+    encoding, *examples = files.agg(F.min("encoding"), *differing.values()).first()
+    for trait, paths in zip(differing, examples):
+        if paths:
+            raise ValueError(f"Files differ in {trait}: {' and '.join(sorted(paths))}")
+    return encoding or UTF_8

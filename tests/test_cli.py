@@ -38,6 +38,12 @@ def test_every_query_is_a_command():
     assert all(parser.parse_args(["query", name, "--tables", "x"]).run for name in all_queries())
 
 
+def test_mistyped_stage_is_refused_instead_of_selecting_nobody(capsys):
+    with pytest.raises(SystemExit):
+        main(["export", "sms", "portfolio.csv", "--out", "out", "--stages", "CASTIGO", "3O"])
+    assert "invalid choice: '3o'" in capsys.readouterr().err
+
+
 def test_faulty_input_is_reported_in_a_line(dunlake, small_portfolio, tmp_path):
     out = "--out", tmp_path / "out"
     assert "Missing columns: c1, c2" in dunlake("export", "base", small_portfolio, *out, status=1)

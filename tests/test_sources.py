@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dunlake.operators.columns import MissingColumnsError
-from dunlake.sources.delimited import read_delivery, scan_delimited
+from dunlake.sources.delimited import delivered_layout, read_delivery, scan_delimited
 from dunlake.sources.exports import Destination, write_export
 from dunlake.sources.lines import read_lines
 from dunlake.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
@@ -52,14 +52,30 @@ def test_rows_are_numbered_in_file_order_across_splits(splitting_spark, tmp_path
 def test_folder_with_disagreeing_headers_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("cuenta;marca\n1;30\n")
     (tmp_path / "b.csv").write_text("marca;cuenta\n30;1\n")
-    with pytest.raises(Exception, match="header"):
+    with pytest.raises(ValueError, match="header: .*a.csv and .*b.csv"):
         read_delivery(spark, str(tmp_path))
 
 
+def test_folder_with_two_encodings_fails_but_plain_ascii_goes_with_either(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"NOMBRE"\nGil\n')
+    (tmp_path / "b.CSV").write_text("nombre\nMuñoz\n", encoding="latin-1")
+    assert values(read_delivery(spark, str(tmp_path)), "nombre") == ["Gil", "Muñoz"]
+    (tmp_path / "c.csv").write_text("nombre\nPeña\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="encoding: .*b.CSV and .*c.csv"):
+        read_delivery(spark, str(tmp_path))
+
+
+def test_spreadsheet_header_with_unnamed_columns_is_read_and_remembered(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"Cuenta;No.Movil;;\r\n7;2;;\r\n")
+    rows = read_delivery(spark, str(tmp_path))
+    assert tuples(rows) == [(1, "7", "2", None, None)]
+    assert list(delivered_layout(rows))[:2] == ["Cuenta", "No.Movil"]
+
+
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "latin-1"])
 def test_encoding_is_detected(spark, tmp_path, encoding):
     (tmp_path / "a.csv").write_text("nombre\nMuñoz\n", encoding=encoding)
-    assert values(read_delivery(spark, str(tmp_path), encoding=None), "nombre") == ["Muñoz"]
+    assert values(read_delivery(spark, str(tmp_path)), "nombre") == ["Muñoz"]
 
 
 def test_types_are_inferred_only_on_request(spark, tmp_path):
