@@ -58,12 +58,12 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
         size = Observation()
         self.table = cut_lineage(table.observe(size, F.sum(_row_bytes(table.schema)).alias("n_bytes")))
-        self._is_small = (size.get["n_bytes"] or 0) <= limit
+        self.is_small = (size.get["n_bytes"] or 0) <= limit
         self._keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self._is_small:
+        if self.is_small:
             joined = rows.join(F.broadcast(self.table), self._keys, how)
         else:
             joined = salted_join(rows, self.table.hint("merge"), self._keys, hot_keys(rows, self._keys), how)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dunlake.operators.skew import Lookup
 from dunlake.sources.files import Folder
 from dunlake.sources.scratch import scratch_folder
 
@@ -62,7 +63,10 @@ class TableStore:
         """Add each row that the table does not have yet, once. Rows with equal keys must be copies."""
         unseen = rows.distinct()
         if self.has(table):
-            unseen = unseen.join(self.read(table, partitions_of(rows, partition)), list(keys), "left_anti")
+            new = Lookup(unseen, keys)
+            stored = self.read(table, _partitions_of(new.table, partition))
+            # A small load picks out its few copies during the scan, so the stored rows need no shuffle.
+            unseen = new.table.join(new.join(stored, "left_semi") if new.is_small else stored, list(keys), "left_anti")
         partitions = self.append(table, unseen.select(*rows.columns), partition)
         listed = self._tables[table]["folders"]
         return Appended(self._scan(table, [listed[name][-1] for name in partitions]), partitions)
@@ -82,27 +86,15 @@ class TableStore:
     def fold_in(
         self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], partition: Column | None = None
     ) -> list[str]:
-        """Merge rows with the stored ones, and return the partitions that were rewritten.
+        """Insert rows with new keys and merge the others into the stored ones; return the partitions that were rewritten.
 
         ``fold`` reduces rows to one per key and keeps their columns. It must not care in which order or portions
         it gets them; then neither does the table.
         """
-        return self._merge(table, fold(rows), lambda stored, new: fold(stored.unionByName(new)), partition)
-
-    def upsert(
-        self,
-        table: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        partition: Column | None = None,
-        keep: Column | None = None,
-    ) -> list[str]:
-        """Insert rows in place of stored ones with the same keys. A row that fails ``keep`` deletes its key."""
-
-        def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(keys), "left_anti").unionByName(new).select(*new.columns)
-
-        return self._merge(table, rows, overwrite, partition, keep)
+        if not self.has(table):
+            return self.replace(table, fold(rows), partition)
+        touched = None if partition is None else _partitions_of(rows, partition)
+        return self.replace(table, fold(self.read(table, touched).unionByName(rows)), partition, touched)
 
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
@@ -122,24 +114,6 @@ class TableStore:
                 unused += sorted(folders - used) if folders & used else [load]
         return [f"{self.path}/{folder}" for folder in unused]
 
-    def _merge(
-        self,
-        table: str,
-        new: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        partition: Column | None,
-        keep: Column | None = None,
-    ) -> list[str]:
-        keep = F.lit(True) if keep is None else keep
-        if not self.has(table):
-            return self.replace(table, new.where(keep), partition)
-        new.persist()
-        try:
-            touched = None if partition is None else partitions_of(new, partition)
-            return self.replace(table, merge(self.read(table, touched), new).where(keep), partition, touched)
-        finally:
-            new.unpersist()
-
     def _compact(self) -> None:
         """Rewrite partitions that many small appends have scattered."""
         for table, entry in self._tables.items():
@@ -171,7 +145,7 @@ def open_store(spark: SparkSession, path: str | None) -> TableStore:
     return TableStore(spark, path or scratch_folder(spark, "store"))
 
 
-def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
+def _partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions into which the rows fall. These are periods, so there are few however many rows there are."""
     periods = rows.select(partition.alias(_PARTITION)).distinct()
     return [row[0] for row in periods.select(F.col(_PARTITION).cast("string")).collect()]

@@ -1,5 +1,6 @@
 """Continuous jobs that keep stored tables up to date as calls, payments and snapshots arrive.
 
-Records come weeks late and are sent twice, so no job uses a watermark to drop any. Results are the same whatever the
-order of arrival and the size of the batches, and a job that is stopped resumes where it was.
+Records come weeks late and are sent twice, and all of them count, so no watermark could ever trim a job's state. The
+state is therefore kept in stored tables rather than on the executors, and a batch reads only the periods it touches.
+Results are the same whatever the order of arrival and the size of the batches, and a stopped job resumes where it was.
 """

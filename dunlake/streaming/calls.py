@@ -1,8 +1,4 @@
-"""Watching the dialer live: its effectiveness, and calls to people who have just paid.
-
-The log is too large to remember in executor state for ever, and a record may come any time later. So the calls seen
-so far are kept in the store, partitioned by time, and a batch looks only at the periods that its records fall into.
-"""
+"""Watching the dialer live: its effectiveness, and calls to people who have just paid."""
 
 import math
 from collections.abc import Iterable
@@ -39,7 +35,7 @@ def start_effectiveness(calls: DataFrame, target: StreamTarget) -> StreamingQuer
         # Quarters are counted first, so it is they and not the calls that are repeated for four overlapping hours.
         quarters = ones.groupBy(F.window("call_time", "15 minutes")["start"].alias("quarter"), "title").agg(*sums)
         hours = quarters.withColumn("period_start", F.window("quarter", "1 hour", "15 minutes")["start"])
-        store.fold_in(EFFECTIVENESS, hours, add_up, month_of(F.col("period_start").cast("date")))
+        store.fold_in(EFFECTIVENESS, hours.drop("quarter"), add_up, month_of(F.col("period_start").cast("date")))
 
     return maintain(product_calls(calls).select("call_id", "call_time", "title", "effective"), target, apply)
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dunlake.functions.dates import interval, period_number
 from dunlake.operators.skew import hot_keys
 from dunlake.plans.dialer.calls import call_rows
+from dunlake.sources.scratch import cut_lineage
 from dunlake.sources.store import TableStore
 from dunlake.streaming.runner import StreamTarget, maintain
 
@@ -38,12 +39,9 @@ def start_dial_sessions(
     def apply(store: TableStore, batch: DataFrame) -> None:
         touched = store.append_unseen(_CALLS, batch, ["call_id"], target.period_of("call_time")).partitions
         calls_then = store.read(_CALLS, touched).withColumn("period", target.period_of("call_time"))
-        pieces = _sessions_by_period(calls_then, gap).persist()
-        try:
-            store.replace(SESSIONS, pieces.where(~near_border), period, covering=touched)
-            store.replace(_BORDER_PIECES, pieces.where(near_border), period, covering=touched)
-        finally:
-            pieces.unpersist()
+        pieces = cut_lineage(_sessions_by_period(calls_then, gap))
+        store.replace(SESSIONS, pieces.where(~near_border), period, covering=touched)
+        store.replace(_BORDER_PIECES, pieces.where(near_border).hint("rebalance"), period, covering=touched)
         joined = _join_pieces(store.read(_BORDER_PIECES), [_PHONE], gap)
         store.replace(SESSIONS, joined, F.lit(_BORDERS), covering=[_BORDERS])
 

@@ -1,7 +1,6 @@
 """Live payment totals and the stop list.
 
-Payments are few beside calls and snapshots, so Spark's state store remembers which have been seen and holds the
-sums. Each batch emits the sums that changed, and those replace the stored ones.
+Each batch is reduced to the payments that are not stored yet, and only those are added to the stored sums.
 """
 
 from pyspark.sql import DataFrame
@@ -9,34 +8,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.functions.accounts import account_key
+from dunlake.functions.dates import month_of
 from dunlake.functions.money import total
-from dunlake.operators.skew import Lookup
 from dunlake.plans.campaigns.eligibility import eligible_rows
 from dunlake.plans.payments.feeds import PAYMENT_KEY, readable_payments
+from dunlake.sources.scratch import cut_lineage
 from dunlake.sources.store import TableStore
 from dunlake.streaming.runner import StreamTarget, maintain
 
 TOTALS = "payment_totals"
 STOP_LIST = "stop_list"
+_PAYMENTS = "payments"
+_PAID = "paid_by_account"
 
 
 def start_payment_totals(feeds: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep ``TOTALS``: payments and their net sum by feed and day. Within a feed, repeats count once."""
-    day = ["archivo", "paid_on"]
-    payments = readable_payments(feeds).select("archivo", *PAYMENT_KEY).distinct()
-    totals = payments.groupBy(*day).agg(F.count("*").alias("n_payments"), total(F.col("amount")).alias("total_paid"))
-    return maintain(totals, target, lambda store, changed: store.upsert(TOTALS, changed, day))
+
+    def add_up(days: DataFrame) -> DataFrame:
+        sums = F.sum("n_payments").alias("n_payments"), total(F.col("total_paid")).alias("total_paid")
+        return days.groupBy("archivo", "paid_on").agg(*sums)
+
+    def apply(store: TableStore, batch: DataFrame) -> None:
+        each = F.lit(1).alias("n_payments"), F.col("amount").alias("total_paid")
+        store.fold_in(TOTALS, _unseen(store, batch).select("archivo", "paid_on", *each), add_up)
+
+    return maintain(readable_payments(feeds).select("archivo", *PAYMENT_KEY), target, apply)
 
 
 def start_stop_list(feeds: DataFrame, portfolio: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep ``STOP_LIST``: the accounts that have paid what campaigns ask of them. A reversal takes one off again."""
     accounts = eligible_rows(portfolio).groupBy(account_key(F.col("cuenta")).alias("account"))
-    asked = Lookup(accounts.agg(F.max("amount_due").alias("amount_due")).dropna(), ["account"])
-    payments = readable_payments(feeds).select(*PAYMENT_KEY).distinct()
-    sums = payments.groupBy("account").agg(total(F.col("amount")).alias("paid"), F.max("paid_on").alias("last_paid_on"))
+    asked = cut_lineage(accounts.agg(F.max("amount_due").alias("amount_due")))
+
+    def add_up(payments: DataFrame) -> DataFrame:
+        sums = total(F.col("paid")).alias("paid"), F.max("last_paid_on").alias("last_paid_on")
+        return payments.groupBy("account").agg(*sums)
+
+    def apply(store: TableStore, batch: DataFrame) -> None:
+        new = _unseen(store, batch).withColumnsRenamed({"amount": "paid", "paid_on": "last_paid_on"})
+        store.fold_in(_PAID, new, add_up)
+        store.replace(STOP_LIST, asked.join(store.read(_PAID), "account").where(F.col("paid") >= F.col("amount_due")))
+
+    return maintain(readable_payments(feeds).select(*PAYMENT_KEY), target, apply)
 
-    def apply(store: TableStore, changed: DataFrame) -> None:
-        rows = asked.join(changed, "left").select("account", "amount_due", "paid", "last_paid_on")
-        store.upsert(STOP_LIST, rows, ["account"], keep=F.col("paid") >= F.col("amount_due"))
 
-    return maintain(sums, target, apply)
+def _unseen(store: TableStore, payments: DataFrame) -> DataFrame:
+    return store.append_unseen(_PAYMENTS, payments, payments.columns, month_of(F.col("paid_on"))).rows

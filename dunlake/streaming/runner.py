@@ -1,25 +1,16 @@
 """Feeding a stream into a store, one atomic commit per batch."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.functions.dates import period_number
 from dunlake.sources.store import TableStore
 
-# State that no watermark trims belongs on disk, with only each batch's changes going to the checkpoint.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -42,7 +33,7 @@ class StreamTarget:
 def maintain(
     stream: DataFrame, target: StreamTarget, apply: Callable[[TableStore, DataFrame], object]
 ) -> StreamingQuery:
-    """Start applying each batch of new or changed rows to the target's store.
+    """Start applying each batch of new rows to the target's store.
 
     Spark repeats a batch that was committed to the store just before a stop, so ``apply`` must be idempotent.
     """
@@ -53,19 +44,5 @@ def maintain(
         store.commit()
 
     trigger = {"processingTime": target.every} if target.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        return writer.start(checkpointLocation=f"{target.store_dir}/progress")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not made itself. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{target.store_dir}/progress")

@@ -1,5 +1,6 @@
 """Reading real files, writing exports, and keeping stored tables."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -169,20 +170,29 @@ class TestStore:
         with pytest.raises(FileExistsError):
             second.commit()
 
-    def test_upsert_rewrites_only_the_partitions_it_touches(self, reopen, rows):
-        store, month = reopen(), F.col("month")
-        store.upsert("a", rows((1, "x", 1), (2, "y", 1), (2, "z", 1), (3, "w", 1)), ["key"], month)
+    def test_merge_rewrites_only_the_partitions_it_touches(self, reopen, rows):
+        def highest(counts):
+            return counts.groupBy("month", "key").agg(F.max("n").alias("n"))
+
+        store = reopen()
+        store.fold_in("a", rows((1, "x", 1), (2, "y", 1), (2, "z", 1)), highest, F.col("month"))
         january = store.read("a", ["1"]).inputFiles()
-        store.upsert("a", rows((2, "y", 5), (3, "w", 0)), ["key"], month, keep=F.col("n") > 0)
-        assert tuples(store.read("a")) == [(1, "x", 1), (2, "y", 5), (2, "z", 1)]
+        assert store.fold_in("a", rows((2, "y", 5), (3, "w", 1)), highest, F.col("month")) == ["2", "3"]
+        assert tuples(store.read("a")) == [(1, "x", 1), (2, "y", 5), (2, "z", 1), (3, "w", 1)]
         assert store.read("a", ["1"]).inputFiles() == january
-        assert sorted(Path(folder).name for folder in store.unused_folders()) == ["part=2", "part=3"]
+        assert [Path(folder).name for folder in store.unused_folders()] == ["part=2"]
 
-    def test_only_unseen_rows_are_appended(self, reopen, rows):
+    def test_partition_replaced_by_nothing_is_gone(self, reopen, rows):
         store = reopen()
-        store.append_unseen("a", rows((1, "x", 1), (1, "x", 1)), ["key"], F.col("month"))
-        added = store.append_unseen("a", rows((1, "x", 1), (2, "y", 1)), ["key"], F.col("month"))
-        assert (tuples(added.rows), added.partitions) == ([(2, "y", 1)], ["2"])
+        store.append("a", rows((1, "x", 1), (2, "y", 1)), F.col("month"))
+        store.replace("a", rows(), F.col("month"), covering=["2"])
+        assert values(store.read("a"), "key") == ["x"]
+
+    def test_only_unseen_rows_are_appended(self, either_spark, tmp_path):
+        store, rows = TableStore(either_spark, str(tmp_path)), partial(frame, either_spark, "month int, key string")
+        store.append_unseen("a", rows([(1, "x"), (1, "x")]), ["key"], F.col("month"))
+        added = store.append_unseen("a", rows([(1, "x"), (2, "y")]), ["key"], F.col("month"))
+        assert (tuples(added.rows), added.partitions) == ([(2, "y")], ["2"])
         assert values(store.read("a"), "key") == ["x", "y"]
 
     def test_many_small_appends_are_compacted(self, reopen, rows):
