@@ -1,9 +1,11 @@
 """Text messages made from templates."""
 
+import json
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.functions.text import without
@@ -32,8 +34,34 @@ class Template(NamedTuple):
 
 def message(template: Template) -> Column:
     """The message for a campaign row; null if its wording uses a null value, so that no half message is sent."""
-    is_service = F.col("crm").isin(*SERVICE_ORIGINS)
-    return F.when(is_service, _fill(template.service_text)).otherwise(_fill(template.device_text))
+    return _by_product(_fill(template.service_text), _fill(template.device_text))
+
+
+def each_message(rows: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each campaign row once for every template, with the ``template_name`` and its :func:`message`.
+
+    The wordings are data that one short expression fills. An array of all messages would need a method too long for
+    the JVM to compile.
+    """
+    n_fields = max((len(_PLACEHOLDER.findall(text)) for _, *texts in templates for text in texts), default=0)
+    values = {field: F.col(field) for field in MESSAGE_FIELDS} | {"": F.lit("")}
+
+    def cut(name: str, wording: str) -> dict:
+        pieces = _PLACEHOLDER.split(wording)
+        pieces += [""] * (2 * n_fields + 1 - len(pieces))
+        return {"template_name": name, "_texts": pieces[::2], "_fields": list(map(list(values).index, pieces[1::2]))}
+
+    def literal(wordings: list[dict]) -> Column:
+        shape = "array<struct<template_name: string, _texts: array<string>, _fields: array<int>>>"
+        return F.from_json(F.lit(json.dumps(wordings)), shape)
+
+    service = literal([cut(name, text) for name, text, _ in templates])
+    device = literal([cut(name, text) for name, _, text in templates])
+    parts = [F.get("_texts", 0)]
+    for place in range(n_fields):
+        parts += [F.elt(F.get("_fields", place) + 1, *values.values()), F.get("_texts", place + 1)]
+    worded = rows.select("*", F.inline(_by_product(service, device)))
+    return worded.withColumn("message", F.concat(*parts)).drop("_texts", "_fields")
 
 
 def needs_unicode(text: Column) -> Column:
@@ -52,6 +80,10 @@ def billed_parts(text: Column) -> Column:
     return F.when(needs_unicode(text), parts(unicode_places, 70, 67)).otherwise(parts(gsm_places, 160, 153))
 
 
+def _by_product(service: Column, device: Column) -> Column:
+    return F.when(F.col("crm").isin(*SERVICE_ORIGINS), service).otherwise(device)
+
+
 def _fill(wording: str) -> Column:
     # Text and placeholder names alternate. Values are concatenated, so they are never searched for placeholders.
     pieces = _PLACEHOLDER.split(wording)

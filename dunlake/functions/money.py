@@ -1,5 +1,7 @@
 """Discounts, bands and number formats. Money is never held in floating point, where 90 less 30% falls short of 63."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def whole_pesos(amount: Column) -> Column:
 
 def amount_due(balance: Column, percent: Column) -> Column:
     """The balance less the discount, in whole pesos; null if either is unknown."""
-    return F.call_function("div", balance * (100 - percent), F.lit(100))
+    # As exact as dividing, which for decimals takes many times as long.
+    return whole_pesos(balance * (100 - percent) * Decimal("0.01"))
 
 
 def debt_band(amount: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlake.functions.phones import is_phone
@@ -29,7 +29,9 @@ def lowest_values(rows: DataFrame, key: str, value: Column, n: int, name: str) -
     Values are cut to ``n`` before they are gathered, so the size of a key does not matter.
     """
     lowest = top_rows(rows.select(key, value.alias(name)).distinct(), [key], [name], n, "_rank")
-    return lowest.groupBy(key).agg(F.sort_array(F.collect_list(name)).alias(name))
+    # A window keeps the order that the rows already have, where an aggregate would sort them again.
+    whole_key = Window.partitionBy(key).orderBy(name).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lowest.withColumn(name, F.collect_list(name).over(whole_key)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def phone_slots(phones: Column, n: int, unused: str | None = "") -> list[Column]:

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlake.functions.messages import MESSAGE_FIELDS, Template, billed_parts, message, needs_unicode
+from dunlake.functions.messages import MESSAGE_FIELDS, Template, billed_parts, each_message, message, needs_unicode
 from dunlake.functions.names import clean_name
 from dunlake.functions.text import recode
 from dunlake.operators.columns import BLANK, headed
@@ -66,7 +66,7 @@ def export_sms(
 
 def fill_messages(recipients: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """One row for each row of :func:`sms_list` and template, for gateways that take a message per row."""
-    return recipients.select("cuenta_next", "dato_contacto", _each_message(templates))
+    return each_message(recipients, templates).select("cuenta_next", "dato_contacto", "template_name", "message")
 
 
 def template_costs(recipients: DataFrame, templates: Sequence[Template]) -> DataFrame:
@@ -75,7 +75,7 @@ def template_costs(recipients: DataFrame, templates: Sequence[Template]) -> Data
     All plain letters and digits cost the same, so messages are filled once for each shape of the values.
     """
     shapes = (F.regexp_replace(field, "[A-Za-z0-9]", "0").alias(field) for field in MESSAGE_FIELDS)
-    messages = recipients.groupBy("crm", *shapes).count().select("count", _each_message(templates))
+    messages = each_message(recipients.groupBy("crm", *shapes).count(), templates)
     text = F.col("message")
     per_message = {
         "n_messages": text.isNotNull(),
@@ -93,8 +93,3 @@ def largest_requests(recipients: DataFrame, n: int = 20) -> DataFrame:
     order = [F.desc_nulls_last("saldo_asignado"), "cuenta_next", "dato_contacto"]
     shown = recipients.select("cuenta_next", "dato_contacto", "nombre_completo", "saldo_asignado", "form_moneda")
     return shown.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
-
-
-def _each_message(templates: Sequence[Template]) -> Column:
-    filled = F.array(*(F.struct(F.lit(template.template_name), message(template)) for template in templates))
-    return F.inline(filled.cast("array<struct<template_name: string, message: string>>"))

@@ -1,5 +1,8 @@
 """The people behind the accounts: who owes most, who shares phones, and who may be on file twice."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +21,8 @@ PERSON = "identificacion"
 # A phone on file for more persons than this is taken for a dummy or a shop's.
 _LARGEST_FAMILY = 5
 
-# Debtors belong to a tier while less than this percentage of all debt lies ahead of them.
-_TIER_LIMITS = {"A": 80, "B": 95}
+# Debtors belong to a tier while less than this share of all debt lies ahead of them.
+_TIER_SHARES = {"A": Fraction("0.80"), "B": Fraction("0.95")}
 
 
 def collectable_debts(portfolio: DataFrame) -> DataFrame:
@@ -33,10 +36,10 @@ def concentration(portfolio: DataFrame) -> DataFrame:
     ranged = in_ranges(collectable_debts(portfolio), [F.desc("debt"), PERSON])
     ranked = running_sums(ranged, [], [SEQUENCE], {"position": F.lit(1), "running_debt": F.col("debt")}, F.col(RANGE))
 
-    ranked = ranked.withColumn("all_debt", ranged.select(F.sum("debt")).scalar())
-    ahead = (F.col("running_debt") - F.col("debt")).cast("decimal(30,0)")
-    percent_ahead = F.call_function("div", ahead * 100, F.col("all_debt"))
-    tier = F.coalesce(*(F.when(percent_ahead < limit, name) for name, limit in _TIER_LIMITS.items()), F.lit("C"))
+    all_debt = ranged.select(F.zeroifnull(F.sum("debt"))).first()[0]
+    ahead = F.col("running_debt") - F.col("debt")
+    limits = {name: math.ceil(all_debt * share) for name, share in _TIER_SHARES.items()}
+    tier = F.coalesce(*(F.when(ahead < limit, name) for name, limit in limits.items()), F.lit("C"))
     return ranked.select(PERSON, "n_accounts", "debt", "position", "running_debt", tier.alias("tier"))
 
 
