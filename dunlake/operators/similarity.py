@@ -14,6 +14,7 @@ from dunlake.sources.scratch import cut_lineage
 _HASHES_PER_BAND = 8
 _MISS_CHANCE = 0.002
 _CROWDED = 16
+_ROUNDING = 1e-9
 
 
 def trigrams(text: Column) -> Column:
@@ -30,42 +31,52 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0.6 <= threshold < 1:
         raise ValueError("The threshold must be at least 0.6 and below 1")
-    distinct = texts.toDF("text").distinct().where(F.length("text") >= 3)
-    items = cut_lineage(distinct.withColumn("id", F.monotonically_increasing_id()))
+    long_enough = with_parsed(texts.toDF("given"), text=F.col("given")).where(F.length("text") >= 3)
+    numbered = long_enough.select("text").distinct().withColumn("id", F.monotonically_increasing_id())
+    sketched = cut_lineage(numbered.withColumn("sketch", _sketch(F.col("text"), threshold)))
+    items = sketched.select("text", "id")
 
-    banded = cut_lineage(items.select("id", _band_keys(trigrams(F.col("text")), threshold).alias("buckets")))
-    members = banded.select("id", F.explode("buckets").alias("bucket"))
+    member = F.struct("id", "sketch.bits", (F.length("text") - 2).alias("most_trigrams")).alias("member")
+    members = sketched.select(member, F.explode("sketch.buckets").alias("bucket"))
     shared = Lookup(members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
     members, is_crowded = cut_lineage(shared.join(members)), F.col("count") > _CROWDED
 
     few, crowded = members.where(~is_crowded).drop("count"), members.where(is_crowded)
-    first, second = few.toDF("id_a", "bucket"), few.toDF("id_b", "bucket")
-    candidates = first.join(second.hint("merge"), "bucket").where(F.col("id_a") < F.col("id_b")).drop("bucket")
+    pairs = few.toDF("a", "bucket").join(few.toDF("b", "bucket").hint("merge"), "bucket")
+    candidates = pairs.where(F.col("a.id") < F.col("b.id")).select("a", "b")
     if not crowded.isEmpty():
         candidates = candidates.unionByName(_sharing_rare_trigram(crowded, items, threshold))
-    return _measure(candidates.distinct(), items).where(F.col("similarity") >= threshold)
+    return _measure(_plausible(candidates, threshold), items).where(F.col("similarity") >= threshold)
 
 
-def _band_keys(tokens: Column, threshold: float) -> Column:
-    """One key per band, equal for two token sets if all the band's minimum hashes are."""
+def _sketch(text: Column, threshold: float) -> Column:
+    """A text's ``buckets``, one for each band of minimum hashes, and its trigrams hashed onto 64 ``bits``."""
     n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**_HASHES_PER_BAND))
     multipliers = np.random.default_rng(0).integers(1 << 32, size=(n_bands, _HASHES_PER_BAND), dtype=np.uint32) | 1
+    mixer = np.uint64(0x9E3779B97F4A7C15)
 
     # Defined here so that it travels with the job, and executors need no copy of this package.
-    @F.arrow_udf("array<bigint>")
-    def band_keys(hashes: pa.Array) -> pa.Array:
-        values = hashes.flatten().to_numpy().view(np.uint32)
-        offsets = hashes.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        keys = np.empty((len(hashes), n_bands), dtype=np.uint64)
+    @F.arrow_udf("struct<buckets: array<bigint>, bits: bigint>")
+    def sketch(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        codes = np.uint64(0)
+        for place in (slice(0, -2), slice(1, -1), slice(2, None)):
+            characters = np.frombuffer("".join(text[place] for text in texts).encode("utf-32-le"), np.uint32)
+            codes = (codes ^ (codes >> 32) ^ characters) * mixer
+        hashes = ((codes ^ (codes >> 32)) * mixer >> 32).astype(np.uint32)
+        starts = np.cumsum([0, *(len(text) - 2 for text in texts[:-1])])
+
+        keys = np.empty((len(texts), n_bands), dtype=np.uint64)
         for band, band_multipliers in enumerate(multipliers):
-            key = np.full(len(hashes), band, dtype=np.uint64)
+            key = np.full(len(texts), band, dtype=np.uint64)
             for multiplier in band_multipliers:
-                key = key * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(values * multiplier, starts)
+                key = key * mixer + np.minimum.reduceat(hashes * multiplier, starts)
             keys[:, band] = key
-        return pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * n_bands, keys.ravel().view(np.int64))
+        buckets = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * n_bands, keys.ravel().view(np.int64))
+        bits = np.bitwise_or.reduceat(np.uint64(1) << (hashes % 64), starts).view(np.int64)
+        return pa.StructArray.from_arrays([buckets, pa.array(bits)], ["buckets", "bits"])
 
-    return band_keys(F.transform(tokens, lambda token: F.hash(token)))
+    return sketch(text)
 
 
 def _sharing_rare_trigram(crowded: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
@@ -74,6 +85,7 @@ def _sharing_rare_trigram(crowded: DataFrame, items: DataFrame, threshold: float
     With each text's trigrams ordered rarest first, such a pair shares one of the first few of the larger text and
     one of even fewer of the smaller. So texts that have only a common part in common are never paired.
     """
+    crowded = crowded.withColumn("id", F.col("member.id"))
     texts = items.join(crowded.select("id").distinct(), "id", "left_semi")
     tokens = texts.select("id", F.explode(trigrams(F.col("text"))).alias("token"))
     counted = Lookup(tokens.groupBy("token").agg(F.count("*").alias("frequency")), ["token"]).join(tokens)
@@ -83,24 +95,36 @@ def _sharing_rare_trigram(crowded: DataFrame, items: DataFrame, threshold: float
     )
 
     def among_rarest(share: float) -> Column:
-        return F.col("n_rarer") <= F.col("size") * share + 1e-9
+        return F.col("n_rarer") <= F.col("size") * share + _ROUNDING
 
     rare = crowded.join(ranked.where(among_rarest(1 - threshold)), "id")
-    rare = cut_lineage(rare.select(F.xxhash64("bucket", "token").alias("bucket"), "size", "id", "n_rarer"))
-    rarest = rare.where(among_rarest((1 - threshold) / (1 + threshold)))
-    larger = rare.select("bucket", F.struct("size", "id").alias("larger"))
-    smaller = rarest.select("bucket", F.struct("size", "id").alias("smaller"))
+    rare = cut_lineage(rare.withColumns({"bucket": F.xxhash64("bucket", "token"), "rank": F.struct("size", "id")}))
+    larger = rare.select("bucket", "member", "rank").toDF("bucket", "a", "rank_a")
+    smaller = rare.where(among_rarest(_most_unshared(threshold))).select("bucket", "member", "rank")
     # Pairs grow with the square of a bucket's members.
     hot = hot_keys(rare, ["bucket"], math.isqrt(hot_key_rows(rare.sparkSession)))
-    pairs = salted_join(larger, smaller.hint("merge"), ["bucket"], hot).where(F.col("smaller") < F.col("larger"))
-    return pairs.select(F.least("smaller.id", "larger.id"), F.greatest("smaller.id", "larger.id")).toDF("id_a", "id_b")
+    pairs = salted_join(larger, smaller.toDF("bucket", "b", "rank_b").hint("merge"), ["bucket"], hot)
+    return pairs.where(F.col("rank_b") < F.col("rank_a")).select("a", "b")
+
+
+def _plausible(candidates: DataFrame, threshold: float) -> DataFrame:
+    """The ids of each candidate pair, once, unless its bits prove that too many trigrams are not shared."""
+    unshared = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    allowed = (F.col("a.most_trigrams") + F.col("b.most_trigrams")) * _most_unshared(threshold) + _ROUNDING
+    ids = F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b")
+    return candidates.where(unshared <= allowed).select(*ids).distinct()
+
+
+def _most_unshared(threshold: float) -> float:
+    """The largest share of two texts' trigrams, taken together, that a similar pair can have in one text only."""
+    return (1 - threshold) / (1 + threshold)
 
 
 def _measure(candidates: DataFrame, items: DataFrame) -> DataFrame:
     pairs = candidates.join(items.toDF("one", "id_a"), "id_a").join(items.toDF("other", "id_b"), "id_b")
     pairs = with_parsed(pairs, of_one=trigrams(F.col("one")), of_other=trigrams(F.col("other")))
-    n_shared = F.size(F.array_intersect("of_one", "of_other"))
-    return pairs.select(
+    n_shared = F.col("n_shared")
+    return with_parsed(pairs, n_shared=F.size(F.array_intersect("of_one", "of_other"))).select(
         F.least("one", "other").alias("text_a"),
         F.greatest("one", "other").alias("text_b"),
         (n_shared / (F.size("of_one") + F.size("of_other") - n_shared)).alias("similarity"),
