@@ -115,7 +115,8 @@ def slots(phones: str, n: int, unused: str = "''") -> str:
 
 
 def _ten_digits_within(number: str, lowest: int, highest: int) -> str:
-    return f"(regexp_full_match({number}, '[0-9]{{10}}') AND TRY_CAST({number} AS BIGINT) BETWEEN {lowest} AND {highest})"
+    within = f"TRY_CAST({number} AS BIGINT) BETWEEN {lowest} AND {highest}"
+    return f"(regexp_full_match({number}, '[0-9]{{10}}') AND {within})"
 
 
 CALLS = f"""

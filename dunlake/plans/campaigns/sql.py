@@ -24,7 +24,8 @@ from dunlake.functions.sql import (
 
 PRICED_ROWS = f"""
 SELECT *, CAST(trunc(balance) AS BIGINT) AS deuda_real,
-    CAST(CAST(balance * 100 AS HUGEINT) * CAST(10000 - discount_pct * 100 AS HUGEINT) // 1000000 AS BIGINT) AS amount_due
+    CAST(CAST(balance * 100 AS HUGEINT) * CAST(10000 - discount_pct * 100 AS HUGEINT) // 1000000 AS BIGINT)
+        AS amount_due
 FROM (
     SELECT *, replace(cuenta, '-', '') AS account, {amount("mod_init_cta")} AS balance,
         {amount("regexp_replace(descuento, '%$', '')")} AS typed_pct,

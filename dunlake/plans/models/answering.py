@@ -39,7 +39,7 @@ def answer_chance(model: LogisticModel) -> Column:
 
 
 def score_leads(model: LogisticModel, leads: DataFrame, calls: DataFrame, day: date, hour: int) -> DataFrame:
-    """Add to a dialer list the ``score`` of calling each phone at that hour. ``title`` may be an origin or a product."""
+    """Add to a dialer list the ``score`` of calling each phone at that hour. ``title`` is an origin or product."""
     earlier = call_rows(calls).where(F.col("call_day") < F.lit(day))
     history = _tally(distinct_calls(earlier, "phone_number", "effective"), "phone_number")
     known = Lookup(history, ["phone_number"]).join(leads, "left").fillna(0, _HISTORY).withColumn("hour", F.lit(hour))

@@ -13,7 +13,7 @@ from dunlake.sources.scratch import scratch_folder
 def morning_run_restart(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the day's exports in two attempts, first those of the creditor's file and then the rest; return the record."""
+    """Run the day's exports with a stop after those of the creditor's file, and return the record of steps."""
     inputs = MorningInputs.from_tables(spark, data_dir)
     destination = Destination(out_dir or scratch_folder(spark, "morning"), run_time)
     run_morning(inputs, destination, stop_after="repaired_lines")

@@ -58,7 +58,8 @@ def promises(portfolio: DataFrame, ledger: DataFrame, run_date: date) -> DataFra
     dated = with_parsed(_keyed(portfolio), promised_on=read_date(F.col("fechapromesa")))
     made = dated.select(*promise).dropna().distinct()
     nearby = join_nearby(made, daily_totals(ledger), ["account"], "promised_on", "paid_on", before=_EARLY, after=_GRACE)
-    sums = made.unionByName(nearby, allowMissingColumns=True).groupBy(*promise).agg(total(F.col("amount")).alias("paid"))
+    paid = total(F.col("amount")).alias("paid")
+    sums = made.unionByName(nearby, allowMissingColumns=True).groupBy(*promise).agg(paid)
     within_grace = F.col("promised_on") >= F.lit(run_date - _GRACE)
     return sums.withColumn("outcome", F.when(F.col("paid") > 0, "kept").when(within_grace, "open").otherwise("broken"))
 

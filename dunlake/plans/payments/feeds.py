@@ -1,4 +1,4 @@
-"""The four payment feeds. A file's name tells its feed, and each feed has its own words for account, amount and date."""
+"""The four payment feeds. A file's name tells its feed, and each has its own words for account, amount and date."""
 
 from typing import NamedTuple
 

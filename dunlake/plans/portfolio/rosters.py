@@ -76,7 +76,7 @@ def account_list_pieces(portfolio: DataFrame) -> DataFrame:
 
 
 def accounts_per_person(portfolio: DataFrame) -> DataFrame:
-    """One row per person with the whole list. Only finished pieces of text meet in that row; nothing is sorted there."""
+    """One row per person with the whole list. Only finished pieces meet in that row, at most one per task."""
     pieces = F.sort_array(F.collect_list(F.struct("piece", "cuentas")))
     persons = account_list_pieces(portfolio).groupBy("identificacion")
     return persons.agg(F.array_join(pieces["cuentas"], ";").alias("cuentas"))

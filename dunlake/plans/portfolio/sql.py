@@ -62,7 +62,8 @@ _PASSES = {
 }
 _FAILED = ", ".join(f"CASE WHEN ({passes}) IS NOT TRUE THEN '{name}' END" for name, passes in _PASSES.items())
 
-PORTFOLIO_QUARANTINE = f"SELECT *, concat_ws(',', {_FAILED}) AS failed_checks FROM portfolio QUALIFY failed_checks <> ''"
+PORTFOLIO_QUARANTINE = f"""
+SELECT *, concat_ws(',', {_FAILED}) AS failed_checks FROM portfolio QUALIFY failed_checks <> ''"""
 
 PORTFOLIO_QUALITY_PROFILE = f"""
 SELECT check_name, count(row_id) AS n_failed, (SELECT count(*) FROM portfolio) AS n_rows

@@ -86,7 +86,7 @@ class TableStore:
     def fold_in(
         self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], partition: Column | None = None
     ) -> list[str]:
-        """Insert rows with new keys and merge the others into the stored ones; return the partitions that were rewritten.
+        """Insert rows with new keys and merge the others into the stored ones; return the rewritten partitions.
 
         ``fold`` reduces rows to one per key and keeps their columns. It must not care in which order or portions
         it gets them; then neither does the table.

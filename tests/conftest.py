@@ -68,7 +68,7 @@ def deliveries(spark: SparkSession, sample_dir: str, tmp_path_factory: pytest.Te
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Sample tables with enough accounts to judge a model by."""
+    """Sample tables with enough accounts to measure a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

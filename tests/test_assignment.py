@@ -33,7 +33,8 @@ def test_tail_stuck_in_the_address_is_realigned(raw):
 
 def test_tagged_phones_are_extracted_for_the_person_with_the_highest_debt(raw):
     rows = raw({"c28": "M3000000000", "c47": "m3100000001"}, {"c1": "cc1.2", "c9": "2000", "c56": "3000000000*"})
-    assert tuples(lines.contact_upload(lines.valid_numbers(rows)), "identificacion", "cruice") == [("12", "103000000000")]
+    upload = lines.contact_upload(lines.valid_numbers(rows))
+    assert tuples(upload, "identificacion", "cruice") == [("12", "103000000000")]
 
 
 def test_old_landlines_need_a_known_place(raw):
@@ -49,8 +50,9 @@ def test_last_piece_takes_the_remainder(spark, n_rows, sizes):
 def test_merging_lines_again_leaves_the_phone_book_as_it_is(spark, raw, tmp_path):
     portfolio = table(spark, "portfolio", {"celular1": "3100000001", "fijo1": "6012345678"})
     contact_book.add_portfolio_phones(TableStore(spark, str(tmp_path)), portfolio)
+    delivered = raw({"c28": "3100000002", "c47": "2345678"})
     for _ in range(2):
-        contact_book.merge_creditor_lines(TableStore(spark, str(tmp_path)), raw({"c28": "3100000002", "c47": "2345678"}))
+        contact_book.merge_creditor_lines(TableStore(spark, str(tmp_path)), delivered)
         assert tuples(contact_book.read_book(TableStore(spark, str(tmp_path)))) == [
             ("10", "3100000001", "portfolio", False),
             ("10", "3100000002", "valid", True),

@@ -1,6 +1,7 @@
 """The other commands: checking forms, previewing, landing deliveries and working on the landed tables."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +39,11 @@ def test_every_query_is_a_command():
     assert all(parser.parse_args(["query", name, "--tables", "x"]).run for name in all_queries())
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert not [name for name in all_queries() if f"`{name}`" not in listing]
+
+
 def test_mistyped_stage_is_refused_instead_of_selecting_nobody(capsys):
     with pytest.raises(SystemExit):
         main(["export", "sms", "portfolio.csv", "--out", "out", "--stages", "CASTIGO", "3O"])
@@ -59,7 +65,8 @@ def test_count_and_preview_write_nothing(dunlake, small_portfolio, tmp_path):
 
 
 def test_form_is_run_only_if_it_is_valid(dunlake, small_portfolio, tmp_path):
-    form = "form", small_portfolio, "--out", tmp_path / "out", "--run-time", RUN_TIME, "--channel", "SMS", "--stages", 30
+    out = "--out", tmp_path / "out", "--run-time", RUN_TIME
+    form = "form", small_portfolio, *out, "--channel", "SMS", "--stages", 30
     assert "no_selection" in dunlake(*form, status=1) and not (tmp_path / "out").exists()
     assert dunlake(*form, "--origins", "BSCS") == f"1\t{tmp_path}/out/SMS_MULTIMARCA_{STAMP}\n"
     assert [record["Nombre_Completo"] for record in read_export(tmp_path / "out")] == ["MUÑOZ"]
@@ -72,7 +79,8 @@ def test_forms_table_is_reported_with_its_verdicts(dunlake, awkward_dir, tmp_pat
 
 def test_morning_run_on_delivered_files(dunlake, spark, deliveries, sample_dir, tmp_path):
     inputs = "--assignment", deliveries / "raw_assignment.csv", "--portfolio", deliveries / "portfolio.csv"
-    dunlake("morning", *inputs, "--history", deliveries / "archive/historico", "--out", tmp_path, "--run-time", RUN_TIME)
+    history = "--history", deliveries / "archive/historico"
+    dunlake("morning", *inputs, *history, "--out", tmp_path, "--run-time", RUN_TIME)
     record = finished_steps(spark, Destination(str(tmp_path), RUN_TIME))
     assert tuples(record, "job", "n_rows") == tuples(run_sql(sample_dir, MORNING_RUN_RESTART), "job", "n_rows")
 
@@ -90,7 +98,8 @@ def test_landed_files_answer_a_query_like_the_sample_tables(dunlake, spark, deli
 @pytest.mark.parametrize("name", ["call_results", "agent_logins"])
 def test_landed_logs_get_their_types(spark, deliveries, sample_dir, tmp_path, name):
     land(spark, name, str(deliveries / f"{name}.csv"), str(tmp_path))
-    assert tuples(read_table(spark, str(tmp_path), name)) == tuples(read_table(spark, sample_dir, name).replace("", None))
+    expected = read_table(spark, sample_dir, name).replace("", None)
+    assert tuples(read_table(spark, str(tmp_path), name)) == tuples(expected)
 
 
 def test_call_without_an_id_stops_the_landing(spark, tmp_path):

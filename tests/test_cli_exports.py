@@ -1,5 +1,7 @@
 """Every export from the command line: delivered files in, the agreed folders, headers, rows and order out."""
 
+from collections import Counter
+
 import pytest
 
 from dunlake.cli import main
@@ -37,8 +39,8 @@ def written(sample_dir, tmp_path):
         assert header in (None, ",".join(records[0])) and len(export_files(folder)) <= 3
         assert not any(record[name] for record in records for name in blank)
         found = [[text for name, text in record.items() if name not in (*blank, *unstated)] for record in records]
-        expected = run_sql(sample_dir, statement).to_pylist()
-        assert sorted(found) == sorted(["" if value is None else str(value) for value in row.values()] for row in expected)
+        expected = tuples(run_sql(sample_dir, statement))
+        assert sorted(found) == sorted(["" if value is None else str(value) for value in row] for row in expected)
         return records
 
     return check
@@ -57,7 +59,8 @@ def test_sms(export, written, deliveries, sample_dir):
     export("sms", "portfolio.csv", "--templates", deliveries / "sms_templates.csv")
     names = numbered("SMS_{}", 1, 21)
     header = f"{WRITTEN_HEADER},DCTO,DEUDA_REAL,FLP,PRODUCTO,plan,fechapromesa,TIPO_PAGO,SMS_0,{names}"
-    records = written("SMS_MULTIMARCA_", campaigns.SMS_CAMPAIGN, header=header, blank=["SMS_0"], unstated=names.split(","))
+    messages = names.split(",")
+    records = written("SMS_MULTIMARCA_", campaigns.SMS_CAMPAIGN, header=header, blank=["SMS_0"], unstated=messages)
     recipients = {(record["Cuenta_Next"], record["Dato_Contacto"]): record for record in records}
     for row in run_sql(sample_dir, campaigns.SMS_MESSAGES).to_pylist():
         assert recipients[row["cuenta_next"], row["dato_contacto"]][row["template_name"]] == (row["message"] or "")
@@ -65,7 +68,8 @@ def test_sms(export, written, deliveries, sample_dir):
 
 def test_email(export, written):
     export("email", "portfolio.csv")
-    records = written("EMAIL_Multimarca_", campaigns.EMAIL_CAMPAIGN, header=f"{WRITTEN_HEADER},descuento,DEUDA_REAL,FLP")
+    header = f"{WRITTEN_HEADER},descuento,DEUDA_REAL,FLP"
+    records = written("EMAIL_Multimarca_", campaigns.EMAIL_CAMPAIGN, header=header)
     assert ascends(records, "CRM", "Dato_Contacto", "Edad_Mora", "Canal")
 
 
@@ -158,7 +162,7 @@ def test_written_off_split_agrees_with_its_totals(export, written, tmp_path):
     for route in ("MULTIMARCA", "castigo"):
         found = [(record["3_"], record["53_"]) for record in read_export(tmp_path / f"BASE_Planilla_{route}{STAMP}")]
         groups = [total for total in totals if total["route"] == route]
-        assert sorted(found) == [(group["origen"], group["stage"]) for group in groups for _ in range(int(group["n_rows"]))]
+        assert Counter(found) == {(group["origen"], group["stage"]): int(group["n_rows"]) for group in groups}
 
 
 def test_lines(export, written):
@@ -208,11 +212,12 @@ def test_archive(export, written, deliveries):
     export("marks", "archive/marcas")
     export("new-accounts", "portfolio.csv", "--history", deliveries / "archive/historico")
     written("HISTORICO_", f"SELECT * EXCLUDE (file_path, line_no) FROM ({archive.MERGE_EXPORT_FILES})", separator=";")
-    damaged = f"SELECT * REPLACE (replace(file_path, 'historico/', '') AS file_path) FROM ({archive.DAMAGED_EXPORT_LINES})"
-    written("HISTORICO_Cuarentena_", damaged, separator=";")
+    relative = "SELECT * REPLACE (replace(file_path, 'historico/', '') AS file_path)"
+    written("HISTORICO_Cuarentena_", f"{relative} FROM ({archive.DAMAGED_EXPORT_LINES})", separator=";")
     header = "CUENTA,CRM Origen,Edad de Deuda,POTENCIAL_MARK,PREPOTENCIAL_MARK,WRITE_MARK,TYPE_ID"
     written("DTO_Base_General", f"SELECT * EXCLUDE (file_path, line_no) FROM ({archive.ACCOUNT_MARKS})", header=header)
-    written("CUENTAS_Nuevas_", f"SELECT * EXCLUDE row_id FROM portfolio SEMI JOIN ({archive.NEW_ACCOUNTS}) USING (row_id)")
+    new_rows = f"SELECT * EXCLUDE row_id FROM portfolio SEMI JOIN ({archive.NEW_ACCOUNTS}) USING (row_id)"
+    written("CUENTAS_Nuevas_", new_rows)
 
 
 def test_logins_and_tagged_calls(export, written):

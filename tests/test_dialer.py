@@ -50,7 +50,8 @@ def test_reach_is_estimated_within_three_percent(spark, request, tables):
 
 def test_login_keeps_first_in_last_out_and_other_columns(spark):
     schema = "fecha string, path string, usuhoraentrada string, usuhorasalida string, turno string"
-    rows = frame(spark, schema, [("1/1/2024 6:00", "x", "08:00,13:00", "12:00,17:30", "A"), (" 1", "x", None, "9,", "B")])
+    sound, odd = ("1/1/2024 6:00", "x", "08:00,13:00", "12:00,17:30", "A"), (" 1", "x", None, "9,", "B")
+    rows = frame(spark, schema, [sound, odd])
     assert tuples(agents.first_in_last_out(rows)) == [("", None, "", "B"), ("1/1/2024", "08:00", "17:30", "A")]
 
 
@@ -63,7 +64,8 @@ def test_overlapping_and_touching_sessions_form_one_stretch(spark):
 
 def test_call_at_the_end_of_a_night_shift_is_off_the_clock(spark, calls):
     log = calls(after(24.99, agent_id=1), after(24.5, agent_id=2), after(25, agent_id=1), after(30))
-    found = [(hour.hour, *counts) for hour, *counts in tuples(agents.hourly_staffing(clock(spark, "23:30", "01:00"), log))]
+    staffing = agents.hourly_staffing(clock(spark, "23:30", "01:00"), log)
+    found = [(hour.hour, *counts) for hour, *counts in tuples(staffing)]
     assert found == [(23, 1, 0, 0), (0, 1, 2, 1), (1, 0, 1, 1)]
 
 

@@ -39,8 +39,11 @@ def test_day_without_any_snapshot_is_no_absence(snapshots):
 
 
 def test_bridge_leads_from_opening_to_closing_debt(snapshots):
-    debts = {"29/12/2023": {"left": "1", "paid": "50", "junk": "200"}, "31/1/2024": {"paid": "20", "junk": "?", "new": "7"}}
-    rows = snapshots(*({"c57": day, "c2": account, "c9": debt} for day in debts for account, debt in debts[day].items()))
+    debts = {
+        "29/12/2023": {"left": "1", "paid": "50", "junk": "200"},
+        "31/1/2024": {"paid": "20", "junk": "?", "new": "7"},
+    }
+    rows = snapshots(*({"c57": end, "c2": key, "c9": debt} for end in debts for key, debt in debts[end].items()))
     assert tuples(flow.debt_bridge(rows).drop("origen")) == [
         ("2023-12", 0, 251, 0, 0, 0, 0, 251), ("2024-01", 251, 7, 1, 0, 30, -200, 27),
     ]
@@ -48,7 +51,8 @@ def test_bridge_leads_from_opening_to_closing_debt(snapshots):
 
 def test_audit_counts_a_correction_as_late_and_its_original_as_replaced(snapshots):
     rows = snapshots(*january(2), {"c57": "junk"}, *january(2, 3, file_name="b.csv"))
-    assert tuples(audit.file_audit(rows).drop("first_day", "last_day")) == [("a.csv", 2, 1, 0, 1), ("b.csv", 2, 0, 1, 0)]
+    counts = audit.file_audit(rows).drop("first_day", "last_day")
+    assert tuples(counts) == [("a.csv", 2, 1, 0, 1), ("b.csv", 2, 0, 1, 0)]
 
 
 def test_only_months_that_are_followed_up_have_roll_rates(snapshots):
@@ -71,7 +75,8 @@ def test_outlook_compounds_the_rates_and_never_leaves_a_final_stage(spark):
 def test_debt_quantiles_are_debts_near_the_wanted_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     statement = f"""SELECT strftime({day("c57")}, '%Y-%m') AS mes, c3, list_sort(list({amount("c9")}))
-        FROM assignment_snapshots WHERE c3 IN {ORIGINS} AND mes IS NOT NULL AND {amount("c9")} IS NOT NULL GROUP BY 1, 2"""
+        FROM assignment_snapshots WHERE c3 IN {ORIGINS} AND mes IS NOT NULL AND {amount("c9")} IS NOT NULL
+        GROUP BY 1, 2"""
     found, groups = tuples(queries.approx_debt_quantiles(spark, data_dir)), tuples(run_sql(data_dir, statement))
     assert [row[:3] for row in found] == [(month, origin, len(debts)) for month, origin, debts in groups]
     for row, (_, _, debts) in zip(found, groups):

@@ -106,7 +106,8 @@ def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spread_spark):
 @pytest.mark.parametrize("salted", [False, True])
 def test_nearby_events_are_paired_once_with_both_ends_included(spread_spark, salted):
     draw, hour = Random(1), timedelta(hours=1)
-    left, right = ([(draw.choice("aab"), datetime(2024, 1, 1) + hour * draw.randrange(30)) for _ in range(40)] for _ in "lr")
+    events = [(draw.choice("aab"), datetime(2024, 1, 1) + hour * draw.randrange(30)) for _ in range(80)]
+    left, right = events[:40], events[40:]
     found = join_nearby(
         frame(spread_spark, "key string, paid timestamp_ntz", left),
         frame(spread_spark, "key string, called timestamp_ntz", right).repartition(4),

@@ -37,7 +37,8 @@ def test_each_file_of_a_tree_is_read_by_its_own_name_and_header(spark, tmp_path)
 def test_one_junk_value_makes_a_column_text(spark):
     rows = table(spark, "payment_feeds", {"cuenta": " 007", "custcode": "01"}, {"pago": "0.5", "custcode": "x"})
     assert tuples(feeds.column_types(rows), "column_name", "inferred_type", "loses_zeros") == [
-        ("cuenta", "integer", True), ("custcode", "string", False), ("fecha", "date", False), ("pago", "decimal", False),
+        ("cuenta", "integer", True), ("custcode", "string", False),
+        ("fecha", "date", False), ("pago", "decimal", False),
     ]
 
 

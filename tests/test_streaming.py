@@ -66,7 +66,8 @@ def test_reversal_takes_an_account_off_the_stop_list(spark, tmp_path):
     add_file(tmp_path, "portfolio", sound_rows("portfolio", {"descuento": "30"}))
     for amount, expected in [("700", [700]), ("700.00", [700]), ("-1", [])]:
         add_file(tmp_path, "payment_feeds", sound_rows("payment_feeds", {"pago": amount}))
-        assert values(queries.stream_settled_accounts(spark, str(tmp_path), str(tmp_path / "store")), "paid") == expected
+        stop_list = queries.stream_settled_accounts(spark, str(tmp_path), str(tmp_path / "store"))
+        assert values(stop_list, "paid") == expected
 
 
 def test_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
