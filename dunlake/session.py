@@ -12,7 +12,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark delete a checkpoint once no DataFrame uses it, which keeps continuous jobs from filling the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Noting the Python call site of every expression triples the time that building a wide layout takes.
+    # No job ships code of its own, and without a class loader per session generated code is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every expression triples the calls to the JVM that building it takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
