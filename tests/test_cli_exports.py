@@ -13,7 +13,7 @@ from dunlake.plans.dialer import sql as dialer
 from dunlake.plans.history import sql as history
 from dunlake.plans.payments import sql as payments
 from dunlake.plans.portfolio import sql as portfolio
-from tests.support import RUN_TIME, STAMP, export_files, read_export, run_sql
+from tests.support import RUN_TIME, STAMP, export_files, read_export, run_sql, tuples
 
 WRITTEN_HEADER = (
     "Identificacion,Cuenta_Next,Cuenta,Fecha_Asignacion,Edad_Mora,CRM,Saldo_Asignado,Segmento,Form_Moneda,"

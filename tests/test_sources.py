@@ -105,12 +105,20 @@ def test_table_that_lacks_columns_is_reported(spark, tmp_path):
         check_tables(spark, str(tmp_path))
 
 
-def test_export_keeps_values_as_they_are(spark, tmp_path):
-    texts = [" padded ", 'di "sí", ya', "a\\b", "two\nlines", "#1", ""]
-    rows = frame(spark, "text string, n int", [(text, n) for n, text in enumerate([*texts, None])])
-    written = write_export(rows, Destination(str(tmp_path), RUN_TIME), "X_", order=["n"])
+@pytest.mark.parametrize("n_files", [None, 1, 9])
+def test_export_keeps_values_as_they_are(spark, tmp_path, n_files):
+    texts = [" padded ", 'di "sí", ya', "a\\b", "two\nlines\n", "#1", ""]
+    rows = frame(spark, "first string, `No., last` string", [(text, text) for text in [*texts, None]])
+    written = write_export(rows, Destination(str(tmp_path), RUN_TIME, n_files), "X_")
     assert written == (f"{tmp_path}/X_{STAMP}", 7)
-    assert [record["text"] for record in read_export(written.path)] == [*texts, ""]
+    for header in rows.columns:
+        assert sorted(record[header] for record in read_export(written.path)) == sorted([*texts, ""])
+
+
+def test_export_spreads_even_copies_over_the_chosen_files(spark, tmp_path):
+    copies = spark.range(400, numPartitions=2).select(F.lit("x").alias("text"))
+    written = write_export(copies, Destination(str(tmp_path), RUN_TIME, 4), "X_")
+    assert [path.read_text() for path in export_files(written.path)] == ["text\n" + "x\n" * 100] * 4
 
 
 def test_export_is_ordered_across_files_and_replaces_only_its_own_folder(spark, tmp_path):
