@@ -22,6 +22,10 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             # No test runs long enough for the optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Nor does one need checksum files, large memory pages or long plan descriptions.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,7 @@
 """Every export from the command line: delivered files in, the agreed folders, headers, rows and order out."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,21 +21,36 @@ WRITTEN_HEADER = (
     "Nombre_Completo,Rango,Referencia,Min,Dato_Contacto,Canal,Hora_Envio,Hora_Real,Fecha_Envio"
 )
 
+export = pytest.mark.export
 
-@pytest.fixture
-def export(deliveries, tmp_path):
-    def run(job, delivered, *options):
-        to = ["--out", str(tmp_path), "--run-time", RUN_TIME.isoformat(), "--files", "3"]
-        assert main(["export", job, str(deliveries / delivered), *to, *map(str, options)]) == 0
 
-    return run
+@pytest.fixture(scope="module")
+def runs(request, spark, deliveries, tmp_path_factory):
+    """The commands of the selected tests, started a few at a time because each leaves most cores idle."""
+
+    def run(marks, out_dir):
+        for job, *arguments in (mark.args for mark in reversed(marks)):
+            delivered, *options = (str(part).format(deliveries=deliveries, out=out_dir) for part in arguments)
+            to = ["--out", str(out_dir), "--run-time", RUN_TIME.isoformat(), "--files", "3"]
+            assert main(["export", job, str(deliveries / delivered), *to, *options]) == 0
+        return out_dir
+
+    commands = {item: marks for item in request.session.items if (marks := list(item.iter_markers("export")))}
+    with ThreadPoolExecutor(4) as pool:
+        yield {item: pool.submit(run, marks, tmp_path_factory.mktemp("out")) for item, marks in commands.items()}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def out_dir(request, runs):
+    return runs[request.node].result()
 
 
 @pytest.fixture
-def written(sample_dir, tmp_path):
+def written(sample_dir, out_dir):
     def check(prefix, statement, *, header=None, separator=",", blank=(), unstated=()):
         """The export's records. Less the ``blank`` and ``unstated`` columns, they must be the statement's rows."""
-        folder = tmp_path / f"{prefix}{STAMP}"
+        folder = out_dir / f"{prefix}{STAMP}"
         records = read_export(folder, separator)
         assert header in (None, ",".join(records[0])) and len(export_files(folder)) <= 3
         assert not any(record[name] for record in records for name in blank)
@@ -55,8 +71,8 @@ def ascends(records, *headers):
     return keys == sorted(keys)
 
 
-def test_sms(export, written, deliveries, sample_dir):
-    export("sms", "portfolio.csv", "--templates", deliveries / "sms_templates.csv")
+@export("sms", "portfolio.csv", "--templates", "{deliveries}/sms_templates.csv")
+def test_sms(written, deliveries, sample_dir):
     names = numbered("SMS_{}", 1, 21)
     header = f"{WRITTEN_HEADER},DCTO,DEUDA_REAL,FLP,PRODUCTO,plan,fechapromesa,TIPO_PAGO,SMS_0,{names}"
     messages = names.split(",")
@@ -66,15 +82,15 @@ def test_sms(export, written, deliveries, sample_dir):
         assert recipients[row["cuenta_next"], row["dato_contacto"]][row["template_name"]] == (row["message"] or "")
 
 
-def test_email(export, written):
-    export("email", "portfolio.csv")
+@export("email", "portfolio.csv")
+def test_email(written):
     header = f"{WRITTEN_HEADER},descuento,DEUDA_REAL,FLP"
     records = written("EMAIL_Multimarca_", campaigns.EMAIL_CAMPAIGN, header=header)
     assert ascends(records, "CRM", "Dato_Contacto", "Edad_Mora", "Canal")
 
 
-def test_dialer(export, written):
-    export("ivr", "portfolio.csv")
+@export("ivr", "portfolio.csv")
+def test_dialer(written):
     header = (
         "VENDOR LEAD CODE,SOURCE ID,PHONE NUMBER,TITLE,FIRST NAME,**,LAST NAME,FECHA_ASIGNACION,FECHA_CONTACTO,"
         "MONTO_INICIAL,DESCUENTO"
@@ -83,14 +99,14 @@ def test_dialer(export, written):
     assert ascends(records[::-1], "FECHA_CONTACTO", "FIRST NAME", "PHONE NUMBER")
 
 
-def test_dialer_for_one_plan_by_phone(export, tmp_path):
-    export("ivr", "portfolio.csv", "--plan", "Equipo", "--by-phone")
-    records = read_export(tmp_path)
+@export("ivr", "portfolio.csv", "--plan", "Equipo", "--by-phone")
+def test_dialer_for_one_plan_by_phone(out_dir):
+    records = read_export(out_dir)
     assert records and ascends(records, "PHONE NUMBER")
 
 
-def test_older_dialer(export, written):
-    export("ivr", "portfolio.csv", "--legacy", "--discount", "Sin Descuento", "--phone-kind", "Fijo")
+@export("ivr", "portfolio.csv", "--legacy", "--discount", "Sin Descuento", "--phone-kind", "Fijo")
+def test_older_dialer(written):
     header = (
         "Telefono 1,Telefono 2,Telefono 3,**,cc,CRM Origen,**2,CUENTA,MARCA,FLP,FECHA_ASIGNACION,FECHA_CONTACTO,"
         "MONTO_INICIAL,DESCUENTO"
@@ -100,8 +116,8 @@ def test_older_dialer(export, written):
     assert ascends(records[::-1], "FECHA_CONTACTO", "MARCA", "Telefono 1")
 
 
-def test_bots(export, written):
-    export("bots", "portfolio.csv")
+@export("bots", "portfolio.csv")
+def test_bots(written):
     unused = "VENCIMIENTO,PRODUCTO,FIJO,TELEFONO3,DEMOGRAFICOS1,DEMORAFICOS2"
     header = (
         f"NOMBRE CAMPANA,IDENTIFICACION,NOMBRE COMPLETO,APELLIDO COMPLETO,CELULAR,MONTO,{unused},"
@@ -114,82 +130,82 @@ def test_bots(export, written):
     assert keys == sorted(keys, key=lambda key: (len(key), key), reverse=True)
 
 
-def test_lists_for_one_stage(export, written):
-    export("six-slots", "portfolio.csv", "--stage", 30)
-    export("person-phones", "portfolio.csv", "--stage", 30)
-    export("three-phones", "portfolio_by_commas.csv", "--stage", 30)
+@export("six-slots", "portfolio.csv", "--stage", 30)
+@export("person-phones", "portfolio.csv", "--stage", 30)
+@export("three-phones", "portfolio_by_commas.csv", "--stage", 30)
+def test_lists_for_one_stage(written):
     assert ascends(written("BOT_Marca_TREINTA_", campaigns.BOT_SIX_SLOT_CAMPAIGN), "Identificacion")
     phones = written("BOT_Personas_Marca_TREINTA_", campaigns.BOT_PERSON_PHONE_LIST)
     assert ascends([record | {"filtro": int(record["filtro"])} for record in phones], "identificacion", "filtro")
     written("SMS_Marca_TREINTA_", campaigns.SMS_THREE_PHONE_LIST)
 
 
-def test_store_credits(export, written):
-    export("retail", "retail_credits.csv", "--groups", "Rotativo", "Paso Firme", "Mayor a 360")
+@export("retail", "retail_credits.csv", "--groups", "Rotativo", "Paso Firme", "Mayor a 360")
+def test_store_credits(written):
     records = written("IVR_Retail_", campaigns.RETAIL_IVR_CAMPAIGN, separator=";", blank=["TITLE", "**"])
     assert list(records[0])[2:6] == ["PHONE NUMBER", "TITLE", "FIRST NAME", "**"]
     assert ascends(records[::-1], "PHONE NUMBER")
 
 
-def test_rosters(export, written):
-    export("phone-roster", "portfolio.csv")
-    export("account-roster", "portfolio.csv")
+@export("phone-roster", "portfolio.csv")
+@export("account-roster", "portfolio.csv")
+def test_rosters(written):
     records = written("REORDENACION_Numeros_Contacto_", f"SELECT * EXCLUDE signature FROM ({portfolio.PHONE_ROSTER})")
     coverage = [(int(record["No.Movil"]), int(record["No.Fijo"])) for record in records]
     assert coverage == sorted(coverage, reverse=True)
     written("REORDENACION_Cuentas_", portfolio.ACCOUNT_ROSTER, header="Identificacion,Cuentas")
 
 
-def test_clean_contacts_and_quarantine(export, written):
-    export("contacts", "portfolio.csv")
-    export("quarantine", "portfolio.csv")
+@export("contacts", "portfolio.csv")
+@export("quarantine", "portfolio.csv")
+def test_clean_contacts_and_quarantine(written):
     written("Reporte_Contactos_", f"SELECT * EXCLUDE row_id FROM ({portfolio.CONTACT_CLEANER})")
     failing = f"SELECT * EXCLUDE row_id FROM ({portfolio.PORTFOLIO_QUARANTINE})"
     written("CARTERA_Cuarentena_", failing, separator=";", unstated=["row_id"])
 
 
-def test_base_in_three_routes(export, written):
-    export("base", "raw_assignment.csv")
+@export("base", "raw_assignment.csv")
+def test_base_in_three_routes(written):
     for route in ("MULTIMARCA", "Castigo_ASCARD", "Castigo_multiorigen"):
         statement = f"""SELECT {numbered("raw.c{}", 1, 51)}, active_lines, stage, account, debt_text, segment, band
             FROM ({assignment.ASSIGNMENT_BASE}) JOIN raw_assignment AS raw USING (row_id) WHERE route = '{route}'"""
         written(f"BASE_Planilla_{route}_", statement, header=numbered("{}_", 1, 57), separator=";")
 
 
-def test_written_off_split_agrees_with_its_totals(export, written, tmp_path):
-    export("written-off", "raw_assignment.csv")
+@export("written-off", "raw_assignment.csv")
+def test_written_off_split_agrees_with_its_totals(written, out_dir):
     totals = written("BASE_Totales_", assignment.WRITTEN_OFF_SPLIT)
     for route in ("MULTIMARCA", "castigo"):
-        found = [(record["3_"], record["53_"]) for record in read_export(tmp_path / f"BASE_Planilla_{route}{STAMP}")]
+        found = [(record["3_"], record["53_"]) for record in read_export(out_dir / f"BASE_Planilla_{route}{STAMP}")]
         groups = [total for total in totals if total["route"] == route]
         assert Counter(found) == {(group["origen"], group["stage"]): int(group["n_rows"]) for group in groups}
 
 
-def test_lines(export, written):
-    export("lines", "raw_assignment.csv")
+@export("lines", "raw_assignment.csv")
+def test_lines(written):
     written("ACTIVE_LINES_valido_", assignment.VALID_LINES)
     written("ACTIVE_LINES_NO_valido_", assignment.REPAIRED_LINES)
 
 
-def test_repaired_rows_feed_the_load_sheet(export, written, tmp_path):
-    export("repaired-rows", "raw_assignment.csv")
+@export("repaired-rows", "raw_assignment.csv")
+@export("load-sheet", "{out}/BASE_Reparada_" + STAMP)
+def test_repaired_rows_feed_the_load_sheet(written):
     repaired = f"SELECT * EXCLUDE (row_id, was_broken) FROM ({assignment.ASSIGNMENT_ROW_REPAIR})"
     written("BASE_Reparada_", repaired, header=numbered("{}_", 1, 56), separator=";")
-    export("load-sheet", tmp_path / f"BASE_Reparada_{STAMP}")
     sheet = written("BASE_Cargue_", f"SELECT * EXCLUDE row_id FROM ({assignment.LOAD_SHEET})", separator=";")
     assert ascends(sheet, "21_")
 
 
-def test_pieces_add_up_to_the_file_in_its_order(export, deliveries, tmp_path):
-    export("pieces", "raw_assignment.csv")
+@export("pieces", "raw_assignment.csv")
+def test_pieces_add_up_to_the_file_in_its_order(deliveries, out_dir):
     header, *lines = (deliveries / "raw_assignment.csv").read_text().splitlines()
-    pieces = [piece.read_text().splitlines() for piece in export_files(tmp_path)]
+    pieces = [piece.read_text().splitlines() for piece in export_files(out_dir)]
     size = len(lines) // 3
     assert pieces == [[header, *lines[:size]], [header, *lines[size:2 * size]], [header, *lines[2 * size:]]]
 
 
-def test_monthly_control(export, written):
-    export("monthly-control", "snapshots")
+@export("monthly-control", "snapshots")
+def test_monthly_control(written):
     statement = f"""SELECT * REPLACE (
         replace(CAST(valor_deuda AS TEXT), '.', ',') AS valor_deuda,
         strftime(fecha_ingreso, '%-d/%m/%Y') AS fecha_ingreso, strftime(fecha_retiro, '%-d/%m/%Y') AS fecha_retiro
@@ -199,18 +215,18 @@ def test_monthly_control(export, written):
     assert all(record["FECHA INGRESO"].startswith(f"{record['Date_min']}/") for record in records)
 
 
-def test_payments(export, written):
-    export("payments", "payments")
+@export("payments", "payments")
+def test_payments(written):
     for feed in ("FO", "RR", "PYR", "PYR_ASC"):
         statement = f"""SELECT cuenta, pago, fecha_aplicacion, archivo
             FROM ({payments.PAYMENT_CONSOLIDATION}) WHERE archivo = '{feed}'"""
         written(f"PAGOS_{feed}_", statement, header="CUENTA,PAGO,FECHA_APLICACION,ARCHIVO")
 
 
-def test_archive(export, written, deliveries):
-    export("merged", "archive/historico")
-    export("marks", "archive/marcas")
-    export("new-accounts", "portfolio.csv", "--history", deliveries / "archive/historico")
+@export("merged", "archive/historico")
+@export("marks", "archive/marcas")
+@export("new-accounts", "portfolio.csv", "--history", "{deliveries}/archive/historico")
+def test_archive(written):
     written("HISTORICO_", f"SELECT * EXCLUDE (file_path, line_no) FROM ({archive.MERGE_EXPORT_FILES})", separator=";")
     relative = "SELECT * REPLACE (replace(file_path, 'historico/', '') AS file_path)"
     written("HISTORICO_Cuarentena_", f"{relative} FROM ({archive.DAMAGED_EXPORT_LINES})", separator=";")
@@ -220,9 +236,9 @@ def test_archive(export, written, deliveries):
     written("CUENTAS_Nuevas_", new_rows)
 
 
-def test_logins_and_tagged_calls(export, written):
-    export("logins", "agent_logins.csv")
-    export("tagged-calls", "call_results.csv")
+@export("logins", "agent_logins.csv")
+@export("tagged-calls", "call_results.csv")
+def test_logins_and_tagged_calls(written):
     written("LOGUEO_", dialer.LOGIN_CLEANUP)
     tagged = "SELECT * EXCLUDE (call_day, account, effective), if(effective, 'Efectivo', 'No efectivo')"
     written("LLAMADAS_", f"{tagged} FROM ({PRODUCT_CALLS})")

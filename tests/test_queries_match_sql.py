@@ -47,16 +47,13 @@ def outcomes(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(outcomes, name):
+def test_query_matches_sql(request, outcomes, name):
     found, expected, plan = outcomes[name].result()
     assert_same_table(found, expected)
+    assert expected.num_rows > 0 or request.node.callspec.params["outcomes"] == "empty_dir"
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-def test_awkward_tables_give_every_statement_rows(awkward_dir):
-    assert not [name for name, statement in STATEMENTS.items() if run_sql(awkward_dir, statement).num_rows == 0]
-
-
 def test_only_estimates_and_models_have_no_statement():
     assert set(all_queries()) - set(STATEMENTS) == {
         "approx_debt_quantiles", "approx_dialer_reach", "similar_debtor_names",

@@ -1,5 +1,6 @@
 """The continuous jobs give the batch result whatever the order of arrival, and across stops."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import count
 from unittest.mock import patch
@@ -18,34 +19,49 @@ from tests.support import ANSWERED, add_file, assert_same_table, run_sql, sound_
 LOGS = ("call_results", "payment_feeds", "assignment_snapshots")
 
 
-def stopping_at_commit(committed):
-    """Stop a job just before or just after it commits a batch to its store, which Spark will then repeat."""
-    commit = TableStore.commit
+@pytest.fixture(scope="module")
+def stops():
+    """By store, whether its job stops just before or just after its next commit. Spark then repeats that batch."""
+    planned, commit = {}, TableStore.commit
 
-    def stop(store):
-        if committed:
+    def commit_or_stop(store):
+        moment = planned.pop(store.path, None)
+        if moment != "before":
             commit(store)
-        raise RuntimeError("stopped for the test")
+        if moment:
+            raise RuntimeError("stopped for the test")
 
-    return patch.object(TableStore, "commit", stop)
+    with patch.object(TableStore, "commit", commit_or_stop):
+        yield planned
 
 
-@pytest.mark.parametrize("name", queries_of("dunlake.streaming"))
-def test_late_rows_copies_and_stops_change_nothing(spark, tmp_path, name):
+@pytest.fixture(scope="module")
+def troubled_runs(request, spark, stops, tmp_path_factory):
+    """The selected jobs, a few at a time, each fed in three unordered parts and stopped twice."""
     tables = awkward_tables(seed=2)
-    data_dir = write_tables(tmp_path / "tables", {"portfolio": tables["portfolio"]})
-
-    def catch_up():
-        return getattr(queries, name)(spark, data_dir, str(tmp_path / "store"))
-
-    for part in range(3):
-        for log in LOGS:
-            add_file(tmp_path / "tables", log, tables[log][part::3])
-        if part > 0:
-            with stopping_at_commit(committed=part == 2), pytest.raises(StreamingQueryException, match="for the test"):
-                catch_up()
-        stored = catch_up()
-    assert_same_table(stored.toArrow(), run_sql(data_dir, getattr(sql, name.upper())))
+
+    def run(name, folder):
+        data_dir, store_dir = write_tables(folder, {"portfolio": tables["portfolio"]}), str(folder / "store")
+        for part, moment in enumerate([None, "before", "after"]):
+            for log in LOGS:
+                add_file(folder, log, tables[log][part::3])
+            if moment:
+                stops[store_dir] = moment
+                with pytest.raises(StreamingQueryException, match="for the test"):
+                    getattr(queries, name)(spark, data_dir, store_dir)
+            stored = getattr(queries, name)(spark, data_dir, store_dir)
+        return stored.toArrow(), run_sql(data_dir, getattr(sql, name.upper()))
+
+    cases = [item for item in request.session.items if item.function is test_late_rows_copies_and_stops_change_nothing]
+    names = [case.callspec.params["name"] for case in cases]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", queries_of("dunlake.streaming"))
+def test_late_rows_copies_and_stops_change_nothing(troubled_runs, name):
+    assert_same_table(*troubled_runs[name].result())
 
 
 def test_late_call_joins_sessions_across_the_border_of_two_periods(spark, tmp_path):
