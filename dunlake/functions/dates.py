@@ -36,9 +36,9 @@ def day_bit(day: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
 
 
-def has_day(calendar: Column, number: int) -> Column:
+def has_day(calendar: Column, number: Column) -> Column:
     """True if day ``number`` is in a calendar made of :func:`day_bit` values."""
-    return calendar.bitwiseAND(1 << (number - 1)) != 0
+    return F.getbit(calendar, number - 1) == 1
 
 
 def period_number(time: Column, length: timedelta) -> Column:

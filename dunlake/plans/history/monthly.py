@@ -17,7 +17,7 @@ from dunlake.sources.exports import Destination, Written, write_export
 
 ASSIGNED = "Asignada"
 
-_DAYS = range(1, 32)
+_DAYS = list(range(1, 32))
 
 
 def monthly_control(snapshots: DataFrame, run_date: date, written_off: bool = False) -> DataFrame:
@@ -57,7 +57,8 @@ def monthly_control(snapshots: DataFrame, run_date: date, written_off: bool = Fa
         "referencia": "reference",
         "filtro_referencia": reference_label(F.col("reference")),
     }
-    return apply_layout(described, fields | {f"dia_{day}": _calendar_cell(day) for day in _DAYS})
+    cells = {f"dia_{day}": F.get("cells", day - 1) for day in _DAYS}
+    return apply_layout(described.withColumn("cells", F.transform(F.lit(_DAYS), _calendar_cell)), fields | cells)
 
 
 def export_monthly_control(snapshots: DataFrame, destination: Destination, written_off: bool = False) -> Written:
@@ -95,6 +96,6 @@ def _kept_as_text(account: str) -> Column:
     return F.concat(account, F.lit("-"))
 
 
-def _calendar_cell(day: int) -> Column:
+def _calendar_cell(day: Column) -> Column:
     assigned = F.when(has_day(F.col("assigned_days"), day), ASSIGNED)
     return assigned.when(has_day(F.col("withdrawn_days"), day), WITHDRAWN).otherwise("")
