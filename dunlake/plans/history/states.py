@@ -48,16 +48,22 @@ def has_account_and_origin() -> Column:
     return F.col(Raw.ORIGIN).isin(*ORIGINS) & account_key(F.col(Raw.ACCOUNT)).isNotNull()
 
 
-def hot_accounts(snapshots: DataFrame) -> Column:
-    """The condition for an ``account`` that was delivered too often for one task, such as a placeholder number."""
-    return hot_keys(snapshots.select(account_key(F.col(Raw.ACCOUNT)).alias("account")), ["account"])
-
-
 def last_deliveries(rows: DataFrame) -> DataFrame:
     """Of the rows for each account and day, the one delivered last."""
     return best_row(rows, STATE_KEY, [F.desc("row_id")])
 
 
+def joinable_rows(snapshots: DataFrame) -> DataFrame:
+    """The snapshot rows with hot accounts, such as a placeholder number, reduced to one row per day.
+
+    They are as safe to join by account as the daily states, but the rows of all other accounts are not shuffled.
+    """
+    keyed = snapshots.withColumn("_key", account_key(F.col(Raw.ACCOUNT)))
+    is_hot = hot_keys(keyed, ["_key"])
+    hot, others = (snapshot_rows(keyed.where(part).drop("_key")) for part in (is_hot, ~is_hot))
+    return others.unionByName(last_deliveries(hot))
+
+
 def daily_states(snapshots: DataFrame) -> DataFrame:
     """One classified state per account and day."""
     columns = [*STATE_KEY, "row_id", "identificacion", "origen", "stage", "segment", "debt"]

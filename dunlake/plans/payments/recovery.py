@@ -11,7 +11,7 @@ from dunlake.functions.text import if_blank
 from dunlake.operators.skew import Lookup
 from dunlake.operators.time_joins import join_nearby
 from dunlake.plans.dialer.calls import call_rows, distinct_calls
-from dunlake.plans.history.states import first_state, hot_accounts, last_state, snapshot_rows
+from dunlake.plans.history.states import first_state, joinable_rows, last_state, snapshot_rows
 from dunlake.plans.payments.feeds import PAYMENT_KEY
 from dunlake.plans.payments.ledger import daily_totals
 from dunlake.rules import NO_STAGE
@@ -30,9 +30,8 @@ def by_stage(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
     result adds up to the ledger.
     """
     days = daily_totals(ledger)
-    states = snapshot_rows(snapshots).withColumn("stage", if_blank(F.col("stage"), NO_STAGE))
-    pay_days, hot = days.select(*_PAY_DAY), hot_accounts(snapshots)
-    recent = join_nearby(pay_days, states, ["account"], "paid_on", "snapshot_day", before=_LOOK_BACK, hot=hot)
+    states = joinable_rows(snapshots).withColumn("stage", if_blank(F.col("stage"), NO_STAGE))
+    recent = join_nearby(days.select(*_PAY_DAY), states, ["account"], "paid_on", "snapshot_day", before=_LOOK_BACK)
     latest = recent.groupBy(*_PAY_DAY).agg(last_state("origen", "stage").alias("state")).select(*_PAY_DAY, "state.*")
     credited = days.join(latest, _PAY_DAY, "left").fillna(UNASSIGNED, ["origen", "stage"])
     return credited.groupBy(month_label(F.col("paid_on")).alias("mes"), "origen", "stage").agg(
