@@ -91,7 +91,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     rows = read_table(spark, args.tables, log)
     new = rows if args.after_row is None else rows.where(F.col("row_id") > args.after_row)
     load(TableStore(spark, args.store_dir), new)
-    print(f"loaded up to row {rows.select(F.max('row_id')).first()[0]}")
+    print(f"loaded up to row {rows.select(F.zeroifnull(F.max('row_id'))).first()[0]}")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:

@@ -31,6 +31,7 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0.6 <= threshold < 1:
         raise ValueError("The threshold must be at least 0.6 and below 1")
+    # The caller's column may be a costly expression, which the filter should not repeat.
     long_enough = with_parsed(texts.toDF("given"), text=F.col("given")).where(F.length("text") >= 3)
     numbered = long_enough.select("text").distinct().withColumn("id", F.monotonically_increasing_id())
     sketched = cut_lineage(numbered.withColumn("sketch", _sketch(F.col("text"), threshold)))

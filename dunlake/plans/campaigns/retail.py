@@ -49,6 +49,12 @@ class RetailSpec:
     min_fee: int = MIN_BALANCE
     max_fee: int = MAX_BALANCE
 
+    def __post_init__(self) -> None:
+        if isinstance(self.groups, str):
+            raise TypeError("groups is a list, even of one value")
+        if self.min_fee >= self.max_fee:
+            raise ValueError("min_fee must be below max_fee")
+
 
 def retail_list(credits: DataFrame, spec: RetailSpec) -> DataFrame:
     """Each phone of an unpaid credit whose holder may still be called, once, about the credit with the highest fee."""

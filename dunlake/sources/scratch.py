@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    context, setting = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, "")
+    current = context.getCheckpointDir()
+    if current is None or urlparse(setting).path not in current:
+        context.setCheckpointDir(setting or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

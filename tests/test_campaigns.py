@@ -59,6 +59,12 @@ def test_impossible_choices_are_refused(choices):
         CampaignSpec(**choices)
 
 
+@pytest.mark.parametrize("choices", [{"groups": "Rotativo"}, {"groups": ["Rotativo"], "min_fee": 9, "max_fee": 1}])
+def test_impossible_store_credit_choices_are_refused(choices):
+    with pytest.raises((TypeError, ValueError)):
+        retail.RetailSpec(**choices)
+
+
 def test_campaign_names_all_columns_that_it_lacks(portfolio):
     with pytest.raises(MissingColumnsError, match="marca, celular3"):
         sms.sms_list(portfolio().drop("marca", "celular3", "email1"), RUN_TIME)

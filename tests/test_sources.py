@@ -147,6 +147,13 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING, "") in shared_folder(spark)
 
 
+def test_setting_wins_over_a_folder_that_other_code_has_chosen():
+    chosen = ["file:/tmp/local"]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared"})
+    assert shared_folder(session) == shared_folder(session) == "hdfs:///shared" and len(chosen) == 2
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
