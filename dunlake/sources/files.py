@@ -40,6 +40,11 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others from the JVM; None if there are none."""
+        entries = self._entries(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
         return len(self._entries(pattern))
@@ -67,4 +72,5 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def _entries(self, pattern: str) -> Any:
+        """The matching entries, which Hadoop sorts by name."""
         return self._fs.globStatus(self._child(pattern)) or []

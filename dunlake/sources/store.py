@@ -1,7 +1,7 @@
 """Parquet tables that loads change together and atomically, without a table format on the class path.
 
 A load writes new folders and then publishes one small JSON file that lists the folders of every table. Until then
-readers see the previous state, so a load that was stopped leaves no trace and can simply be run again. Only the
+readers see the previous state, so a load that was stopped changes nothing and can simply be run again. Only the
 partitions that a load touches are read and rewritten. One load at a time may change a store.
 """
 
@@ -40,8 +40,9 @@ class TableStore:
         self.spark = spark
         self.path = path
         self._commits = Folder(spark, f"{path}/commits")
-        self._version = self._commits.count("*.json")
-        self._tables = self._commits.read_json(_commit_name(self._version)) if self._version else {}
+        latest = self._commits.last_name("*.json")
+        self._version = int(latest.removesuffix(".json")) if latest else 0
+        self._tables = self._commits.read_json(latest) if latest else {}
 
     def has(self, table: str) -> bool:
         """Whether the table has ever been written."""
@@ -99,11 +100,13 @@ class TableStore:
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
         self._compact()
-        self._commits.publish_json(_commit_name(self._version + 1), self._tables)
+        self._commits.publish_json(f"{self._version + 1:010}.json", self._tables)
         self._version += 1
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never committed. Delete them at a time when no job uses the store."""
+        if not self._tables:
+            raise FileNotFoundError(f"There is no store at {self.path}")
         unused = []
         for table in Folder(self.spark, f"{self.path}/tables").names("*"):
             listed = self._tables[table]["folders"].values() if self.has(table) else ()
@@ -149,7 +152,3 @@ def _partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions into which the rows fall. These are periods, so there are few however many rows there are."""
     periods = rows.select(partition.alias(_PARTITION)).distinct()
     return [row[0] for row in periods.select(F.col(_PARTITION).cast("string")).collect()]
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:010}.json"

@@ -179,6 +179,21 @@ class TestStore:
         store.commit()
         assert tuples(reopen().read("a")) == [(1, "x", 2)] and reopen().has("b")
 
+    def test_pruning_old_commits_does_not_roll_the_store_back(self, reopen, rows, tmp_path):
+        for _ in range(11):
+            reopen().commit()
+        store = reopen()
+        store.replace("a", rows((1, "x", 1)))
+        store.commit()
+        min((tmp_path / "commits").glob("*.json")).unlink()
+        reopen().commit()
+        assert values(reopen().read("a"), "key") == ["x"]
+
+    def test_folder_that_is_no_store_has_nothing_to_delete(self, reopen, tmp_path):
+        (tmp_path / "tables/portfolio.parquet/part-0").mkdir(parents=True)
+        with pytest.raises(FileNotFoundError, match="no store"):
+            reopen().unused_folders()
+
     def test_second_of_two_overlapping_loads_fails(self, reopen):
         first, second = reopen(), reopen()
         first.commit()
