@@ -32,6 +32,10 @@ class Folder:
         path = self._fs.makeQualified(self._hadoop_path(self.path))
         return (path if self.exists() else path.getParent()).toUri().getPath().rstrip("/")
 
+    def uri(self) -> str:
+        """The full address, with scheme and host, for libraries that know nothing of Spark's default file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def holds(self, name: str) -> bool:
         """Whether there is an entry of that name."""
         return self._fs.exists(self._child(name))
