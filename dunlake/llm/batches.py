@@ -70,7 +70,9 @@ def runs_of(sizes: np.ndarray, total: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]) if start < end]
 
 
-def short_batches(batches: Iterator[pa.RecordBatch], column: str, n_bytes: int = _RUN_BYTES) -> Iterator[pa.RecordBatch]:
+def short_batches(
+    batches: Iterator[pa.RecordBatch], column: str, n_bytes: int = _RUN_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``n_bytes`` in a binary column without nulls."""
     for batch in batches:
         for run in runs_of(pc.binary_length(batch[column]).to_numpy(), n_bytes):
@@ -86,7 +88,9 @@ def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], result
     return F.arrow_udf(in_runs, result_type)(utf8(text))
 
 
-def sum_over_rows(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_rows(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """Add up an array of fixed shape over all batches: first in each partition, then entry by entry in a shuffle."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ import base64
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from os.path import commonprefix
 from typing import Any, Self
 
@@ -36,7 +37,11 @@ _LONGEST_REMEMBERED_BYTES = 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens with their ranks, which are also their ids, and a split pattern that matches every character."""
+    """Tokens with their ranks, which are also their ids, and a split pattern that matches every character.
+
+    Letters and digits are those of the Unicode version that the ``regex`` package knows. A tokenizer built on an older
+    one may cut differently next to characters that have been added since.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -141,9 +146,7 @@ class Codec:
         """Whether merging by rank turns the bytes of one token, or of two, into just these tokens."""
         tokens = [self._tokens[token] for token in ids]
         parts = [bytes([byte]) for token in tokens for byte in token]
-        while merges := [
-            (self._ranks[pair], at) for at in range(len(parts) - 1) if (pair := parts[at] + parts[at + 1]) in self._ranks
-        ]:
+        while merges := [(self._ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self._ranks]:
             rank, at = min(merges)
             parts[at:at + 2] = [self._tokens[rank]]
         return parts == tokens
@@ -159,8 +162,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, with_decoded: b
     """Each row's ``doc_id`` and the ``ids`` of its ``text``, without special tokens and without a shuffle.
 
     ``with_decoded`` adds the bytes that the ids decode to, as ``decoded``, in the same pass. A null or empty text has
-    no ids, broken UTF-8 reads as U+FFFD, and the time is linear in the length of a text even if it is one word. Repeated
-    rows and null ids are encoded like any others. Other columns are ignored, and no rows give no rows.
+    no ids, broken UTF-8 reads as U+FFFD, and the time is linear in the length of a text even if it is one word.
+    Repeated rows and null ids are encoded like any others. Other columns are ignored, and no rows give no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """One ordered index of all captures, merged from the sorted runs that lie beside the archives.
 
-A run is a text file with a line per record: URL key, timestamp, page id, record type, payload digest, offset and
-length. Runs are never sorted again. They are cut at common bounds, each range of lines goes to one task, and that task
-merges its pieces with a loser tree. Bounds are whole lines, so even the captures of one URL spread over many tasks.
+A run is a text file with a line per record: URL key, timestamp, page id, record type, payload digest, archive, offset
+and length. Runs are never sorted again. They are cut at common bounds, each range of lines goes to one task, and that
+task merges its pieces with a loser tree. Bounds are whole lines, so even one URL's captures spread over many tasks.
 """
 
 import math
@@ -37,7 +37,10 @@ _SCHEMA = (
 )
 _MISSING = "-"
 _VISIBLE_ASCII = bytes(range(0x21, 0x7F))
-_URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)(?::(?:80|443)|(:\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_URL = re.compile(
+    r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?P<host>[^/?#]*?)(?::(?:80|443)|(?P<port>:\d+))?"
+    r"(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#.*)?"
+)
 _AFTER_ALL_LINES = b"\xff"
 _LINES_PER_BATCH = 10_000
 

@@ -31,7 +31,8 @@ class ChatTemplate:
         if any(len(control) < 2 or "\\" in control for control in (*markers, *self.reserved)):
             raise ValueError("Control strings need two or more characters, and no backslash")
         tails = [marker[at:] for marker in markers for at in range(len(marker))]
-        if sum(marker.startswith(tail) or tail.startswith(marker) for marker in markers for tail in tails) > len(markers):
+        n_overlaps = sum(marker.startswith(tail) or tail.startswith(marker) for marker in markers for tail in tails)
+        if n_overlaps > len(markers):
             raise ValueError("Markers must not overlap themselves or each other")
 
     def render(self, turns: Column | str) -> Column:

@@ -34,7 +34,7 @@ def embedding_groups(
     block_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """For each ``vec_id`` its ``n_links``, the smallest id that it reaches (``component_id``) and whether it is ``kept``.
+    """Each ``vec_id`` with its ``n_links``, the smallest id it reaches as ``component_id``, and ``kept`` if itself.
 
     Two rows link if they share a cell and the cosine of their ``embedding``, in double precision, is at least
     ``threshold``. No link is false, but a pair that shares no cell is missed. By default there are as many cells as

@@ -26,7 +26,9 @@ def in_tiles(
     marked = rows.withColumn("_clique", F.lit(None).cast("int") if clique is None else clique)
     largest = F.max(F.when(F.col("_clique").isNotNull(), F.struct("count", "_clique")))
     sizes = marked.groupBy(*bucket, "_clique").count().groupBy(*bucket).agg(
-        F.sum("count").alias("n_rows"), F.zeroifnull(largest["count"]).alias("n_apart"), largest["_clique"].alias("_apart")
+        F.sum("count").alias("n_rows"),
+        F.zeroifnull(largest["count"]).alias("n_apart"),
+        largest["_clique"].alias("_apart"),
     )
     crowded = sizes.where(F.col("n_rows") > block_rows).select(
         *bucket,

@@ -28,7 +28,7 @@ _SHUFFLE_COST, _LOOKUP_COST = 50, 3
 
 
 class Partition(NamedTuple):
-    """Bits in which a pair may differ ``threshold`` times. The ``routing`` bits pick a bucket; a task probes the rest."""
+    """Bits in which a pair may differ ``threshold`` times. ``routing`` bits pick a bucket; tasks probe the rest."""
 
     routing: Bits
     rest: Bits

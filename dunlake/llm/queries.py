@@ -59,7 +59,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, with the size and checksum by which a loader can verify it."""
     size = (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size")
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
-    described = stage_as_parquet(read_corpus(spark, data_dir, "documents").select("doc_id", "source", "lang", size, checksum))
+    docs = read_corpus(spark, data_dir, "documents")
+    described = stage_as_parquet(docs.select("doc_id", "source", "lang", size, checksum))
     return assign_shards(described, SHARD_DIMENSIONS, N_SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve_index",

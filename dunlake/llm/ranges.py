@@ -31,4 +31,8 @@ def count_up_to(value: Column, starts: Sequence) -> Column:
         return F.lit(0)
     bounds = F.lit(list(starts))
     steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) <= value, n + step).otherwise(n))
+
+    def advance(n_passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, n_passed + step - 1) <= value, n_passed + step).otherwise(n_passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -71,7 +71,8 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 4, block_rows: int =
 
     linked = classes.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
     shared = linked.where(F.col("node").isNotNull() | (F.col("n") > 1))
-    members = stage_as_parquet(shared.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
+    group = F.coalesce("component", "fingerprint").alias("group")
+    members = stage_as_parquet(shared.select("fingerprint", "first", group))
     smallest = Lookup(members.groupBy("group").agg(F.min("first").alias("smallest")), ["group"])
     groups = Lookup(smallest.join(members).select("fingerprint", "smallest"), ["fingerprint"])
     return groups.join(docs, "left").select(*docs.columns, F.coalesce("smallest", "doc_id").alias("component_id"))

@@ -47,7 +47,8 @@ def test_null_id_and_broken_utf8(spark):
 def test_sample_documents(spark, sample_dir):
     encoded = [(row["doc_id"], expected_ids(row["text"]), row["text"]) for row in sample_rows(sample_dir, "documents")]
     assert tuples(queries.bpe_round_trip(spark, sample_dir)) == sorted(
-        (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()) for doc_id, ids, text in encoded
+        (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+        for doc_id, ids, text in encoded
     )
 
 
@@ -83,7 +84,8 @@ def test_stored_tables_follow_their_texts(spark):
     versions = [(0, "a  b", "a  bc "), (1, None, "new"), (2, "gone", None)]
     rows = frame(spark, "n int, before string, after string", versions).coalesce(1)
     revised = prefix_table("after", VOCABULARY, earlier=prefix_table("before", VOCABULARY))
-    assert tuples(rows.select("n", table_ids(revised, VOCABULARY))) == [(n, expected_ids(text)) for n, _, text in versions]
+    found = rows.select("n", table_ids(revised, VOCABULARY))
+    assert tuples(found) == [(n, expected_ids(text)) for n, _, text in versions]
 
 
 def test_no_rows(spark):

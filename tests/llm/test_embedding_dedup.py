@@ -53,7 +53,8 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
 def test_default_probes_keep_the_recall_with_many_cells(n_cells):
     random = np.random.default_rng(3)
     centres, units = unit_rows(random.normal(size=(n_cells, 64))), unit_rows(random.normal(size=(600, 64)))
-    own, near = (nearest_cells(rows, centres, default_probes(n_cells)) for rows in (units, at_cosine(random, units, 0.9)))
+    partners = at_cosine(random, units, 0.9)
+    own, near = (nearest_cells(rows, centres, default_probes(n_cells)) for rows in (units, partners))
     assert (own[:, :, None] == near[:, None, :]).any(axis=(1, 2)).mean() >= 0.9
 
 

@@ -37,10 +37,12 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spread_spark):
 
 def test_sample_documents(spark, spread_spark, sample_dir):
     found = queries.source_mix(spark, sample_dir).toArrow()
-    assert_same_table(found.select(["doc_id", "size", "source_size"]), corpus_sql(sample_dir, "documents", sql.WORD_SIZES))
+    expected = corpus_sql(sample_dir, "documents", sql.WORD_SIZES)
+    assert_same_table(found.select(expected.column_names), expected)
     assert_same_table(queries.source_mix(spread_spark, sample_dir).toArrow(), found)
 
-    source_of, by_source = {row["doc_id"]: row["source"] for row in sample_rows(sample_dir, "documents")}, defaultdict(list)
+    source_of = {row["doc_id"]: row["source"] for row in sample_rows(sample_dir, "documents")}
+    by_source = defaultdict(list)
     for row in found.to_pylist():
         by_source[source_of[row["doc_id"]]].append(row)
     sizes = {source: rows[0]["source_size"] for source, rows in sorted(by_source.items())}

@@ -42,7 +42,8 @@ def test_held_out_labels_and_metadata_change_no_score(spark, scores, large_sampl
 
 
 def test_statistics_of_a_hand_worked_text(spark):
-    found = dict(tuples(documents(spark, ["Go go go go!\n$12 x.\n$12 x.", None]).select("doc_id", text_statistics("text"))))
+    docs = documents(spark, ["Go go go go!\n$12 x.\n$12 x.", None])
+    found = dict(tuples(docs.select("doc_id", text_statistics("text"))))
     assert dict(zip(STATISTICS, found[0])) == pytest.approx({
         "capitals": 1 / 31, "digits": 4 / 31, "blanks": 7 / 31, "stops": 2 / 31, "exclamations": 1 / 31,
         "symbols": 2 / 31, "log_words": math.log(9), "log_word_length": math.log1p(19 / 8), "short_words": 3 / 13,

@@ -22,7 +22,8 @@ def brute_force(text):
 
 def groups_of_all_pairs(fingerprints):
     ids, bits = list(fingerprints), np.array([value % 2**64 for value in fingerprints.values()], np.uint64)
-    return smallest_by_search(ids, [(ids[a], ids[b]) for a, b in np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= 4)])
+    near = np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= 4)
+    return smallest_by_search(ids, [(ids[a], ids[b]) for a, b in near])
 
 
 def test_fingerprints_of_odd_texts(spark):

@@ -14,7 +14,8 @@ from dunlake.llm.warc import parse_record, read_captures, write_archives
 from tests.llm.support import ODD_TEXTS, corpus_sql, with_clashes
 from tests.support import assert_same_table, frame, tuples
 
-NOON = datetime(2024, 9, 8, 0, 30)
+# A time that does not exist in the zone of the test session.
+SEEN = datetime(2024, 9, 8, 0, 30)
 
 
 def archived(spark, tmp_path, rows, **options):
@@ -41,8 +42,8 @@ def test_url_keys(url, key):
 
 def test_odd_pages_come_back_unchanged(spread_spark, tmp_path):
     htmls = [*ODD_TEXTS[2:], "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"]
-    rows = [(n, f"http://example.org/{n}\r\nPage-ID: 7", html, NOON) for n, html in enumerate(htmls, 100)]
-    rows += [(1, None, None, None), (2, "", "", NOON), (2, "", "", NOON), (None, None, "", NOON), (-5, "x", "a", NOON)]
+    rows = [(n, f"http://example.org/{n}\r\nPage-ID: 7", html, SEEN) for n, html in enumerate(htmls, 100)]
+    rows += [(1, None, None, None), (2, "", "", SEEN), (2, "", "", SEEN), (None, None, "", SEEN), (-5, "x", "a", SEEN)]
     folder = archived(spread_spark, tmp_path, rows)
     records = read_captures(merge_index(spread_spark, folder), folder).toArrow()
     assert tuples(records, "page_id", "record_type", "refers_to", "payload_bytes", "payload") == [
@@ -58,7 +59,7 @@ def test_odd_pages_come_back_unchanged(spread_spark, tmp_path):
 
 
 def test_files_are_plain_warc_and_small_payloads_are_stored_again(spark, tmp_path):
-    rows = [(n, "http://example.org", html, NOON) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
+    rows = [(n, "http://example.org", html, SEEN) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
     archived(spark, tmp_path, rows, min_revisit_bytes=3, archive_bytes=1)
     unpacked = (gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*.warc.gz"))
     records = sorted(unpacked, key=lambda record: parse_record(record)["page_id"])
@@ -72,10 +73,8 @@ def test_files_are_plain_warc_and_small_payloads_are_stored_again(spark, tmp_pat
 
 
 def test_runs_merge_into_one_order_and_a_hot_address_is_spread(spark, tmp_path):
-    rows = [
-        (n, "https://example.org/hot" if n % 2 else f"http://host{n % 37}.example.net/", str(n), NOON - timedelta(hours=n))
-        for n in range(3_000)
-    ]
+    urls = ["https://example.org/hot" if n % 2 else f"http://host{n % 37}.example.net/" for n in range(3_000)]
+    rows = [(n, url, str(n), SEEN - timedelta(hours=n)) for n, url in enumerate(urls)]
     folder = archived(spark, tmp_path, rows, archive_bytes=60_000)
     # What a lost task leaves behind.
     (tmp_path / "web archive" / "unlisted.cdx").write_text("org,example)/hot 20240101000000 1 response X gone 0 1\n")
