@@ -1,5 +1,8 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+import json
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,7 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 _MOST_HOT_KEYS = 2_000
 _PROBES_PER_HOT_KEY = 200
 _SALT = "_salt"
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|Sort|\w*(Python|Arrow|Pandas))", re.MULTILINE)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -30,12 +34,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None)
     Only the 2,000 largest are fetched: any other key holds less than 1/2,000 of the rows. The condition may err on
     keys near the threshold. Use it to decide how work is spread, never what is computed.
     """
-    threshold = threshold or hot_key_rows(rows.sparkSession)
-    probed = min(1.0, _PROBES_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.select(key_hash.alias("key_hash")).sample(probed, seed=0).groupBy("key_hash").count()
-    largest = sizes.where(F.col("count") > threshold * probed).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in largest.collect()])
+    return F.xxhash64(*keys).isin(list(_hot_key_shares(rows, keys, threshold)))
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of keys that may be hot on either side or both. Each side is read once more, to size its keys.
+
+    A hot key's rows are dealt into as many shares as they need, and every pair of a left and a right share meets in
+    a task of its own. Other keys are neither dealt nor repeated.
+    """
+
+    def n_shares(rows: DataFrame) -> Column:
+        shares, key_hash = _hot_key_shares(rows, keys), F.xxhash64(*keys)
+        by_hash = F.from_json(F.lit(json.dumps(shares)), "map<string, int>")
+        return F.when(key_hash.isin(list(shares)), by_hash[key_hash.cast("string")]).otherwise(1)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        share = F.pmod(F.hash(*map(named, rows.columns)), counts[own])
+        return rows.withColumn(own, share).withColumn(other, F.explode(F.sequence(F.lit(0), counts[other] - 1)))
+
+    counts = {"_left_share": n_shares(left), "_right_share": n_shares(right)}
+    return dealt(left, *counts).join(dealt(right, *reversed(counts)), [*keys, *counts]).drop(*counts)
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Column, how: str = "inner") -> DataFrame:
@@ -51,7 +70,8 @@ class Lookup:
     """A table with one row per key, for joining to rows in which some keys may be very frequent.
 
     The table is computed once and measured. If it is small it is broadcast, and the rows are not shuffled at all.
-    Otherwise both sides are shuffled, with the rows of hot keys salted and only those keys' entries repeated.
+    Otherwise both sides are shuffled, with the rows of hot keys salted and only those keys' entries repeated. Rows
+    that take more than a scan to compute are then checkpointed first, so that finding those keys repeats no work.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -66,10 +86,21 @@ class Lookup:
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self._keys, how)
         else:
+            if _COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString()):
+                rows = cut_lineage(rows)
             joined = salted_join(rows, self.table.hint("merge"), self._keys, hot_keys(rows, self._keys), how)
         return joined.select(*map(named, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
+def _hot_key_shares(rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> dict[int, int]:
+    """By the hash of each hot key, how many tasks its rows would fill."""
+    threshold = threshold or hot_key_rows(rows.sparkSession)
+    probed = min(1.0, _PROBES_PER_HOT_KEY / threshold)
+    sizes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(probed, seed=0).groupBy("key_hash").count()
+    largest = sizes.where(F.col("count") > threshold * probed).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    return {key_hash: math.ceil(n_probed / (threshold * probed)) for key_hash, n_probed in largest.collect()}
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(8 * (len(schema) + 2))
     for field in schema:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.functions.dates import interval, period_number
-from dunlake.operators.skew import salted_join
+from dunlake.operators.skew import grid_join
 
 _BLOCK = "_block"
 
@@ -21,13 +21,13 @@ def join_nearby(
     *,
     before: timedelta = timedelta(0),
     after: timedelta = timedelta(0),
-    hot: Column | None = None,
+    skewed: bool = False,
 ) -> DataFrame:
     """Pair each left row with the right rows of its key from ``before`` it to ``after`` it, both ends included.
 
     Time is cut into blocks as long as that span, and the block joins the key. A left row is sent to the two blocks
-    that its span meets, so it is compared with its neighbours only. Put the smaller table on the left. Unless the
-    right one has been reduced to a row per day, pass its ``hot`` keys, whose blocks are then spread further.
+    that its span meets, so it is compared with its neighbours only. Put the smaller table on the left. Unless both
+    have been reduced to a row per day, set ``skewed``: blocks that are crowded on either side are then spread further.
     """
     span = before + after
     earliest = F.col(left_time).cast("timestamp_ntz") - interval(before)
@@ -36,5 +36,5 @@ def join_nearby(
     blocked = right.withColumn(_BLOCK, period_number(F.col(right_time), span))
     is_near = F.col(right_time).cast("timestamp_ntz").between(earliest, earliest + interval(span))
     on = [*keys, _BLOCK]
-    pairs = blocked.join(spread, on) if hot is None else salted_join(blocked, spread, on, hot)
+    pairs = grid_join(blocked, spread, on) if skewed else blocked.join(spread, on)
     return pairs.where(is_near).drop(_BLOCK)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.functions.dates import month_of
-from dunlake.operators.skew import hot_keys
 from dunlake.operators.time_joins import join_nearby
 from dunlake.plans.dialer.calls import call_rows, product_calls
 from dunlake.plans.payments.feeds import conform
@@ -68,8 +67,7 @@ def start_payment_alerts(
 
 
 def _calls_soon_after(payments: DataFrame, calls: DataFrame, quiet: timedelta) -> DataFrame:
-    hot = hot_keys(calls, ["account"])
-    near = join_nearby(payments, calls, ["account"], "received_at", "call_time", after=quiet, hot=hot)
+    near = join_nearby(payments, calls, ["account"], "received_at", "call_time", after=quiet, skewed=True)
     later = near.where(F.col("call_time") > F.col("received_at"))
     return later.select("payment_row_id", "call_id", "account", "received_at", "call_time")
 

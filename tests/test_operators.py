@@ -111,7 +111,7 @@ def test_nearby_events_are_paired_once_with_both_ends_included(spread_spark, sal
     found = join_nearby(
         frame(spread_spark, "key string, paid timestamp_ntz", left),
         frame(spread_spark, "key string, called timestamp_ntz", right).repartition(4),
-        ["key"], "paid", "called", before=hour * 2, after=hour * 3, hot=F.col("key") == "a" if salted else None,
+        ["key"], "paid", "called", before=hour * 2, after=hour * 3, skewed=salted,
     )
     expected = [(k, paid, at) for k, paid in left for key, at in right if k == key and -2 <= (at - paid) / hour <= 3]
     assert tuples(found, "key", "paid", "called") == sorted(expected)
