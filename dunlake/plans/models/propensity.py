@@ -20,10 +20,9 @@ _HORIZON = timedelta(days=14)
 
 
 def training_days(snapshots: DataFrame, today: date) -> list[date]:
-    """The last snapshot day of each fortnight whose outcome is fully known by ``today``."""
-    days_back = F.datediff(F.lit(today - _HORIZON), "snapshot_day")
-    fortnights = snapshot_calendar(snapshots).where(days_back >= 0).groupBy(F.floor(days_back / _HORIZON.days))
-    return sorted(row.day for row in fortnights.agg(F.max("snapshot_day").alias("day")).collect())
+    """Every snapshot day whose outcome is fully known by ``today``."""
+    labelled = snapshot_calendar(snapshots).where(F.col("snapshot_day") <= F.lit(today - _HORIZON))
+    return sorted(row.snapshot_day for row in labelled.select("snapshot_day").collect())
 
 
 def account_examples(snapshots: DataFrame, calls: DataFrame, ledger: DataFrame, days: Sequence[date]) -> DataFrame:
