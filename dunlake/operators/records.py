@@ -16,8 +16,7 @@ from dunlake.operators.skew import Lookup
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
-
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def is_utf8(line: Column) -> Column:
@@ -46,6 +45,26 @@ def parse_records(lines: DataFrame, separator: str, columns: Mapping[str, str])
     return cut.withColumns(picked | {"damage": damage}).select(*lines.columns, "line", "damage", *values)
 
 
+def count_fields(line: Column, separator: str) -> Column:
+    """How many fields a reader finds in a line. A quote that opens a field and is never closed takes all the rest."""
+    cut = re.escape(separator)
+    bare = F.regexp_replace(line, f'(?<=^|{cut})"(?:[^"]++|"")*+"?', "")
+    return F.regexp_count(bare, F.lit(cut)) + 1
+
+
+def surplus_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """The ``file_path``, ``line_no`` within the file and text of each ``line`` with more fields than its header."""
+    raw = F.col("raw_line")
+    texts = lines.withColumn("line", F.when(is_utf8(raw), raw.cast("string")).otherwise(F.decode(raw, LATIN_1)))
+    counted = texts.withColumn("_n_fields", count_fields(F.ltrim("line", F.lit("\ufeff")), separator))
+    files = counted.groupBy("file_path").agg(
+        F.min("line_no").alias("_first_no"),
+        F.min_by("_n_fields", F.when(F.col("line") != "", F.col("line_no"))).alias("_n_headers"),
+    )
+    surplus = Lookup(files, ["file_path"]).join(counted).where(F.col("_n_fields") > F.col("_n_headers"))
+    return surplus.select("file_path", (F.col("line_no") - F.col("_first_no") + 1).alias("line_no"), "line")
+
+
 def _headers(lines: DataFrame, separator: str, columns: Mapping[str, str]) -> DataFrame:
     files = lines.groupBy("file_path").agg(
         F.min("line_no").alias("_header_no"),
@@ -54,7 +73,7 @@ def _headers(lines: DataFrame, separator: str, columns: Mapping[str, str]) -> Da
         F.array_min(F.collect_set(is_utf8(F.col("raw_line")))).alias("_is_utf8"),
     )
     first = F.col("_first")
-    unmarked = F.when(F.substring(first, 1, 3) == F.lit(_BYTE_ORDER_MARK), F.substr(first, F.lit(4))).otherwise(first)
+    unmarked = F.when(F.substring(first, 1, 3) == F.lit(BYTE_ORDER_MARK), F.substr(first, F.lit(4))).otherwise(first)
     names = F.transform(_fields(F.col("_header"), separator), lambda name: F.lower(_unquote(name)))
     return (
         files.withColumn("_header", _decode(unmarked))

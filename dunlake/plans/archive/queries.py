@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.plans.archive import counts, earlier_exports, marks
-from dunlake.sources.tables import read_archive_folder, read_table
+from dunlake.plans.landing import LOGS, Register
+from dunlake.sources.scratch import scratch_folder
+from dunlake.sources.tables import backlog_then_latest, read_archive_folder, read_table
 
 
 def file_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +37,14 @@ def new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account flags in the creditor's space-separated extracts."""
     return marks.extract_marks(read_archive_folder(spark, data_dir, marks.MARKS_FOLDER))
+
+
+def landed_file_register(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Land the backlog of payment, snapshot and archive files, then offer all again, and return the register."""
+    register = Register(spark, store_dir or scratch_folder(spark, "landed"))
+    for table in ("payment_feeds", "assignment_snapshots", "archive_lines"):
+        rows = read_table(spark, data_dir, table)
+        backlog, _ = backlog_then_latest(rows, LOGS[table].file_column)
+        for offered in (backlog, rows):
+            register.land_rows(table, offered)
+    return register.files()

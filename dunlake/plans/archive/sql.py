@@ -58,3 +58,15 @@ ACCOUNT_MARKS = _records(
     _data_lines("starts_with(file_path, 'marcas/')", " "),
     "cuenta", "crm origen", "edad de deuda", "potencial_mark", "prepotencial_mark", "write_mark", "type_id",
 )
+
+LANDED_FILE_REGISTER = """
+WITH contents AS (
+    SELECT 'payments' AS source, file_path AS path,
+        [cuenta, pago, fecha_aplicacion, fecha, custcode, cachkamt, numero_credito, monto_pago] AS fields
+    FROM payment_feeds
+    UNION ALL SELECT 'snapshots', file_name, [c1, c2, c3, c5, c6, c7, c9, c12, c13, c26, c27, c42, c43, c57]
+    FROM assignment_snapshots
+    UNION ALL SELECT 'archive', file_path, [hex(raw_line)] FROM archive_lines
+)
+SELECT source, path, n_rows, nullif(min(path) OVER (PARTITION BY source, all_rows), path) AS copy_of
+FROM (SELECT source, path, count(*) AS n_rows, list(fields ORDER BY fields) AS all_rows FROM contents GROUP BY 1, 2)"""

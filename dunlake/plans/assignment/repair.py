@@ -62,8 +62,13 @@ def upload_sheet(raw: DataFrame) -> DataFrame:
 
 
 def export_repaired_rows(raw: DataFrame, destination: Destination) -> Written:
-    """Write the repaired rows in the creditor's own format, so that every assignment job can read them."""
-    return write_export(repair_rows(raw), destination, "BASE_Reparada_", positional_layout(RAW_COLUMNS), separator=";")
+    """Write the repaired rows in the creditor's own format, so that every assignment job can read them.
+
+    No record spans lines in that format, so a line break within a field is written as a space.
+    """
+    columns = positional_layout(RAW_COLUMNS)
+    layout = {header: F.regexp_replace(name, r"[\r\n]+", " ") for header, name in columns.items()}
+    return write_export(repair_rows(raw), destination, "BASE_Reparada_", layout, separator=";")
 
 
 def export_upload_sheet(raw: DataFrame, destination: Destination) -> Written:

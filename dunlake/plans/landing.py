@@ -1,72 +1,218 @@
-"""Turning delivered files into the input tables that queries and continuous jobs read.
+"""Turning delivered files into the input tables that queries and continuous jobs read, each file exactly once.
 
-Logs grow with each delivery, and a file that has been landed before is skipped. The other tables hold one delivery:
-they are never replaced from here, so retire the old one before landing the next.
+Logs grow with each delivery, and a register beside the tables lists their files. A load writes its rows aside, enters
+its files in the register, and only then moves the rows into the table. If it is stopped before that entry nothing has
+happened, and if after, the next load finishes the move.
+
+The other tables hold one delivery: they are never replaced from here, so retire the old one before landing the next.
 """
 
+import logging
+import posixpath
+import uuid
+from collections.abc import Iterable, Sequence
+from itertools import chain, count
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
+from dunlake.operators.ranking import best_row
+from dunlake.operators.records import surplus_lines
 from dunlake.operators.skew import Lookup
-from dunlake.plans.payments.feeds import read_payment_files
+from dunlake.plans.payments.feeds import SEPARATORS, payment_records
 from dunlake.schemas import TABLE_SCHEMAS
-from dunlake.sources.delimited import read_delivery
+from dunlake.sources.delimited import DELIMITED_ENDINGS, describe_surplus, read_delivery
+from dunlake.sources.files import DeliveredFile, Folder
 from dunlake.sources.lines import read_lines
+from dunlake.sources.listing import file_table, list_files
+from dunlake.sources.scratch import cut_lineage
+from dunlake.sources.store import TableStore
 from dunlake.sources.tables import has_table, read_table, table_path
 
-# The logs, each with the column that names a row's file. Repeated calls and clock rows count once in every job.
-_LOGS = {
-    "assignment_snapshots": "file_name",
-    "payment_feeds": "file_path",
-    "archive_lines": "file_path",
-    "call_results": None,
-    "agent_logins": None,
+
+class Log(NamedTuple):
+    """A table that grows: its name in the register, the column that names a row's file, and its field separator.
+
+    With ``correctable``, jobs count a row that comes again once, so a changed file can be landed as a later delivery.
+    """
+
+    source: str
+    file_column: str
+    separator: str = ","
+    correctable: bool = False
+
+
+LOGS = {
+    "assignment_snapshots": Log("snapshots", "file_name", ";", correctable=True),
+    "payment_feeds": Log("payments", "file_path", correctable=True),
+    "archive_lines": Log("archive", "file_path"),
+    "call_results": Log("calls", "file_name"),
+    "agent_logins": Log("time_clock", "file_name"),
+    "message_sends": Log("sends", "file_name", correctable=True),
+    "delivery_receipts": Log("receipts", "file_name", correctable=True),
 }
-LANDED_TABLES = ("portfolio", "raw_assignment", "retail_credits", "sms_templates", *_LOGS)
+LANDED_TABLES = ("portfolio", "raw_assignment", "retail_credits", "sms_templates", *LOGS)
+
+SURPLUS_LINES = "surplus_lines"
+_FILES = "files"
+_FILE_FIELDS = "source string, path string, n_rows long, content string, address string, n_bytes long, modified long"
+
+# Without these a record could be neither told from its copies nor placed in time.
+_NEVER_NULL = ("call_id", "call_time", "send_id", "sent_at", "event_time")
+# These tell where and when a row came, not what it says.
+_PROVENANCE = ("file_path", "file_name", "row_id", "line_no", "received_at")
+
+_log = logging.getLogger(__name__)
+
+
+class Register:
+    """The files that have been landed in the logs of ``data_dir``. One load at a time may use it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark, self._data_dir = spark, data_dir
+        self.store = TableStore(spark, f"{data_dir}/register")
+
+    def files(self) -> DataFrame:
+        """Each file's ``source``, ``path`` and ``n_rows``, and as ``copy_of`` any lower path with the same rows."""
+        entries, alike = self._entries(), ["source", "n_rows", "content"]
+        first = Lookup(entries.groupBy(*alike).agg(F.min("path").alias("first")), alike)
+        return first.join(entries).select("source", "path", "n_rows", F.nullif("first", "path").alias("copy_of"))
 
-# Without these a call could be neither told from its copies nor placed in time.
-_NEVER_NULL = ("call_id", "call_time")
+    def land_rows(self, table: str, rows: DataFrame) -> int:
+        """Land whole files that are rows of a log already, unless their path is known. Return the rows added."""
+        log = LOGS[table]
+        self._move_entered_rows(table)
+        known = Lookup(self._entries(log).select(F.col("path").alias(log.file_column)), [log.file_column])
+        new = known.join(rows, "left_anti")
+        return self._enter(table, new, _contents(new, log))
+
+    def land_files(self, table: str, path: str, encoding: str | None = None) -> int:
+        """Land the files of a log that lie at or below ``path``, and return the number of rows added.
+
+        A file is known by its full address, and is not read again while its size and time stay the same. If its rows
+        have changed it is a later delivery where the log is ``correctable``. Otherwise it is refused by name, after
+        the others have been landed. A file whose name is taken gets a number, as in ``RR~2.csv``. Lines with surplus
+        fields go to the store's ``SURPLUS_LINES``, with a warning.
+        """
+        log = LOGS[table]
+        self._move_entered_rows(table)
+        latest = best_row(self._entries(log).dropna(subset="address"), ["address"], [F.desc("load_no")])
+        endings = {"payment_feeds": tuple(SEPARATORS), "archive_lines": ("",)}.get(table, DELIMITED_ENDINGS)
+        offered = file_table(self._spark, list_files(self._spark, path, endings))
+        unknown = offered.join(latest, ["address", "n_bytes", "modified"], "left_anti")
+        files = self._with_free_paths(log, unknown)
+        if not files:
+            return 0
+
+        rows = _typed(self._read(table, files, encoding), table, log.file_column)
+        if "row_id" in rows.columns and has_table(self._spark, self._data_dir, table):
+            # Rows that are landed later count as delivered later.
+            last_id = read_table(self._spark, self._data_dir, table).agg(F.zeroifnull(F.max("row_id"))).first()[0]
+            rows = rows.withColumn("row_id", F.col("row_id") + last_id)
+        before = latest.select("address", F.col("content").alias("before"))
+        read = _contents(rows, log).join(file_table(self._spark, files), "path").join(before, "address", "left")
+        changed = cut_lineage(read.where(~F.col("content").eqNullSafe(F.col("before"))))
+        is_refused = F.col("before").isNotNull() & (not log.correctable)
+        accepted = changed.where(~is_refused).drop("before")
+        wanted = Lookup(accepted.select(F.col("path").alias(log.file_column)), [log.file_column])
+        n_rows = self._enter(table, wanted.join(rows, "left_semi"), accepted)
+        if refused := sorted(row.address for row in changed.where(is_refused).collect()):
+            raise ValueError(f"Refused, since they changed after they were landed: {', '.join(refused)}")
+        return n_rows
+
+    def _entries(self, log: Log | None = None) -> DataFrame:
+        entries = self.store.read(_FILES) if self.store.has(_FILES) else self._no_entries()
+        return entries if log is None else entries.where(F.col("source") == log.source)
+
+    def _no_entries(self) -> DataFrame:
+        fields = StructType.fromDDL(f"{_FILE_FIELDS}, load string, load_no int")
+        return self._spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+
+    def _with_free_paths(self, log: Log, offered: DataFrame) -> list[DeliveredFile]:
+        """The offered files, which the application has listed itself, under paths that no other file has."""
+        stem = F.regexp_replace("path", "~[0-9]+", "").alias("stem")
+        namesakes = self._entries(log).select("path", stem).join(offered.select(stem), "stem", "left_semi")
+        files = sorted(DeliveredFile(**row.asDict()) for row in offered.collect())
+        return list(_numbered_apart(files, {row.path for row in namesakes.collect()}))
+
+    def _read(self, table: str, files: Sequence[DeliveredFile], encoding: str | None) -> DataFrame:
+        if table == "archive_lines":
+            return read_lines(self._spark, files)
+        if table == "payment_feeds":
+            lines = read_lines(self._spark, files, per_file=False)
+            for ending, separator in SEPARATORS.items():
+                self._set_aside(surplus_lines(lines.where(F.col("file_path").endswith(ending)), separator))
+            return payment_records(lines)
+        columns = [*StructType.fromDDL(TABLE_SCHEMAS[table]).names, "file_name"]
+        separator = LOGS[table].separator
+        return read_delivery(self._spark, files, columns, separator, encoding=encoding, set_aside=self._set_aside)
+
+    def _set_aside(self, surplus: DataFrame) -> None:
+        if description := describe_surplus(surplus):
+            self.store.append(SURPLUS_LINES, surplus)
+            _log.warning("Set aside in %s: %s", self.store.path, description)
+
+    def _enter(self, table: str, rows: DataFrame, files: DataFrame) -> int:
+        load, counter = uuid.uuid4().hex, Observation()
+        stored = rows.select(*StructType.fromDDL(TABLE_SCHEMAS[table]).names)
+        stored.observe(counter, F.count("*").alias("n_rows")).write.parquet(f"{self._waiting(table).path}/{load}")
+        marks = {"source": F.lit(LOGS[table].source), "load": F.lit(load), "load_no": F.lit(self.store.version)}
+        self.store.append(_FILES, self._no_entries().unionByName(files.withColumns(marks), allowMissingColumns=True))
+        self.store.commit()
+        self._move(table, load)
+        return counter.get["n_rows"]
+
+    def _move_entered_rows(self, table: str) -> None:
+        if waiting := self._waiting(table).parents("*/part-*"):
+            for entered in self._entries().where(F.col("load").isin(waiting)).select("load").distinct().collect():
+                self._move(table, entered.load)
+
+    def _move(self, table: str, load: str) -> None:
+        Folder(self._spark, f"{self._waiting(table).path}/{load}").move("part-*", table_path(self._data_dir, table))
+
+    def _waiting(self, table: str) -> Folder:
+        return Folder(self._spark, f"{self.store.path}/waiting/{table}")
 
 
 def land(spark: SparkSession, table: str, path: str, data_dir: str, encoding: str | None = None) -> int:
     """Add the files at ``path`` to a table of ``data_dir``, and return the number of rows added."""
+    if table in LOGS:
+        return Register(spark, data_dir).land_files(table, path, encoding)
     if table not in LANDED_TABLES:
         raise ValueError(f"{table!r} is not delivered as files")
-    exists = has_table(spark, data_dir, table)
-    if exists and table not in _LOGS:
+    if has_table(spark, data_dir, table):
         raise FileExistsError(f"{table_path(data_dir, table)} already holds a delivery")
-    schema = StructType.fromDDL(TABLE_SCHEMAS[table])
-    rows = _read(spark, table, path, schema.names, encoding).select(*map(_typed, schema))
-    if exists and _LOGS[table]:
-        rows = _following(read_table(spark, data_dir, table), rows, _LOGS[table])
-    counter = Observation()
-    rows.observe(counter, F.count("*").alias("n_rows")).write.mode("append").parquet(table_path(data_dir, table))
+    columns, counter = StructType.fromDDL(TABLE_SCHEMAS[table]).names, Observation()
+    rows = read_delivery(spark, path, columns, encoding=encoding).select(*columns)
+    rows.observe(counter, F.count("*").alias("n_rows")).write.parquet(table_path(data_dir, table))
     return counter.get["n_rows"]
 
 
-def _read(spark: SparkSession, table: str, path: str, columns: list[str], encoding: str | None) -> DataFrame:
-    match table:
-        case "payment_feeds":
-            return read_payment_files(spark, path)
-        case "archive_lines":
-            return read_lines(spark, path)
-        case "call_results" | "agent_logins":
-            return read_delivery(spark, path, columns, ",", encoding=encoding)
-        case _:
-            return read_delivery(spark, path, columns, encoding=encoding)
+def _typed(rows: DataFrame, table: str, file_column: str) -> DataFrame:
+    def typed(name: str, kind: DataType) -> Column:
+        value = F.col(name).try_cast(kind)
+        if name in _NEVER_NULL and (table, name) != ("delivery_receipts", "send_id"):
+            fault = F.format_string(f"Unreadable {name} in record %d, in %s", "row_id", file_column)
+            return F.coalesce(value, F.raise_error(fault))
+        return value
+
+    columns = {field.name: typed(field.name, field.dataType) for field in StructType.fromDDL(TABLE_SCHEMAS[table])}
+    return rows.withColumns(columns).select(*dict.fromkeys([*columns, file_column]))
 
 
-def _typed(field: StructField) -> Column:
-    value = F.col(field.name).try_cast(field.dataType)
-    if field.name in _NEVER_NULL:
-        value = F.coalesce(value, F.raise_error(F.format_string(f"Unreadable {field.name} in record %d", "row_id")))
-    return value.alias(field.name)
+def _contents(rows: DataFrame, log: Log) -> DataFrame:
+    """Each file's ``n_rows``, and as ``content`` two sums of its rows' hashes, which no order of rows can change."""
+    said = F.to_json(F.struct(*(name for name in rows.columns if name not in _PROVENANCE)))
+    hashed = rows.select(F.col(log.file_column).alias("path"), F.sha2(said, 256).alias("hash"))
+    sums = (F.sum(F.conv(F.substring("hash", start, 15), 16, 10).cast("decimal(20,0)")) for start in (1, 16))
+    return hashed.groupBy("path").agg(F.count("*").alias("n_rows"), F.concat_ws("-", *sums).alias("content"))
 
 
-def _following(landed: DataFrame, rows: DataFrame, file_column: str) -> DataFrame:
-    """The rows of new files, numbered after the landed ones so that they count as delivered later."""
-    new = Lookup(landed.select(file_column).distinct(), [file_column]).join(rows, "left_anti")
-    if "row_id" not in new.columns:
-        return new
-    return new.withColumn("row_id", F.col("row_id") + landed.select(F.zeroifnull(F.max("row_id"))).scalar())
+def _numbered_apart(files: Iterable[DeliveredFile], taken: set[str]) -> Iterable[DeliveredFile]:
+    for file in files:
+        stem, ending = posixpath.splitext(file.path)
+        path = next(path for path in chain([file.path], (f"{stem}~{n}{ending}" for n in count(2))) if path not in taken)
+        taken.add(path)
+        yield file._replace(path=path)

@@ -30,19 +30,23 @@ FEEDS = {
     "PYR": Dialect("custcode", "cachkamt", "fecha"),
     "PYR_ASC": Dialect("numero_credito", "monto_pago", "fecha"),
 }
-_SEPARATORS = {".csv": ",", ".txt": "\t"}
+SEPARATORS = {".csv": ",", ".txt": "\t"}
 
 
 def read_payment_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` and ``.txt`` files of a folder tree, shaped like ``payment_feeds``.
+    """The ``.csv`` and ``.txt`` files of a folder tree, shaped like ``payment_feeds``."""
+    return payment_records(read_lines(spark, folder, tuple(SEPARATORS), per_file=False))
+
+
+def payment_records(lines: DataFrame) -> DataFrame:
+    """The payments in lines that are numbered through all files.
 
     Each file is read by its own header, so order and extra columns do not matter. A damaged line gives a row of
     nulls, which the ledger then sets aside.
     """
-    lines = read_lines(spark, folder, "*.{csv,txt}", per_file=False)
     by_comma, by_tab = (
         parse_records(lines.where(F.col("file_path").endswith(ending)), separator, {c: c for c in PAYMENT_COLUMNS})
-        for ending, separator in _SEPARATORS.items()
+        for ending, separator in SEPARATORS.items()
     )
     records = by_comma.unionByName(by_tab)
     return records.select(F.col("line_no").alias("row_id"), "file_path", "received_at", *PAYMENT_COLUMNS)
@@ -57,7 +61,7 @@ def feed_of(path: Column) -> Column:
         .when(name.contains("PYR") & ~name.contains("ASC"), "PYR")
         .when(name.contains("PYR_ASC"), "PYR_ASC")
     )
-    return F.when(any_of(path.endswith(ending) for ending in _SEPARATORS), feed)
+    return F.when(any_of(path.endswith(ending) for ending in SEPARATORS), feed)
 
 
 def conform(feeds: DataFrame) -> DataFrame:

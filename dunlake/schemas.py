@@ -99,6 +99,11 @@ TABLE_SCHEMAS = {
     ),
     "archive_lines": "file_path string, line_no bigint, raw_line binary",
     "agent_logins": "agent_id bigint, sede string, fecha string, usuhoraentrada string, usuhorasalida string",
+    "message_sends": (
+        "send_id bigint, sent_at timestamp_ntz, channel string, identificacion string, cuenta string, "
+        "dato_contacto string, template_name string, cost string"
+    ),
+    "delivery_receipts": "row_id bigint, send_id bigint, event_time timestamp_ntz, status string",
     "sms_templates": "template_name string, service_text string, device_text string",
     "campaign_requests": (
         "request_id bigint, channel string, stages array<string>, origins array<string>, benefits string, "

@@ -1,19 +1,26 @@
 """Delivered files with one agreed header: the portfolio, the creditor's assignment and the like."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dunlake.functions.text import without
-from dunlake.operators.columns import as_text, named, require_columns
+from dunlake.operators.columns import MissingColumnsError, as_text, named
 from dunlake.operators.ranking import SEQUENCE, number_blocks
-from dunlake.operators.records import LATIN_1, UTF_8
+from dunlake.operators.records import LATIN_1, UTF_8, count_fields, surplus_lines
+from dunlake.operators.skew import Lookup
 from dunlake.schemas import column_name, file_header
-from dunlake.sources.files import Folder
+from dunlake.sources.lines import read_lines
+from dunlake.sources.listing import SOURCE, Delivery, FileScan, list_files
 from dunlake.sources.scratch import stage_as_parquet
 
-_DELIMITED_FILES = "*.{csv,CSV,csv.gz}"
+DELIMITED_ENDINGS = (".csv", ".CSV", ".csv.gz")
+
+_MISFIT = "_misfit_line"
+_HAS_SURPLUS = "_has_surplus"
+_LINES_NAMED = 20
 
 
 def scan_delimited(
@@ -22,49 +29,57 @@ def scan_delimited(
     """A file, or every ``.csv`` file of a folder, under the names in its header.
 
     A first pass over the raw lines finds the encoding, unless it is given, and fails if the files disagree on that
-    or on their header. All columns are text unless ``infer_types`` is set, which costs another pass and strips the
-    leading zeros of accounts.
+    or on their header. A second fails, naming them, if lines have more fields than the header. All columns are text
+    unless ``infer_types`` is set, which costs another pass and strips the leading zeros of accounts.
     """
-    reader = spark.read.options(pathGlobFilter=_DELIMITED_FILES) if Folder(spark, path).exists() else spark.read
-    encoding = _agreed_encoding(reader.text(path), encoding)
-    return reader.csv(path, sep=separator, header=True, escape='"', encoding=encoding, inferSchema=infer_types)
+    scan = _scan(spark, path)
+    encoding = _agreed_encoding(spark, scan, encoding)
+    _report_surplus(scan, _parsed(spark, scan, separator, encoding), separator, _refuse)
+    return _reader(spark, separator, encoding).csv(scan.paths, inferSchema=infer_types)
 
 
 def read_delivery(
     spark: SparkSession,
-    path: str,
+    delivery: Delivery,
     required: Sequence[str] = (),
     separator: str = ";",
     *,
     encoding: str | None = None,
     keep_others: bool = False,
+    set_aside: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """Delivered files in the shape of an input table: text columns under their table names, and a ``row_id``.
 
     Headers are lower-cased, and positional ones like ``12_`` become ``c12``. ``row_id`` counts the rows in file
-    order. Missing ``required`` columns are reported before any data is parsed; ``file_name`` is always on offer. If
+    order. Missing ``required`` columns are reported from the header alone; ``file_name`` is always on offer. If
     any are named, the rest are skipped unless ``keep_others``. The text is parsed once, into Parquet, however often
     the job then scans it. A path that ends in ``.parquet`` is read as a typed extract.
+
+    A short line is filled with nulls. In one with surplus fields the values may have slipped, so such lines stop the
+    read, unless ``set_aside`` takes them, as ``file_path``, ``line_no`` and ``line``. They are then left out.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        files = as_text(spark.read.parquet(path))
-    else:
-        files = scan_delimited(spark, path, separator, encoding=encoding)
-    columns = {
-        column_name(header): named(header).alias(column_name(header), metadata={"header": header})
-        for header in files.columns
-    }
-    if "file_name" in required:
-        columns["file_name"] = F.col("_metadata.file_name")
-    kept = [name for name in columns if name != "row_id" and (name in required or keep_others or not required)]
-    rows = files.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.monotonically_increasing_id().alias(SEQUENCE),
-        *(columns[name] for name in kept),
-    )
-    require_columns(rows, (name for name in required if name != "row_id"))
-    return number_blocks(stage_as_parquet(rows), ["_path", "_offset"], "row_id").select("row_id", *map(named, kept))
+    if isinstance(delivery, str) and delivery.rstrip("/").endswith(".parquet"):
+        extract = as_text(spark.read.parquet(delivery))
+        _require_headers(extract.columns, required, delivery)
+        rows = _staged(_located(extract), extract.columns, required, keep_others)
+        return _numbered(rows.withColumn("_path", F.url_decode(F.substring_index(SOURCE, "/", -1))), required, SOURCE)
+
+    scan = _scan(spark, delivery)
+    first_file = next(iter(scan.files.values()))
+    _require_headers(_reader(spark, separator, encoding).csv(scan.paths[0]).columns, required, first_file.address)
+    parsed = _parsed(spark, scan, separator, _agreed_encoding(spark, scan, encoding))
+    rows = _staged(parsed, parsed.columns[:parsed.columns.index(_HAS_SURPLUS)], required, keep_others)
+    _report_surplus(scan, rows, separator, set_aside or _refuse)
+    paths = scan.identify(rows.select(SOURCE, F.col(SOURCE).alias("_read")).distinct()).select("_read", "file_path")
+    numbered = _numbered(Lookup(paths.toDF(SOURCE, "_path"), [SOURCE]).join(rows), required, "_path")
+    return numbered.where(~F.col(_HAS_SURPLUS)).drop(_HAS_SURPLUS)
+
+
+def describe_surplus(surplus: DataFrame) -> str:
+    """How many lines have surplus fields and where the first are; empty if there are none."""
+    first = surplus.select("file_path", "line_no").orderBy("file_path", "line_no").take(_LINES_NAMED)
+    places = ", ".join(f"{path}:{line_no}" for path, line_no in first)
+    return places and f"{surplus.count()} lines have more fields than their header: {places}"
 
 
 def delivered_layout(rows: DataFrame) -> dict[str, str]:
@@ -73,13 +88,73 @@ def delivered_layout(rows: DataFrame) -> dict[str, str]:
     return {field.metadata.get("header", file_header(field.name)): field.name for field in fields}
 
 
-def _agreed_encoding(lines: DataFrame, given: str | None) -> str:
+def _scan(spark: SparkSession, delivery: Delivery) -> FileScan:
+    files = list_files(spark, delivery, DELIMITED_ENDINGS)
+    if isinstance(delivery, str):
+        files = [file for file in files if "/" not in file.path]
+    if not files:
+        raise FileNotFoundError(f"No delimited file with a header lies at {delivery}")
+    return FileScan(spark, files)
+
+
+def _reader(spark: SparkSession, separator: str, encoding: str | None) -> DataFrameReader:
+    return spark.read.options(sep=separator, header=True, escape='"', encoding=encoding or UTF_8)
+
+
+def _require_headers(headers: Sequence[str], required: Sequence[str], path: str) -> None:
+    on_offer = {"row_id", "file_name", *map(column_name, headers)}
+    if missing := [name for name in dict.fromkeys(required) if name not in on_offer]:
+        raise MissingColumnsError(f"Missing columns: {', '.join(missing)} (in {path})")
+
+
+def _parsed(spark: SparkSession, scan: FileScan, separator: str, encoding: str) -> DataFrame:
+    """The fields, whether the line had too many, and its place. Spark notices that only if it cuts the whole line."""
+    header = _reader(spark, separator, encoding).csv(scan.paths[0]).schema
+    reader = _reader(spark, separator, encoding).options(columnPruning=False, columnNameOfCorruptRecord=_MISFIT)
+    rows = reader.csv(scan.paths, StructType(list(header)).add(_MISFIT, "string"))
+    has_surplus = (count_fields(F.col(_MISFIT), separator) > len(header)).eqNullSafe(True)
+    return _located(rows.withColumn(_HAS_SURPLUS, has_surplus)).drop(_MISFIT)
+
+
+def _located(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({SOURCE: F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")})
+
+
+def _staged(rows: DataFrame, headers: Sequence[str], required: Sequence[str], keep_others: bool) -> DataFrame:
+    columns = {column_name(header): header for header in headers}
+    kept = [name for name in columns if name != "row_id" and (name in required or keep_others or not required)]
+    fields = (named(columns[name]).alias(name, metadata={"header": columns[name]}) for name in kept)
+    places = rows.columns[len(headers):]
+    return stage_as_parquet(rows.select(*fields, *places, F.monotonically_increasing_id().alias(SEQUENCE)))
+
+
+def _numbered(rows: DataFrame, required: Sequence[str], file_order: str) -> DataFrame:
+    numbered = number_blocks(rows, [file_order, "_offset"], "row_id")
+    if "file_name" in required:
+        numbered = numbered.withColumn("file_name", F.col("_path"))
+    return numbered.select("row_id", *map(named, numbered.drop("row_id", SOURCE, "_path", "_offset").columns))
+
+
+def _report_surplus(scan: FileScan, rows: DataFrame, separator: str, report: Callable[[DataFrame], object]) -> None:
+    """Read the files that have lines with surplus fields once more, for the numbers of those lines."""
+    # Spark refuses to read the misfit lines without any field.
+    faulty = rows.where(F.col(_HAS_SURPLUS)).groupBy(SOURCE).agg(F.count(named(rows.columns[0]))).collect()
+    if faulty:
+        report(surplus_lines(read_lines(rows.sparkSession, [scan.files[source] for source, _ in faulty]), separator))
+
+
+def _refuse(surplus: DataFrame) -> None:
+    raise ValueError(describe_surplus(surplus))
+
+
+def _agreed_encoding(spark: SparkSession, scan: FileScan, given: str | None) -> str:
     """Spark's reader binds every file's columns by position and decodes all alike, so make sure that it may."""
     line, is_utf8 = F.col("value"), F.is_valid_utf8("value")
     wording = F.lower(without(F.when(is_utf8, line).otherwise(F.decode(line.cast("binary"), LATIN_1)), '"'))
     place = F.when((F.col("_metadata.file_block_start") == 0) & (line != ""), F.monotonically_increasing_id())
     has_accents = F.bool_or(F.length(line) < F.octet_length(line))
-    files = lines.select(line, place.alias("place"), "_metadata.file_path").groupBy("file_path").agg(
+    lines = spark.read.text(scan.paths).select(line, place.alias("place"), "_metadata.file_path")
+    files = lines.groupBy("file_path").agg(
         F.min_by(F.xxhash64(wording), "place").alias("header"),
         F.coalesce(F.lit(given), F.when(~F.bool_and(is_utf8), LATIN_1).when(has_accents, UTF_8)).alias("encoding"),
     )
@@ -90,5 +165,6 @@ def _agreed_encoding(lines: DataFrame, given: str | None) -> str:
     encoding, *examples = files.agg(F.min("encoding"), *differing.values()).first()
     for trait, paths in zip(differing, examples):
         if paths:
-            raise ValueError(f"Files differ in {trait}: {' and '.join(sorted(paths))}")
+            one, other = sorted(scan.files[path].address for path in paths)
+            raise ValueError(f"Files differ in {trait}: {one} and {other}")
     return encoding or UTF_8

@@ -1,5 +1,6 @@
 """Delimited exports for the systems that send messages, dial phones and load accounts."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,9 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
-from dunlake.operators.actions import side_by_side
 from dunlake.operators.columns import Layout, apply_layout
 from dunlake.rules import MAX_FILES
+from dunlake.sources.files import Folder
+
+_ROUTE = "route_no"
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -81,13 +85,29 @@ def write_routes(
     *,
     separator: str = ",",
 ) -> list[Written]:
-    """Write one export for each value of the column ``route``, under that value's prefix."""
-
-    def write_route(value: str) -> Written:
-        routed = rows.where(F.col(route) == value)
-        return write_export(routed, destination, prefixes[value], layout, separator=separator)
+    """Write one export for each value of the column ``route``, under that value's prefix.
 
-    return side_by_side(rows.sparkSession, write_route, prefixes)
+    The rows are computed once and written side by side, and each route's files are then moved to its folder.
+    """
+    spark, counter = rows.sparkSession, Observation()
+    paths = [destination.folder(prefix) for prefix in prefixes.values()]
+    routed = _arranged(rows.where(F.col(route).isin(*prefixes)), destination.n_files, ())
+    counted = routed.observe(counter, *(F.count_if(F.col(route) == value).alias(value) for value in prefixes))
+    numbered = {**layout, _ROUTE: F.array_position(F.lit(list(prefixes)), F.col(route))}
+    no_rows = apply_layout(rows.limit(0), numbered)
+
+    with Folder(spark, f"{destination.out_dir}/_routes-{uuid.uuid4().hex}").made_for_now() as draft:
+        csv_writer(apply_layout(counted, numbered), separator).partitionBy(_ROUTE).save(draft.path)
+        exports = [Written(path, counter.get[value]) for value, path in zip(prefixes, paths)]
+        for number, (path, n_rows) in enumerate(exports, start=1):
+            if n_rows:
+                # A partitioned write of no rows leaves the folder empty, where a plain one leaves a header.
+                csv_writer(no_rows, separator).option(_MARK_FINISHED, False).partitionBy(_ROUTE).save(path)
+                Folder(spark, f"{draft.path}/{_ROUTE}={number}").move("part-*", path)
+                Folder(spark, path).mark_finished()
+            else:
+                csv_writer(no_rows.drop(_ROUTE), separator).save(path)
+    return exports
 
 
 def csv_writer(rows: DataFrame, separator: str) -> DataFrameWriter:

@@ -2,16 +2,28 @@
 
 import json
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DeliveredFile(NamedTuple):
+    """A file's path below the folder in which it was found, its full address, size, and time in milliseconds."""
+
+    path: str
+    address: str
+    n_bytes: int
+    modified: int
+
+
 class Folder:
-    """A folder on local disk, HDFS or an object store. It need not exist yet."""
+    """A folder, or a single file, on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -23,14 +35,22 @@ class Folder:
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
 
+    @contextmanager
+    def made_for_now(self) -> Iterator["Folder"]:
+        """Create the folder, which must be new, and remove it again at the end of the block."""
+        self.create_for_this_run()
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._hadoop_path(self.path), True)
+
     def exists(self) -> bool:
         """Whether there is a folder, and not a file or nothing, at the path."""
         return self._fs.isDirectory(self._hadoop_path(self.path))
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host. For a file, that of its folder."""
-        path = self._fs.makeQualified(self._hadoop_path(self.path))
-        return (path if self.exists() else path.getParent()).toUri().getPath().rstrip("/")
+    def spark_name(self) -> str:
+        """The file's full address as ``_metadata.file_path`` spells it."""
+        return self._hadoop_path(self._fs.makeQualified(self._hadoop_path(self.path)).toString()).toUri().toString()
 
     def uri(self) -> str:
         """The full address, with scheme and host, for libraries that know nothing of Spark's default file system."""
@@ -44,6 +64,10 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
+    def parents(self, pattern: str) -> list[str]:
+        """The names of the folders in which entries match a glob pattern."""
+        return sorted({entry.getPath().getParent().getName() for entry in self._entries(pattern)})
+
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others from the JVM; None if there are none."""
         entries = self._entries(pattern)
@@ -53,6 +77,53 @@ class Folder:
         """How many entries match a glob pattern."""
         return len(self._entries(pattern))
 
+    def n_bytes(self) -> int:
+        """The size of all files at or below the path."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def walk(self) -> Iterator[DeliveredFile]:
+        """Every file at or below the path, which may be a glob pattern, whatever its name."""
+        path = self._hadoop_path(self.path)
+        tops = [self._fs.getFileStatus(path)] if self._fs.exists(path) else list(self._fs.globStatus(path) or [])
+        if not tops:
+            raise FileNotFoundError(f"Path does not exist: {self.path}")
+        for top in tops:
+            base, waiting = top.getPath() if self.exists() else top.getPath().getParent(), [top]
+            prefix = f"{base.toString().rstrip('/')}/"
+            while waiting:
+                entry = waiting.pop()
+                if entry.isDirectory():
+                    waiting += self._fs.listStatus(entry.getPath())
+                else:
+                    address, modified = entry.getPath().toString(), entry.getModificationTime()
+                    yield DeliveredFile(address.removeprefix(prefix), address, entry.getLen(), modified)
+
+    def first_bytes(self, n: int) -> bytes:
+        """The start of the file."""
+        stream = self._fs.open(self._hadoop_path(self.path))
+        try:
+            return bytes(stream.readNBytes(n))
+        finally:
+            stream.close()
+
+    def copy_to(self, path: str) -> "Folder":
+        """Copy the file to a new one, on any file system."""
+        copy = Folder(self._spark, path)
+        tools, settings = self._spark._jvm.org.apache.hadoop.fs.FileUtil, self._fs.getConf()
+        tools.copy(self._fs, self._hadoop_path(self.path), copy._fs, self._hadoop_path(path), False, settings)
+        return copy
+
+    def move(self, pattern: str, path: str) -> None:
+        """Move the entries that match a glob pattern into another folder of the same file system."""
+        self._fs.mkdirs(self._hadoop_path(path))
+        for name in self.names(pattern):
+            if not self._fs.rename(self._child(name), self._hadoop_path(f"{path}/{name}")):
+                raise OSError(f"Could not move {self.path}/{name} to {path}")
+
+    def mark_finished(self) -> None:
+        """Leave the empty file by which Spark's writers tell that a folder is complete."""
+        self._fs.createNewFile(self._child("_SUCCESS"))
+
     def read_json(self, name: str) -> Any:
         """The value in a small JSON file."""
         stream = self._fs.open(self._child(name))

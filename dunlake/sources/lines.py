@@ -1,31 +1,33 @@
 """Folders of files that agree on nothing, read as numbered, undecoded lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.operators.ranking import SEQUENCE, number_blocks
-from dunlake.sources.files import Folder
+from dunlake.operators.records import BYTE_ORDER_MARK
+from dunlake.sources.listing import SOURCE, Delivery, FileScan, list_files
 from dunlake.sources.scratch import stage_as_parquet
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*", *, per_file: bool = True) -> DataFrame:
-    """The lines of a file, or of those in a folder tree whose names match ``pattern``, shaped like ``archive_lines``.
+def read_lines(
+    spark: SparkSession, delivery: Delivery, endings: Sequence[str] = ("",), *, per_file: bool = True
+) -> DataFrame:
+    """The lines of a file, or of all in a folder tree that have one of the endings, shaped like ``archive_lines``.
 
     ``file_path`` is relative to the folder, and ``received_at`` is when the file was last changed. ``line_no``
     counts from 1 in each file, or through all of them unless ``per_file``. Large files are split among tasks, and
-    bytes are left as they are, so no encoding can stop the read. Spark drops a leading byte order mark and skips
-    files whose names start with ``_`` or ``.``.
+    bytes are left as they are, so no encoding can stop the read. A byte order mark is kept if ``per_file``.
     """
-    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    address = F.regexp_replace("_metadata.file_path", "^[^:]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-    lines = files.select(
-        F.substr(path, F.lit(len(Folder(spark, folder).absolute_path()) + 2)).alias("file_path"),
+    scan = FileScan(spark, list_files(spark, delivery, endings))
+    lines = spark.read.text(scan.paths).select(
+        F.col("_metadata.file_path").alias(SOURCE),
         F.col("_metadata.file_block_start").alias("_offset"),
         F.monotonically_increasing_id().alias(SEQUENCE),
         F.col("value").cast("binary").alias("raw_line"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
     )
     restart, block = (["file_path"], ["_offset"]) if per_file else ([], ["file_path", "_offset"])
-    numbered = number_blocks(stage_as_parquet(lines), block, "line_no", restart)
-    return numbered.select("file_path", "line_no", "raw_line", "received_at")
+    numbered = number_blocks(scan.identify(stage_as_parquet(lines)), block, "line_no", restart)
+    mark = F.when(F.col("has_mark") & (F.col("line_no") == 1) & per_file, BYTE_ORDER_MARK).otherwise(b"")
+    return numbered.select("file_path", "line_no", F.concat(mark, "raw_line").alias("raw_line"), "received_at")

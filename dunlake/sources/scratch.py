@@ -17,7 +17,9 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context, setting = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, "")
     current = context.getCheckpointDir()
-    if current is None or urlparse(setting).path not in current:
+    # Without the setting, a folder that other code has chosen will do, unless each machine would have its own.
+    is_private = not setting and not context.master.startswith("local") and urlparse(current or "").scheme == "file"
+    if current is None or is_private or urlparse(setting).path not in current:
         context.setCheckpointDir(setting or _local_folder(context.master))
     return context.getCheckpointDir()
 

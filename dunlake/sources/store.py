@@ -41,13 +41,21 @@ class TableStore:
         self.path = path
         self._commits = Folder(spark, f"{path}/commits")
         latest = self._commits.last_name("*.json")
-        self._version = int(latest.removesuffix(".json")) if latest else 0
+        self.version = int(latest.removesuffix(".json")) if latest else 0
         self._tables = self._commits.read_json(latest) if latest else {}
 
     def has(self, table: str) -> bool:
         """Whether the table has ever been written."""
         return table in self._tables
 
+    def is_empty(self, table: str) -> bool:
+        """Whether the table has no folders."""
+        return not self._folders(table)
+
+    def n_bytes(self, table: str) -> int:
+        """The size of the table's files."""
+        return sum(map(self._size, self._folders(table)))
+
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its partitions."""
         if not self.has(table):
@@ -97,11 +105,15 @@ class TableStore:
         touched = None if partition is None else _partitions_of(rows, partition)
         return self.replace(table, fold(self.read(table, touched).unionByName(rows)), partition, touched)
 
+    def clear(self, table: str) -> None:
+        """Leave the table without rows."""
+        self._tables[table]["folders"] = {}
+
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
         self._compact()
-        self._commits.publish_json(f"{self._version + 1:010}.json", self._tables)
-        self._version += 1
+        self._commits.publish_json(f"{self.version + 1:010}.json", self._tables)
+        self.version += 1
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never committed. Delete them at a time when no job uses the store."""
@@ -109,8 +121,7 @@ class TableStore:
             raise FileNotFoundError(f"There is no store at {self.path}")
         unused = []
         for table in Folder(self.spark, f"{self.path}/tables").names("*"):
-            listed = self._tables[table]["folders"].values() if self.has(table) else ()
-            used = {folder for folders in listed for folder in folders}
+            used = set(self._folders(table))
             for name in Folder(self.spark, f"{self.path}/tables/{table}").names("*"):
                 load = f"tables/{table}/{name}"
                 folders = set(self._partition_folders(load).values()) or {load}
@@ -118,11 +129,21 @@ class TableStore:
         return [f"{self.path}/{folder}" for folder in unused]
 
     def _compact(self) -> None:
-        """Rewrite partitions that many small appends have scattered."""
+        """Merge the folders of scattered partitions, except each that is larger than all smaller ones together."""
         for table, entry in self._tables.items():
             for folders in entry["folders"].values():
                 if len(folders) > _MOST_FOLDERS_PER_PARTITION:
-                    folders[:] = self._write(table, self._scan(table, folders), None).values()
+                    sizes, by_size = zip(*sorted((self._size(folder), folder) for folder in folders))
+                    n_small = max((n + 1 for n in range(len(sizes)) if sizes[n] <= sum(sizes[:n])), default=2)
+                    merged = self._write(table, self._scan(table, by_size[:n_small]).hint("rebalance"), None)
+                    folders[:] = [*by_size[n_small:], *merged.values()]
+
+    def _folders(self, table: str) -> list[str]:
+        listed = self._tables[table]["folders"].values() if self.has(table) else ()
+        return [folder for folders in listed for folder in folders]
+
+    def _size(self, folder: str) -> int:
+        return Folder(self.spark, f"{self.path}/{folder}").n_bytes()
 
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])

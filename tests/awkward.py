@@ -118,7 +118,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     calls = numbered(_call, 900, "call_id")
     logins = [_login(draw) for _ in range(120)]
-    return {
+    tables = {
         "portfolio": numbered(_portfolio_row, 450),
         "raw_assignment": numbered(_assignment_row, 250),
         "assignment_snapshots": numbered(_snapshot_row, 1500),
@@ -130,6 +130,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "sms_templates": _TEMPLATES,
         "campaign_requests": [{"request_id": number, **_FORM, **form} for number, form in enumerate(_FORM_CHANGES)],
     }
+    sends = [{"send_id": number, **_send(draw)} for number in range(300)]
+    return tables | {"message_sends": sends + draw.choices(sends, k=60), "delivery_receipts": numbered(_receipt, 700)}
 
 
 def _portfolio_row(draw: _Draw) -> dict:
@@ -210,6 +212,27 @@ def _call(draw: _Draw) -> dict:
     }
 
 
+def _send(draw: _Draw) -> dict:
+    return {
+        "sent_at": draw.time(),
+        "channel": draw.mostly(draw.choice(["SMS", "EMAIL", "BOT"]), ["IVR", "sms", "NONE"]),
+        "identificacion": draw.person(),
+        "cuenta": draw.account(),
+        "dato_contacto": draw.mostly(draw.phone(120), _ADDRESSES, 0.3),
+        "template_name": draw.mostly("SMS_1"),
+        "cost": draw.amount(),
+    }
+
+
+def _receipt(draw: _Draw) -> dict:
+    statuses = ["ACEPTADO", "ENTREGADO", "LEIDO", "FALLIDO", "INVALIDO", "INVALIDO", "INVALIDO", "BAJA", "ALTA"]
+    return {
+        "send_id": draw.choice([None, *(draw.skewed(330) for _ in range(20))]),
+        "event_time": draw.time(),
+        "status": draw.mostly(draw.choice(statuses), ["leido", "BAJA "]),
+    }
+
+
 def _credit(draw: _Draw) -> dict:
     return {
         "identificacion": draw.person(),

@@ -43,6 +43,10 @@ _SOUND_ROWS = {
         "vendor_lead_code": "1", "source_id": "10", "phone_number": "3000000010", "title": "Hogar",
         "call_status": "Ocupado",
     },
+    "message_sends": {
+        "sent_at": datetime(2024, 1, 1), "channel": "SMS", "identificacion": "1", "cuenta": "10",
+        "dato_contacto": "3000000010", "cost": "10",
+    },
 }
 
 
@@ -59,7 +63,8 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 def sound_rows(name: str, *changes: Mapping) -> list[dict]:
     """Numbered rows of an input table, each a sound row with some changes."""
-    return [{"row_id": n, "call_id": n, **_SOUND_ROWS.get(name, {}), **change} for n, change in enumerate(changes, 1)]
+    sound = _SOUND_ROWS.get(name, {})
+    return [{"row_id": n, "call_id": n, "send_id": n, **sound, **change} for n, change in enumerate(changes, 1)]
 
 
 def table(spark: SparkSession, name: str, *changes: Mapping) -> DataFrame:
@@ -84,6 +89,11 @@ def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Mapping]], n_file
     return str(data_dir)
 
 
+def stored_rows(folder: Path) -> int:
+    """How many rows have ever been written to a store."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All or some columns as tuples, sorted with nulls last."""
     chosen = rows.select(list(columns)) if columns else rows

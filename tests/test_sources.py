@@ -154,8 +154,9 @@ def test_setting_wins_over_a_folder_that_other_code_has_chosen():
     assert shared_folder(session) == shared_folder(session) == "hdfs:///shared" and len(chosen) == 2
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+@pytest.mark.parametrize("chosen", [None, "file:/tmp/local"])
+def test_cluster_without_a_shared_folder_is_refused(chosen):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
