@@ -16,6 +16,7 @@ AREAS = (
     "dunlake.plans.archive",
     "dunlake.plans.payments",
     "dunlake.plans.dialer",
+    "dunlake.plans.outreach",
     "dunlake.plans.models",
     "dunlake.plans.morning",
     "dunlake.streaming",

@@ -11,6 +11,7 @@ from dunlake.cli.options import campaign, delivery, destination, report, spec_fr
 from dunlake.plans.archive import earlier_exports, marks
 from dunlake.plans.assignment import base, lines, repair, split
 from dunlake.plans.campaigns import email, forms, ivr, retail, sms, stage_lists
+from dunlake.plans.campaigns.eligibility import DateChoices
 from dunlake.plans.dialer import agents, calls
 from dunlake.plans.history import monthly
 from dunlake.plans.payments import feeds
@@ -41,8 +42,8 @@ def add_commands(commands: Any) -> None:
     job("person-phones", _person_phones, delimited, _add_stage)
     job("three-phones", _three_phones, delimited, _add_stage)
     job("retail", _retail, delimited, _add_retail_choices)
-    job("phone-roster", _phone_roster, delimited)
-    job("account-roster", _account_roster, delimited).add_argument("--split-long-lists", action="store_true")
+    job("phone-roster", _phone_roster, delimited).add_argument("--payable-only", action="store_true")
+    job("account-roster", _account_roster, delimited).add_argument("--accounts-per-row", type=int, metavar="N")
     job("contacts", _contacts, delimited)
     job("quarantine", _quarantine, delimited)
     job("new-accounts", _new_accounts, delimited).add_argument("--history", required=True, metavar="DIR")
@@ -67,6 +68,7 @@ def _add_dialer_choices(parser: ArgumentParser) -> None:
 
 def _add_stage(parser: ArgumentParser) -> None:
     parser.add_argument("--stage", required=True, type=str.lower, choices=STAGES)
+    options.add_dates(parser)
 
 
 def _add_retail_choices(parser: ArgumentParser) -> None:
@@ -104,20 +106,23 @@ def _bots(spark: SparkSession, args: Namespace) -> None:
 
 def _six_slots(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to one stage's bot list with six phones per person."""
-    portfolio = delivery(spark, args, stage_lists.SIX_SLOT_INPUT)
-    report(stage_lists.export_six_slot(portfolio, destination(args), args.stage))
+    dates = spec_from(args, DateChoices)
+    portfolio = delivery(spark, args, (*stage_lists.SIX_SLOT_INPUT, *dates.input_columns))
+    report(stage_lists.export_six_slot(portfolio, destination(args), args.stage, dates))
 
 
 def _person_phones(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to one stage's bot list of numbered phones."""
-    portfolio = delivery(spark, args, stage_lists.PERSON_PHONE_INPUT)
-    report(stage_lists.export_person_phones(portfolio, destination(args), args.stage))
+    dates = spec_from(args, DateChoices)
+    portfolio = delivery(spark, args, (*stage_lists.PERSON_PHONE_INPUT, *dates.input_columns))
+    report(stage_lists.export_person_phones(portfolio, destination(args), args.stage, dates))
 
 
 def _three_phones(spark: SparkSession, args: Namespace) -> None:
     """Comma-separated portfolio to one stage's list of three phones per account."""
-    portfolio = delivery(spark, args, stage_lists.THREE_PHONE_INPUT, ",")
-    report(stage_lists.export_three_phones(portfolio, destination(args), args.stage))
+    dates = spec_from(args, DateChoices)
+    portfolio = delivery(spark, args, (*stage_lists.THREE_PHONE_INPUT, *dates.input_columns), ",")
+    report(stage_lists.export_three_phones(portfolio, destination(args), args.stage, dates))
 
 
 def _retail(spark: SparkSession, args: Namespace) -> None:
@@ -128,13 +133,14 @@ def _retail(spark: SparkSession, args: Namespace) -> None:
 
 def _phone_roster(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to each account's phones in gapless slots."""
-    report(rosters.export_phone_roster(delivery(spark, args, rosters.PHONE_ROSTER_INPUT), destination(args)))
+    portfolio = delivery(spark, args, (*rosters.PHONE_ROSTER_INPUT, *(["tipo_pago"] if args.payable_only else [])))
+    report(rosters.export_phone_roster(portfolio, destination(args), args.payable_only))
 
 
 def _account_roster(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to each person's list of accounts."""
     portfolio = delivery(spark, args, rosters.ACCOUNT_ROSTER_INPUT)
-    report(rosters.export_account_roster(portfolio, destination(args), one_row=not args.split_long_lists))
+    report(rosters.export_account_roster(portfolio, destination(args), args.accounts_per_row))
 
 
 def _contacts(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +157,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _new_accounts(spark: SparkSession, args: Namespace) -> None:
     """Portfolio to the rows whose account is in no earlier export."""
-    portfolio, history = delivery(spark, args, ["cuenta"], keep_others=True), read_lines(spark, args.history, "*.csv")
+    portfolio, history = delivery(spark, args, ["cuenta"], keep_others=True), read_lines(spark, args.history, [".csv"])
     report(earlier_exports.export_new_rows(portfolio, history, destination(args)))
 
 
@@ -212,7 +218,7 @@ def _payments(spark: SparkSession, args: Namespace) -> None:
 
 def _merged(spark: SparkSession, args: Namespace) -> None:
     """Folder of earlier exports to uniform files, with damaged lines set aside."""
-    report(*earlier_exports.export_merged(read_lines(spark, args.input, "*.csv"), destination(args)))
+    report(*earlier_exports.export_merged(read_lines(spark, args.input, [".csv"]), destination(args)))
 
 
 def _marks(spark: SparkSession, args: Namespace) -> None:

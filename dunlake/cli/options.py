@@ -1,5 +1,6 @@
 """Options that several commands share, and what they mean."""
 
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunlake.functions.messages import Template
 from dunlake.operators.records import LATIN_1, UTF_8
+from dunlake.plans.campaigns.channels import CHANNEL_INPUT, MessageOptions
 from dunlake.plans.campaigns.eligibility import CampaignSpec
-from dunlake.plans.campaigns.forms import CHANNEL_INPUT
 from dunlake.plans.campaigns.wordings import DEFAULT_TEMPLATES, load_templates
 from dunlake.rules import ORIGINS, STAGES, Channel, Discount, PhoneKind
-from dunlake.sources.delimited import read_delivery, scan_delimited
-from dunlake.sources.exports import Destination, Written
+from dunlake.sources.delimited import describe_surplus, read_delivery, scan_delimited
+from dunlake.sources.exports import Destination, Written, csv_writer
 
 Spec = TypeVar("Spec")
 
@@ -45,6 +46,12 @@ def add_format(parser: ArgumentParser) -> None:
     """How delivered files with one agreed header are written."""
     parser.add_argument("--separator", help="field separator, if not the one usual for this input")
     add_encoding(parser)
+    add_set_aside(parser)
+
+
+def add_set_aside(parser: ArgumentParser) -> None:
+    """What becomes of lines with surplus fields, which otherwise stop the job."""
+    parser.add_argument("--set-aside", metavar="DIR", help="add lines with surplus fields to this folder and go on")
 
 
 def add_encoding(parser: ArgumentParser) -> None:
@@ -66,6 +73,18 @@ def add_templates(parser: ArgumentParser) -> None:
     parser.add_argument("--templates", metavar="FILE", help="template_name;service_text;device_text")
 
 
+def add_message_options(parser: ArgumentParser) -> None:
+    """The choices of the written channels besides their templates."""
+    parser.add_argument("--flash", action="store_true", help="text messages that open on the screen by themselves")
+    parser.add_argument("--placeholders", nargs="+", default=(), metavar="TEXT", help="texts that rule an address out")
+
+
+def add_dates(parser: Any) -> None:
+    """The fields of a ``DateChoices``."""
+    parser.add_argument("--due-on", type=date.fromisoformat, metavar="DAY")
+    parser.add_argument("--assigned-before", type=date.fromisoformat, metavar="DAY")
+
+
 def add_campaign_choices(parser: ArgumentParser) -> None:
     """The fields of a ``CampaignSpec``."""
     choices = parser.add_argument_group("audience", "Each choice that is left out keeps all collectable accounts.")
@@ -75,8 +94,7 @@ def add_campaign_choices(parser: ArgumentParser) -> None:
     choices.add_argument("--phone-kind", type=PhoneKind, choices=list(PhoneKind), help="voice channels only")
     choices.add_argument("--min-amount", type=int, metavar="PESOS", help="lowest balance before discount")
     choices.add_argument("--max-amount", type=int, metavar="PESOS", help="highest balance before discount")
-    choices.add_argument("--due-on", type=date.fromisoformat, metavar="DAY")
-    choices.add_argument("--assigned-before", type=date.fromisoformat, metavar="DAY")
+    add_dates(choices)
     choices.add_argument("--plan")
     choices.add_argument("--own-line-only", action="store_true", help="reach mobile accounts on their own line only")
 
@@ -98,7 +116,17 @@ def delivery(
 ) -> DataFrame:
     """The rows of the input."""
     separator = args.separator or separator
-    return read_delivery(spark, args.input, required, separator, encoding=args.encoding, keep_others=keep_others)
+    return read_delivery(spark, args.input, required, separator, keep_others=keep_others, **reading(args))
+
+
+def reading(args: Namespace) -> dict[str, Any]:
+    """The encoding, and the handling of lines with surplus fields, as arguments of ``read_delivery``."""
+
+    def set_aside(surplus: DataFrame) -> None:
+        csv_writer(surplus, ",").mode("append").save(args.set_aside)
+        print(f"dunlake: set aside in {args.set_aside}: {describe_surplus(surplus)}", file=sys.stderr)
+
+    return {"encoding": args.encoding, "set_aside": set_aside if args.set_aside else None}
 
 
 def campaign(spark: SparkSession, args: Namespace, channel: Channel) -> tuple[DataFrame, CampaignSpec]:
@@ -117,6 +145,11 @@ def templates(spark: SparkSession, args: Namespace) -> Sequence[Template]:
     return load_templates(scan_delimited(spark, args.templates)) if args.templates else DEFAULT_TEMPLATES
 
 
+def message_options(args: Namespace, wordings: Sequence[Template]) -> MessageOptions:
+    """The chosen options of the written channels."""
+    return MessageOptions(wordings, args.flash, args.placeholders)
+
+
 def deliver(rows: DataFrame, args: Namespace) -> None:
     """Save or print a command's rows."""
     if args.save:

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 from dunlake.cli import options
 from dunlake.plans.archive.counts import count_records
 from dunlake.plans.campaigns import forms, summary
+from dunlake.plans.campaigns.eligibility import CampaignSpec, DateChoices
 from dunlake.plans.campaigns.wordings import load_templates
 from dunlake.plans.morning.run import STEPS, MorningInputs, finished_steps, run_morning
+from dunlake.plans.outreach.daily_plan import Logs, export_day, plan_day
 from dunlake.rules import Channel
 from dunlake.schemas import PORTFOLIO_COLUMNS, RAW_COLUMNS
 from dunlake.sources.delimited import read_delivery
@@ -18,7 +20,7 @@ from dunlake.sources.tables import check_tables, read_table
 
 
 def add_commands(commands: Any) -> None:
-    """Add ``count``, ``preview``, ``form``, ``forms`` and ``morning``."""
+    """Add ``count``, ``preview``, ``form``, ``forms``, ``morning`` and ``plan``."""
     count = options.add_command(commands, "count", _count)
     options.add_input(count)
     options.add_result(count)
@@ -52,6 +54,19 @@ def add_commands(commands: Any) -> None:
     options.add_encoding(morning)
     options.add_destination(morning)
     options.add_templates(morning)
+    options.add_set_aside(morning)
+
+    plan = options.add_command(commands, "plan", _plan)
+    plan.add_argument("--tables", required=True, metavar="DIR")
+    plan.add_argument("--preview", action="store_true", help="print the number of persons by channel; write nothing")
+    options.add_destination(plan)
+
+    for parser in (form, all_forms):
+        options.add_dates(parser)
+    for parser in (morning, plan):
+        options.add_campaign_choices(parser)
+    for parser in (form, all_forms, morning, plan):
+        options.add_message_options(parser)
 
 
 def _count(spark: SparkSession, args: Namespace) -> None:
@@ -68,8 +83,9 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 
 def _form(spark: SparkSession, args: Namespace) -> None:
     """Check one campaign form as it was filled in and, if it is valid, export its lists."""
-    form = options.spec_from(args, forms.CampaignForm)
-    outcome = forms.run_form(spark, args.input, args.out, args.run_time, form, options.templates(spark, args))
+    form, dates = options.spec_from(args, forms.CampaignForm), options.spec_from(args, DateChoices)
+    messages = options.message_options(args, options.templates(spark, args))
+    outcome = forms.run_form(spark, args.input, args.out, args.run_time, form, messages, dates)
     if outcome.verdict != forms.OK:
         raise ValueError(f"The form was refused: {outcome.verdict}")
     options.report(*outcome.exports)
@@ -79,17 +95,32 @@ def _forms(spark: SparkSession, args: Namespace) -> None:
     """Run all forms in the table campaign_requests, and report each one's verdict and size."""
     check_tables(spark, args.tables)
     requests, portfolio = (read_table(spark, args.tables, name) for name in ("campaign_requests", "portfolio"))
-    templates = load_templates(read_table(spark, args.tables, "sms_templates"))
-    options.deliver(forms.run_forms(requests, portfolio, args.out, args.run_time, templates).sort("request_id"), args)
+    messages = options.message_options(args, load_templates(read_table(spark, args.tables, "sms_templates")))
+    dates = options.spec_from(args, DateChoices)
+    report = forms.run_forms(requests, portfolio, args.out, args.run_time, messages, dates)
+    options.deliver(report.sort("request_id"), args)
 
 
 def _morning(spark: SparkSession, args: Namespace) -> None:
     """Run the day's seven exports. To resume a stopped run, give its --run-time again."""
     inputs = MorningInputs(
-        raw=read_delivery(spark, args.assignment, RAW_COLUMNS, encoding=args.encoding),
-        portfolio=read_delivery(spark, args.portfolio, PORTFOLIO_COLUMNS, encoding=args.encoding, keep_others=True),
-        history=read_lines(spark, args.history, "*.csv"),
-        templates=options.templates(spark, args),
+        raw=read_delivery(spark, args.assignment, RAW_COLUMNS, **options.reading(args)),
+        portfolio=read_delivery(spark, args.portfolio, PORTFOLIO_COLUMNS, keep_others=True, **options.reading(args)),
+        history=read_lines(spark, args.history, [".csv"]),
+        options=options.message_options(args, options.templates(spark, args)),
+        spec=options.spec_from(args, CampaignSpec),
     )
     run_morning(inputs, options.destination(args), args.stop_after)
     finished_steps(spark, options.destination(args)).drop("paths").orderBy("step_no").show()
+
+
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Choose one contact per person across all four channels, and export each channel's share."""
+    check_tables(spark, args.tables)
+    portfolio, logs = read_table(spark, args.tables, "portfolio"), Logs.from_tables(spark, args.tables)
+    messages = options.message_options(args, load_templates(read_table(spark, args.tables, "sms_templates")))
+    spec = options.spec_from(args, CampaignSpec)
+    if args.preview:
+        plan_day(portfolio, logs, args.run_time.date(), spec, messages).groupBy("channel").count().show()
+    else:
+        options.report(*export_day(portfolio, logs, options.destination(args), spec, messages))

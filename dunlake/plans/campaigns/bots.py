@@ -50,19 +50,7 @@ def bot_contacts(portfolio: DataFrame, spec: CampaignSpec = EVERYONE) -> DataFra
 
 def single_phone_list(portfolio: DataFrame, spec: CampaignSpec = EVERYONE) -> DataFrame:
     """One row per account and phone. A phone that several accounts share is called about each."""
-    fields = {
-        "nombre_campana": "marca",
-        "identificacion": "identificacion",
-        "nombre_completo": "full_name",
-        "celular": "contact",
-        "monto": "amount_due",
-        "marca": recode(F.col("origen"), SPOKEN_PRODUCT_LABELS),
-        "flp": "fecha_vencimiento",
-        "producto": "origen",
-        "cuenta": "account",
-        "dcto": "descuento",
-    }
-    return apply_layout(bot_contacts(portfolio, spec), fields)
+    return _single_phone_rows(bot_contacts(portfolio, spec))
 
 
 def multi_phone_list(portfolio: DataFrame, spec: CampaignSpec = EVERYONE) -> DataFrame:
@@ -85,9 +73,14 @@ def multi_phone_list(portfolio: DataFrame, spec: CampaignSpec = EVERYONE) -> Dat
 
 
 def export_single_phone(portfolio: DataFrame, destination: Destination, spec: CampaignSpec = EVERYONE) -> Written:
-    """Write the single-phone list by person and account."""
+    """Write the whole single-phone list."""
+    return write_single_phone(bot_contacts(portfolio, spec), destination)
+
+
+def write_single_phone(contacts: DataFrame, destination: Destination) -> Written:
+    """Write contacts for the single-phone bot, by person and account."""
     order = ["identificacion", "cuenta", "celular"]
-    rows = single_phone_list(portfolio, spec)
+    rows = _single_phone_rows(contacts)
     return write_export(rows, destination, "BOT_SinglePhone_", _SINGLE_PHONE_LAYOUT, order=order)
 
 
@@ -99,3 +92,19 @@ def export_multi_phone(portfolio: DataFrame, destination: Destination, spec: Cam
     order = [F.length("order_filter").desc(), F.desc("order_filter")]
     rows = multi_phone_list(portfolio, spec)
     return write_export(rows, destination, "BOT_MultiPhone_", _MULTI_PHONE_LAYOUT, order=order)
+
+
+def _single_phone_rows(contacts: DataFrame) -> DataFrame:
+    fields = {
+        "nombre_campana": "marca",
+        "identificacion": "identificacion",
+        "nombre_completo": "full_name",
+        "celular": "contact",
+        "monto": "amount_due",
+        "marca": recode(F.col("origen"), SPOKEN_PRODUCT_LABELS),
+        "flp": "fecha_vencimiento",
+        "producto": "origen",
+        "cuenta": "account",
+        "dcto": "descuento",
+    }
+    return apply_layout(contacts, fields)

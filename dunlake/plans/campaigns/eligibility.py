@@ -22,6 +22,32 @@ ELIGIBILITY_INPUT = (
 )
 
 
+@dataclass(frozen=True)
+class DateChoices:
+    """The billing day that a campaign is for, and the day before which its accounts were assigned."""
+
+    due_on: date | None = None
+    assigned_before: date | None = None
+
+    @property
+    def input_columns(self) -> tuple[str, ...]:
+        """The portfolio columns that these choices read."""
+        chosen = {"fecha_vencimiento": self.due_on, "fecha_asignacion": self.assigned_before}
+        return tuple(column for column, choice in chosen.items() if choice)
+
+    def narrow(self, portfolio: DataFrame) -> DataFrame:
+        """The rows that match. A chosen date that a row lacks leaves it out."""
+        require_columns(portfolio, self.input_columns)
+        if self.due_on is not None:
+            portfolio = portfolio.where(read_date(F.col("fecha_vencimiento")) == F.lit(self.due_on))
+        if self.assigned_before is not None:
+            portfolio = portfolio.where(read_date(F.col("fecha_asignacion")) < F.lit(self.assigned_before))
+        return portfolio
+
+
+ANY_DATES = DateChoices()
+
+
 @dataclass(frozen=True)
 class CampaignSpec:
     """The choices of a campaign. The defaults leave nothing out that may be collected.
@@ -50,16 +76,16 @@ class CampaignSpec:
         if self.min_amount >= self.max_amount:
             raise ValueError("min_amount must be below max_amount")
 
+    @property
+    def dates(self) -> DateChoices:
+        """The choices of dates alone."""
+        return DateChoices(self.due_on, self.assigned_before)
+
     @property
     def input_columns(self) -> tuple[str, ...]:
         """The portfolio columns that these choices read."""
-        optional = {
-            "fecha_vencimiento": self.due_on,
-            "fecha_asignacion": self.assigned_before,
-            "nombre_plan": self.plan,
-            "linea_min": self.own_line_only,
-        }
-        return (*ELIGIBILITY_INPUT, *(column for column, choice in optional.items() if choice))
+        optional = {"nombre_plan": self.plan, "linea_min": self.own_line_only}
+        return (*ELIGIBILITY_INPUT, *self.dates.input_columns, *(name for name, choice in optional.items() if choice))
 
     def may_use(self, number: Column, kind: PhoneKind | None = None) -> Column:
         """Whether a number on an eligible row may be contacted. ``kind`` overrides the chosen kind of phone."""
@@ -81,7 +107,7 @@ def eligible_rows(portfolio: DataFrame, spec: CampaignSpec = EVERYONE, reading:
     """
     require_columns(portfolio, (*spec.input_columns, *reading))
     reference = payment_reference(F.col("origen"), F.col("account"), F.col("referencia"))
-    rows = priced(portfolio).withColumn("referencia", reference)
+    rows = priced(spec.dates.narrow(portfolio)).withColumn("referencia", reference)
     for condition in _conditions(spec):
         rows = rows.where(condition)
     return rows
@@ -137,8 +163,4 @@ def _conditions(spec: CampaignSpec) -> list[Column]:
         conditions.append(has_discount(F.col("descuento")) == (spec.discount == Discount.WITH))
     if spec.plan is not None:
         conditions.append(F.col("nombre_plan") == spec.plan)
-    if spec.due_on is not None:
-        conditions.append(read_date(F.col("fecha_vencimiento")) == F.lit(spec.due_on))
-    if spec.assigned_before is not None:
-        conditions.append(read_date(F.col("fecha_asignacion")) < F.lit(spec.assigned_before))
     return conditions

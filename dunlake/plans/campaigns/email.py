@@ -34,19 +34,27 @@ def email_list(
     portfolio: DataFrame, run_time: datetime, spec: CampaignSpec = EVERYONE, placeholders: Sequence[str] = ()
 ) -> DataFrame:
     """The recipients, with the amount to ask for. ``canal`` flags fields that hold several addresses."""
-    contacts = email_contacts(portfolio, spec, placeholders)
-    return contacts.withColumn("full_name", clean_name(F.col("nombrecompleto"))).select(
-        *leading_columns(email_channel(F.col("contact")), run_time),
-        "descuento",
-        grouped(F.col("deuda_real")).alias("deuda_real"),
-        F.col("fecha_vencimiento").alias("flp"),
-    )
+    return _recipients(email_contacts(portfolio, spec, placeholders), run_time)
 
 
 def export_email(
     portfolio: DataFrame, destination: Destination, spec: CampaignSpec = EVERYONE, placeholders: Sequence[str] = ()
 ) -> Written:
-    """Write the recipients by product line and address."""
-    recipients = email_list(portfolio, destination.run_time, spec, placeholders)
+    """Write the whole list."""
+    return write_email(email_contacts(portfolio, spec, placeholders), destination)
+
+
+def write_email(contacts: DataFrame, destination: Destination) -> Written:
+    """Write contacts by product line and address."""
     order = ["crm", "dato_contacto", "edad_mora", "canal", "cuenta_next"]
+    recipients = _recipients(contacts, destination.run_time)
     return write_export(recipients, destination, "EMAIL_Multimarca_", _LAYOUT, order=order)
+
+
+def _recipients(contacts: DataFrame, run_time: datetime) -> DataFrame:
+    return contacts.withColumn("full_name", clean_name(F.col("nombrecompleto"))).select(
+        *leading_columns(email_channel(F.col("contact")), run_time),
+        "descuento",
+        grouped(F.col("deuda_real")).alias("deuda_real"),
+        F.col("fecha_vencimiento").alias("flp"),
+    )

@@ -1,39 +1,38 @@
 """Campaign forms as operators fill them in: checking them, and exporting the lists that the valid ones ask for."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.functions.messages import Template
 from dunlake.functions.text import is_blank
-from dunlake.operators.actions import collect_bounded, side_by_side
-from dunlake.plans.campaigns.bots import BOT_INPUT, export_multi_phone, export_single_phone
-from dunlake.plans.campaigns.eligibility import CampaignSpec
-from dunlake.plans.campaigns.email import EMAIL_INPUT, export_email
-from dunlake.plans.campaigns.ivr import IVR_INPUT, export_ivr
-from dunlake.plans.campaigns.sms import SMS_INPUT, export_sms
+from dunlake.operators.actions import side_by_side
+from dunlake.plans.campaigns.bots import export_multi_phone
+from dunlake.plans.campaigns.channels import (
+    CHANNEL_INPUT,
+    PLAIN_MESSAGES,
+    MessageOptions,
+    channel_contacts,
+    staged_contacts,
+    write_contacts,
+)
+from dunlake.plans.campaigns.eligibility import ANY_DATES, CampaignSpec, DateChoices
 from dunlake.plans.campaigns.summary import campaign_size
-from dunlake.plans.campaigns.wordings import DEFAULT_TEMPLATES
 from dunlake.rules import MAX_BALANCE, MAX_FILES, MIN_BALANCE, Channel, Discount, PhoneKind
 from dunlake.schemas import TABLE_SCHEMAS
 from dunlake.sources.delimited import read_delivery
 from dunlake.sources.exports import Destination, Written
+from dunlake.sources.tables import constant_rows
 
 OK = "ok"
-CHANNEL_INPUT = {Channel.SMS: SMS_INPUT, Channel.EMAIL: EMAIL_INPUT, Channel.IVR: IVR_INPUT, Channel.BOT: BOT_INPUT}
-
-# Every valid form becomes jobs of its own.
-_MOST_FORMS = 200
 
 
 @dataclass(frozen=True)
 class CampaignForm:
-    """One form, unchecked. Amounts are the texts that were typed."""
+    """One form, unchecked. Amounts are the texts as typed. Without ``n_files``, Spark writes as many as needed."""
 
     channel: str | None = None
     stages: Sequence[str] | None = None
@@ -42,7 +41,7 @@ class CampaignForm:
     phone_kind: str | None = PhoneKind.ANY.value
     min_amount: str | None = None
     max_amount: str | None = None
-    n_files: int | None = 1
+    n_files: int | None = None
 
 
 class FormOutcome(NamedTuple):
@@ -75,18 +74,11 @@ def export_channel(
     channel: Channel,
     destination: Destination,
     spec: CampaignSpec,
-    templates: Sequence[Template] = DEFAULT_TEMPLATES,
+    options: MessageOptions = PLAIN_MESSAGES,
 ) -> list[Written]:
     """Write a channel's list. The bot channel has two, one for each bot."""
-    match Channel(channel):
-        case Channel.SMS:
-            return [export_sms(portfolio, destination, spec, templates)]
-        case Channel.EMAIL:
-            return [export_email(portfolio, destination, spec)]
-        case Channel.IVR:
-            return [export_ivr(portfolio, destination, spec)]
-        case Channel.BOT:
-            return [export(portfolio, destination, spec) for export in (export_single_phone, export_multi_phone)]
+    written = write_contacts(channel_contacts(portfolio, channel, spec, options), channel, destination, options)
+    return [written, export_multi_phone(portfolio, destination, spec)] if channel == Channel.BOT else [written]
 
 
 def run_form(
@@ -95,15 +87,17 @@ def run_form(
     out_dir: str,
     run_time: datetime,
     form: CampaignForm,
-    templates: Sequence[Template] = DEFAULT_TEMPLATES,
+    options: MessageOptions = PLAIN_MESSAGES,
+    dates: DateChoices = ANY_DATES,
 ) -> FormOutcome:
     """Run one form on a portfolio file. An invalid form reads and writes nothing."""
-    checked = check_forms(spark.createDataFrame([(0, *astuple(form))], TABLE_SCHEMAS["campaign_requests"])).first()
+    filled = replace(form, n_files=MAX_FILES) if form.n_files is None else form
+    checked = check_forms(spark.createDataFrame([(0, *astuple(filled))], TABLE_SCHEMAS["campaign_requests"])).first()
     if checked.verdict != OK:
         return FormOutcome(checked.verdict, [])
-    portfolio = read_delivery(spark, portfolio_path, CHANNEL_INPUT[checked.channel])
-    destination = Destination(out_dir, run_time, checked.n_files)
-    return FormOutcome(OK, export_channel(portfolio, checked.channel, destination, _spec_of(checked), templates))
+    portfolio = read_delivery(spark, portfolio_path, (*CHANNEL_INPUT[checked.channel], *dates.input_columns))
+    destination = Destination(out_dir, run_time, form.n_files)
+    return FormOutcome(OK, export_channel(portfolio, checked.channel, destination, _spec_of(checked, dates), options))
 
 
 def run_forms(
@@ -111,25 +105,30 @@ def run_forms(
     portfolio: DataFrame,
     out_dir: str,
     run_time: datetime,
-    templates: Sequence[Template] = DEFAULT_TEMPLATES,
+    options: MessageOptions = PLAIN_MESSAGES,
+    dates: DateChoices = ANY_DATES,
 ) -> DataFrame:
     """Export each valid form into ``request_<id>`` below ``out_dir``, and report every form's verdict and list size.
 
-    Exports replace their own folders, so running again after a stop leaves the same complete outputs.
+    Operators fill the forms in by hand, and each valid one is fetched to become jobs of its own. Its list is built
+    once, for both the export and the size. Exports replace their own folders, so running again after a stop leaves
+    the same complete outputs.
     """
     checked = check_forms(forms)
-    valid = collect_bounded(checked.where(F.col("verdict") == OK), _MOST_FORMS, "valid campaign forms in one run")
 
-    def run(form: Row) -> DataFrame:
+    def run(form: Row) -> tuple:
         destination = Destination(f"{out_dir}/request_{form.request_id}", run_time, form.n_files)
-        export_channel(portfolio, form.channel, destination, _spec_of(form), templates)
-        return campaign_size(portfolio, form.channel, _spec_of(form)).withColumns(
-            {"request_id": F.lit(form.request_id), "channel": F.lit(form.channel), "verdict": F.lit(OK)}
-        )
-
+        spec = _spec_of(form, dates)
+        contacts = staged_contacts(portfolio, form.channel, spec, options)
+        write_contacts(contacts, form.channel, destination, options)
+        if form.channel == Channel.BOT:
+            export_multi_phone(portfolio, destination, spec)
+        return form.request_id, form.channel, OK, *campaign_size(contacts).first()
+
+    sizes = side_by_side(forms.sparkSession, run, checked.where(F.col("verdict") == OK).collect())
     no_size = (F.lit(None).cast("bigint").alias(name) for name in ("n_rows", "n_accounts", "total_due"))
     refused = checked.where(F.col("verdict") != OK).select("request_id", "channel", "verdict", *no_size)
-    return reduce(lambda report, size: report.unionByName(size), side_by_side(forms.sparkSession, run, valid), refused)
+    return refused.union(constant_rows(forms.sparkSession, refused.columns, sizes)) if sizes else refused
 
 
 def _amount_or(field: str, default: int) -> Column:
@@ -137,7 +136,7 @@ def _amount_or(field: str, default: int) -> Column:
     return F.when(is_blank(F.trim(typed)), default).when(typed.rlike(r"^[0-9]{1,18}\z"), typed.try_cast("bigint"))
 
 
-def _spec_of(form: Row) -> CampaignSpec:
+def _spec_of(form: Row, dates: DateChoices) -> CampaignSpec:
     return CampaignSpec(
         stages=[stage.lower() for stage in form.stages if stage is not None],
         origins=[origin for origin in form.origins if origin is not None],
@@ -145,4 +144,6 @@ def _spec_of(form: Row) -> CampaignSpec:
         phone_kind=PhoneKind(form.phone_kind),
         min_amount=form.min_value,
         max_amount=form.max_value,
+        due_on=dates.due_on,
+        assigned_before=dates.assigned_before,
     )

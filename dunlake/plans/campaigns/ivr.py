@@ -55,19 +55,7 @@ def ivr_list(portfolio: DataFrame, spec: CampaignSpec = EVERYONE) -> DataFrame:
 
     The account keeps its punctuation, since agents look it up as delivered.
     """
-    fields = {
-        "vendor_lead_code": "identificacion",
-        "source_id": "cuenta",
-        "phone_number": "contact",
-        "title": "origen",
-        "first_name": "marca",
-        "last_name": "fecha_vencimiento",
-        "fecha_asignacion": "fecha_asignacion",
-        "fecha_contacto": if_blank(F.col("fechagestion_contactodirecto"), "0"),
-        "monto_inicial": "amount_due",
-        "descuento": "descuento",
-    }
-    return apply_layout(ivr_contacts(portfolio, spec), fields)
+    return _leads(ivr_contacts(portfolio, spec))
 
 
 def legacy_ivr_list(portfolio: DataFrame, spec: CampaignSpec = EVERYONE) -> DataFrame:
@@ -89,10 +77,31 @@ def export_ivr(
     legacy: bool = False,
     by_phone: bool = False,
 ) -> Written:
-    """Write the leads for the current dialer or the ``legacy`` one, in calling order or ascending ``by_phone``."""
+    """Write the whole list."""
+    return write_ivr(ivr_contacts(portfolio, spec), destination, legacy, by_phone)
+
+
+def write_ivr(contacts: DataFrame, destination: Destination, legacy: bool = False, by_phone: bool = False) -> Written:
+    """Write contacts for the current dialer or the ``legacy`` one, in calling order or ascending ``by_phone``."""
     layout = _LEGACY_LAYOUT if legacy else _LAYOUT
     order = ["phone_number"] if by_phone else _calling_order()
-    return write_export(ivr_list(portfolio, spec), destination, "IVR_", layout, order=order)
+    return write_export(_leads(contacts), destination, "IVR_", layout, order=order)
+
+
+def _leads(contacts: DataFrame) -> DataFrame:
+    fields = {
+        "vendor_lead_code": "identificacion",
+        "source_id": "cuenta",
+        "phone_number": "contact",
+        "title": "origen",
+        "first_name": "marca",
+        "last_name": "fecha_vencimiento",
+        "fecha_asignacion": "fecha_asignacion",
+        "fecha_contacto": if_blank(F.col("fechagestion_contactodirecto"), "0"),
+        "monto_inicial": "amount_due",
+        "descuento": "descuento",
+    }
+    return apply_layout(contacts, fields)
 
 
 def _calling_order() -> list[Column]:

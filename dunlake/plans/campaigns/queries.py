@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlake.plans import DEFAULT_RUN_TIME
 from dunlake.plans.campaigns import audiences, bots, email, forms, ivr, retail, sms, stage_lists, summary
+from dunlake.plans.campaigns.channels import MessageOptions
 from dunlake.plans.campaigns.eligibility import CampaignSpec, eligible_rows
 from dunlake.plans.campaigns.wordings import load_templates
 from dunlake.rules import Channel, Discount, PhoneKind
@@ -157,6 +158,6 @@ def campaign_request_runs(
         read_table(spark, data_dir, "portfolio"),
         out_dir or scratch_folder(spark, "campaigns"),
         run_time,
-        load_templates(read_table(spark, data_dir, "sms_templates")),
+        MessageOptions(load_templates(read_table(spark, data_dir, "sms_templates"))),
     )
     return report.where(F.col("verdict") == forms.OK).drop("verdict")

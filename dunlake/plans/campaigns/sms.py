@@ -39,16 +39,7 @@ def sms_contacts(portfolio: DataFrame, spec: CampaignSpec = EVERYONE) -> DataFra
 
 def sms_list(portfolio: DataFrame, run_time: datetime, spec: CampaignSpec = EVERYONE, flash: bool = False) -> DataFrame:
     """The recipients, with the amount to ask for. ``flash`` marks messages that open on the screen by themselves."""
-    return sms_contacts(portfolio, spec).select(
-        *leading_columns(F.lit("SMS_FLASH" if flash else "SMS_NORMAL"), run_time),
-        F.col("descuento").alias("dcto"),
-        "deuda_real",
-        F.col("fecha_vencimiento").alias("flp"),
-        recode(F.col("origen"), PRODUCT_LABELS).alias("producto"),
-        "nombre_plan",
-        "fechapromesa",
-        "tipo_pago",
-    )
+    return _recipients(sms_contacts(portfolio, spec), run_time, flash)
 
 
 def export_sms(
@@ -58,9 +49,14 @@ def export_sms(
     templates: Sequence[Template] = DEFAULT_TEMPLATES,
     flash: bool = False,
 ) -> Written:
-    """Write the recipients with every message filled in, after a blank ``SMS_0`` for a wording of the operator's."""
+    """Write the whole list."""
+    return write_sms(sms_contacts(portfolio, spec), destination, templates, flash)
+
+
+def write_sms(contacts: DataFrame, destination: Destination, templates: Sequence[Template], flash: bool) -> Written:
+    """Write contacts with every message filled in, after a blank ``SMS_0`` for a wording of the operator's."""
     messages = {template.template_name: message(template) for template in templates}
-    recipients = sms_list(portfolio, destination.run_time, spec, flash)
+    recipients = _recipients(contacts, destination.run_time, flash)
     return write_export(recipients, destination, "SMS_MULTIMARCA_", _LAYOUT | messages)
 
 
@@ -93,3 +89,16 @@ def largest_requests(recipients: DataFrame, n: int = 20) -> DataFrame:
     order = [F.desc_nulls_last("saldo_asignado"), "cuenta_next", "dato_contacto"]
     shown = recipients.select("cuenta_next", "dato_contacto", "nombre_completo", "saldo_asignado", "form_moneda")
     return shown.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def _recipients(contacts: DataFrame, run_time: datetime, flash: bool) -> DataFrame:
+    return contacts.select(
+        *leading_columns(F.lit("SMS_FLASH" if flash else "SMS_NORMAL"), run_time),
+        F.col("descuento").alias("dcto"),
+        "deuda_real",
+        F.col("fecha_vencimiento").alias("flp"),
+        recode(F.col("origen"), PRODUCT_LABELS).alias("producto"),
+        "nombre_plan",
+        "fechapromesa",
+        "tipo_pago",
+    )

@@ -12,7 +12,9 @@ from dunlake.operators.contacts import lowest_values, phone_slots, unpivot_phone
 from dunlake.operators.ranking import best_row, running_sums, top_rows
 from dunlake.operators.skew import Lookup, hot_keys
 from dunlake.plans.campaigns.eligibility import (
+    ANY_DATES,
     ELIGIBILITY_INPUT,
+    DateChoices,
     first_account_per_person,
     highest_balance_first,
     is_unpaid,
@@ -38,10 +40,11 @@ _SIX_SLOT_LAYOUT = {
 }
 
 
-def six_slot_list(portfolio: DataFrame, stage: str) -> DataFrame:
+def six_slot_list(portfolio: DataFrame, stage: str, dates: DateChoices = ANY_DATES) -> DataFrame:
     """One row per person of the stage: their lowest account that has a phone, with six of its phones."""
     require_columns(portfolio, SIX_SLOT_INPUT)
-    return first_account_per_person(_callable_rows(portfolio, stage), is_wide_phone, _BOT_SLOTS).select(
+    rows = _callable_rows(dates.narrow(portfolio), stage)
+    return first_account_per_person(rows, is_wide_phone, _BOT_SLOTS).select(
         "identificacion",
         F.col("account").alias("cuenta_next"),
         clean_account(F.col("cuenta2")).alias("cuenta"),
@@ -55,7 +58,7 @@ def six_slot_list(portfolio: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def person_phone_list(portfolio: DataFrame, stage: str) -> DataFrame:
+def person_phone_list(portfolio: DataFrame, stage: str, dates: DateChoices = ANY_DATES) -> DataFrame:
     """One row per person, account and phone of the stage, each showing the person's six lowest phones.
 
     ``filtro`` is the phone's place among all the person's phones, so operators can dial every first phone, then
@@ -63,7 +66,7 @@ def person_phone_list(portfolio: DataFrame, stage: str) -> DataFrame:
     """
     require_columns(portfolio, PERSON_PHONE_INPUT)
     person = "identificacion"
-    listed = unpivot_phones(_callable_rows(portfolio, stage), MOBILE_SLOTS, is_wide_phone)
+    listed = unpivot_phones(_callable_rows(dates.narrow(portfolio), stage), MOBILE_SLOTS, is_wide_phone)
     winners = best_row(listed, ["contact", person, "account"], highest_balance_first())
     contacts = cut_lineage(winners.select(person, "account", "contact", "origen", "amount_due", "referencia"))
 
@@ -85,10 +88,10 @@ def person_phone_list(portfolio: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def three_phone_list(portfolio: DataFrame, stage: str) -> DataFrame:
+def three_phone_list(portfolio: DataFrame, stage: str, dates: DateChoices = ANY_DATES) -> DataFrame:
     """Up to three phones per account of the stage, paid or not. A shared phone goes to the highest balance only."""
     require_columns(portfolio, THREE_PHONE_INPUT)
-    rows = portfolio.where(F.col("marca") == stage).withColumns(
+    rows = dates.narrow(portfolio).where(F.col("marca") == stage).withColumns(
         {"cuenta": account_key(F.col("cuenta")), "balance": read_amount(F.col("mod_init_cta"))}
     )
     listed = unpivot_phones(rows.where(F.col("cuenta").isNotNull()), MOBILE_SLOTS, is_wide_phone)
@@ -104,21 +107,28 @@ def three_phone_list(portfolio: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def export_six_slot(portfolio: DataFrame, destination: Destination, stage: str) -> Written:
+def export_six_slot(
+    portfolio: DataFrame, destination: Destination, stage: str, dates: DateChoices = ANY_DATES
+) -> Written:
     """Write :func:`six_slot_list` by person."""
-    rows = six_slot_list(portfolio, stage)
+    rows = six_slot_list(portfolio, stage, dates)
     return write_export(rows, destination, _prefix("BOT", stage), _SIX_SLOT_LAYOUT, order=["identificacion"])
 
 
-def export_person_phones(portfolio: DataFrame, destination: Destination, stage: str) -> Written:
+def export_person_phones(
+    portfolio: DataFrame, destination: Destination, stage: str, dates: DateChoices = ANY_DATES
+) -> Written:
     """Write :func:`person_phone_list` by person and phone."""
     order = ["identificacion", "filtro", "cuenta_next"]
-    return write_export(person_phone_list(portfolio, stage), destination, _prefix("BOT_Personas", stage), order=order)
+    rows = person_phone_list(portfolio, stage, dates)
+    return write_export(rows, destination, _prefix("BOT_Personas", stage), order=order)
 
 
-def export_three_phones(portfolio: DataFrame, destination: Destination, stage: str) -> Written:
+def export_three_phones(
+    portfolio: DataFrame, destination: Destination, stage: str, dates: DateChoices = ANY_DATES
+) -> Written:
     """Write :func:`three_phone_list`."""
-    return write_export(three_phone_list(portfolio, stage), destination, _prefix("SMS", stage))
+    return write_export(three_phone_list(portfolio, stage, dates), destination, _prefix("SMS", stage))
 
 
 def _callable_rows(portfolio: DataFrame, stage: str) -> DataFrame:

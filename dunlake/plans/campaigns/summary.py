@@ -9,11 +9,9 @@ from dunlake.functions.emails import is_usable_email
 from dunlake.functions.money import currency, grouped, whole_pesos
 from dunlake.operators.contacts import holds_phone
 from dunlake.operators.ranking import best_row
-from dunlake.plans.campaigns.bots import bot_contacts
+from dunlake.plans.campaigns.channels import channel_contacts
 from dunlake.plans.campaigns.eligibility import EVERYONE, CampaignSpec, eligible_rows
-from dunlake.plans.campaigns.email import email_contacts
 from dunlake.plans.campaigns.ivr import IVR_INPUT, ivr_contacts
-from dunlake.plans.campaigns.sms import sms_contacts
 from dunlake.rules import ORIGINS, STAGES, Channel, PhoneKind
 from dunlake.schemas import MOBILE_SLOTS
 from dunlake.sources.tables import constant_rows
@@ -21,17 +19,11 @@ from dunlake.sources.tables import constant_rows
 TOTAL = "Total"
 
 _MEASURES = ("accounts", "debt", "records")
-_CONTACTS = {
-    Channel.SMS: sms_contacts,
-    Channel.EMAIL: email_contacts,
-    Channel.IVR: ivr_contacts,
-    Channel.BOT: bot_contacts,
-}
 
 
-def campaign_size(portfolio: DataFrame, channel: Channel, spec: CampaignSpec = EVERYONE) -> DataFrame:
-    """One row: the list's rows, its distinct accounts, and the amounts due summed over the rows."""
-    return _CONTACTS[channel](portfolio, spec).agg(
+def campaign_size(contacts: DataFrame) -> DataFrame:
+    """One row for a channel's contacts: their number, their distinct accounts, and the sum of the amounts due."""
+    return contacts.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("account").alias("n_accounts"),
         F.zeroifnull(F.sum("amount_due")).alias("total_due"),
@@ -44,7 +36,7 @@ def summarize(portfolio: DataFrame, channel: Channel, spec: CampaignSpec = EVERY
     An account whose rows fall into several cells counts in the one where its debt is highest.
     """
     cell = ["stage", "origin"]
-    contacts = _CONTACTS[channel](portfolio, spec).withColumnsRenamed({"marca": "stage", "origen": "origin"})
+    contacts = channel_contacts(portfolio, channel, spec).withColumnsRenamed({"marca": "stage", "origen": "origin"})
     # Debt comes from the balance that is shuffled anyway, so that both counts below share one shuffle of the list.
     contacts = contacts.withColumn("debt", whole_pesos(F.col("balance")))
     accounts = best_row(contacts, ["account"], [F.desc("debt"), "contact"])

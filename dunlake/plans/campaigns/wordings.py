@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame
 
 from dunlake.functions.messages import Template
-from dunlake.operators.actions import collect_bounded
 from dunlake.operators.columns import require_columns
 
-# Each template becomes a column of the export.
-_MOST_TEMPLATES = 500
-
 _SERVICE_OPENING = "Servicio {producto}, ref. {referencia}: adeuda {form_moneda}."
 _DEVICE_OPENING = "Compra financiada, ref. {referencia}: adeuda {form_moneda}."
 _CLOSINGS = (
@@ -42,7 +38,7 @@ DEFAULT_TEMPLATES = tuple(
 
 
 def load_templates(table: DataFrame) -> list[Template]:
-    """The templates of a table shaped like ``sms_templates``, with ``SMS_2`` before ``SMS_10``."""
+    """All templates of a hand-kept table shaped like ``sms_templates``, with ``SMS_2`` before ``SMS_10``."""
     require_columns(table, Template._fields)
-    rows = collect_bounded(table.select(*Template._fields), _MOST_TEMPLATES, "message templates")
+    rows = table.select(*Template._fields).collect()
     return sorted(map(Template._make, rows), key=lambda template: (len(template.template_name), template))

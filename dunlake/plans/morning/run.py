@@ -5,20 +5,20 @@ which replaces whatever they had left behind. No step reads another's output, so
 fails holds up none of the others.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dunlake.functions.messages import Template
 from dunlake.operators.actions import side_by_side
 from dunlake.plans.archive.earlier_exports import EXPORTS_FOLDER, export_new_rows
 from dunlake.plans.assignment.base import export_base
 from dunlake.plans.assignment.lines import export_repaired_lines, export_valid_lines
-from dunlake.plans.campaigns.email import export_email
-from dunlake.plans.campaigns.ivr import export_ivr
-from dunlake.plans.campaigns.sms import export_sms
-from dunlake.plans.campaigns.wordings import DEFAULT_TEMPLATES, load_templates
+from dunlake.plans.campaigns.channels import PLAIN_MESSAGES, MessageOptions
+from dunlake.plans.campaigns.eligibility import EVERYONE, CampaignSpec
+from dunlake.plans.campaigns.forms import export_channel
+from dunlake.plans.campaigns.wordings import load_templates
+from dunlake.rules import Channel
 from dunlake.sources.exports import Destination, Written
 from dunlake.sources.files import Folder
 from dunlake.sources.tables import read_archive_folder, read_table
@@ -34,7 +34,8 @@ class MorningInputs:
     raw: DataFrame
     portfolio: DataFrame
     history: DataFrame
-    templates: Sequence[Template] = DEFAULT_TEMPLATES
+    options: MessageOptions = PLAIN_MESSAGES
+    spec: CampaignSpec = EVERYONE
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "MorningInputs":
@@ -43,18 +44,22 @@ class MorningInputs:
             raw=read_table(spark, data_dir, "raw_assignment"),
             portfolio=read_table(spark, data_dir, "portfolio"),
             history=read_archive_folder(spark, data_dir, EXPORTS_FOLDER),
-            templates=load_templates(read_table(spark, data_dir, "sms_templates")),
+            options=MessageOptions(load_templates(read_table(spark, data_dir, "sms_templates"))),
         )
 
+    def export_campaign(self, channel: Channel, destination: Destination) -> list[Written]:
+        """Write one channel's list for the chosen audience."""
+        return export_channel(self.portfolio, channel, destination, self.spec, self.options)
+
 
 STEPS: dict[str, Callable[[MorningInputs, Destination], list[Written]]] = {
     "assignment_base": lambda inputs, to: export_base(inputs.raw, to),
     "valid_lines": lambda inputs, to: [export_valid_lines(inputs.raw, to)],
     "repaired_lines": lambda inputs, to: [export_repaired_lines(inputs.raw, to)],
     "new_accounts": lambda inputs, to: [export_new_rows(inputs.portfolio, inputs.history, to)],
-    "sms_campaign": lambda inputs, to: [export_sms(inputs.portfolio, to, templates=inputs.templates)],
-    "email_campaign": lambda inputs, to: [export_email(inputs.portfolio, to)],
-    "ivr_campaign": lambda inputs, to: [export_ivr(inputs.portfolio, to)],
+    "sms_campaign": lambda inputs, to: inputs.export_campaign(Channel.SMS, to),
+    "email_campaign": lambda inputs, to: inputs.export_campaign(Channel.EMAIL, to),
+    "ivr_campaign": lambda inputs, to: inputs.export_campaign(Channel.IVR, to),
 }
 
 

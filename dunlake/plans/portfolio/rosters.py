@@ -1,6 +1,6 @@
 """The portfolio repacked for the collection system: phones per account, accounts per person, and clean contacts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlake.functions.accounts import clean_account
@@ -9,8 +9,9 @@ from dunlake.functions.names import clean_name
 from dunlake.functions.phones import is_phone
 from dunlake.operators.columns import require_columns
 from dunlake.operators.contacts import holds_phone, lowest_values, phone_slots, unpivot_phones
-from dunlake.operators.ranking import RANGE, best_row, in_ranges
-from dunlake.plans.campaigns.eligibility import highest_balance_first, priced
+from dunlake.operators.ranking import RANGE, best_row, in_ranges, number_blocks
+from dunlake.operators.skew import hot_keys
+from dunlake.plans.campaigns.eligibility import highest_balance_first, is_unpaid, priced
 from dunlake.rules import ROSTER_PHONES
 from dunlake.schemas import EMAIL_SLOTS, PHONE_SLOTS
 from dunlake.sources.exports import Destination, Written, write_export
@@ -24,17 +25,21 @@ CLEAN_CONTACTS_INPUT = ("row_id", "identificacion", "nombrecompleto", *EMAIL_SLO
 
 # The stages that the collection system works person by person.
 _ROSTER_STAGES = ("30", "potencial", "prechurn", "castigo")
+_PERSON = "identificacion"
 
 
-def phones_per_account(portfolio: DataFrame) -> DataFrame:
+def phones_per_account(portfolio: DataFrame, payable_only: bool = False) -> DataFrame:
     """Each account that has a valid phone, with its lowest thirteen in gapless slots and its coverage.
 
     ``signature`` has a digit per slot: 1 for a mobile, 2 for a landline, 3 if unused. Sorting by it puts the
-    accounts that are easiest to reach first.
+    accounts that are easiest to reach first. ``payable_only`` leaves out rows that are paid or have no reference.
     """
     require_columns(portfolio, PHONE_ROSTER_INPUT)
     n_slots = len(PHONE_SLOTS)
     rows = priced(portfolio).where(F.col("account") != "")
+    if payable_only:
+        require_columns(portfolio, ["tipo_pago"])
+        rows = rows.where(is_unpaid() & (F.col("referencia") != ""))
     best = best_row(rows.where(holds_phone(PHONE_SLOTS, _is_roster_phone)), ["account"], highest_balance_first())
     listed = unpivot_phones(rows, PHONE_SLOTS, _is_roster_phone)
     phones = lowest_values(listed, "account", F.col("contact"), n_slots, "phones")
@@ -62,24 +67,26 @@ def phones_per_account(portfolio: DataFrame) -> DataFrame:
     )
 
 
-def account_list_pieces(portfolio: DataFrame) -> DataFrame:
-    """Each person's distinct accounts as a sorted list like ``0071_;52_``, in numbered pieces.
+def accounts_per_person(portfolio: DataFrame) -> DataFrame:
+    """One row per person, with all their distinct accounts as a sorted list like ``0071_;52_``.
 
-    A person has one ``piece`` unless their accounts exceed one task's share of the table.
+    A hot person's list is sorted and joined in pieces by many tasks, and only the finished pieces meet in its row.
     """
-    require_columns(portfolio, ACCOUNT_ROSTER_INPUT)
-    account = clean_account(F.col("cuenta"))
-    rows = portfolio.where(F.col("marca").isin(*_ROSTER_STAGES) & (F.col("identificacion") != "") & (account != ""))
-    entries = rows.select("identificacion", F.concat(account, F.lit("_")).alias("entry")).distinct()
-    pieces = in_ranges(entries, ["identificacion", "entry"]).groupBy("identificacion", F.col(RANGE).alias("piece"))
-    return pieces.agg(F.array_join(F.sort_array(F.collect_list("entry")), ";").alias("cuentas"))
+    ordinary, hot = _list_entries(portfolio)
+    pieces = hot.groupBy(_PERSON, RANGE).agg(_account_list())
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct(RANGE, "cuentas")))["cuentas"], ";")
+    return ordinary.groupBy(_PERSON).agg(_account_list()).union(pieces.groupBy(_PERSON).agg(whole))
 
 
-def accounts_per_person(portfolio: DataFrame) -> DataFrame:
-    """One row per person with the whole list. Only finished pieces meet in that row, at most one per task."""
-    pieces = F.sort_array(F.collect_list(F.struct("piece", "cuentas")))
-    persons = account_list_pieces(portfolio).groupBy("identificacion")
-    return persons.agg(F.array_join(pieces["cuentas"], ";").alias("cuentas"))
+def account_list_pieces(portfolio: DataFrame, accounts_per_row: int) -> DataFrame:
+    """The same lists in rows of so many accounts, numbered from 1 for each person as ``piece``."""
+    if accounts_per_row < 1:
+        raise ValueError("A row holds at least one account")
+    ordinary, hot = _list_entries(portfolio)
+    place = F.dense_rank().over(Window.partitionBy(_PERSON).orderBy("entry"))
+    numbered_hot = number_blocks(hot, [RANGE], "place", [_PERSON]).drop(RANGE)
+    placed = ordinary.withColumn("place", place).unionByName(numbered_hot)
+    return placed.groupBy(_PERSON, F.ceil(F.col("place") / accounts_per_row).alias("piece")).agg(_account_list())
 
 
 def clean_contacts(portfolio: DataFrame) -> DataFrame:
@@ -90,19 +97,23 @@ def clean_contacts(portfolio: DataFrame) -> DataFrame:
     return portfolio.select(*CLEAN_CONTACTS_INPUT).withColumns(cleaned)
 
 
-def export_phone_roster(portfolio: DataFrame, destination: Destination) -> Written:
+def export_phone_roster(portfolio: DataFrame, destination: Destination, payable_only: bool = False) -> Written:
     """Write :func:`phones_per_account`, easiest to reach first."""
-    roster = phones_per_account(portfolio)
+    roster = phones_per_account(portfolio, payable_only)
     headers = {"movil": "MOVIL", "n_movil": "No.Movil", "fijo": "FIJO", "n_fijo": "No.Fijo"}
     layout = {headers.get(name, name): name for name in roster.columns if name != "signature"}
     return write_export(roster, destination, "REORDENACION_Numeros_Contacto_", layout, order=["signature", "cuenta"])
 
 
-def export_account_roster(portfolio: DataFrame, destination: Destination, one_row: bool = True) -> Written:
-    """Write the lists of accounts. Without ``one_row``, a list too long for one field goes on in further rows."""
-    lists = accounts_per_person(portfolio) if one_row else account_list_pieces(portfolio)
-    layout = {"Identificacion": "identificacion", "Cuentas": "cuentas"}
-    return write_export(lists, destination, "REORDENACION_Cuentas_", layout)
+def export_account_roster(
+    portfolio: DataFrame, destination: Destination, accounts_per_row: int | None = None
+) -> Written:
+    """Write the lists of accounts. With ``accounts_per_row``, longer ones go on in rows numbered by ``Fila``."""
+    layout = {"Identificacion": _PERSON, "Cuentas": "cuentas"}
+    if accounts_per_row is None:
+        return write_export(accounts_per_person(portfolio), destination, "REORDENACION_Cuentas_", layout)
+    pieces = account_list_pieces(portfolio, accounts_per_row)
+    return write_export(pieces, destination, "REORDENACION_Cuentas_", layout | {"Fila": "piece"})
 
 
 def export_clean_contacts(portfolio: DataFrame, destination: Destination) -> Written:
@@ -110,6 +121,20 @@ def export_clean_contacts(portfolio: DataFrame, destination: Destination) -> Wri
     return write_export(clean_contacts(portfolio).drop("row_id"), destination, "Reporte_Contactos_")
 
 
+def _list_entries(portfolio: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of ordinary persons as they come, and the distinct ones of hot persons sorted into ranges."""
+    require_columns(portfolio, ACCOUNT_ROSTER_INPUT)
+    account = clean_account(F.col("cuenta"))
+    rows = portfolio.where(F.col("marca").isin(*_ROSTER_STAGES) & (F.col(_PERSON) != "") & (account != ""))
+    entries = rows.select(_PERSON, F.concat(account, F.lit("_")).alias("entry"))
+    is_hot = hot_keys(entries, [_PERSON])
+    return entries.where(~is_hot), in_ranges(entries.where(is_hot).distinct(), [_PERSON, "entry"])
+
+
+def _account_list() -> Column:
+    return F.array_join(F.sort_array(F.collect_set("entry")), ";").alias("cuentas")
+
+
 def _is_roster_phone(number: Column) -> Column:
     return is_phone(number, ranges=ROSTER_PHONES)
 

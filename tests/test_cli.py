@@ -11,6 +11,7 @@ from dunlake.plans.history.master import read_master
 from dunlake.plans.landing import land
 from dunlake.plans.morning.run import finished_steps
 from dunlake.plans.morning.sql import MORNING_RUN_RESTART
+from dunlake.plans.outreach.sql import DAILY_CONTACT_PLAN
 from dunlake.plans.payments.sql import PROMISE_OUTCOMES
 from dunlake.sources.exports import Destination
 from dunlake.sources.store import TableStore
@@ -125,3 +126,42 @@ def test_leads_are_scored_once_a_model_is_stored(dunlake, sample_dir, tmp_path):
     assert "Nothing has been loaded" in dunlake("score", "leads", *folders, status=1)
     dunlake("query", "call_answer_model", *folders)
     assert "score" in dunlake("score", "leads", *folders, "--at", RUN_TIME)
+
+
+def test_form_and_stage_lists_take_dates_flash_and_placeholders(dunlake, spark, tmp_path):
+    rows = [
+        {"cuenta": "1", "celular1": "3100000001", "email1": "a@own.example", "fecha_vencimiento": "15/1/2024"},
+        {"cuenta": "2", "celular1": "3100000002", "email1": "b@example.com", "identificacion": "2"},
+    ]
+    path = write_delivery(tmp_path / "portfolio.csv", table(spark, "portfolio", *rows).toArrow())
+    form, due = ("form", path, "--stages", 30, "--origins", "BSCS"), ("--due-on", "2024-01-15")
+    dunlake(*form, "--channel", "SMS", "--flash", *due, "--out", tmp_path / "sms")
+    [record] = read_export(tmp_path / "sms")
+    assert (record["Cuenta_Next"], record["Canal"]) == ("1", "SMS_FLASH")
+    dunlake(*form, "--channel", "EMAIL", "--placeholders", "@own.", "--out", tmp_path / "email")
+    assert [record["Cuenta_Next"] for record in read_export(tmp_path / "email")] == ["2"]
+    for job in ("six-slots", "person-phones", "three-phones"):
+        printed = dunlake("export", job, path, "--separator", ";", "--stage", 30, *due, "--out", tmp_path)
+        assert printed.startswith("1\t")
+
+
+def test_lines_with_surplus_fields_stop_an_export_unless_set_aside(dunlake, tmp_path):
+    (tmp_path / "a.csv").write_text("identificacion;cuenta;marca\n1;10;30\n1;11;30\n2;2;0;30\n")
+    export = "export", "account-roster", tmp_path / "a.csv", "--out", tmp_path / "out", "--accounts-per-row", 1
+    assert "a.csv:4" in dunlake(*export, status=1)
+    dunlake(*export, "--set-aside", tmp_path / "aside")
+    assert sorted(record["Fila"] for record in read_export(tmp_path / "out")) == ["1", "2"]
+    assert read_export(tmp_path / "aside") == [{"file_path": "a.csv", "line_no": "4", "line": "2;2;0;30"}]
+
+
+def test_plan_exports_each_chosen_contact_on_its_channel(dunlake, sample_dir, tmp_path):
+    plan = "plan", "--tables", sample_dir, "--out", tmp_path, "--run-time", RUN_TIME
+    assert "EMAIL" in dunlake(*plan, "--preview") and not list(tmp_path.iterdir())
+    dunlake(*plan, "--files", 2)
+    headers = {"EMAIL": "Dato_Contacto", "SMS": "Dato_Contacto", "IVR": "PHONE NUMBER", "BOT": "CELULAR"}
+    written = [
+        (channel, record[header].strip())
+        for channel, header in headers.items()
+        for record in read_export(next(tmp_path.glob(f"{channel}_*")))
+    ]
+    assert sorted(written) == tuples(run_sql(sample_dir, DAILY_CONTACT_PLAN), "channel", "contact")

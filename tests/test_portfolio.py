@@ -2,6 +2,7 @@
 
 import pytest
 
+from dunlake.operators.skew import HOT_KEY_ROWS_SETTING
 from dunlake.plans.portfolio import debtors, quality, queries, rosters
 from dunlake.plans.portfolio.sql import CONTACT_CLEANER
 from tests.support import run_sql, table, true_pairs, tuples, values
@@ -18,15 +19,37 @@ def test_roster_packs_the_phones_of_all_an_accounts_rows(portfolio):
     assert found == [("3100000001", "6010000000", "", 1, "SI TIENE", "1233333333333")]
 
 
-def test_long_account_list_is_built_in_pieces_and_stays_whole(spread_spark):
+def test_long_account_list_is_built_in_pieces_and_stays_whole(either_spark):
     accounts = [str(number) for number in range(300)]
-    rows = table(spread_spark, "portfolio", *({"cuenta": account} for account in accounts * 2))
+    rows = table(either_spark, "portfolio", *({"cuenta": account} for account in accounts * 2))
     whole = ";".join(sorted(f"{account}_" for account in accounts))
-    pieces = [text for _, text in tuples(rosters.account_list_pieces(rows), "piece", "cuentas")]
-    assert len(pieces) > 1 and ";".join(pieces) == whole
+    pieces = [text for _, text in tuples(rosters.account_list_pieces(rows, 128), "piece", "cuentas")]
+    assert [piece.count("_") for piece in pieces] == [128, 128, 44] and ";".join(pieces) == whole
     assert values(rosters.accounts_per_person(rows), "cuentas") == [whole]
 
 
+@pytest.mark.parametrize("n_partitions", [4, 64])
+def test_account_lists_are_cut_by_their_length_alone(spark, n_partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(HOT_KEY_ROWS_SETTING, 4)
+    held = {"hot": "abcdefg", "two": "hi", "four": "jklm"}
+    rows = table(session, "portfolio", *({"identificacion": who, "cuenta": key} for who in held for key in held[who]))
+    assert tuples(rosters.account_list_pieces(rows, 3)) == [
+        ("four", 1, "j_;k_;l_"), ("four", 2, "m_"),
+        ("hot", 1, "a_;b_;c_"), ("hot", 2, "d_;e_;f_"), ("hot", 3, "g_"),
+        ("two", 1, "h_;i_"),
+    ]
+
+
+def test_roster_leaves_out_paid_and_unreferenced_rows_only_on_request(portfolio):
+    changes = [{"cuenta": "1"}, {"cuenta": "2", "tipo_pago": "Pago Total"}, {"cuenta": "3", "referencia": None}]
+    rows = portfolio(*(change | {"celular1": "3100000001"} for change in changes))
+    assert values(rosters.phones_per_account(rows), "cuenta") == ["1", "2", "3"]
+    assert values(rosters.phones_per_account(rows, payable_only=True), "cuenta") == ["1"]
+
+
 def test_failing_row_is_set_aside_once_with_all_its_faults(portfolio):
     sound = {"fecha_vencimiento": "1/1/2024", "linea_min": "3100000001", "email2": "a@example.com"}
     rows = portfolio(sound, sound | {"cuenta": "1.0", "marca": None}, sound | {"cuenta": "-"})
