@@ -3,19 +3,20 @@
 Neither table depends on how the files are grouped into loads, on their order, or on a load being repeated.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlake.functions.dates import month_of
+from dunlake.functions.dates import week_of
+from dunlake.operators.skew import Lookup
 from dunlake.plans.history.states import STATE_KEY, last_deliveries, last_state, snapshot_rows
+from dunlake.sources.revisions import RevisedTable
+from dunlake.sources.scratch import cut_lineage
 from dunlake.sources.store import TableStore
 
 MASTER = "account_master"
-HISTORY = "account_history"
-_STATES = "daily_states"
-_MONTHLY_VERSIONS = "monthly_versions"
+_STATES = "snapshot_rows"
+_OPEN = "open_versions"
+_CLOSED = "closed_versions"
 
 _DESCRIPTION = ("identificacion", "origen", "stage", "debt")
 
@@ -42,44 +43,67 @@ def read_master(store: TableStore) -> DataFrame:
 def load_history(store: TableStore, snapshots: DataFrame) -> None:
     """Bring the versions of every account's stage and debt up to date.
 
-    A late correction can split or join versions, so the daily states are kept too, by month. A load rereads only
-    the months that it touches, finds their versions, and joins those to the stored versions of the other months.
+    New days only extend or close an account's open version, which is stored apart from the closed ones. A late or
+    corrected day can split or join any versions, so the snapshot rows are kept too, and just those accounts are
+    rebuilt from them. A load writes nothing for accounts that it has no new row for.
     """
+    opened, closed = _versions(store)
     rows = snapshot_rows(snapshots).select(*STATE_KEY, "row_id", "stage", "debt")
-    months = store.fold_in(_STATES, rows, last_deliveries, month_of(F.col("snapshot_day")))
-
-    month = month_of(F.col("valid_from"))
-    days = store.read(_STATES, months).withColumnRenamed("snapshot_day", "valid_from")
-    days = days.withColumns({"month": month, "n_days": F.lit(1)})
-    store.replace(_MONTHLY_VERSIONS, _merge_unchanged(days, ["account", "month"]), month, covering=months)
-
-    in_time = Window.partitionBy("account").orderBy("valid_from")
-    versions = _merge_unchanged(store.read(_MONTHLY_VERSIONS), ["account"]).select(
-        "account",
-        F.row_number().over(in_time).alias("version_no"),
-        "stage",
-        "debt",
-        "valid_from",
-        F.lead("valid_from").over(in_time).alias("valid_to"),
-        "n_days",
-    )
-    store.replace(HISTORY, versions)
+    days = store.append_unseen(_STATES, rows, [*STATE_KEY, "row_id"], week_of(F.col("snapshot_day"))).rows
+    periods, rebuilt = _as_periods(days), None
+    if opened.exists():
+        loaded = Lookup(days.groupBy("account").agg(F.min("snapshot_day").alias("first_new_day")), ["account"])
+        known = cut_lineage(loaded.join(opened.read()))
+        is_late = F.col("first_new_day") <= F.col("last_day")
+        late = Lookup(known.where(is_late).select("account"), ["account"])
+        days = late.join(days, "left_anti").unionByName(late.join(store.read(_STATES), "left_semi"))
+        periods = _as_periods(days).unionByName(known.where(~is_late).drop("first_new_day"))
+        numbers = F.explode(F.sequence(F.lit(1), "version_no")).alias("version_no")
+        rebuilt = known.where(is_late).select("account", numbers)
+
+    versions = cut_lineage(_merge_unchanged(periods))
+    opened.revise(versions.where(F.col("valid_to").isNull()).drop("valid_to"))
+    closed.revise(versions.where(F.col("valid_to").isNotNull()).drop("last_day"), clearing=rebuilt)
     store.commit()
 
 
 def read_history(store: TableStore) -> DataFrame:
     """One row per version. ``valid_to`` is exclusive, and null for an account's current version."""
-    return store.read(HISTORY)
+    opened, closed = _versions(store)
+    return closed.read().unionByName(opened.read().drop("last_day"), allowMissingColumns=True)
+
 
+def _versions(store: TableStore) -> tuple[RevisedTable, RevisedTable]:
+    return RevisedTable(store, _OPEN, ["account"]), RevisedTable(store, _CLOSED, ["account", "version_no"])
 
-def _merge_unchanged(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge each key's consecutive periods of equal stage and debt. A key has at most one period per day."""
-    in_time = Window.partitionBy(*keys).orderBy("valid_from")
+
+def _as_periods(rows: DataFrame) -> DataFrame:
+    """Each day's state as if it were an account's first version."""
+    day = F.col("snapshot_day")
+    spans = {"version_no": F.lit(1), "valid_from": day, "last_day": day, "n_days": F.lit(1)}
+    return last_deliveries(rows).withColumns(spans).drop("snapshot_day", "row_id")
+
+
+def _merge_unchanged(periods: DataFrame) -> DataFrame:
+    """Merge each account's consecutive periods of equal stage and debt, and number them on from the first one."""
+    in_time = Window.partitionBy("account").orderBy("valid_from")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     state = F.struct("stage", "debt")
     days_before = F.sum("n_days").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    all_days = F.sum("n_days").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     starts = periods.withColumns(
-        {"is_start": ~state.eqNullSafe(F.lag(state).over(in_time)), "days_left": all_days - F.zeroifnull(days_before)}
+        {
+            "is_start": ~state.eqNullSafe(F.lag(state).over(in_time)),
+            "days_left": F.sum("n_days").over(whole) - F.zeroifnull(days_before),
+            "last_day": F.max("last_day").over(whole),
+        }
     ).where("is_start")
-    n_days = F.col("days_left") - F.lead("days_left", 1, 0).over(in_time)
-    return starts.select("account", "stage", "debt", "valid_from", n_days.cast("int").alias("n_days"))
+    return starts.select(
+        "account",
+        (F.first("version_no").over(in_time) + F.row_number().over(in_time) - 1).alias("version_no"),
+        "stage",
+        "debt",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        (F.col("days_left") - F.lead("days_left", 1, 0).over(in_time)).cast("int").alias("n_days"),
+        "last_day",
+    )

@@ -1,7 +1,7 @@
 """Bursts of attempts on one phone, and how many attempts each took to connect.
 
 A late call can join two sessions that were long finished, which Spark's session windows cannot undo. Instead the
-calls are stored by period, and a batch works out the sessions of the periods that it touches afresh.
+calls are stored by period, and a batch works out the sessions of its own phones in its own periods afresh.
 """
 
 from collections.abc import Sequence
@@ -12,59 +12,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.functions.dates import interval, period_number
-from dunlake.operators.skew import hot_keys
+from dunlake.operators.skew import Lookup, hot_keys
 from dunlake.plans.dialer.calls import call_rows
+from dunlake.sources.revisions import RevisedTable
 from dunlake.sources.scratch import cut_lineage
 from dunlake.sources.store import TableStore
 from dunlake.streaming.runner import StreamTarget, maintain
 
-SESSIONS = "dial_sessions"
 _CALLS = "calls"
-_BORDER_PIECES = "border_pieces"
 
-# The partition of SESSIONS for those near a border between periods.
-_BORDERS = "borders"
+# Sessions near a border between periods are stored under this period.
+_BORDERS = -1
 
 _PHONE = "phone_number"
+_KEYS = [_PHONE, "period"]
 
 
 def start_dial_sessions(
     calls: DataFrame, target: StreamTarget, gap: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
-    """Keep ``SESSIONS``: each run of calls to a phone that are at most ``gap`` apart."""
-    period = target.period_of("session_start")
+    """Keep each run of calls to a phone that are at most ``gap`` apart."""
     reach = F.col("session_start") - interval(gap), F.col("session_end") + interval(gap)
     near_border = period_number(reach[0], target.period) != period_number(reach[1], target.period)
+    period = target.period_of("call_time")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        touched = store.append_unseen(_CALLS, batch, ["call_id"], target.period_of("call_time")).partitions
-        calls_then = store.read(_CALLS, touched).withColumn("period", target.period_of("call_time"))
-        pieces = cut_lineage(_sessions_by_period(calls_then, gap))
-        store.replace(SESSIONS, pieces.where(~near_border), period, covering=touched)
-        store.replace(_BORDER_PIECES, pieces.where(near_border).hint("rebalance"), period, covering=touched)
-        joined = _join_pieces(store.read(_BORDER_PIECES), [_PHONE], gap)
-        store.replace(SESSIONS, joined, F.lit(_BORDERS), covering=[_BORDERS])
+        new = store.append_unseen(_CALLS, batch, ["call_id"], period)
+        touched = Lookup(new.rows.select(_PHONE, period.alias("period")).distinct(), _KEYS)
+        calls_then = touched.join(store.read(_CALLS, new.partitions).withColumn("period", period), "left_semi")
+        pieces = cut_lineage(_sessions_by_period(cut_lineage(calls_then), gap))
+
+        # Calls only lengthen a piece, so one that was near a border stays there.
+        border_pieces = RevisedTable(store, "border_pieces", _KEYS)
+        border_pieces.revise(pieces.where(near_border))
+        at_borders = border_pieces.read(only=Lookup(pieces.where(near_border).select(_PHONE).distinct(), [_PHONE]))
+        joined = _join_pieces(at_borders, [_PHONE], gap).withColumn("period", F.lit(_BORDERS))
+        _sessions(store).revise(pieces.where(~near_border).unionByName(joined), clearing=touched.table)
 
     rows = call_rows(calls).where(F.col(_PHONE) != "").select("call_id", _PHONE, "call_time", "effective")
     return maintain(rows, target, apply)
 
 
+def read_sessions(store: TableStore) -> DataFrame:
+    """Each session's phone, first and last call, number of calls, and the place of its first effective one."""
+    return _sessions(store).read().drop("period")
+
+
+def _sessions(store: TableStore) -> RevisedTable:
+    return RevisedTable(store, "dial_sessions", _KEYS)
+
+
 def _sessions_by_period(calls: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions within each period. The calls of a hot phone are first joined in short slices of time."""
-    keys = [_PHONE, "period"]
     single = calls.select(
-        *keys,
+        *_KEYS,
         F.col("call_time").alias("session_start"),
         F.col("call_time").alias("session_end"),
         F.lit(1).alias("n_calls"),
         F.when(F.col("effective"), 1).alias("attempts_to_connect"),
         "call_id",
     )
-    is_hot = hot_keys(calls, keys)
+    is_hot = hot_keys(calls, _KEYS)
     sliced = single.where(is_hot).withColumn("slice", period_number(F.col("session_start"), gap))
-    slices = _join_pieces(sliced, [*keys, "slice"], gap, "call_id").drop("slice")
+    slices = _join_pieces(sliced, [*_KEYS, "slice"], gap, "call_id").drop("slice")
     pieces = single.where(~is_hot).unionByName(slices, allowMissingColumns=True)
-    return _join_pieces(pieces, keys, gap, "call_id").drop("period")
+    return _join_pieces(pieces, _KEYS, gap, "call_id")
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], gap: timedelta, *ties: str) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from dunlake.functions.accounts import account_key
 from dunlake.functions.dates import month_of
 from dunlake.functions.money import total
+from dunlake.operators.skew import Lookup
 from dunlake.plans.campaigns.eligibility import eligible_rows
 from dunlake.plans.payments.feeds import PAYMENT_KEY, readable_payments
+from dunlake.sources.revisions import RevisedTable
 from dunlake.sources.scratch import cut_lineage
 from dunlake.sources.store import TableStore
 from dunlake.streaming.runner import StreamTarget, maintain
 
 TOTALS = "payment_totals"
-STOP_LIST = "stop_list"
 _PAYMENTS = "payments"
 _PAID = "paid_by_account"
 
@@ -37,7 +38,10 @@ def start_payment_totals(feeds: DataFrame, target: StreamTarget) -> StreamingQue
 
 
 def start_stop_list(feeds: DataFrame, portfolio: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep ``STOP_LIST``: the accounts that have paid what campaigns ask of them. A reversal takes one off again."""
+    """Keep the accounts that have paid what campaigns ask of them. A reversal takes one off again.
+
+    A batch appends its sums and judges only its own accounts again, so give a new portfolio a new store.
+    """
     accounts = eligible_rows(portfolio).groupBy(account_key(F.col("cuenta")).alias("account"))
     asked = cut_lineage(accounts.agg(F.max("amount_due").alias("amount_due")))
 
@@ -47,11 +51,22 @@ def start_stop_list(feeds: DataFrame, portfolio: DataFrame, target: StreamTarget
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         new = _unseen(store, batch).withColumnsRenamed({"amount": "paid", "paid_on": "last_paid_on"})
-        store.fold_in(_PAID, new, add_up)
-        store.replace(STOP_LIST, asked.join(store.read(_PAID), "account").where(F.col("paid") >= F.col("amount_due")))
+        sums = Lookup(add_up(new), ["account"])
+        store.append(_PAID, sums.table)
+        judged = sums.join(asked, "left_semi").join(add_up(sums.join(store.read(_PAID), "left_semi")), "account")
+        _stop_list(store).revise(judged.where(F.col("paid") >= F.col("amount_due")), clearing=sums.table)
 
     return maintain(readable_payments(feeds).select(*PAYMENT_KEY), target, apply)
 
 
+def read_stop_list(store: TableStore) -> DataFrame:
+    """Each settled account with the amount asked for, the sum paid and the day of its last payment."""
+    return _stop_list(store).read()
+
+
+def _stop_list(store: TableStore) -> RevisedTable:
+    return RevisedTable(store, "stop_list", ["account"])
+
+
 def _unseen(store: TableStore, payments: DataFrame) -> DataFrame:
     return store.append_unseen(_PAYMENTS, payments, payments.columns, month_of(F.col("paid_on"))).rows

@@ -2,9 +2,11 @@
 
 Each takes in what has arrived, stops, and returns its stored table. Called again with the same ``store_dir``, it
 reads only the files that were added since. With ``every``, such as ``"5 minutes"``, it keeps running instead.
+``period_hours`` is how much of a log a batch rereads; choose fewer for a larger log, and keep it for the store's life.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,32 +14,32 @@ from pyspark.sql.streaming import StreamingQuery
 from dunlake.sources.scratch import scratch_folder
 from dunlake.sources.store import TableStore
 from dunlake.sources.tables import read_table, stream_table
-from dunlake.streaming import calls, dial_sessions, payments, snapshots
+from dunlake.streaming import calls, deliveries, dial_sessions, payments, snapshots
 from dunlake.streaming.runner import StreamTarget
 
 
 def stream_call_effectiveness(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None, period_hours: int = 168
 ) -> DataFrame:
     """Calls and effective calls per product over an hour, for every quarter of an hour."""
     log = stream_table(spark, data_dir, "call_results")
-    return _run(calls.start_effectiveness, [log], store_dir, every).read(calls.EFFECTIVENESS)
+    return _run(calls.start_effectiveness, [log], store_dir, every, period_hours).read(calls.EFFECTIVENESS)
 
 
 def stream_dial_sessions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None, period_hours: int = 168
 ) -> DataFrame:
     """Bursts of attempts on one phone, with the number of attempts it took to connect."""
     log = stream_table(spark, data_dir, "call_results")
-    return _run(dial_sessions.start_dial_sessions, [log], store_dir, every).read(dial_sessions.SESSIONS)
+    return dial_sessions.read_sessions(_run(dial_sessions.start_dial_sessions, [log], store_dir, every, period_hours))
 
 
 def stream_calls_after_payment(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None, period_hours: int = 168
 ) -> DataFrame:
     """Alerts for accounts that were dialed although their payment had just been received."""
     inputs = [stream_table(spark, data_dir, "call_results"), stream_table(spark, data_dir, "payment_feeds")]
-    return _run(calls.start_payment_alerts, inputs, store_dir, every).read(calls.ALERTS)
+    return _run(calls.start_payment_alerts, inputs, store_dir, every, period_hours).read(calls.ALERTS)
 
 
 def stream_payment_totals(
@@ -53,7 +55,7 @@ def stream_settled_accounts(
 ) -> DataFrame:
     """The stop list of campaign accounts whose payments cover the amount asked for."""
     inputs = [stream_table(spark, data_dir, "payment_feeds"), read_table(spark, data_dir, "portfolio")]
-    return _run(payments.start_stop_list, inputs, store_dir, every).read(payments.STOP_LIST)
+    return payments.read_stop_list(_run(payments.start_stop_list, inputs, store_dir, every))
 
 
 def stream_new_accounts(
@@ -72,10 +74,22 @@ def stream_monthly_tenure(
     return snapshots.read_tenure(_run(snapshots.start_tenure, [rows], store_dir, every))
 
 
+def stream_delivery_status(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None, period_hours: int = 168
+) -> DataFrame:
+    """The outcome of every message and bot call, and the sends and receipts that lack each other."""
+    inputs = [stream_table(spark, data_dir, "message_sends"), stream_table(spark, data_dir, "delivery_receipts")]
+    return deliveries.read_outcomes(_run(deliveries.start_outcomes, inputs, store_dir, every, period_hours))
+
+
 def _run(
-    start: Callable[..., StreamingQuery], inputs: Sequence[DataFrame], store_dir: str | None, every: str | None
+    start: Callable[..., StreamingQuery],
+    inputs: Sequence[DataFrame],
+    store_dir: str | None,
+    every: str | None,
+    period_hours: int = 168,
 ) -> TableStore:
     spark = inputs[0].sparkSession
-    target = StreamTarget(store_dir or scratch_folder(spark, "stream"), every)
+    target = StreamTarget(store_dir or scratch_folder(spark, "stream"), every, timedelta(hours=period_hours))
     start(*inputs, target).awaitTermination()
     return TableStore(spark, target.store_dir)

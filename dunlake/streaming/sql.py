@@ -52,3 +52,14 @@ FROM (
     SELECT account, mes, list(day(snapshot_day)) AS days, min(snapshot_day) AS first_day, max(snapshot_day) AS last_day
     FROM ({STATES}) GROUP BY account, mes
 )"""
+
+STREAM_DELIVERY_STATUS = """
+SELECT send_id, channel, sent_at,
+    CASE WHEN sent_at IS NULL THEN 'unknown_send' WHEN bool_or(status = 'LEIDO') THEN 'read'
+        WHEN bool_or(status = 'ENTREGADO') THEN 'delivered' WHEN bool_or(status = 'INVALIDO') THEN 'invalid'
+        WHEN bool_or(status = 'FALLIDO') THEN 'failed' WHEN count(event_time) > 0 THEN 'pending'
+        ELSE 'no_receipt' END AS outcome,
+    min(event_time) FILTER (status IN ('ENTREGADO', 'LEIDO')) AS reached_at, count(event_time) AS n_events
+FROM (SELECT DISTINCT send_id, channel, sent_at FROM message_sends)
+FULL JOIN (SELECT DISTINCT send_id, status, event_time FROM delivery_receipts WHERE send_id IS NOT NULL) USING (send_id)
+GROUP BY 1, 2, 3"""

@@ -16,7 +16,7 @@ from dunlake.streaming.runner import StreamTarget
 from tests.awkward import awkward_tables
 from tests.support import ANSWERED, add_file, assert_same_table, run_sql, sound_rows, tuples, values, write_tables
 
-LOGS = ("call_results", "payment_feeds", "assignment_snapshots")
+LOGS = ("call_results", "payment_feeds", "assignment_snapshots", "message_sends", "delivery_receipts")
 
 
 @pytest.fixture(scope="module")
