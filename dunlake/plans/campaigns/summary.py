@@ -2,13 +2,12 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlake.functions.emails import is_usable_email
 from dunlake.functions.money import currency, grouped, whole_pesos
 from dunlake.operators.contacts import holds_phone
-from dunlake.operators.ranking import best_row
 from dunlake.plans.campaigns.channels import channel_contacts
 from dunlake.plans.campaigns.eligibility import EVERYONE, CampaignSpec, eligible_rows
 from dunlake.plans.campaigns.ivr import IVR_INPUT, ivr_contacts
@@ -37,14 +36,13 @@ def summarize(portfolio: DataFrame, channel: Channel, spec: CampaignSpec = EVERY
     """
     cell = ["stage", "origin"]
     contacts = channel_contacts(portfolio, channel, spec).withColumnsRenamed({"marca": "stage", "origen": "origin"})
-    # Debt comes from the balance that is shuffled anyway, so that both counts below share one shuffle of the list.
-    contacts = contacts.withColumn("debt", whole_pesos(F.col("balance")))
-    accounts = best_row(contacts, ["account"], [F.desc("debt"), "contact"])
-    counted = (
-        accounts.select(*cell, "debt", F.lit(1).alias("accounts"))
-        .unionByName(contacts.select(*cell, F.lit(1).alias("records")), allowMissingColumns=True)
-        .unionByName(constant_rows(portfolio.sparkSession, cell, product(STAGES, ORIGINS)), allowMissingColumns=True)
-    )
+    largest = F.min(F.struct((-whole_pesos(F.col("balance"))).alias("minus_debt"), "contact"))
+    # An account has at most one of these rows per cell, however many contacts it has.
+    in_cells = contacts.groupBy("account", *cell).agg(F.count("*").alias("records"), largest.alias("largest"))
+    counts_here = (F.row_number().over(Window.partitionBy("account").orderBy("largest")) == 1).cast("int")
+    measured = in_cells.withColumns({"accounts": counts_here, "debt": -F.col("largest.minus_debt") * counts_here})
+    all_cells = constant_rows(portfolio.sparkSession, cell, product(STAGES, ORIGINS))
+    counted = measured.select(*cell, *_MEASURES).unionByName(all_cells, allowMissingColumns=True)
     return counted.cube(*cell).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _MEASURES)).fillna(TOTAL)
 
 

@@ -81,6 +81,11 @@ def test_propensity_ranks_payers_better_than_debt_age(spark, large_sample_dir):
     assert ranking_quality(both.score, both.paid) > ranking_quality(both.baseline, both.paid)
 
 
+def test_propensity_learns_from_every_day_whose_outcome_is_known(spark):
+    snapshots = table(spark, "assignment_snapshots", *({"c57": f"{day}/1/2024"} for day in (2, 3, 5, 6)))
+    assert propensity.training_days(snapshots, date(2024, 1, 19)) == [date(2024, 1, day) for day in (2, 3, 5)]
+
+
 def test_propensity_is_the_same_without_anything_dated_later(spark, sample_dir, tmp_path):
     today = date(2024, 1, 15)
     days = {
