@@ -18,21 +18,23 @@ from dunlake.sources.scratch import stage_as_parquet
 
 # A statistic that hardly varies among the examples must not turn a small change into a large distance.
 _LEAST_SPREAD = 0.05
-_MOST_SPREADS = 6
 _SCORE_BINS = np.linspace(-0.5, 1.5, 1025)
 
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """A map of statistics under which dot products approximate a Gaussian kernel on their standardised values."""
+    """A map of statistics under which dot products approximate a Gaussian kernel on their standardised values.
+
+    The tails are drawn in logarithmically. Otherwise junk that is more extreme than any example would lie beyond the
+    kernel's reach, and get the score of an average text.
+    """
 
     means: np.ndarray
     spreads: np.ndarray
     frequencies: np.ndarray
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        standard = np.clip((statistics - self.means) / self.spreads, -_MOST_SPREADS, _MOST_SPREADS)
-        angles = standard @ self.frequencies
+        angles = np.arcsinh((statistics - self.means) / self.spreads) @ self.frequencies
         return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
 

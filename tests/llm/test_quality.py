@@ -56,7 +56,7 @@ def test_statistics_of_a_hand_worked_text(spark):
 def test_features_approximate_the_gaussian_kernel():
     random = np.random.default_rng(0)
     points = random.normal(size=(20, 3))
-    mapped = FourierFeatures(np.zeros(3), np.ones(3), random.normal(size=(3, 20_000)))(points)
+    mapped = FourierFeatures(np.zeros(3), np.ones(3), random.normal(size=(3, 20_000)))(np.sinh(points))
     assert mapped @ mapped.T == pytest.approx(np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 2), abs=0.03)
 
 
