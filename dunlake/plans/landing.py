@@ -10,7 +10,7 @@ The other tables hold one delivery: they are never replaced from here, so retire
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain, count
 from typing import NamedTuple
 
@@ -106,7 +106,8 @@ class Register:
         if not files:
             return 0
 
-        rows = _typed(self._read(table, files, encoding), table, log.file_column)
+        surplus: list[DataFrame] = []
+        rows = _typed(self._read(table, files, encoding, surplus.append), table, log.file_column)
         if "row_id" in rows.columns and has_table(self._spark, self._data_dir, table):
             # Rows that are landed later count as delivered later.
             last_id = read_table(self._spark, self._data_dir, table).agg(F.zeroifnull(F.max("row_id"))).first()[0]
@@ -116,6 +117,8 @@ class Register:
         changed = cut_lineage(read.where(~F.col("content").eqNullSafe(F.col("before"))))
         is_refused = F.col("before").isNotNull() & (not log.correctable)
         accepted = changed.where(~is_refused).drop("before")
+        for lines in surplus:
+            self._set_aside(lines, passed_over=read.join(accepted, "path", "left_anti"))
         wanted = Lookup(accepted.select(F.col("path").alias(log.file_column)), [log.file_column])
         n_rows = self._enter(table, wanted.join(rows, "left_semi"), accepted)
         if refused := sorted(row.address for row in changed.where(is_refused).collect()):
@@ -137,19 +140,22 @@ class Register:
         files = sorted(DeliveredFile(**row.asDict()) for row in offered.collect())
         return list(_numbered_apart(files, {row.path for row in namesakes.collect()}))
 
-    def _read(self, table: str, files: Sequence[DeliveredFile], encoding: str | None) -> DataFrame:
+    def _read(
+        self, table: str, files: Sequence[DeliveredFile], encoding: str | None, set_aside: Callable[[DataFrame], None]
+    ) -> DataFrame:
         if table == "archive_lines":
             return read_lines(self._spark, files)
         if table == "payment_feeds":
             lines = read_lines(self._spark, files, per_file=False)
             for ending, separator in SEPARATORS.items():
-                self._set_aside(surplus_lines(lines.where(F.col("file_path").endswith(ending)), separator))
+                set_aside(surplus_lines(lines.where(F.col("file_path").endswith(ending)), separator))
             return payment_records(lines)
         columns = [*StructType.fromDDL(TABLE_SCHEMAS[table]).names, "file_name"]
         separator = LOGS[table].separator
-        return read_delivery(self._spark, files, columns, separator, encoding=encoding, set_aside=self._set_aside)
+        return read_delivery(self._spark, files, columns, separator, encoding=encoding, set_aside=set_aside)
 
-    def _set_aside(self, surplus: DataFrame) -> None:
+    def _set_aside(self, lines: DataFrame, passed_over: DataFrame) -> None:
+        surplus = Lookup(passed_over.select(F.col("path").alias("file_path")), ["file_path"]).join(lines, "left_anti")
         if description := describe_surplus(surplus):
             self.store.append(SURPLUS_LINES, surplus)
             _log.warning("Set aside in %s: %s", self.store.path, description)
