@@ -11,7 +11,7 @@ Ids and tables are bytes: unsigned 32-bit numbers, little-endian, as training co
 import base64
 import struct
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from os.path import commonprefix
 from typing import Any, Self
@@ -19,11 +19,11 @@ from typing import Any, Self
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.llm.batches import cut_bytes, flat_bytes, short_batches, utf8
+from dunlake.llm.splitting import splitter, stand_ins
 from dunlake.llm.vocabularies import read_vocabulary
 
 # How the public byte-level vocabularies of 50,000 tokens cut a text into pre-tokens.
@@ -39,12 +39,12 @@ _LONGEST_REMEMBERED_BYTES = 256
 class Vocabulary:
     """Tokens with their ranks, which are also their ids, and a split pattern that matches every character.
 
-    Letters and digits are those of the Unicode version that the ``regex`` package knows. A tokenizer built on an older
-    one may cut differently next to characters that have been added since.
+    Letters and digits in the pattern are those that the installed tiktoken knows; see :mod:`dunlake.llm.splitting`.
     """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
+    replaced: dict[int, str] = field(default_factory=stand_ins, repr=False)
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -78,7 +78,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = splitter(vocabulary.pattern, vocabulary.replaced)
         self._tokens = [b""] * (max(self._ranks.values()) + 1)
         self._endings = ahocorasick.Automaton()
         for token, rank in self._ranks.items():
@@ -91,7 +91,7 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text."""
-        return b"".join(map(self._ids_of.__getitem__, self._split(text, concurrent=False)))
+        return b"".join(map(self._ids_of.__getitem__, self._split(text)))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each row of ids stands for."""

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dunlake.llm import queries
-from dunlake.llm.bpe import Codec, Vocabulary, decode_ids, encode_documents, prefix_table, table_ids
+from dunlake.llm.bpe import SPLIT_PATTERN, Codec, Vocabulary, decode_ids, encode_documents, prefix_table, table_ids
+from dunlake.llm.splitting import splitter
 from tests.llm.support import ODD_TEXTS, documents, sample_rows
 from tests.support import frame, tuples
 
@@ -44,6 +45,18 @@ def test_null_id_and_broken_utf8(spark):
     assert tuples(encode_documents(docs, VOCABULARY)) == [(None, expected_ids("a�b"))]
 
 
+def test_newly_assigned_characters_are_cut_as_by_the_library(spark):
+    code_points = [*VOCABULARY.replaced, *range(0x20, 0xD800, 37), *range(0xE000, 0x110000, 997)]
+    text = "".join(f" {chr(point)}'s a{chr(point)}1" for point in code_points)
+    assert tuples(encode_documents(documents(spark, [text]), VOCABULARY)) == [(0, expected_ids(text))]
+    assert CODEC.read_table(CODEC.revise(b"", text)) == expected_ids(text)
+
+
+def test_stand_ins_decide_the_cuts_and_never_show():
+    assert splitter(SPLIT_PATTERN, {})("añb c") == ["añb", " c"]
+    assert splitter(SPLIT_PATTERN, {ord("ñ"): "#"})("añb c") == ["a", "ñ", "b", " c"]
+
+
 def test_sample_documents(spark, sample_dir):
     encoded = [(row["doc_id"], expected_ids(row["text"]), row["text"]) for row in sample_rows(sample_dir, "documents")]
     assert tuples(queries.bpe_round_trip(spark, sample_dir)) == sorted(
