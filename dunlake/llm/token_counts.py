@@ -5,7 +5,6 @@ once, however often it occurs. A document's count is then the sum, over its dist
 pieces.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,85 +13,78 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from dunlake.llm.batches import NEWLINE, SPACE, cut_bytes, flat_bytes, short_batches, utf8
-from dunlake.llm.vocabularies import read_vocabulary
+from dunlake.llm.batches import cut_bytes, flat_bytes, short_batches, utf8
+from dunlake.llm.piece_counters import PieceCounter, load_counter
 from dunlake.sources.scratch import stage_as_parquet
 
-_SPACE_MARK = "▁"
 _LONGEST_COMMON_BYTES = 48
 _BATCH_BYTES = 4 << 20
 _ENCODED_AT_ONCE_BYTES = 256 << 10
+_COPIES_AT_ONCE = 1 << 14
 
 
 def count_tokens(docs: DataFrame, model_path: str, most_common: int = 500_000) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``n_tokens`` of each document under a SentencePiece BPE model, without added tokens.
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` of each row under a SentencePiece or ``.json`` model, adding no tokens.
 
     The counts of up to ``most_common`` frequent pre-tokens of at most 48 bytes are broadcast and joined in the tasks
     that read the text. All others are joined in a shuffle, which is thereby free of hot keys. The result is exact for
     any value of ``most_common``.
 
-    A null or empty ``text`` has no bytes and no tokens, and texts may have any length. Rows that share a ``doc_id``,
-    null included, are added up as one document. Other columns are ignored, and no rows give no rows.
+    A null or empty ``text`` has no bytes and no tokens, and texts may have any length. Repeated rows and rows that
+    share a ``doc_id``, null included, each get their own count. Other columns are ignored, and no rows give no rows.
     """
-    model = read_vocabulary(model_path)
-    _check_model(SentencePieceProcessor(model_proto=model))
-    # The model puts a space before every text that is not empty, and reads its own mark for spaces as one.
-    spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), F.replace("text", F.lit(_SPACE_MARK), F.lit(" "))))
-    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    texts = docs.select(F.col("doc_id").cast("long"), n_bytes.alias("n_bytes"), utf8(spaced).alias("text"))
-
-    vocabulary = stage_as_parquet(_with_pieces(_distinct_pre_tokens(texts), model))
-    terms = _terms(texts, docs.sparkSession.sparkContext.broadcast(_commonest(vocabulary, most_common)))
-    # A document's subtotal has no pre-token. Its id enters the join key, lest all subtotals meet in one task.
-    spread = terms.withColumn("salt", F.when(F.col("pre_token").isNull(), F.col("doc_id")).otherwise(0))
+    counter = load_counter(model_path)
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64("doc_id", "text").alias("version"),
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        utf8(counter.prepared(F.col("text"))).alias("text"),
+    )
+    vocabulary = stage_as_parquet(_with_pieces(_distinct_pre_tokens(texts, type(counter)), counter))
+    terms = _terms(texts, type(counter), docs.sparkSession.sparkContext.broadcast(_commonest(vocabulary, most_common)))
+    # A row's subtotal has no pre-token. Its hash enters the join key, lest all subtotals meet in one task.
+    spread = terms.withColumn("salt", F.when(F.col("pre_token").isNull(), F.col("version")).otherwise(0))
     # The other side's zero is generated, since the optimizer would take a constant out of the key.
     pieces = vocabulary.select("pre_token", "n_pieces", F.explode(F.array(F.lit(0).cast("long"))).alias("salt"))
-    return spread.join(pieces, ["pre_token", "salt"], "left").groupBy("doc_id").agg(
-        F.sum("n_bytes").alias("n_bytes"), F.sum(F.col("times") * F.coalesce("n_pieces", F.lit(1))).alias("n_tokens")
+    totals = spread.join(pieces, ["pre_token", "salt"], "left").groupBy("doc_id", "version").agg(
+        F.max("n_bytes").alias("n_bytes"),
+        F.count("n_bytes").alias("n_rows"),
+        F.sum(F.col("times") * F.coalesce("n_pieces", F.lit(1))).alias("total"),
     )
+    return _repeated(totals).select("doc_id", "n_bytes", F.expr("total div n_rows").alias("n_tokens"))
 
 
-def _check_model(model: SentencePieceProcessor) -> None:
-    """Fail unless cutting before newlines and before runs of spaces leaves the model's tokens as they are."""
-    spans_a_cut = re.compile(f"[^{_SPACE_MARK}]{_SPACE_MARK}|.\n|\n.", re.DOTALL)
-    if any(spans_a_cut.search(piece) for piece in model.id_to_piece(list(range(len(model))))):
-        raise ValueError("The model has pieces that span words or lines")
-    probe = " Aﬁ  ①\t\n "
-    if model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
-        raise ValueError("The model must add a leading space and otherwise leave texts as they are")
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row ``n_rows`` times, in two steps so that no array is as long as a huge group of copies."""
+    n_rows, first = F.col("n_rows"), F.col("first")
+    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), n_rows, F.lit(_COPIES_AT_ONCE))))
+    return runs.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, n_rows))))
 
 
-def _pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _pre_tokens(texts: pa.Array, kind: type[PieceCounter]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All pre-tokens of the texts in order, and how many each text has."""
     data, offsets = flat_bytes(texts)
-    is_space = data == SPACE
-    is_cut = np.append(is_space | (data == NEWLINE), True)
-    is_cut[1:-1] &= ~(is_space[1:] & is_space[:-1])
+    is_cut = np.append(kind.starts(data), True)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, offsets))
 
 
-def _distinct_pre_tokens(texts: DataFrame) -> DataFrame:
+def _distinct_pre_tokens(texts: DataFrame, kind: type[PieceCounter]) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches, "text", _BATCH_BYTES):
-            found, _ = _pre_tokens(batch["text"])
+            found, _ = _pre_tokens(batch["text"], kind)
             yield pa.record_batch({"pre_token": found.dictionary, "times": np.bincount(found.indices.to_numpy())})
 
     tallies = texts.select("text").mapInArrow(tally, "pre_token binary, times long")
     return tallies.groupBy("pre_token").agg(F.sum("times").alias("times"))
 
 
-def _with_pieces(pre_tokens: DataFrame, model: bytes) -> DataFrame:
+def _with_pieces(pre_tokens: DataFrame, counter: PieceCounter) -> DataFrame:
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = SentencePieceProcessor(model_proto=model)
-        # A newline in front keeps the space that the model adds from merging with the pre-token.
-        n_leading = len(processor.encode("\n"))
         for batch in short_batches(batches, "pre_token", _ENCODED_AT_ONCE_BYTES):
-            encoded = processor.encode([b"\n" + text for text in batch["pre_token"].to_pylist()], num_threads=1)
-            yield batch.append_column("n_pieces", pa.array([len(ids) - n_leading for ids in encoded], pa.int32()))
+            yield batch.append_column("n_pieces", pa.array(counter.count(batch["pre_token"].to_pylist()), pa.int32()))
 
     return pre_tokens.mapInArrow(count_pieces, "pre_token binary, times long, n_pieces int")
 
@@ -107,31 +99,36 @@ def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
     return short.where(level.isin(fitting)).select("pre_token", "n_pieces").toArrow().combine_chunks()
 
 
-def _terms(texts: DataFrame, common: Broadcast) -> DataFrame:
-    """For each document, one subtotal of its common pre-tokens' pieces, and the frequency of each other pre-token."""
+def _terms(texts: DataFrame, kind: type[PieceCounter], common: Broadcast) -> DataFrame:
+    """For each row, one subtotal of its common pre-tokens' pieces, and the frequency of each other pre-token.
+
+    Only the subtotal has ``n_bytes``, so counting those counts the rows.
+    """
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches, "text", _BATCH_BYTES):
-            found, per_text = _pre_tokens(batch["text"])
+            found, per_text = _pre_tokens(batch["text"], kind)
             owners = np.repeat(np.arange(batch.num_rows), per_text)
             pairs, times = np.unique(owners << 32 | found.indices.to_numpy(), return_counts=True)
             owners, codes = pairs >> 32, pairs & 0xFFFFFFFF
 
             places = pc.index_in(found.dictionary, value_set=common.value["pre_token"])
-            pieces = common.value["n_pieces"].take(places).fill_null(0).to_numpy()[codes]
-            subtotals = np.bincount(owners, times * pieces, batch.num_rows).astype(np.int64)
-            rare = np.flatnonzero(pieces == 0)
+            pieces = common.value["n_pieces"].take(places).fill_null(-1).to_numpy()[codes]
+            subtotals = np.bincount(owners, times * np.maximum(pieces, 0), batch.num_rows).astype(np.int64)
+            rare = np.flatnonzero(pieces < 0)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
+                "version": batch["version"],
                 "n_bytes": batch["n_bytes"],
                 "pre_token": pa.nulls(batch.num_rows, pa.binary()),
                 "times": subtotals,
             })
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].take(owners[rare]),
-                "n_bytes": np.zeros(len(rare), np.int64),
+                "version": batch["version"].take(owners[rare]),
+                "n_bytes": pa.nulls(len(rare), pa.int64()),
                 "pre_token": found.dictionary.take(codes[rare]),
                 "times": times[rare],
             })
 
-    return texts.mapInArrow(frequencies, "doc_id long, n_bytes long, pre_token binary, times long")
+    return texts.mapInArrow(frequencies, "doc_id long, version long, n_bytes long, pre_token binary, times long")

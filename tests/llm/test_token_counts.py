@@ -1,9 +1,14 @@
-"""Token counts equal those of encoding every whole text with SentencePiece."""
+"""Token counts equal those of encoding every whole text with the model's own library."""
+
+from collections import Counter
+from itertools import product
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from dunlake.llm import queries
+from dunlake.llm.piece_counters import load_counter
 from dunlake.llm.token_counts import count_tokens
 from dunlake.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, sample_rows
@@ -27,9 +32,28 @@ def test_sample_documents(spark, sample_dir):
     assert tuples(queries.token_counts(spark, sample_dir)) == sorted((*row, row[2] > 4096) for row in expected)
 
 
-def test_rows_that_share_an_id_add_up(spark):
-    docs = frame(spark, "doc_id long, text string", [(1, "the cat"), (1, "the cat"), (None, "a"), (None, None)])
-    assert tuples(count_tokens(docs, queries.PIECE_MODEL)) == [(1, 14, 4), (None, 1, 1)]
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_json_models(spark, sample_dir, name):
+    model = Tokenizer.from_buffer(read_vocabulary(name))
+    blanks = ["".join(parts) for parts in product(["a", "'s", " ", "\n", "\xa0", "\u3000", "<|endoftext|>"], repeat=4)]
+    texts = [*ODD_TEXTS, *blanks, *(row["text"] for row in sample_rows(sample_dir, "documents")[:50])]
+    encoded = model.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    found = count_tokens(documents(spark, texts), name, most_common=200)
+    assert tuples(found, "doc_id", "n_tokens") == list(enumerate(map(len, encoded)))
+
+
+def test_a_model_that_looks_across_words_is_refused(tmp_path):
+    model = Tokenizer.from_buffer(read_vocabulary("byte_bpe_50k.json"))
+    model.add_tokens(["New York"])
+    model.save(str(tmp_path / "phrases.json"))
+    with pytest.raises(ValueError, match="on its own"):
+        load_counter(str(tmp_path / "phrases.json"))
+
+
+def test_rows_that_share_an_id_are_counted_apart(spark):
+    rows = [*[(1, "the cat")] * 20_000, (1, "the other cat"), (None, "a"), (None, None), (None, None)]
+    found = count_tokens(frame(spark, "doc_id long, text string", rows), queries.PIECE_MODEL, most_common=2)
+    assert Counter(tuples(found)) == Counter((doc_id, *counted(text)) for doc_id, text in rows)
 
 
 def test_no_rows(spark):
