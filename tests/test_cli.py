@@ -145,6 +145,19 @@ def test_form_and_stage_lists_take_dates_flash_and_placeholders(dunlake, spark,
         assert printed.startswith("1\t")
 
 
+def test_morning_run_takes_flash_and_placeholders(dunlake, spark, deliveries, tmp_path):
+    rows = [
+        {"cuenta": "1", "celular1": "3100000001", "email1": "a@own.example"},
+        {"cuenta": "2", "email1": "b@example.com", "identificacion": "2"},
+    ]
+    portfolio = write_delivery(tmp_path / "portfolio.csv", table(spark, "portfolio", *rows).toArrow())
+    inputs = "--assignment", deliveries / "raw_assignment.csv", "--history", deliveries / "archive/historico"
+    out = "--out", tmp_path / "out", "--run-time", RUN_TIME
+    dunlake("morning", *inputs, "--portfolio", portfolio, *out, "--flash", "--placeholders", "@own.")
+    [sms], [email] = (read_export(next((tmp_path / "out").glob(f"{name}_*"))) for name in ("SMS", "EMAIL"))
+    assert (sms["Cuenta_Next"], sms["Canal"], email["Cuenta_Next"]) == ("1", "SMS_FLASH", "2")
+
+
 def test_lines_with_surplus_fields_stop_an_export_unless_set_aside(dunlake, tmp_path):
     (tmp_path / "a.csv").write_text("identificacion;cuenta;marca\n1;10;30\n1;11;30\n2;2;0;30\n")
     export = "export", "account-roster", tmp_path / "a.csv", "--out", tmp_path / "out", "--accounts-per-row", 1
