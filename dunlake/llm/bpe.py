@@ -9,6 +9,7 @@ Ids and tables are bytes: unsigned 32-bit numbers, little-endian, as training co
 """
 
 import base64
+import math
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.llm.batches import cut_bytes, flat_bytes, short_batches, utf8
+from dunlake.llm.lockstep import NO_TOKEN, Lockstep
 from dunlake.llm.splitting import splitter, stand_ins
 from dunlake.llm.vocabularies import read_vocabulary
 
@@ -32,7 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_BYTES = 4
 
 _MOST_REMEMBERED = 400_000
-_LONGEST_REMEMBERED_BYTES = 256
+# A pre-token is encoded once per batch, so larger batches repeat less work.
+_BATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """The results of a function by argument. It skips long ones and starts afresh when full, to bound its memory."""
+    """The results of a function by argument. It starts afresh when full, to bound its memory."""
 
     def __init__(self, compute: Callable) -> None:
         super().__init__()
@@ -68,8 +71,7 @@ class _Memo(dict):
         value = self._compute(key)
         if len(self) >= _MOST_REMEMBERED:
             self.clear()
-        if not isinstance(value, bytes) or len(value) <= _LONGEST_REMEMBERED_BYTES:
-            self[key] = value
+        self[key] = value
         return value
 
 
@@ -86,12 +88,20 @@ class Codec:
             self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self._endings.make_automaton()
         self._token_array = pa.array(self._tokens, pa.binary())
-        self._is_encoding = _Memo(self._merges_into)
-        self._ids_of = _Memo(self._encode_pre_token)
+        self._steps_of = _Memo(self._merge_steps)
+        self._fits = _Memo(self._stay_apart)
+        self._lockstep = Lockstep(self._token_array, self._fits.__getitem__, self.extend)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text."""
-        return b"".join(map(self._ids_of.__getitem__, self._split(text)))
+        return self.encode_all([text])[0].as_py()
+
+    def encode_all(self, texts: Sequence[str]) -> pa.Array:
+        """The ids of each of one or more texts. Each distinct pre-token is encoded once."""
+        split = [pa.array(self._split(text), pa.string()) for text in texts]
+        pre_tokens = pa.concat_arrays(split).dictionary_encode()
+        ids, offsets = flat_bytes(self._lockstep.encode(pre_tokens.dictionary).take(pre_tokens.indices))
+        return cut_bytes(ids, offsets[np.cumsum([0, *map(len, split)])])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each row of ids stands for."""
@@ -101,10 +111,10 @@ class Codec:
 
     def extend(self, last: list[int], data: bytes) -> list[int]:
         """Complete a pre-token's prefix table, of which ``last`` holds the first entries or none."""
-        is_encoding, done = self._is_encoding, len(last)
+        fits, done = self._fits, len(last)
         # Matches come by their end, and the longest first.
         for end, (token, length) in self._endings.iter(data.decode("latin-1")):
-            if end == done and is_encoding[(token,) if length > end else (last[end - length], token)]:
+            if end == done and fits[(NO_TOKEN if length > end else last[end - length]) << 32 | token]:
                 last.append(token)
                 done += 1
         return last
@@ -131,10 +141,6 @@ class Codec:
             start += len(data)
         return _packed(ids)
 
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        data = pre_token.encode()
-        return _packed([self._ranks[data]] if data in self._ranks else self._walk_back(self.extend([], data)))
-
     def _walk_back(self, last: Sequence[int]) -> list[int]:
         ids, end = [], len(last)
         while end:
@@ -142,14 +148,30 @@ class Codec:
             end -= len(self._tokens[ids[-1]])
         return ids[::-1]
 
-    def _merges_into(self, ids: tuple[int, ...]) -> bool:
-        """Whether merging by rank turns the bytes of one token, or of two, into just these tokens."""
-        tokens = [self._tokens[token] for token in ids]
-        parts = [bytes([byte]) for token in tokens for byte in token]
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether a token is its own encoding, and no merge joins it to the valid token in the pair's upper half."""
+        before, token = divmod(pair, 1 << 32)
+        right = self._steps_of[token]
+        if before == NO_TOKEN or not right:
+            return bool(right)
+        left, at_left, at_right = self._steps_of[before], 0, 0
+        while at_left < len(left):
+            (left_rank, _, tail), (right_rank, head, _) = left[at_left], right[at_right]
+            across = self._ranks.get(tail + head, math.inf)
+            # Of equal ranks, the leftmost merges first.
+            if across < left_rank and across <= right_rank:
+                return False
+            at_left, at_right = (at_left + 1, at_right) if left_rank <= right_rank else (at_left, at_right + 1)
+        return True
+
+    def _merge_steps(self, token: int) -> list[tuple[float, bytes, bytes]]:
+        """The next rank, first part and last part as a token's bytes merge into it; nothing if they never do."""
+        parts, steps = [bytes([byte]) for byte in self._tokens[token]], []
         while merges := [(self._ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self._ranks]:
             rank, at = min(merges)
+            steps.append((rank, parts[0], parts[-1]))
             parts[at:at + 2] = [self._tokens[rank]]
-        return parts == tokens
+        return [*steps, (math.inf, parts[0], parts[0])] if len(parts) == 1 else []
 
     def _pre_tokens(self, text: str) -> list[bytes]:
         return [pre_token.encode() for pre_token in self._split(text)]
@@ -168,8 +190,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, with_decoded: b
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary)
-        for batch in short_batches(batches, "text"):
-            ids = pa.array(map(codec.encode, _strings(batch["text"])), pa.binary())
+        for batch in short_batches(batches, "text", _BATCH_BYTES):
+            texts = batch["text"].dictionary_encode()
+            ids = codec.encode_all(_strings(texts.dictionary)).take(texts.indices)
             decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | decoded)
 

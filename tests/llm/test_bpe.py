@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dunlake.llm import queries
+from dunlake.llm import bpe, queries
 from dunlake.llm.bpe import SPLIT_PATTERN, Codec, Vocabulary, decode_ids, encode_documents, prefix_table, table_ids
 from dunlake.llm.splitting import splitter
 from tests.llm.support import ODD_TEXTS, documents, sample_rows
@@ -93,6 +93,24 @@ def test_only_entries_near_an_edit_are_computed(monkeypatch, edited, n_computed)
     assert CODEC.read_table(CODEC.revise(table, edited)) == expected_ids(edited) and sum(computed) == n_computed
 
 
+@pytest.mark.parametrize("unit", ["a", "=", " ", "7", "ab", "é", "日本", "😀", "qzxjv"])
+def test_short_and_long_words_in_one_batch(unit):
+    texts = [unit * n for n in [*range(70), 5_000]]
+    assert CODEC.encode_all(texts).to_pylist() == list(map(expected_ids, texts))
+
+
+def test_vocabulary_for_many_languages(sample_dir):
+    vocabulary = Vocabulary.load("byte_bpe_multi_50k.tiktoken")
+    texts = [row["text"] for row in sample_rows(sample_dir, "documents")] + [text or "" for text in ODD_TEXTS]
+    assert Codec(vocabulary).encode_all(texts).to_pylist() == list(map(library_for(vocabulary), texts))
+
+
+def test_forgetting_pairs_changes_no_ids(monkeypatch, sample_dir):
+    monkeypatch.setattr(bpe, "_MOST_REMEMBERED", 3)
+    text = max((row["text"] for row in sample_rows(sample_dir, "documents")), key=len)
+    assert Codec(VOCABULARY).encode(text) == expected_ids(text)
+
+
 def test_stored_tables_follow_their_texts(spark):
     versions = [(0, "a  b", "a  bc "), (1, None, "new"), (2, "gone", None)]
     rows = frame(spark, "n int, before string, after string", versions).coalesce(1)
