@@ -34,8 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_BYTES = 4
 
 _MOST_REMEMBERED = 400_000
-# A pre-token is encoded once per batch, so larger batches repeat less work.
-_BATCH_BYTES = 8 << 20
+# Larger batches encode fewer pre-tokens again, but a worker needs about twenty times their size in memory.
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
