@@ -37,6 +37,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None)
     return F.xxhash64(*keys).isin(list(_hot_key_shares(rows, keys, threshold)))
 
 
+def gather_by(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Bring each key's rows into one task, so that later steps by that key share one shuffle. No key may be hot.
+
+    The number of tasks is the session's. Spark would merge tasks by their compressed bytes, which understate the
+    memory for rows that compress well or are about to be exploded.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of keys that may be hot on either side or both. Each side is read once more, to size its keys.
 

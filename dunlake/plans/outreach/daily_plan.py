@@ -4,16 +4,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.functions.accounts import account_key
+from dunlake.functions.accounts import account_key, clean_account
 from dunlake.functions.emails import email_channel
 from dunlake.operators.actions import side_by_side
+from dunlake.operators.columns import require_columns
 from dunlake.operators.ranking import best_row
-from dunlake.operators.skew import Lookup
+from dunlake.operators.skew import Lookup, gather_by, hot_keys
 from dunlake.plans.campaigns.channels import (
+    CHANNEL_INPUT,
     PLAIN_MESSAGES,
     MessageOptions,
     channel_contacts,
@@ -31,6 +34,8 @@ from dunlake.sources.tables import read_table
 
 # From the cheapest channel to the dearest.
 _PREFERENCE = (Channel.EMAIL, Channel.SMS, Channel.IVR, Channel.BOT)
+# The channels that list each phone of each account.
+_BY_ACCOUNT_AND_PHONE = (Channel.SMS, Channel.BOT)
 _QUIET = timedelta(days=7)
 _PERSON = "identificacion"
 
@@ -58,8 +63,7 @@ def plan_day(
 
     Suppressed contacts are spared, and so are persons who were reached and accounts that paid in the last seven days.
     """
-    lists = {channel: channel_contacts(portfolio, channel, spec, options) for channel in _PREFERENCE}
-    return _choose(lists, logs, day).drop("row_id", "listed_contact")
+    return _choose(_channel_lists(portfolio, spec, options), logs, day).drop("row_id", "listed_contact")
 
 
 def export_day(
@@ -83,6 +87,25 @@ def export_day(
     return side_by_side(spark, write, _PREFERENCE)
 
 
+def _channel_lists(portfolio: DataFrame, spec: CampaignSpec, options: MessageOptions) -> dict[Channel, DataFrame]:
+    """Every channel's contacts. Where winners are picked within an account, a row is shuffled once, not per phone.
+
+    Hot accounts, such as a placeholder number, are not gathered, so that their phones spread them over the tasks.
+    """
+    require_columns(portfolio, chain(spec.input_columns, *CHANNEL_INPUT.values()))
+    account = clean_account(F.col("cuenta"))
+    keyed = portfolio.withColumn("_key", account)
+    is_hot = hot_keys(keyed.where(F.col("_key") != ""), ["_key"])
+    hot, others = (keyed.where(part).drop("_key") for part in (is_hot, ~is_hot))
+
+    def contacts(channel: Channel) -> DataFrame:
+        parts = (gather_by(others, account), hot) if channel in _BY_ACCOUNT_AND_PHONE else (portfolio,)
+        lists = (channel_contacts(part, channel, spec, options) for part in parts)
+        return reduce(lambda one, other: one.union(other), lists)
+
+    return {channel: contacts(channel) for channel in _PREFERENCE}
+
+
 def _candidates(channel: Channel, contacts: DataFrame) -> DataFrame:
     if channel == Channel.EMAIL:
         contacts = contacts.where(email_channel(F.col("contact")) == channel.value)

@@ -2,10 +2,12 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from itertools import combinations, groupby
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -94,6 +96,34 @@ def stored_rows(folder: Path) -> int:
     return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
 
 
+class Shuffle(NamedTuple):
+    """The columns by which a shuffle deals its rows out, those that it carries, and how much it wrote."""
+
+    keys: list[str]
+    columns: list[str]
+    n_rows: int
+    n_bytes: int
+
+
+def shuffles(rows: DataFrame) -> list[Shuffle]:
+    """Compute the rows and list the shuffles that it took, back to any checkpoint."""
+
+    def below(step) -> Iterator[Shuffle]:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from below(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from below(step.plan())
+        elif step.nodeName() == "Exchange":
+            keys = re.findall(r"(\w+)#", step.outputPartitioning().toString())
+            sizes = (step.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "shuffleBytesWritten"))
+            yield Shuffle(keys, list(step.schema().fieldNames()), *sizes)
+        for n in range(step.children().size()):
+            yield from below(step.children().apply(n))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All or some columns as tuples, sorted with nulls last."""
     chosen = rows.select(list(columns)) if columns else rows

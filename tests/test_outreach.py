@@ -1,16 +1,26 @@
-"""The stored tables of the outreach jobs."""
+"""The stored tables of the outreach jobs, and what the daily plan shuffles."""
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from dunlake.operators.columns import MissingColumnsError
 from dunlake.plans.outreach import sql
+from dunlake.plans.outreach.daily_plan import Logs, plan_day
+from dunlake.plans.outreach.queries import daily_contact_plan
 from dunlake.plans.outreach.suppression import load_suppressions, read_suppressions
+from dunlake.schemas import MOBILE_SLOTS
 from dunlake.sources.store import TableStore
 from dunlake.sources.tables import read_table
 from dunlake.streaming.deliveries import QUARANTINE
 from dunlake.streaming.queries import stream_delivery_status
-from tests.support import assert_same_table, run_sql, sound_rows, values, write_tables
+from tests.support import RUN_TIME, assert_same_table, run_sql, shuffles, sound_rows, tuples, values, write_tables
+
+
+def mobiles(holder):
+    """A number for every mobile slot, made up for the tests."""
+    return {slot: str(3_100_000_000 + 10 * holder + n) for n, slot in enumerate(MOBILE_SLOTS)}
 
 
 def test_receipts_may_be_loaded_before_their_sends_and_again(spark, awkward_dir, tmp_path):
@@ -27,3 +37,34 @@ def test_receipt_without_a_send_id_is_quarantined(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"delivery_receipts": sound_rows("delivery_receipts", *receipts)})
     stream_delivery_status(spark, data_dir, f"{tmp_path}/store")
     assert values(TableStore(spark, f"{tmp_path}/store").read(QUARANTINE), "row_id") == [2]
+
+
+def test_plan_shuffles_a_row_per_phone_only_for_the_dialer(spark, tmp_path):
+    rows = sound_rows("portfolio", *({"identificacion": f"p{n}", "cuenta": f"a{n}", **mobiles(n)} for n in range(8)))
+    plan = daily_contact_plan(spark, write_tables(tmp_path, {"portfolio": rows}))
+    assert [shuffle.keys for shuffle in shuffles(plan) if shuffle.n_rows >= 80] == [["contact"]]
+
+
+def test_plan_reduces_a_hot_account_before_the_shuffle(spread_spark, tmp_path):
+    rows = sound_rows("portfolio", *({"cuenta": account, **mobiles(0)} for account in ["10", "-", None] * 100))
+    plan = daily_contact_plan(spread_spark, write_tables(tmp_path, {"portfolio": rows}))
+    # Each phone is a candidate on three channels.
+    assert max(shuffle.n_rows for shuffle in shuffles(plan)) == 3 * len(MOBILE_SLOTS)
+
+
+def test_phone_of_a_repeated_account_goes_to_its_highest_balance(either_spark, tmp_path):
+    holders = [
+        ("a", "1-0", "5"), ("b", "10", "6"), ("c", "1.0", "4"), (None, "20", "9"), ("d", "20", "8"),
+        ("e", None, "9"), ("f", "-", "9"), *[("g", "30", "2")] * 20, ("h", "3-0", "3"),
+    ]
+    rows = ({"identificacion": who, "cuenta": key, "mod_init_cta": owed, **mobiles(0)} for who, key, owed in holders)
+    data_dir = write_tables(tmp_path, {"portfolio": sound_rows("portfolio", *rows)}, n_files=2)
+    assert tuples(daily_contact_plan(either_spark, data_dir), "identificacion", "channel", "account", "amount_due") == [
+        ("b", "SMS", "10", 6), ("c", "SMS", "10", 4), ("h", "SMS", "30", 3),
+    ]
+
+
+def test_plan_names_missing_columns(spark, empty_dir):
+    portfolio = read_table(spark, empty_dir, "portfolio").drop("cuenta", "email1")
+    with pytest.raises(MissingColumnsError, match="cuenta, email1"):
+        plan_day(portfolio, Logs.from_tables(spark, empty_dir), RUN_TIME.date())
