@@ -29,9 +29,11 @@ def contact_key(contact: Column) -> Column:
 
 def all_attempts(sends: DataFrame, receipts: DataFrame, calls: DataFrame, minute_price: int = 45) -> DataFrame:
     """Each send and call once, and whether it ``reached`` anybody. A call costs ``minute_price`` per started minute."""
-    delivered = receipts.where(F.col("status").isin(*REACHING_STATUSES)).select("send_id", F.lit(True).alias("reached"))
+    reaching = receipts.where(F.col("status").isin(*REACHING_STATUSES)).select("send_id")
+    # Reduced by the id alone, the receipts come out partitioned and sorted as the join needs them.
+    delivered = best_row(reaching, ["send_id"], ["send_id"]).withColumn("reached", F.lit(True))
     distinct_sends = best_row(sends.where(F.col("channel").isin(*_SENT_CHANNELS)), ["send_id"], ["sent_at"])
-    sent = distinct_sends.join(delivered.distinct(), "send_id", "left").select(
+    sent = distinct_sends.join(delivered, "send_id", "left").select(
         "channel",
         F.col("send_id").alias("attempt_id"),
         F.col("sent_at").alias("attempt_time"),

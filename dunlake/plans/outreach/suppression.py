@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.functions.dates import month_of
-from dunlake.operators.skew import Lookup
+from dunlake.operators.ranking import best_row
+from dunlake.operators.skew import Lookup, gather_by, hot_keys
 from dunlake.plans.outreach.attempts import REACHING_STATUSES, contact_key
 from dunlake.sources.revisions import RevisedTable
 from dunlake.sources.scratch import cut_lineage
@@ -23,7 +24,8 @@ _RECEIPTS = "telling_receipts"
 
 def suppression_list(sends: DataFrame, receipts: DataFrame) -> DataFrame:
     """The list computed straight from both logs, for when none is stored."""
-    return _judge(_addressed(sends).distinct(), _telling(receipts).distinct())
+    listed = _judge(_events(sends, receipts))
+    return _count_later_sends(listed.join(_addressed(sends)).distinct())
 
 
 def load_suppressions(store: TableStore, sends: DataFrame, receipts: DataFrame) -> None:
@@ -33,8 +35,9 @@ def load_suppressions(store: TableStore, sends: DataFrame, receipts: DataFrame)
     new_receipts = store.append_unseen(_RECEIPTS, telling, telling.columns, month_of(F.to_date("event_time"))).rows
     reported = Lookup(new_receipts.select("send_id").distinct(), ["send_id"]).join(store.read(_SENDS), "left_semi")
     concerned = Lookup(new_sends.unionByName(reported).select("contact").distinct(), ["contact"])
-    judged = _judge(concerned.join(store.read(_SENDS), "left_semi"), store.read(_RECEIPTS))
-    _stored(store).revise(judged, clearing=concerned.table)
+    by_id = Lookup(concerned.join(store.read(_SENDS), "left_semi"), ["send_id"])
+    listed = _judge(by_id.join(store.read(_RECEIPTS)).drop("sent_at"))
+    _stored(store).revise(_count_later_sends(listed.join(by_id.table)), clearing=concerned.table)
     store.commit()
 
 
@@ -56,12 +59,27 @@ def _telling(receipts: DataFrame) -> DataFrame:
     return telling.select("send_id", "status", "event_time").dropna()
 
 
-def _judge(sends: DataFrame, receipts: DataFrame) -> DataFrame:
+def _events(sends: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The telling receipts, each with the ``contact`` of its send.
+
+    One shuffle of the sends serves both to drop their copies and to join them. Ids that are hot in either log are
+    looked up instead, since one task would get all their rows.
+    """
+    is_hot = hot_keys(sends.select("send_id").union(receipts.select("send_id")).dropna(), ["send_id"])
+    addressed, telling = _addressed(sends).drop("sent_at"), _telling(receipts)
+    hot = Lookup(addressed.where(is_hot).distinct(), ["send_id"]).join(telling.where(is_hot).distinct())
+    # The join needs these rows sorted anyway, whereas distinct() would hold them in hash tables as well.
+    others = best_row(gather_by(addressed.where(~is_hot), "send_id"), ["send_id", "contact"], ["contact"])
+    return telling.where(~is_hot).join(others.hint("merge"), "send_id").unionByName(hot)
+
+
+def _judge(events: DataFrame) -> Lookup:
+    """The contacts that their receipts suppress, with ``reason`` and ``since``. Repeated receipts change nothing."""
+
     def of_status(column: str, *statuses: str) -> Column:
         return F.when(F.col("status").isin(*statuses), F.col(column))
 
-    by_id = Lookup(sends, ["send_id"])
-    events = cut_lineage(by_id.join(receipts).drop("sent_at"))
+    events = cut_lineage(events)
     is_objection = F.col("status").isin(_OUT, _INVALID)
     contacts = events.groupBy("contact").agg(
         F.bool_or(is_objection).alias("objected"),
@@ -78,7 +96,10 @@ def _judge(sends: DataFrame, receipts: DataFrame) -> DataFrame:
     has_opted_out = F.col("opted_out").isNotNull()
     reason = F.when(has_opted_out, "opt_out").otherwise("undeliverable").alias("reason")
     since = F.coalesce("opted_out", "bounced").alias("since")
-    listed = standing.where(has_opted_out | F.col("bounced_twice")).select("contact", reason, since)
-    return Lookup(listed, ["contact"]).join(by_id.table).groupBy("contact", "reason", "since").agg(
+    return Lookup(standing.where(has_opted_out | F.col("bounced_twice")).select("contact", reason, since), ["contact"])
+
+
+def _count_later_sends(listed_sends: DataFrame) -> DataFrame:
+    return listed_sends.groupBy("contact", "reason", "since").agg(
         F.count_if(F.col("sent_at") > F.col("since")).alias("n_sends_after")
     )

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from dunlake.operators.columns import MissingColumnsError
 from dunlake.plans.outreach import sql
+from dunlake.plans.outreach.attempts import all_attempts
 from dunlake.plans.outreach.daily_plan import Logs, plan_day
 from dunlake.plans.outreach.queries import daily_contact_plan
-from dunlake.plans.outreach.suppression import load_suppressions, read_suppressions
+from dunlake.plans.outreach.suppression import load_suppressions, read_suppressions, suppression_list
 from dunlake.schemas import MOBILE_SLOTS
 from dunlake.sources.store import TableStore
 from dunlake.sources.tables import read_table
 from dunlake.streaming.deliveries import QUARANTINE
 from dunlake.streaming.queries import stream_delivery_status
-from tests.support import RUN_TIME, assert_same_table, run_sql, shuffles, sound_rows, tuples, values, write_tables
+from tests.support import RUN_TIME, assert_same_table, run_sql, shuffles, sound_rows, table, tuples, values, write_tables
 
 
 def mobiles(holder):
@@ -23,6 +24,11 @@ def mobiles(holder):
     return {slot: str(3_100_000_000 + 10 * holder + n) for n, slot in enumerate(MOBILE_SLOTS)}
 
 
+def receipts_of(spark, *reports):
+    rows = ({"send_id": key, "status": status, "event_time": datetime(2024, 1, day)} for key, status, day in reports)
+    return table(spark, "delivery_receipts", *rows)
+
+
 def test_receipts_may_be_loaded_before_their_sends_and_again(spark, awkward_dir, tmp_path):
     sends, receipts = (read_table(spark, awkward_dir, name) for name in ("message_sends", "delivery_receipts"))
     for sent, reported in [(0, 1), (1, 1), (1, 0)]:
@@ -68,3 +74,39 @@ def test_plan_names_missing_columns(spark, empty_dir):
     portfolio = read_table(spark, empty_dir, "portfolio").drop("cuenta", "email1")
     with pytest.raises(MissingColumnsError, match="cuenta, email1"):
         plan_day(portfolio, Logs.from_tables(spark, empty_dir), RUN_TIME.date())
+
+
+@pytest.mark.parametrize("n_sends, n_receipts", [(1, 1), (200, 1), (1, 200), (200, 200)])
+def test_suppression_shuffles_each_log_once_and_no_heap_of_copies(spread_spark, monkeypatch, n_sends, n_receipts):
+    sends = table(spread_spark, "message_sends", *[{}] * 30, *[{"send_id": 0}] * n_sends)
+    receipts = receipts_of(spread_spark, *((n, "LEIDO", 1) for n in range(1, 31)), *[(0, "BAJA", 2)] * n_receipts)
+    made, checkpoint = [], type(sends).checkpoint
+
+    def noting_shuffles(rows):
+        made.extend(shuffles(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(sends), "checkpoint", noting_shuffles)
+    assert tuples(suppression_list(sends, receipts)) == [("3000000010", "opt_out", datetime(2024, 1, 2), 0)]
+    by_id = [shuffle.n_rows for shuffle in made if "send_id" in shuffle.keys and shuffle.n_rows >= 30]
+    assert len(by_id) == 2 and max(by_id) <= 31
+
+
+def test_attempts_shuffle_each_log_once(spread_spark, awkward_dir):
+    logs = Logs.from_tables(spread_spark, awkward_dir)
+    made = shuffles(all_attempts(logs.sends, logs.receipts, logs.calls))
+    assert sorted(shuffle.keys for shuffle in made) == [["call_id"], ["send_id"], ["send_id"]]
+
+
+def test_suppression_list_of_untidy_logs_is_the_stored_one(either_spark, awkward_dir):
+    logs = Logs.from_tables(either_spark, awkward_dir)
+    found = suppression_list(logs.sends, logs.receipts)
+    assert_same_table(found.toArrow(), run_sql(awkward_dir, sql.CONTACT_SUPPRESSION_LIST))
+
+
+def test_reused_id_suppresses_all_its_contacts_and_a_null_id_none(either_spark):
+    sent = [(1, "a", 1), (1, "b", 3), (1, "b", 3), (1, "b", 4), (None, "c", 1), (None, "a", 5), (2, None, 1)]
+    rows = ({"send_id": key, "dato_contacto": to, "sent_at": datetime(2024, 1, day)} for key, to, day in sent)
+    receipts = receipts_of(either_spark, (1, "BAJA", 2), (1, "BAJA", 2), (None, "BAJA", 2), (2, "BAJA", 2))
+    found = suppression_list(table(either_spark, "message_sends", *rows), receipts)
+    assert tuples(found, "contact", "n_sends_after") == [("a", 0), ("b", 2)]
