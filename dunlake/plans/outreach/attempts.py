@@ -45,7 +45,7 @@ def all_attempts(sends: DataFrame, receipts: DataFrame, calls: DataFrame, minute
         F.col("reached").isNotNull().alias("reached"),
     )
     minutes = F.ceil(F.greatest("length_sec", F.lit(0)) / 60)
-    dialed = call_rows(best_row(calls, ["call_id"], ["call_time"])).select(
+    dialed = best_row(call_rows(calls), ["call_id"], ["call_time"]).select(
         F.lit(Channel.IVR.value).alias("channel"),
         F.col("call_id").alias("attempt_id"),
         F.col("call_time").alias("attempt_time"),

@@ -1,6 +1,6 @@
 """The day's outreach: one contact per person, on the channel that has left them alone the longest."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -38,6 +38,8 @@ _PREFERENCE = (Channel.EMAIL, Channel.SMS, Channel.IVR, Channel.BOT)
 _BY_ACCOUNT_AND_PHONE = (Channel.SMS, Channel.BOT)
 _QUIET = timedelta(days=7)
 _PERSON = "identificacion"
+# What leads from a candidate back to its row in the channel's list. Only exports need it.
+_LIST_ROW = ("row_id", "listed_contact")
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def plan_day(
 
     Suppressed contacts are spared, and so are persons who were reached and accounts that paid in the last seven days.
     """
-    return _choose(_channel_lists(portfolio, spec, options), logs, day).drop("row_id", "listed_contact")
+    return _choose(_channel_lists(portfolio, spec, options), logs, day).drop(*_LIST_ROW)
 
 
 def export_day(
@@ -77,7 +79,7 @@ def export_day(
     spark = portfolio.sparkSession
     staged = side_by_side(spark, lambda channel: staged_contacts(portfolio, channel, spec, options), _PREFERENCE)
     lists = dict(zip(_PREFERENCE, staged))
-    plan = cut_lineage(_choose(lists, logs, destination.run_time.date()))
+    plan = cut_lineage(_choose(lists, logs, destination.run_time.date(), ties=_LIST_ROW))
 
     def write(channel: Channel) -> Written:
         own = plan.where(F.col("channel") == channel.value)
@@ -120,7 +122,7 @@ def _candidates(channel: Channel, contacts: DataFrame) -> DataFrame:
     ).where((F.col(_PERSON) != "") & F.col("account").isNotNull() & (F.col("amount_due") != 0))
 
 
-def _choose(lists: Mapping[Channel, DataFrame], logs: Logs, day: date) -> DataFrame:
+def _choose(lists: Mapping[Channel, DataFrame], logs: Logs, day: date, ties: Sequence[str] = ()) -> DataFrame:
     since, channels = F.lit(day - _QUIET), [channel.value for channel in _PREFERENCE]
     payments = readable_payments(logs.feeds).where((F.col("amount") > 0) & (F.col("paid_on") >= since))
     persons = all_attempts(logs.sends, logs.receipts, logs.calls).groupBy(_PERSON).agg(
@@ -132,7 +134,7 @@ def _choose(lists: Mapping[Channel, DataFrame], logs: Logs, day: date) -> DataFr
 
     candidates = reduce(lambda one, other: one.union(other), (_candidates(*listed) for listed in lists.items()))
     free = payers.join(suppressed.join(candidates, "left_anti"), "left_anti")
-    within_channel = [F.desc("amount_due"), "account", "contact", "row_id", "listed_contact"]
+    within_channel = [F.desc("amount_due"), "account", "contact", *ties]
     # With one candidate per channel left, no person is large in the join.
     known = best_row(free, [_PERSON, "channel"], within_channel).join(persons, _PERSON, "left")
     place = F.array_position(F.lit(channels), F.col("channel")).cast("int")

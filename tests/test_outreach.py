@@ -8,15 +8,28 @@ from pyspark.sql import functions as F
 from dunlake.operators.columns import MissingColumnsError
 from dunlake.plans.outreach import sql
 from dunlake.plans.outreach.attempts import all_attempts
-from dunlake.plans.outreach.daily_plan import Logs, plan_day
+from dunlake.plans.outreach.daily_plan import Logs, export_day, plan_day
 from dunlake.plans.outreach.queries import daily_contact_plan
 from dunlake.plans.outreach.suppression import load_suppressions, read_suppressions, suppression_list
 from dunlake.schemas import MOBILE_SLOTS
+from dunlake.sources.exports import Destination
 from dunlake.sources.store import TableStore
 from dunlake.sources.tables import read_table
 from dunlake.streaming.deliveries import QUARANTINE
 from dunlake.streaming.queries import stream_delivery_status
-from tests.support import RUN_TIME, assert_same_table, run_sql, shuffles, sound_rows, table, tuples, values, write_tables
+from tests.support import (
+    ANSWERED,
+    RUN_TIME,
+    assert_same_table,
+    read_export,
+    run_sql,
+    shuffles,
+    sound_rows,
+    table,
+    tuples,
+    values,
+    write_tables,
+)
 
 
 def mobiles(holder):
@@ -110,3 +123,23 @@ def test_reused_id_suppresses_all_its_contacts_and_a_null_id_none(either_spark):
     receipts = receipts_of(either_spark, (1, "BAJA", 2), (1, "BAJA", 2), (None, "BAJA", 2), (2, "BAJA", 2))
     found = suppression_list(table(either_spark, "message_sends", *rows), receipts)
     assert tuples(found, "contact", "n_sends_after") == [("a", 0), ("b", 2)]
+
+
+def test_plan_shuffles_neither_status_texts_nor_what_only_exports_need(spark, sample_dir):
+    made = shuffles(daily_contact_plan(spark, sample_dir))
+    assert not [shuffle for shuffle in made if "call_status" in shuffle.columns]
+    [candidates] = [shuffle for shuffle in made if shuffle.keys == ["identificacion", "channel"]]
+    assert candidates.columns == ["identificacion", "channel", "contact", "account", "amount_due"]
+
+
+def test_earliest_record_of_a_call_counts_even_without_a_status(spark):
+    records = [(1, 2, ANSWERED), (1, 1, None), (2, 3, ANSWERED), (2, 3, ANSWERED)]
+    rows = ({"call_id": key, "call_time": datetime(2024, 1, day), "call_status": end} for key, day, end in records)
+    attempts = all_attempts(table(spark, "message_sends"), receipts_of(spark), table(spark, "call_results", *rows))
+    assert tuples(attempts, "attempt_id", "reached") == [(1, False), (2, True)]
+
+
+def test_export_takes_the_earliest_of_rows_that_the_plan_cannot_tell_apart(spark, empty_dir, tmp_path):
+    portfolio = table(spark, "portfolio", *({"cuenta": account, **mobiles(0)} for account in ("10.0", "1.00", "100")))
+    _, sms, _, _ = export_day(portfolio, Logs.from_tables(spark, empty_dir), Destination(str(tmp_path), RUN_TIME))
+    assert [record["Cuenta_Next"] for record in read_export(sms.path)] == ["10.0"]
