Keep an account's days together in the shuffle of daily_account_states

Symptom: daily_account_states wrote and read 83 MB of shuffle for 0.029 GB of input.
Evidence: Its one shuffle dealt 1.9 million rows out by account and day. That parted each account's near-equal rows, so they compressed poorly, at 44 bytes a row.
Fix: Shuffle by account and write rows of equal labels and account side by side. Hot accounts are still reduced to a row per day first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 339 -> 303 s, shuffle 0.96 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1308 -> 1203 s, shuffle 5.71 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 3.19 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 294 -> 336 s, shuffle 0.94 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,7 +13,7 @@ from dunlake.functions.stages import assignment_stage, history_segment, history_
 from dunlake.functions.text import read_amount, read_date
 from dunlake.operators.columns import require_columns, with_parsed
 from dunlake.operators.ranking import best_row
-from dunlake.operators.skew import hot_keys
+from dunlake.operators.skew import gather_by, hot_keys
 from dunlake.rules import ORIGINS
 from dunlake.schemas import SNAPSHOT_COLUMNS, Raw
 
@@ -58,6 +58,7 @@ def joinable_rows(snapshots: DataFrame) -> DataFrame:
 
     They are as safe to join by account as the daily states, but the rows of all other accounts are not shuffled.
     """
+    require_columns(snapshots, SNAPSHOT_INPUT)
     keyed = snapshots.withColumn("_key", account_key(F.col(Raw.ACCOUNT)))
     is_hot = hot_keys(keyed, ["_key"])
     hot, others = (snapshot_rows(keyed.where(part).drop("_key")) for part in (is_hot, ~is_hot))
@@ -67,7 +68,9 @@ def joinable_rows(snapshots: DataFrame) -> DataFrame:
 def daily_states(snapshots: DataFrame) -> DataFrame:
     """One classified state per account and day."""
     columns = [*STATE_KEY, "row_id", "identificacion", "origen", "stage", "segment", "debt"]
-    return last_deliveries(snapshot_rows(snapshots).select(*columns))
+    # A number sorts much faster than the texts. Its whole part groups equal labels, and its fraction equal accounts.
+    alike = F.hash("origen", "segment", "stage") + F.hash("account") / 2**32
+    return _states_by_account(snapshots, columns, alike)
 
 
 def daily_debts(snapshots: DataFrame) -> DataFrame:
@@ -112,3 +115,13 @@ def closing_states(snapshots: DataFrame) -> DataFrame:
     ends = month_ends(snapshots).withColumn("next_month", F.lead("month").over(Window.orderBy("month")))
     at_ends = snapshot_rows(snapshots).join(F.broadcast(ends), F.col("snapshot_day") == F.col("month_end"))
     return last_deliveries(at_ends)
+
+
+def _states_by_account(snapshots: DataFrame, columns: list[str], alike: Column) -> DataFrame:
+    """Some columns of the last deliveries, from one shuffle by account. ``alike`` affects only that shuffle's size.
+
+    An account's rows differ little from day to day. If they go to one task, and rows that are ``alike`` are written
+    side by side, the shuffle's compression stores their texts once.
+    """
+    rows = joinable_rows(snapshots).select(*columns)
+    return last_deliveries(gather_by(rows.sortWithinPartitions(alike, "snapshot_day"), "account"))

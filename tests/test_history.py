@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from dunlake.functions.sql import ORIGINS, amount, day
-from dunlake.plans.history import audit, flow, master, monthly, queries, roll_rates, sql
+from dunlake.operators.columns import MissingColumnsError
+from dunlake.plans.history import audit, flow, master, monthly, queries, roll_rates, sql, states
 from dunlake.sources.store import TableStore
 from dunlake.sources.tables import read_table
-from tests.support import assert_same_table, frame, run_sql, table, tuples
+from tests.support import assert_same_table, frame, run_sql, shuffles, table, tuples
 
 
 @pytest.fixture
@@ -21,6 +22,36 @@ def january(*days, **changes):
     return [{"c57": f"{number}/1/2024", **changes} for number in days]
 
 
+def test_states_shuffle_far_fewer_bytes_than_by_account_and_day(spark, sample_dir):
+    rows = read_table(spark, sample_dir, "assignment_snapshots")
+    found = states.daily_states(rows)
+    by_day = states.last_deliveries(states.snapshot_rows(rows).select(*found.columns))
+    n_bytes, n_bytes_by_day = (sum(shuffle.n_bytes for shuffle in shuffles(each)) for each in (found, by_day))
+    assert 0 < n_bytes < 0.7 * n_bytes_by_day
+
+
+def test_last_delivery_wins_among_repeated_and_incomplete_rows(either_spark):
+    keyless = [*january(2, c2=None), *january(2, c2=".-"), {"c57": None}, *january(2, c3=None)] * 20
+    copies = january(2, row_id=100, c9="5") * 20
+    others = [*january(3), *january(3, c2="1-0", c3="RR", c9=None, c13=None), *january(3, 4, row_id=None)]
+    found = states.daily_states(table(either_spark, "assignment_snapshots", *others, *copies, *keyless))
+    assert tuples(found, "account", "snapshot_day", "row_id", "origen", "stage", "debt") == [
+        ("10", date(2024, 1, 2), 100, "BSCS", "30", 5),
+        ("10", date(2024, 1, 3), 2, "RR", None, None),
+        ("10", date(2024, 1, 4), None, "BSCS", "30", 1000),
+    ]
+
+
+def test_hot_account_is_reduced_before_the_shuffle(spread_spark):
+    rows = table(spread_spark, "assignment_snapshots", *january(2, 3) * 200, *january(2, 3, c2="11"))
+    assert max(shuffle.n_rows for shuffle in shuffles(states.daily_states(rows))) < 200
+
+
+def test_states_name_missing_columns(snapshots):
+    with pytest.raises(MissingColumnsError, match="c2, c9"):
+        states.daily_states(snapshots().drop("c2", "c9"))
+
+
 def test_calendar_tells_a_gap_from_a_withdrawal(snapshots):
     rows = snapshots(*january(5, 3, 2), *january(2, c9="7", c26="2024-02-03"), *january(8, c2="11", c7="Y"))
     [row] = monthly.monthly_control(rows, date(2024, 2, 1)).collect()
