Find assignment_spells with one shuffle of the snapshots

Symptom: assignment_spells wrote and read 91 MB of shuffle for 0.029 GB of input.
Evidence: The same 1.9 million rows were shuffled twice: 47 MB by account and day to pick the last delivery, then 44 MB by account to find the runs.
Fix: Shuffle once by account, and read last deliveries and both ends of each spell off the same sorted rows. Hot accounts are reduced first, and only the calendar is broadcast. daily_assignment_flow uses the same single shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 289 -> 306 s, shuffle 0.98 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.28 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 312 -> 168 MB; at 6 GB of input CPU 1088 -> 986 s, shuffle 5.99 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.67 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 313 -> 272 s, shuffle 0.98 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.28 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 312 -> 168 MB.

@@ -1,6 +1,6 @@
 """Accounts entering and leaving the assignment. Days without any snapshot, such as weekends, are not absences."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlake.functions.dates import month_label
@@ -39,20 +39,32 @@ def daily_flow(snapshots: DataFrame) -> DataFrame:
 
 def spells(snapshots: DataFrame) -> DataFrame:
     """Every unbroken run of snapshot days on which an account was assigned, with its debt at both ends."""
-    in_time = Window.partitionBy("account").orderBy("day_no")
+    in_time = Window.partitionBy("account").orderBy("snapshot_day")
     days = daily_debts(snapshots).join(F.broadcast(snapshot_calendar(snapshots)), "snapshot_day")
-    # The number of days an account has missed so far stays the same throughout a spell.
-    runs = days.withColumn("days_missed", F.col("day_no") - F.row_number().over(in_time))
-    numbered = runs.groupBy("account", "days_missed").agg(
-        F.min("snapshot_day").alias("first_day"),
-        F.max("snapshot_day").alias("last_day"),
-        F.count("*").cast("int").alias("n_days"),
-        F.min_by("debt", "day_no").alias("opening_debt"),
-        F.max_by("debt", "day_no").alias("closing_debt"),
-        F.bool_or("is_last_day").alias("is_open"),
+    day_no, opens, closes = F.col("day_no"), F.col("opens"), F.col("closes")
+    bounds = days.withColumns(
+        {
+            "opens": ~F.lag(day_no).over(in_time).eqNullSafe(day_no - 1),
+            "closes": ~F.lead(day_no).over(in_time).eqNullSafe(day_no + 1),
+        }
+    ).where(opens | closes)
+
+    def at_close(column: str) -> Column:
+        # Without the days in between, a spell closes on the row that opens it or on the next.
+        return F.when(closes, F.col(column)).otherwise(F.lead(column).over(in_time))
+
+    paired = bounds.select(
+        "account",
+        F.count_if(opens).over(in_time).cast("int").alias("spell_no"),
+        F.col("snapshot_day").alias("first_day"),
+        at_close("snapshot_day").alias("last_day"),
+        (at_close("day_no") - day_no + 1).alias("n_days"),
+        F.col("debt").alias("opening_debt"),
+        at_close("debt").alias("closing_debt"),
+        at_close("is_last_day").alias("is_open"),
+        opens,
     )
-    spell_no = F.row_number().over(Window.partitionBy("account").orderBy("days_missed"))
-    return numbered.withColumn("days_missed", spell_no).withColumnRenamed("days_missed", "spell_no")
+    return paired.where(opens).drop("opens")
 
 
 def debt_bridge(snapshots: DataFrame) -> DataFrame:

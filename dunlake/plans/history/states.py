@@ -74,8 +74,12 @@ def daily_states(snapshots: DataFrame) -> DataFrame:
 
 
 def daily_debts(snapshots: DataFrame) -> DataFrame:
-    """The daily states with their debt only. Numbers alone can be aggregated by hash, which beats sorting."""
-    return snapshot_rows(snapshots).groupBy(*STATE_KEY).agg(F.max_by("debt", "row_id").alias("debt"))
+    """The daily states with their debt only. A row without a ``row_id`` marks its day but gives no debt.
+
+    They come out by account and in order of ``snapshot_day``, so a window in that order needs no shuffle or sort.
+    """
+    states = _states_by_account(snapshots, [*STATE_KEY, "row_id", "debt"], F.col("account"))
+    return states.select(*STATE_KEY, F.when(F.col("row_id").isNotNull(), F.col("debt")).alias("debt"))
 
 
 def first_state(*columns: str) -> Column:

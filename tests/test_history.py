@@ -69,6 +69,24 @@ def test_day_without_any_snapshot_is_no_absence(snapshots):
     assert moves == [(1, 0, 0), (0, 0, 0), (0, 0, 0), (1, 0, 1), (0, 1, 1)]
 
 
+@pytest.mark.parametrize("job", [flow.spells, flow.daily_flow])
+def test_accounts_are_shuffled_once(spark, sample_dir, job):
+    made = shuffles(job(read_table(spark, sample_dir, "assignment_snapshots")))
+    assert [shuffle.keys for shuffle in made if "account" in shuffle.columns and shuffle.n_rows] == [["account"]]
+
+
+def test_spells_end_on_the_last_delivered_debt_even_if_unreadable(either_spark):
+    copies = january(2, row_id=100, c9="5") * 20
+    first = [*january(2, 3, 4), *january(4, c9="?"), *january(8, c9=None), *january(10, c9="6"), *january(11, c9="7")]
+    second = [*january(5, c2="11", row_id=None), *january(9, c2="11")]
+    keyless = [*january(12, c2=None), {"c57": None}]
+    found = flow.spells(table(either_spark, "assignment_snapshots", *copies, *first, *second, *keyless))
+    assert [(*row[:2], row[2].day, row[3].day, *row[4:]) for row in tuples(found)] == [
+        ("10", 1, 2, 4, 3, 5, None, False), ("10", 2, 8, 8, 1, None, None, False), ("10", 3, 10, 11, 2, 6, 7, True),
+        ("11", 1, 5, 5, 1, None, None, False), ("11", 2, 9, 9, 1, 1000, 1000, False),
+    ]
+
+
 def test_bridge_leads_from_opening_to_closing_debt(snapshots):
     debts = {
         "29/12/2023": {"left": "1", "paid": "50", "junk": "200"},
